@@ -21,6 +21,8 @@ from skyledger.scratch import materialise
 
 # Keeps the regression solvable where a feature is constant or repeats another.
 _RIDGE = 1e-3
+# Changes that differ by less than this leave nothing to fit.
+_CONSTANT_CHANGE = 1e-4
 # A site's own cycle gets half of the say once it rests on this many observations.
 _HALF_TRUST_OBSERVATIONS = 48
 # A rate is drawn towards its wider group's as if that had been seen this many times.
@@ -53,17 +55,7 @@ def temperature_forecasts(
         )
     )
     learned, issued = _split(materialise(examples, "examples"), cutoff, ahead_minutes)
-
-    change = F.lit(0.0)
-    if not learned.isEmpty():
-        regression = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=False)
-        training = learned.select(
-            array_to_vector(F.col("inputs")).alias("features"),
-            F.expr("actual_temperature - current_temperature AS label"),
-        )
-        weights = regression.fit(training).coefficients
-        change = sum(F.col("inputs")[n] * float(weight) for n, weight in enumerate(weights))
-    predicted = F.col("current_temperature") + change
+    predicted = F.col("current_temperature") + _learn_change(learned)
     return issued.withColumn("predicted_temperature", predicted).drop("inputs")
 
 
@@ -111,6 +103,20 @@ def _smoothed(tallies: list[Row], prior: float, weight: float) -> float:
     return (wet + weight * prior) / (seen + weight)
 
 
+def _learn_change(examples: DataFrame) -> Column:
+    """Fit the change in temperature, and return it as an expression of a row's ``inputs``."""
+    training = examples.select(
+        array_to_vector(F.col("inputs")).alias("features"),
+        F.expr("actual_temperature - current_temperature AS label"),
+    )
+    mean, spread = training.agg(F.avg("label"), F.stddev_pop("label")).first()
+    if (spread or 0) < _CONSTANT_CHANGE:
+        return F.lit(mean or 0.0)
+    regression = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=False)
+    weights = regression.fit(training).coefficients
+    return sum(F.col("inputs")[n] * float(weight) for n, weight in enumerate(weights))
+
+
 def _temperature_inputs(ahead_minutes: int) -> Column:
     now = day_angle()
     later = now + math.tau * ahead_minutes / MINUTES_PER_DAY

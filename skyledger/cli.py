@@ -1,0 +1,406 @@
+"""The command line: one subcommand per job, and ``query`` for the named queries."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger import schemas
+from skyledger.jobs import ingestion, serving, upkeep
+from skyledger.operators.windows import DEFAULT_RULES, SummaryRules
+from skyledger.plans.catalog import named_queries
+from skyledger.scratch import release_scratch
+from skyledger.session import build_session
+from skyledger.sources import provider
+from skyledger.sources.snapshots import SnapshotTable
+from skyledger.sources.tables import (
+    AGGREGATE_TABLE_NAME,
+    AppendTable,
+    BatchKey,
+    BatchOutput,
+    open_table,
+)
+from skyledger.sources.topics import Topic, open_topic
+from skyledger.streaming import alerts, dedup, routing, summaries, upserts
+from skyledger.streaming.chain import run_chain
+from skyledger.streaming.collector import collect_readings
+from skyledger.streaming.runs import TRIGGER_SECONDS, StreamRun, new_run_id, open_run
+
+Option = tuple[str, dict]
+
+
+@dataclass(frozen=True)
+class Launch:
+    """The parsed settings, and the session, sources and destinations that they name."""
+
+    args: argparse.Namespace
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return build_session(f"skyledger {self.args.command}", dict(self.args.conf))
+
+    @property
+    def topic(self) -> Topic:
+        return open_topic(self.spark, self.args.topic, dict(self.args.topic_option))
+
+    @property
+    def table(self) -> AppendTable:
+        args = self.args
+        return open_table(self.spark, args.table, args.db_table, dict(args.db_option))
+
+    @cached_property
+    def run(self) -> StreamRun:
+        args = self.args
+        return open_run(self.spark, args.checkpoint, args.reset, args.drain, args.trigger_seconds)
+
+    @property
+    def rules(self) -> SummaryRules:
+        return SummaryRules(self.args.zone, self.args.window_minutes)
+
+    @property
+    def transport(self) -> provider.Transport:
+        if self.args.responses:
+            return provider.RecordedTransport(self.read("responses"))
+        return provider.HttpTransport(tasks=self.args.tasks)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_INPUTS[name][0]).parquet(getattr(self.args, name))
+
+    def output(self, name: str = "output") -> BatchOutput:
+        return BatchOutput(self.spark, getattr(self.args, name))
+
+    def target(self, layout: Callable[..., SnapshotTable] = SnapshotTable) -> SnapshotTable:
+        return layout(self.spark, self.args.target)
+
+
+def _filled(text: str) -> str:
+    if not text.strip():
+        raise argparse.ArgumentTypeError("must not be empty")
+    return text
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError("must be a positive whole number")
+    return int(text)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("must have the form KEY=VALUE")
+    return key, value
+
+
+def _option(name: str, about: str, **settings) -> list[Option]:
+    return [(name, {"help": about, **settings})]
+
+
+def _path(name: str, about: str, required: bool = True) -> list[Option]:
+    return _option(name, about, type=_filled, required=required)
+
+
+def _flag(name: str, about: str) -> list[Option]:
+    return _option(name, about, action="store_true")
+
+
+def _number(name: str, about: str, default: int) -> list[Option]:
+    return _option(name, f"{about} (default {default})", type=_positive, default=default)
+
+
+def _pairs(name: str, about: str) -> list[Option]:
+    return _option(name, about, type=_pair, action="append", default=[], metavar="KEY=VALUE")
+
+
+def _input(name: str, required: bool = True) -> list[Option]:
+    return _path(f"--{name}", f"Parquet table of {_INPUTS[name][1]}", required)
+
+
+def _schedule(trigger_seconds: int) -> list[Option]:
+    return [
+        *_CHECKPOINT,
+        *_flag("--reset", "start again from the earliest offset with empty state"),
+        *_flag("--drain", "process what has arrived, then stop"),
+        *_number("--trigger-seconds", "time between micro-batches", trigger_seconds),
+    ]
+
+
+_INPUTS = {
+    "archive": (schemas.READING_ARCHIVE, "archived readings"),
+    "log": (schemas.SITE_WINDOW_LOG, "per-site revisions"),
+    "responses": (schemas.API_RESPONSES, "logged provider responses"),
+    "sites": (schemas.POLL_SITES, "sites"),
+    "summaries": (schemas.WINDOW_SUMMARIES, "window summaries"),
+}
+_CHECKPOINT = _path("--checkpoint", "shared folder for this job's offsets and state")
+_OUTPUT = _path("--output", "folder to write to")
+_TARGET = _path("--target", "folder of the snapshot table")
+_TOPIC = [
+    *_path("--topic", "kafka://host:port/name, or a folder that stands in for it"),
+    *_pairs("--topic-option", "option of the Kafka or file source"),
+]
+_TABLE = [
+    *_path("--table", "jdbc: URL, or a folder of Parquet files"),
+    *_option("--db-table", "table name in the database", default=AGGREGATE_TABLE_NAME),
+    *_pairs("--db-option", "JDBC option, such as user=..."),
+]
+_RULES = [
+    *_option("--zone", "zone of local time (default %(default)s)", default=DEFAULT_RULES.zone),
+    *_number("--window-minutes", "window length", DEFAULT_RULES.window_minutes),
+]
+_POLLING = [
+    *_input("sites"),
+    *_path("--endpoint", "the provider's forecast URL"),
+    *_path("--answers", "folder for the raw answers"),
+    *_path("--responses", "answer offline from this table of logged responses", required=False),
+    *_number("--tasks", "tasks that send requests", provider.HttpTransport.tasks),
+    *_TOPIC,
+]
+_STREAM = _TOPIC + _schedule(TRIGGER_SECONDS)
+
+_COMMANDS: dict[str, tuple[Callable[[Launch], None], list[Option]]] = {}
+
+
+def _command(name: str, options: list[Option]) -> Callable:
+    def register(job: Callable[[Launch], None]) -> Callable[[Launch], None]:
+        _COMMANDS[name] = (job, options + _pairs("--conf", "Spark setting"))
+        return job
+
+    return register
+
+
+def _print_records(rows: DataFrame) -> None:
+    print(f"[{','.join(row.record for row in serving.to_records(rows).collect())}]")
+
+
+@_command("poll", _POLLING)
+def _poll(at: Launch) -> None:
+    """Ask once for every site's reading and publish the events."""
+    poll = BatchKey(new_run_id(), 0)
+    answers = ingestion.poll_sites(
+        at.read("sites"), at.transport, at.output("answers"), poll, at.args.endpoint
+    )
+    ingestion.publish_responses(answers, at.topic)
+
+
+@_command("collect", _POLLING + _schedule(provider.POLL_SECONDS))
+def _collect(at: Launch) -> None:
+    """Keep polling every site at its own period and publishing the events."""
+    collect_readings(
+        at.read("sites"), at.transport, at.output("answers"), at.topic, at.run, at.args.endpoint
+    )
+
+
+@_command("ingest", _input("responses") + _TOPIC)
+def _ingest(at: Launch) -> None:
+    """Publish an event for every successful logged response."""
+    ingestion.publish_responses(at.read("responses"), at.topic)
+
+
+@_command("republish", _input("archive") + _TOPIC)
+def _republish(at: Launch) -> None:
+    """Refill a topic from the archive."""
+    ingestion.publish_archive(at.read("archive"), at.topic)
+
+
+@_command(
+    "summarise",
+    [
+        *_STREAM,
+        *_TABLE,
+        *_RULES,
+        *_flag("--preview", "print each batch's id and first rows"),
+        *_flag("--console", "also show the complete result after each batch"),
+    ],
+)
+def _summarise(at: Launch) -> None:
+    """The main streaming job: append every revision of the pooled window summaries."""
+    summaries.summarise_topic(
+        at.topic, at.table, at.run, at.rules, preview=at.args.preview, console=at.args.console
+    )
+
+
+@_command("summarise-locations", _STREAM + _TABLE + _RULES)
+def _summarise_locations(at: Launch) -> None:
+    """Append every revision of each location's window summaries."""
+    summaries.summarise_locations(at.topic, at.table, at.run, at.rules)
+
+
+@_command("summarise-sliding", _STREAM + _TABLE + _RULES)
+def _summarise_sliding(at: Launch) -> None:
+    """Append every revision of each location's moving one-hour summary."""
+    summaries.summarise_sliding(at.topic, at.table, at.run, at.rules)
+
+
+@_command("summarise-closed", _STREAM + _OUTPUT + _RULES)
+def _summarise_closed(at: Launch) -> None:
+    """Write each window once, after an hour of allowed lateness."""
+    summaries.write_closed_windows(at.topic, at.output(), at.run, at.rules)
+
+
+@_command("summarise-distinct", _STREAM + _TARGET + _RULES)
+def _summarise_distinct(at: Launch) -> None:
+    """Keep window summaries in which every reading counts once."""
+    dedup.summarise_distinct_readings(at.topic, at.target(), at.run, at.rules)
+
+
+@_command("summarise-sites", _STREAM + _input("sites") + _input("log", False) + _TARGET + _RULES)
+def _summarise_sites(at: Launch) -> None:
+    """Upsert per-site summaries into a keyed table. A new one starts from --log, if given."""
+    table = at.target(upkeep.site_window_table)
+    if at.args.log and not table.exists():
+        upserts.seed_site_windows(at.read("log"), table)
+    upserts.upsert_site_windows(at.topic, at.read("sites"), table, at.run, at.rules)
+
+
+@_command("inspect", _STREAM + _path("--output", "folder to write to, not the console", False))
+def _inspect(at: Launch) -> None:
+    """Show or store every payload with its partition and offset."""
+    if at.args.output:
+        routing.write_payloads(at.topic, at.output(), at.run)
+    else:
+        routing.show_payloads(at.topic, at.run)
+
+
+@_command("route", _STREAM + _OUTPUT + _path("--rejects", "folder for dead letters") + _RULES)
+def _route(at: Launch) -> None:
+    """Split the topic into processed readings and dead letters."""
+    routing.route_events(at.topic, at.output(), at.output("rejects"), at.run, at.rules)
+
+
+@_command("dedup", _STREAM + _OUTPUT)
+def _dedup(at: Launch) -> None:
+    """Pass each location's reading on once."""
+    dedup.write_distinct_readings(at.topic, at.output(), at.run)
+
+
+@_command("conditions", _STREAM + _TARGET + _RULES)
+def _conditions(at: Launch) -> None:
+    """Keep the current conditions at every location."""
+    upserts.track_current_conditions(at.topic, at.target(), at.run, at.rules)
+
+
+@_command("active-locations", _STREAM + _TABLE)
+def _active_locations(at: Launch) -> None:
+    """Estimate how many locations stand behind each hour's readings."""
+    summaries.count_active_locations(at.topic, at.table, at.run)
+
+
+@_command("wind-episodes", _STREAM + _TARGET)
+def _wind_episodes(at: Launch) -> None:
+    """Keep each location's episodes of high wind."""
+    alerts.track_wind_episodes(at.topic, at.target(alerts.episode_table), at.run)
+
+
+@_command("silences", _STREAM + _TARGET + _OUTPUT)
+def _silences(at: Launch) -> None:
+    """Write alerts on silent locations to --output, keeping when each was heard in --target."""
+    alerts.watch_silences(at.topic, at.target(), at.output(), at.run)
+
+
+@_command("chain", _input("responses") + _TOPIC + _TABLE + _CHECKPOINT + _RULES)
+def _chain(at: Launch) -> None:
+    """Publish, summarise from fresh state and print the history, in one launch."""
+    _print_records(run_chain(at.read("responses"), at.topic, at.table, at.args.checkpoint, at.rules))
+
+
+@_command("latest", _TABLE + _number("--count", "rows", serving.LATEST_ROWS))
+def _latest(at: Launch) -> None:
+    """Print the stored summaries that end last, as JSON."""
+    _print_records(serving.latest_rows(at.table, at.args.count))
+
+
+@_command("history", _TABLE + _number("--count", "rows", serving.HISTORY_ROWS))
+def _history(at: Launch) -> None:
+    """Print the stored summaries that start last, as JSON."""
+    _print_records(serving.history_rows(at.table, at.args.count))
+
+
+@_command("export", _TABLE + _OUTPUT)
+def _export(at: Launch) -> None:
+    """Write the whole aggregate table as JSON lines."""
+    serving.export_records(at.table.read(serving.SERVED), at.args.output)
+
+
+@_command("load", _TABLE + _input("summaries", required=False))
+def _load(at: Launch) -> None:
+    """Create the aggregate table unless it exists, and append --summaries, if given."""
+    if at.args.summaries:
+        upkeep.load_summaries(at.read("summaries"), at.table)
+    else:
+        at.table.create_if_absent(schemas.WINDOW_SUMMARIES)
+
+
+@_command("backfill", _input("archive") + _TARGET + _RULES)
+def _backfill(at: Launch) -> None:
+    """Summarise the archive into a table by local date, replacing the dates that it covers."""
+    upkeep.backfill_windows(at.read("archive"), at.target(upkeep.window_table), at.rules)
+
+
+@_command("compact", _input("log") + _TARGET)
+def _compact(at: Launch) -> None:
+    """Reduce the per-site revision log to one row per site and window."""
+    upkeep.compact_log(at.read("log"), at.target(upkeep.site_window_table))
+
+
+@_command("repair", _TABLE + _input("archive") + _TARGET + _RULES)
+def _repair(at: Launch) -> None:
+    """Write a copy of the aggregate table with every window of the archive recomputed."""
+    stored = at.table.read(schemas.WINDOW_SUMMARIES)
+    upkeep.repair_windows(stored, at.read("archive"), at.target(), at.rules)
+
+
+@_command("merge", _input("archive") + _TOPIC + _input("sites") + _TARGET)
+def _merge(at: Launch) -> None:
+    """Merge the topic into a table of observations. A new one starts from the archive."""
+    table = at.target(upkeep.observation_table)
+    if not table.exists():
+        upkeep.load_observations(at.read("archive"), table)
+    upkeep.merge_readings(at.topic.read(), at.read("sites"), table)
+
+
+@_command("queries", [])
+def _queries(_: Launch) -> None:
+    """List the named queries."""
+    for name, query in named_queries().items():
+        print(f"{name}: {inspect.getdoc(query)}")
+
+
+@_command(
+    "query",
+    [
+        *_option("name", "as listed by 'queries'", choices=named_queries(), metavar="NAME"),
+        *_path("--data", "folder of input tables"),
+        *_path("--output", "new Parquet folder for the result, not the console", required=False),
+    ],
+)
+def _query(at: Launch) -> None:
+    """Run one named query over a data folder."""
+    result = named_queries()[at.args.name](at.spark, at.args.data)
+    if at.args.output:
+        result.write.parquet(at.args.output)
+    else:
+        result.show(truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A missing or empty setting fails before Spark starts."""
+    parser = argparse.ArgumentParser(
+        prog="skyledger",
+        description="Weather telemetry on Apache Spark. @FILE reads arguments, one per line.",
+        fromfile_prefix_chars="@",
+    )
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (job, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
+    args = parser.parse_args(argv)
+    try:
+        args.job(Launch(args))
+    finally:
+        release_scratch()

@@ -34,15 +34,7 @@ _MARK = "~"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
 _INTEGER_TOKEN = rf"\A(-?\d+){_MARK}\z"
-_DOUBLE_TOKEN = rf"\A(?:{_MARK}(?:NaN|-?Infinity)|[^{_MARK}]+{_MARK})\z"
-
-
-def evaluated_once(value: Column) -> Column:
-    """Select ``value`` through a generator, which later filters cannot be pushed beneath.
-
-    Without it Catalyst repeats a costly expression for every predicate that refers to it.
-    """
-    return F.explode(F.array(value))
+_DOUBLE_TOKEN = rf"\A(?:{_MARK}(?=(?:NaN|-?Infinity)\z)|(?=[-\dNI]))([^{_MARK}]+)"
 
 
 @cache
@@ -183,15 +175,14 @@ def _from_token(token: Column, kind: DataType) -> Column:
             return F.when(tokens.isNotNull(), F.struct(*fields))
 
         return _let(_parse_alone(token, names), typed)
-    unmarked = F.btrim(token, F.lit(_MARK))
     if isinstance(kind, IntegerType):
-        return F.when(token.rlike(_INTEGER_TOKEN), unmarked.try_cast("int"))
+        return F.regexp_extract(token, _INTEGER_TOKEN, 1).try_cast(kind)
     if isinstance(kind, DoubleType):
-        return F.when(token.rlike(_DOUBLE_TOKEN), unmarked.try_cast("double"))
+        return F.regexp_extract(token, _DOUBLE_TOKEN, 1).try_cast(kind)
     if isinstance(kind, StringType):
         return (
             F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
-            .when(token.endswith(_MARK), unmarked)
+            .when(token.endswith(_MARK), F.btrim(token, F.lit(_MARK)))
             .otherwise(_untokenise(token))
         )
     raise TypeError(f"cannot read JSON into {kind.simpleString()}")

@@ -38,7 +38,13 @@ def time_literal(time: datetime) -> Column:
 
 def to_local(time_utc: Column, zone: Column | str = LOCAL_ZONE) -> Column:
     """Wall-clock time in ``zone`` at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), time_utc)
+    converted = F.convert_timezone(F.lit("UTC"), F.lit(zone), time_utc)
+    if isinstance(zone, str) and (settled := _final_offset(zone)):
+        # Spark looks both zones up again for every row, which costs ten times an addition.
+        since, seconds = settled
+        shifted = time_utc + F.expr(f"INTERVAL {seconds} SECONDS")
+        return F.when(time_utc >= after_epoch(F.lit(since), "SECOND"), shifted).otherwise(converted)
+    return converted
 
 
 def floor_time(time: Column, duration: str) -> Column:
@@ -69,11 +75,6 @@ def after_epoch(count: Column, unit: str) -> Column:
     return F.timestamp_add(unit, count, F.expr(_EPOCH))
 
 
-def to_instant(time_utc: Column) -> Column:
-    """A UTC time in whole seconds as Spark's zoned timestamp, which watermarks require."""
-    return F.timestamp_seconds(epoch_seconds(time_utc))
-
-
 def from_instant(instant: Column) -> Column:
     """Spark's zoned timestamp as a UTC time."""
     return after_epoch(F.unix_micros(instant), "MICROSECOND")
@@ -85,9 +86,23 @@ def zone_or_default(zone: Column, default: str = LOCAL_ZONE) -> Column:
     return F.when(F.array_contains(known, zone), zone).otherwise(default)
 
 
+def _jvm_zones():
+    return getattr(SparkSession.active()._jvm, "java.time.ZoneId")
+
+
+@cache
+def _final_offset(zone: str) -> tuple[int, int] | None:
+    """The epoch second of a zone's last clock change and its offset since, if no more are due."""
+    rules = _jvm_zones().of(zone, _jvm_zones().SHORT_IDS).getRules()
+    changes = rules.getTransitions()
+    if changes.isEmpty() or not rules.getTransitionRules().isEmpty():
+        return None
+    last = changes.get(changes.size() - 1)
+    return last.toEpochSecond(), last.getOffsetAfter().getTotalSeconds()
+
+
 @cache
 def _zone_names() -> list[str]:
     """The IANA names that this JVM can convert to; any other would fail the query."""
-    zone_ids = getattr(SparkSession.active()._jvm, "java.time.ZoneId").getAvailableZoneIds()
-    supported = {*zone_ids.toString().strip("[]").split(", "), *_UNLISTED_ZONES}
-    return sorted(supported & zoneinfo.available_timezones())
+    listed = _jvm_zones().getAvailableZoneIds().toString().strip("[]").split(", ")
+    return sorted({*listed, *_UNLISTED_ZONES} & zoneinfo.available_timezones())

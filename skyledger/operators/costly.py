@@ -1,0 +1,13 @@
+"""Adding a column that is expensive to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but ``value`` is computed once however it is filtered on later.
+
+    Catalyst copies an expression into every predicate that it pushes beneath it. It cannot push
+    one beneath the generator that the value is passed through here.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

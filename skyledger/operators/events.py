@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.json_text import evaluated_once, read_object
+from skyledger.functions.json_text import read_object
+from skyledger.operators.costly import with_costly_column
 from skyledger.operators.readings import accepted, is_complete, located, with_time
 from skyledger.schemas import EVENT, READING
 
@@ -41,7 +42,7 @@ def decode_events(
     without being converted.
     """
     schema = StructType([field for field in EVENT if field.name in members])
-    decoded = records.withColumn("event", evaluated_once(read_object("record_value", schema)))
+    decoded = with_costly_column(records, "event", read_object("record_value", schema))
     if drop_malformed:
         decoded = decoded.where("event IS NOT NULL")
     fields = (f"event.`{member}` AS {column_name(member)}" for member in members)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import is_located
-from skyledger.functions.json_text import evaluated_once
 from skyledger.functions.ranges import is_plausible
 from skyledger.functions.times import parse_minute
+from skyledger.operators.costly import with_costly_column
 
 _OBSERVED = ("temperature", "windspeed", "winddirection", "is_day", "weathercode", "lat", "lon")
 
@@ -18,7 +18,7 @@ def is_complete() -> Column:
 
 def with_time(rows: DataFrame) -> DataFrame:
     """Add ``time_utc``, which is null where ``time_text`` is not a valid time."""
-    return rows.withColumn("time_utc", evaluated_once(parse_minute(F.col("time_text"))))
+    return with_costly_column(rows, "time_utc", parse_minute(F.col("time_text")))
 
 
 def accepted(rows: DataFrame) -> DataFrame:

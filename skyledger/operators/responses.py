@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import evaluated_once, member_text, read_object
+from skyledger.functions.json_text import member_text, read_object
 from skyledger.functions.times import since_epoch
+from skyledger.operators.costly import with_costly_column
 from skyledger.schemas import RESPONSE_BODY
 
 
@@ -33,8 +34,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     # Only the few bodies that gave no reading need the second, slower look.
     unusable = F.col("reading").isNull() & _reading_text().isNull()
     return (
-        responses.withColumn("reading", evaluated_once(F.when(answered, reading)))
-        .withColumn("failure", evaluated_once(_transport_failure().when(unusable, "body")))
+        responses.transform(with_costly_column, "reading", F.when(answered, reading))
+        .transform(with_costly_column, "failure", _transport_failure().when(unusable, "body"))
         .selectExpr(
             "* EXCEPT (reading)",
             "failure IS NULL AS succeeded",
@@ -57,7 +58,7 @@ def stamped_events(responses: DataFrame) -> DataFrame:
     )
     return (
         responses.where(_transport_failure().isNull())
-        .withColumn("reading", evaluated_once(_reading_text()))
+        .transform(with_costly_column, "reading", _reading_text())
         .where("reading IS NOT NULL")
         .withColumn("stamp", F.to_json(stamp, {"ignoreNullFields": "false"}))
         .selectExpr(

@@ -14,7 +14,7 @@ from skyledger.operators.responses import classify_responses
 from skyledger.operators.windows import processed_readings
 from skyledger.plans.workspace import new_output, new_run, new_topic
 from skyledger.schemas import EVENT, READING
-from skyledger.sources.datasets import load
+from skyledger.sources.datasets import load, load_payloads
 from skyledger.sources.provider import RecordedTransport
 from skyledger.sources.tables import BatchKey
 from skyledger.sources.topics import Topic
@@ -53,7 +53,7 @@ def poll_live_provider(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a stamped event for every successful response, and read the topic back."""
     topic = new_topic(spark)
-    publish_responses(load(spark, data_dir, "api_responses"), topic)
+    publish_responses(load_payloads(spark, data_dir, "api_responses"), topic)
     return _published_events(topic).drop("has_location")
 
 
@@ -66,13 +66,13 @@ def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven reading fields of every record, and whether its payload is malformed."""
-    events = decode_events(load(spark, data_dir, "topic_records"))
+    events = decode_events(load_payloads(spark, data_dir, "topic_records"))
     return events.select(*ADDRESS, "malformed", *_READING_COLUMNS)
 
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted readings with their local time and labels."""
-    records = load(spark, data_dir, "topic_records")
+    records = load_payloads(spark, data_dir, "topic_records")
     return processed_readings(accepted_events(records, "winddirection", *LABEL_MEMBERS))
 
 

@@ -76,8 +76,9 @@ readings AS NOT MATERIALIZED (
         window_start + INTERVAL 5 MINUTE AS window_end,
         (record_ts, record_partition, record_offset) AS arrival,
         time_utc IS NOT NULL AND temperature IS NOT NULL AND windspeed IS NOT NULL AS accepted,
-        accepted AND temperature BETWEEN -80 AND 60 AND windspeed BETWEEN 0 AND 200 AS plausible,
-        lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AS located,
+        accepted AND temperature BETWEEN -80 AND 60 AND windspeed BETWEEN 0 AND 200
+            AND isfinite(temperature + windspeed) AS plausible,
+        lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND isfinite(lat + lon) AS located,
         CASE WHEN windspeed < 5 THEN 'low' WHEN windspeed < 15 THEN 'medium' ELSE 'high' END
             AS wind_level,
         CASE WHEN is_day = 1 THEN 'day' ELSE 'night' END AS day_night,

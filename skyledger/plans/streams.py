@@ -18,7 +18,7 @@ from skyledger.plans.workspace import (
 )
 from skyledger.schemas import WINDOW_SUMMARIES
 from skyledger.scratch import scratch_path
-from skyledger.sources.datasets import load
+from skyledger.sources.datasets import load, load_payloads
 from skyledger.streaming import alerts, dedup, recovery, routing, summaries, upserts
 from skyledger.streaming.chain import run_chain
 from skyledger.streaming.runs import open_run
@@ -41,7 +41,7 @@ def stream_fan_out_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each launch wrote when the job stops at ``RESTART_AT``, resumes, and resumes idle."""
-    records = load(spark, data_dir, "topic_records")
+    records = load_payloads(spark, data_dir, "topic_records")
     early = F.col("record_ts") < time_literal(RESTART_AT)
     deliveries = [records.where(early), records.where(~early), None]
     checkpoint = scratch_path(spark, "checkpoint")
@@ -59,7 +59,7 @@ def stream_reset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def responses_to_served_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served history after the logged responses went through the whole chain."""
-    responses = load(spark, data_dir, "api_responses")
+    responses = load_payloads(spark, data_dir, "api_responses")
     checkpoint = scratch_path(spark, "checkpoint")
     return run_chain(responses, new_topic(spark), new_table(spark), checkpoint)
 

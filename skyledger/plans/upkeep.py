@@ -11,7 +11,7 @@ from skyledger.jobs import upkeep
 from skyledger.plans.workspace import new_snapshots, new_table
 from skyledger.schemas import WINDOW_SUMMARIES
 from skyledger.scratch import scratch_path
-from skyledger.sources.datasets import load
+from skyledger.sources.datasets import load, load_payloads
 from skyledger.streaming.runs import TRIGGER_SECONDS
 
 SECOND_LOAD_FROM = datetime(2025, 10, 20)
@@ -51,7 +51,7 @@ def merge_topic_into_observations(spark: SparkSession, data_dir: str) -> DataFra
     """The archive's observations after the topic's new and corrected readings were merged in."""
     table = upkeep.observation_table(spark, scratch_path(spark, "observations"))
     upkeep.load_observations(load(spark, data_dir, "reading_archive"), table)
-    records, sites = load(spark, data_dir, "topic_records"), load(spark, data_dir, "poll_sites")
+    records, sites = load_payloads(spark, data_dir, "topic_records"), load(spark, data_dir, "poll_sites")
     upkeep.merge_readings(records, sites, table)
     return table.read().drop("date_utc")
 
@@ -73,10 +73,10 @@ def revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def majority_window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's most frequent labels, against those of its first reading."""
-    return summary_health.majority_labels(load(spark, data_dir, "topic_records"))
+    return summary_health.majority_labels(load_payloads(spark, data_dir, "topic_records"))
 
 
 def revision_log_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions that the streaming job writes at its default trigger."""
-    records = load(spark, data_dir, "topic_records")
+    records = load_payloads(spark, data_dir, "topic_records")
     return summary_health.revisions_by_trigger(records, TRIGGER_SECONDS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import from_instant
 from skyledger.schemas import TOPIC_RECORDS
+from skyledger.sources.datasets import spread_small_file
 from skyledger.sources.filesystem import SharedPath
 
 _KAFKA_SCHEME = "kafka://"
@@ -78,12 +79,12 @@ class FolderTopic:
         return self.spark.read.schema(TOPIC_RECORDS).parquet(self.path)
 
     def read_stream(self) -> DataFrame:
-        source = self.path
-        if SharedPath(self.spark, source).is_file():
-            # The file source refuses a single file but accepts a pattern that matches just it.
-            source = re.sub(r"[^/]+$", r"{\g<0>}", source)
+        path = SharedPath(self.spark, self.path)
+        # The file source refuses a single file but accepts a pattern that matches just it.
+        source = re.sub(r"[^/]+$", r"{\g<0>}", path.uri) if path.is_file() else path.uri
         options = {"ignoreMissingFiles": "true", **self.options}
-        return self.spark.readStream.schema(TOPIC_RECORDS).options(**options).parquet(source)
+        records = self.spark.readStream.schema(TOPIC_RECORDS).options(**options).parquet(source)
+        return spread_small_file(records, path, "record_offset")
 
     def publish(self, messages: DataFrame) -> None:
         """Each writing task fills one partition, continuing from that partition's last offset."""

@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.ranges import is_plausible
-from skyledger.functions.times import floor_time, from_instant, minutes, to_instant, to_local
+from skyledger.functions.times import (
+    SECONDS_PER_DAY,
+    after_epoch,
+    epoch_seconds,
+    floor_time,
+    minutes,
+    to_local,
+)
 from skyledger.operators.events import LABEL_MEMBERS, accepted_events, located_events
 from skyledger.operators.revisions import RevisionLog
 from skyledger.operators.windows import (
@@ -28,6 +35,10 @@ ALLOWED_LATENESS_MINUTES = 60
 # 2^14 registers take 16 kB an hour and give a standard error of 0.8%.
 LOCATION_SKETCH_BITS = 14
 
+# Spark's watermark starts at 1970 and drops anything older, so it runs 2,000 years ahead. Leap
+# years repeat every 400, so a query's progress still shows the true month, day and time.
+_WATERMARK_LEAD_SECONDS = 5 * 146_097 * SECONDS_PER_DAY
+
 
 def pooled_summaries(records: DataFrame, rules: SummaryRules = DEFAULT_RULES) -> DataFrame:
     """The summary of every window over all accepted readings, from a stream or a table."""
@@ -134,19 +145,20 @@ def write_closed_windows(
     micro-batches are cut. Returns the windows closed so far.
     """
     age = F.col("record_ts") - F.col("time_utc")
-    bounds = {
-        f"window_{edge}": to_local(from_instant(F.col(f"window.{edge}")), rules.zone)
-        for edge in ("start", "end")
-    }
+    instant = F.timestamp_seconds(epoch_seconds(F.col("time_utc")) + _WATERMARK_LEAD_SECONDS)
+
+    def bound(edge: str) -> Column:
+        seconds = F.unix_seconds(f"window.{edge}") - _WATERMARK_LEAD_SECONDS
+        return to_local(after_epoch(seconds, "SECOND"), rules.zone).alias(f"window_{edge}")
+
     closed = (
         accepted_events(topic.read_stream())
         .where((age >= minutes(0)) & (age < minutes(lateness_minutes)))
-        .select(to_instant(F.col("time_utc")).alias("instant"), "temperature", "windspeed")
+        .select(instant.alias("instant"), "temperature", "windspeed")
         .withWatermark("instant", f"{lateness_minutes} minutes")
         .groupBy(F.window("instant", rules.duration))
         .agg(*measures())
-        .withColumns(bounds)
-        .select(*BOUNDS, "readings", *MEASURES)
+        .select(bound("start"), bound("end"), "readings", *MEASURES)
     )
     run.execute({"closed": Sink(closed, "append", output.write)})
     return output.read(closed.schema, run.run_id)

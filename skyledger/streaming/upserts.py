@@ -10,6 +10,7 @@ from skyledger.operators.events import ARRIVAL, LABEL_MEMBERS, located_events
 from skyledger.operators.readings import with_site
 from skyledger.operators.revisions import SITE_WINDOW, newest_rows
 from skyledger.operators.windows import DEFAULT_RULES, SummaryRules, summarise_windows
+from skyledger.scratch import persisted
 from skyledger.sources.snapshots import SnapshotTable
 from skyledger.sources.tables import BatchKey
 from skyledger.sources.topics import Topic
@@ -41,7 +42,10 @@ def upsert_site_windows(
         return with_local_date(with_site(rows, sites)).withColumn("outcome", F.lit("inserted"))
 
     def write(rows: DataFrame, batch: BatchKey) -> None:
-        table.merge(as_changes(rows), _replace_windows, batch)
+        with persisted(rows):
+            # Counting commits the batch's state. A join with no sites would skip computing it.
+            if rows.count():
+                table.merge(as_changes(rows), _replace_windows, batch)
 
     table.create_if_absent(as_changes(summaries).schema)
     run.execute({"windows": Sink(summaries, "update", write)})

@@ -2,9 +2,9 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from skyledger.plans.catalog import sql_definitions
@@ -51,12 +51,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view for each table of a data folder."""
+    """An in-process DuckDB connection with a view for each table of a data folder.
+
+    The files are read through Arrow. Parquet statistics leave NaN out, and DuckDB's own reader
+    skips a range filter that they seem to satisfy.
+    """
     connection = duckdb.connect()
     for name in SCHEMAS:
-        path = Path(dataset_path(data_dir, name))
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.register(name, pq.read_table(dataset_path(data_dir, name)))
     return connection
 
 
