@@ -1,7 +1,7 @@
 """Short-range forecasts, learned before a cut-off and issued from it on.
 
-Both take ``readings.observations`` and return each forecast beside what then happened. An example
-is learned from only if its outcome, too, lies before the cut-off.
+Both take ``readings.observations`` and return each forecast beside what then happened. Observations
+are split at the cut-off before anything else, so training cannot see a later one.
 """
 
 import math
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from skyledger.analytics.site_models import cycle_value, daily_cycles, day_angle
 from skyledger.functions.geo import is_located
 from skyledger.functions.labels import is_wet
-from skyledger.functions.times import MINUTES_PER_DAY, minutes, time_literal
+from skyledger.functions.times import MINUTES_PER_DAY, time_literal
 from skyledger.operators.sequences import with_later_observation
-from skyledger.scratch import materialise
+from skyledger.scratch import materialise, persisted
 
 # Keeps the regression solvable where a feature is constant or repeats another.
 _RIDGE = 1e-3
@@ -40,23 +40,25 @@ def temperature_forecasts(
     cycle; and how far the site now is from that cycle. A new site relies on the first, an unlisted
     one on the others, and with nothing to go by the temperature is expected to stay.
     """
-    observed = observations.select("site_id", "time_utc", "temperature")
-    cycles = daily_cycles(observed.where(F.col("time_utc") < time_literal(cutoff)))
-    known = cycles.join(sites.where(is_located()).select("site_id", "lon"), "site_id", "full")
-    examples = (
-        with_later_observation(observed, ahead_minutes, "temperature")
-        .join(known, "site_id", "left")
-        .select(
-            "site_id",
-            F.col("time_utc").alias("issued_utc"),
-            F.col("temperature").alias("current_temperature"),
-            F.col("later.temperature").alias("actual_temperature"),
-            _temperature_inputs(ahead_minutes).alias("inputs"),
+    past, future = _split(observations.select("site_id", "time_utc", "temperature"), cutoff)
+    longitudes = sites.where(is_located()).select("site_id", "lon")
+    known = materialise(daily_cycles(past).join(longitudes, "site_id", "full"), "site-cycles")
+
+    def examples(observed: DataFrame) -> DataFrame:
+        return (
+            with_later_observation(observed, ahead_minutes, "temperature")
+            .join(known, "site_id", "left")
+            .select(
+                "site_id",
+                F.col("time_utc").alias("issued_utc"),
+                F.col("temperature").alias("current_temperature"),
+                F.col("later.temperature").alias("actual_temperature"),
+                _temperature_inputs(ahead_minutes).alias("inputs"),
+            )
         )
-    )
-    learned, issued = _split(materialise(examples, "examples"), cutoff, ahead_minutes)
-    predicted = F.col("current_temperature") + _learn_change(learned)
-    return issued.withColumn("predicted_temperature", predicted).drop("inputs")
+
+    predicted = F.col("current_temperature") + _learn_change(examples(past))
+    return examples(future).withColumn("predicted_temperature", predicted).drop("inputs")
 
 
 def rain_forecasts(observations: DataFrame, cutoff: datetime, ahead_minutes: int = 60) -> DataFrame:
@@ -66,36 +68,42 @@ def rain_forecasts(observations: DataFrame, cutoff: datetime, ahead_minutes: int
     code that was never seen. The model has at most one row per standard code.
     """
     code = F.col("weathercode")
-    examples = with_later_observation(
-        observations.select("site_id", "time_utc", code), ahead_minutes, "weathercode"
-    ).select(
-        "site_id",
-        F.col("time_utc").alias("issued_utc"),
-        is_wet(F.col("later.weathercode")).alias("actual_wet"),
-        is_wet(code).alias("wet_now"),
-        F.when(code.between(0, _LAST_WEATHER_CODE), code).otherwise(-1).alias("code"),
-    )
-    learned, issued = _split(examples, cutoff, ahead_minutes)
+    past, future = _split(observations.select("site_id", "time_utc", code), cutoff)
+
+    def examples(observed: DataFrame) -> DataFrame:
+        return with_later_observation(observed, ahead_minutes, "weathercode").select(
+            "site_id",
+            F.col("time_utc").alias("issued_utc"),
+            is_wet(F.col("later.weathercode")).alias("actual_wet"),
+            is_wet(code).alias("wet_now"),
+            F.when(code.between(0, _LAST_WEATHER_CODE), code).otherwise(-1).alias("code"),
+        )
+
+    chance = _learn_chance(examples(past))
+    return examples(future).withColumn("wet_probability", chance).drop("wet_now", "code")
+
+
+def _split(observations: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    is_past = F.col("time_utc") < time_literal(cutoff)
+    return observations.where(is_past), observations.where(~is_past)
 
-    tallies = learned.groupBy("wet_now", "code").agg(
-        F.count("*").alias("seen"), F.count_if("actual_wet").alias("wet")
+
+def _learn_chance(examples: DataFrame) -> Column:
+    """Estimate the rates, and return them as an expression of ``code`` and ``wet_now``."""
+    tallies = (
+        examples.groupBy("wet_now", "code")
+        .agg(F.count("*").alias("seen"), F.count_if("actual_wet").alias("wet"))
+        .collect()
     )
-    rows = tallies.collect()
-    group_rates = {
-        wet_now: _smoothed([row for row in rows if row.wet_now == wet_now], 0.5, weight=1)
+    wider = {
+        wet_now: _smoothed([row for row in tallies if row.wet_now == wet_now], 0.5, weight=1)
         for wet_now in (False, True)
     }
-    chance = F.when(F.col("wet_now"), group_rates[True]).otherwise(group_rates[False])
-    by_code = {row.code: _smoothed([row], group_rates[row.wet_now], _PRIOR_EXAMPLES) for row in rows}
-    if by_code:
-        rates = F.map_from_arrays(F.lit(list(by_code)), F.lit(list(by_code.values())))
-        chance = F.coalesce(F.try_element_at(rates, "code"), chance)
-    return issued.select("site_id", "issued_utc", "actual_wet", chance.alias("wet_probability"))
-
-
-def _split(examples: DataFrame, cutoff: datetime, ahead: int) -> tuple[DataFrame, DataFrame]:
-    issued, limit = F.col("issued_utc"), time_literal(cutoff)
-    return examples.where(issued < limit - minutes(ahead)), examples.where(issued >= limit)
+    by_code = (
+        F.when(F.col("code") == row.code, _smoothed([row], wider[row.wet_now], _PRIOR_EXAMPLES))
+        for row in tallies
+    )
+    return F.coalesce(*by_code, F.when(F.col("wet_now"), wider[True]).otherwise(wider[False]))
 
 
 def _smoothed(tallies: list[Row], prior: float, weight: float) -> float:
@@ -109,11 +117,12 @@ def _learn_change(examples: DataFrame) -> Column:
         array_to_vector(F.col("inputs")).alias("features"),
         F.expr("actual_temperature - current_temperature AS label"),
     )
-    mean, spread = training.agg(F.avg("label"), F.stddev_pop("label")).first()
-    if (spread or 0) < _CONSTANT_CHANGE:
-        return F.lit(mean or 0.0)
-    regression = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=False)
-    weights = regression.fit(training).coefficients
+    with persisted(training):
+        mean, spread = training.agg(F.avg("label"), F.stddev_pop("label")).first()
+        if (spread or 0) < _CONSTANT_CHANGE:
+            return F.lit(mean or 0.0)
+        regression = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=False)
+        weights = regression.fit(training).coefficients
     return sum(F.col("inputs")[n] * float(weight) for n, weight in enumerate(weights))
 
 

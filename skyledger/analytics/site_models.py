@@ -7,9 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics.spatial import NEIGHBOUR_KM
 from skyledger.functions.times import MINUTES_PER_DAY, floor_time
-from skyledger.operators.proximity import Surroundings, surroundings
+from skyledger.operators.neighbours import NEIGHBOUR_KM, neighbour_medians
 from skyledger.scratch import materialise
 
 _CLIMATE_FEATURES = ("avg_temperature", "temperature_spread", "avg_windspeed")
@@ -17,8 +16,7 @@ _CLIMATE_FEATURES = ("avg_temperature", "temperature_spread", "avg_windspeed")
 _CONSTANT_SPREAD = 1e-9
 _CLUSTERING_ATTEMPTS = 10
 
-# Until a site has a record of its own, it is taken to stray by a degree, as if seen for a day.
-_PRIOR_DEVIATION = 1.0
+# What is usual starts out as if a difference of one degree had been seen this many times.
 _PRIOR_OBSERVATIONS = 24
 
 
@@ -106,51 +104,59 @@ def fault_scores(
 ) -> DataFrame:
     """Score every temperature for faults that pass the range rules. Around 1 is ordinary.
 
-    ``history_score`` is how far it lies from ``expected_temperature``, in units of the site's usual
-    miss. The expectation is the site's own daily cycle, moved by as much as its neighbours depart
-    from theirs in that hour, so a passing front is no fault while a spike or a frozen feed is.
+    Each part is a distance, in units of what is usual:
 
-    ``neighbour_score`` is how far it lies from the neighbours' mean, in units of the usual gap
-    between neighbours anywhere. It exposes a site that is always off, and is null without
-    neighbours. ``fault_score`` is the greater of the two.
+    * ``history_score``: from ``normal_temperature``, the site's own daily cycle.
+    * ``neighbour_score``: from the neighbours' median that hour, less the site's usual offset.
+    * ``bias_score``: of that offset from zero, against the gaps between neighbours anywhere.
+
+    A passing front raises only the first, while a spike or a frozen feed raises the first two. So
+    ``fault_score`` is the lesser of those, or the bias if that is greater. Without neighbours the
+    last two are null and the history decides.
     """
-    observed = observations.select("site_id", "time_utc", "temperature")
-    levels = observed.groupBy("site_id").agg(F.avg("temperature").alias("level"))
-    near = surroundings(sites, radius_km)
-    profiles = levels.join(daily_cycles(observed), "site_id", "left")
-    readings = observed.join(profiles.join(near.sites, "site_id", "left"), "site_id").select(
-        *observed.columns,
-        "position_id",
-        floor_time(F.col("time_utc"), "1 hour").alias("hour"),
-        F.coalesce(cycle_value(day_angle()), "level").alias("normal"),
+    observed = materialise(observations.select("site_id", "time_utc", "temperature"), "observed")
+    observed = observed.withColumn("hour", floor_time(F.col("time_utc"), "1 hour"))
+    # Hourly means keep the readings' own resolution, so that many sites share each value.
+    hourly = observed.groupBy("site_id", F.col("hour").alias("time_utc")).agg(
+        F.round(F.avg("temperature"), 1).alias("temperature")
     )
-    readings = materialise(readings, "normals")
-
-    judged = readings.join(_neighbour_means(readings, near), ["site_id", "hour"], "left")
-    judged = judged.selectExpr(
-        *observed.columns,
-        "normal + coalesce(neighbour_departure, 0D) AS expected_temperature",
-        "coalesce(neighbours, 0L) AS neighbours",
-        "abs(temperature - expected_temperature) AS miss",
-        "abs(temperature - neighbour_temperature) AS gap",
+    medians = neighbour_medians(hourly, sites, radius_km).selectExpr(
+        "site_id", "time_utc AS hour", "neighbours", "neighbour_median"
     )
-    judged = materialise(judged, "misses")
-    usual_miss = (F.sum("miss") + _PRIOR_DEVIATION * _PRIOR_OBSERVATIONS) / (
-        F.count("miss") + _PRIOR_OBSERVATIONS
+    levels = observed.groupBy("site_id").agg(F.avg("temperature").alias("level"))
+    compared = (
+        observed.join(levels.join(daily_cycles(observed), "site_id", "left"), "site_id")
+        .join(medians, ["site_id", "hour"], "left")
+        .select(
+            "site_id",
+            "time_utc",
+            "temperature",
+            F.coalesce(cycle_value(day_angle()), "level").alias("normal_temperature"),
+            F.expr("coalesce(neighbours, 0L) AS neighbours"),
+            "neighbour_median",
+        )
     )
-    usual_gap = (F.sum("gap") + _PRIOR_DEVIATION * _PRIOR_OBSERVATIONS) / (
-        F.count("gap") + _PRIOR_OBSERVATIONS
+    return _scored(materialise(compared, "compared"))
+
+
+def _scored(compared: DataFrame) -> DataFrame:
+    def usual(difference: Column) -> Column:
+        count = F.count(difference)
+        squares = F.coalesce(F.var_pop(difference), F.lit(0.0)) * count
+        return F.sqrt((squares + _PRIOR_OBSERVATIONS) / (count + _PRIOR_OBSERVATIONS))
+
+    miss, gap = F.expr("temperature - normal_temperature"), F.expr("temperature - neighbour_median")
+    habits = compared.groupBy("site_id").agg(
+        usual(miss).alias("usual_miss"), usual(gap).alias("usual_gap"), F.avg(gap).alias("offset")
     )
     scores = {
-        "history_score": F.col("miss") / F.col("usual_miss"),
-        "neighbour_score": F.col("gap") / judged.agg(usual_gap).scalar(),
+        "history_score": F.abs(miss) / F.col("usual_miss"),
+        "neighbour_score": F.abs(gap - F.col("offset")) / F.col("usual_gap"),
+        "bias_score": F.abs("offset") / compared.agg(usual(gap)).scalar(),
     }
-    return (
-        judged.join(judged.groupBy("site_id").agg(usual_miss.alias("usual_miss")), "site_id")
-        .withColumns(scores)
-        .withColumn("fault_score", F.greatest(*scores))
-        .drop("miss", "gap", "usual_miss")
-    )
+    overall = "greatest(least(history_score, neighbour_score), bias_score) AS fault_score"
+    scored = compared.join(habits, "site_id").withColumns(scores)
+    return scored.selectExpr(*compared.columns, *scores, overall)
 
 
 def _standardised(profiles: DataFrame) -> Column:
@@ -164,33 +170,3 @@ def _standardised(profiles: DataFrame) -> Column:
             for name, (mean, spread) in zip(_CLIMATE_FEATURES, moments, strict=True)
         )
     )
-
-
-def _neighbour_means(readings: DataFrame, near: Surroundings) -> DataFrame:
-    """Per site and hour: the other sites around it, their mean temperature and mean departure."""
-    own = (
-        readings.where("position_id IS NOT NULL")
-        .groupBy("site_id", "position_id", "hour")
-        .agg(
-            F.lit(1).alias("sites"),
-            F.avg("temperature").alias("temperature"),
-            F.expr("avg(temperature - normal) AS departure"),
-        )
-    )
-    sums = [F.sum(name).alias(name) for name in ("sites", "temperature", "departure")]
-    per_patch = own.join(near.members, "position_id").groupBy("patch", "hour").agg(*sums)
-    around = (
-        own.select("position_id", "hour")
-        .distinct()
-        .join(near.cover, "position_id")
-        .join(per_patch, ["patch", "hour"])
-        .groupBy("position_id", "hour")
-        .agg(F.struct(*sums).alias("total"))
-    )
-    return own.join(around, ["position_id", "hour"]).selectExpr(
-        "site_id",
-        "hour",
-        "total.sites - 1 AS neighbours",
-        "try_divide(total.temperature - temperature, neighbours) AS neighbour_temperature",
-        "try_divide(total.departure - departure, neighbours) AS neighbour_departure",
-    )

@@ -3,7 +3,7 @@
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, is_located
@@ -11,12 +11,11 @@ from skyledger.functions.labels import is_wet
 from skyledger.functions.ranges import exceeds
 from skyledger.functions.times import after_epoch, epoch_minutes, floor_time
 from skyledger.operators.components import connected_components
+from skyledger.operators.neighbours import NEIGHBOUR_KM, neighbour_medians
 from skyledger.operators.proximity import surroundings
 from skyledger.operators.windows import combined_measures, measures
 from skyledger.scratch import materialise
 
-NEIGHBOUR_KM = 30
-
 # The quarter-degree grid: its steps per degree, and its columns around the globe.
 _STEPS = 4
 _COLUMNS = 360 * _STEPS
@@ -66,32 +65,10 @@ def neighbour_check(
     min_neighbours: int = 2,
     degrees: float = 5,
 ) -> DataFrame:
-    """Compare each temperature taken on the hour with the median of the other sites around it.
-
-    Observations are never paired. Temperatures are counted per patch of sites, the counts are
-    merged per position, and each site's own value is then taken out of the middle ranks.
-    """
-    near = surroundings(sites, radius_km)
-    hourly = observations.where("minute(time_utc) = 0").join(near.sites, "site_id")
-    hourly = materialise(hourly.select("site_id", "position_id", "time_utc", "temperature"), "hourly")
-    place = ["position_id", "time_utc"]
-
-    counts = hourly.join(near.members, "position_id").groupBy("patch", "time_utc", "temperature")
-    around = (
-        hourly.select(*place)
-        .distinct()
-        .join(near.cover, "position_id")
-        .join(counts.count(), ["patch", "time_utc"])
-    )
-    middles = _middle_ranks(around, place).where(F.col("neighbours") >= min_neighbours)
-
-    # Without a site's own value, each rank from that value upwards takes the next one's place.
-    lower = "if(ranked_0 < temperature, ranked_0, ranked_1)"
-    upper = "if(ranked_1 < temperature, ranked_1, ranked_2)"
-    median = f"if(neighbours % 2 = 1, {lower}, ({lower} + {upper}) / 2) AS neighbour_median"
+    """Compare each temperature taken on the hour with the median of the other sites around it."""
     return (
-        hourly.join(middles, place)
-        .selectExpr("site_id", "time_utc", "temperature", "neighbours", median)
+        neighbour_medians(observations.where("minute(time_utc) = 0"), sites, radius_km)
+        .where(F.col("neighbours") >= min_neighbours)
         .withColumn("suspect", exceeds(F.expr("abs(temperature - neighbour_median)"), degrees))
     )
 
@@ -103,7 +80,9 @@ def networks(sites: DataFrame, hop_km: float = 15) -> DataFrame:
     each member to that hub, connect exactly what the pairwise links would.
     """
     near = surroundings(sites, hop_km)
-    positions = near.sites.groupBy("position_id").agg(F.count("*").alias("sites"))
+    positions = near.sites.groupBy("position_id").agg(
+        F.count("*").alias("sites"), F.min("site_id").alias("lowest_site")
+    )
     patches = near.members.join(positions, "position_id").groupBy("patch")
     patches = patches.agg(F.min("position_id").alias("hub"), F.sum("sites").alias("sites"))
     patches = materialise(patches, "patches")
@@ -112,7 +91,7 @@ def networks(sites: DataFrame, hop_km: float = 15) -> DataFrame:
     components = connected_components(spokes.selectExpr("position_id AS src", "hub AS dst"))
     placed = positions.join(components.withColumnRenamed("node", "position_id"), "position_id")
     totals = placed.groupBy("component").agg(
-        F.min("position_id").alias("network_id"), F.sum("sites").alias("network_size")
+        F.min("lowest_site").alias("network_id"), F.sum("sites").alias("network_size")
     )
     links = near.cover.join(patches, "patch").groupBy("position_id")
     return (
@@ -210,18 +189,3 @@ def _grid_points_in_reach(sites: DataFrame, radius_km: float) -> DataFrame:
         )
         .where(F.col("distance") <= radius_km)
     )
-
-
-def _middle_ranks(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """From counted temperatures, the three ranks that hold the median with any one left out."""
-    colder = Window.partitionBy(*keys).orderBy("temperature")
-    everything = colder.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.withColumns(
-        {"rank": F.sum("count").over(colder), "neighbours": F.sum("count").over(everything) - 1}
-    )
-    return ranked.groupBy(*keys, "neighbours").agg(
-        *(
-            F.expr(f"min(temperature) FILTER (WHERE rank >= (neighbours + 1) div 2 + {n}) ranked_{n}")
-            for n in range(3)
-        )
-    )

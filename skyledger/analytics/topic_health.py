@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import distinct_members, member_name, member_type
+from skyledger.functions.json_text import distinct_members, member_name, member_type, skeleton
 from skyledger.functions.ranges import VALID_RANGES, in_range, is_plausible
 from skyledger.functions.times import epoch_minutes, floor_time
 from skyledger.operators.events import (
@@ -58,16 +58,23 @@ def hourly_rejections(records: DataFrame) -> DataFrame:
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
-    """Every top-level member name and JSON type that producers send, and whether it is read."""
+    """Every top-level member name and JSON type that producers send, and whether it is read.
+
+    Payloads are counted per layout first, so that only the few distinct layouts are parsed.
+    """
     member = F.col("member")
+    tallies = (
+        F.sum("records").alias("records"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
     return (
-        records.select("record_ts", F.explode(distinct_members("record_value")).alias("member"))
+        records.selectExpr("*", "1 AS records", "record_ts AS first_seen", "record_ts AS last_seen")
+        .groupBy(skeleton("record_value").alias("layout"))
+        .agg(*tallies)
+        .withColumn("member", F.explode(distinct_members("layout")))
         .groupBy(member_name(member).alias("member_name"), member_type(member).alias("json_type"))
-        .agg(
-            F.count("*").alias("records"),
-            F.min("record_ts").alias("first_seen"),
-            F.max("record_ts").alias("last_seen"),
-        )
+        .agg(*tallies)
         .withColumn("in_schema", F.col("member_name").isin(READING.names))
     )
 

@@ -33,6 +33,7 @@ _MARK = "~"
 # Possessive quantifiers keep matching linear, and off the stack, on very long strings.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
+_FLAT_OBJECT = r'\A\s*:\s*(\{\s*+(?:"[^"]*+"[^"{}]*+)++\})'
 _INTEGER_TOKEN = rf"\A(-?\d+){_MARK}\z"
 _DOUBLE_TOKEN = rf"\A(?:{_MARK}(?=(?:NaN|-?Infinity)\z)|(?=[-\dNI]))([^{_MARK}]+)"
 
@@ -49,24 +50,39 @@ def read_object(column: str, schema: StructType) -> Column:
 
 
 @cache
-def member_text(column: str, name: str, if_absent: str) -> Column:
-    """The JSON text of one top-level member, with numbers as written; null if malformed."""
+def member_object(column: str, name: str) -> Column:
+    """The JSON text, numbers as written, of the object that a top-level member holds.
 
-    def last_value(members: Column) -> Column:
+    An absent member gives ``{}``. A member that is no object, or a malformed text, gives null.
+    """
+    key = f'"{name}"'
+
+    def cut_out(text: Column) -> Column:
+        # Without escapes, a name that occurs once is the member; a flat object ends at its brace.
+        is_plain = ~text.contains("\\") & (F.substring_index(text, key, 2) == text)
+        outline = _parse_alone(text, StructType().add(name, StructType()))
+        found = F.regexp_extract(F.substring_index(text, key, -1), _FLAT_OBJECT, 1)
+        non_empty = _let(found, lambda value: F.when(value != "", value))
+        return F.when(is_plain & outline[name].isNotNull(), non_empty)
+
+    def rebuilt(members: Column) -> Column:
         named = F.filter(members, lambda member: member["key"] == _MARK + name)
-        return _let(F.try_element_at(named, F.lit(-1)), as_json)
+        token = F.element_at(F.array_prepend(named["value"], "{}"), -1)
+        return _let(token, lambda last: F.when(last.startswith("{"), _untokenise(last)))
 
-    def as_json(member: Column) -> Column:
-        token = member["value"]
-        quoted = F.btrim(F.to_json(F.array(F.substr(token, F.lit(2)))), F.lit("[]"))
-        return (
-            F.when(member.isNull(), if_absent)
-            .when(token.isNull(), "null")
-            .when(token.startswith(_MARK), quoted)
-            .otherwise(_from_token(token, StringType()))
-        )
+    return F.coalesce(_let(_utf8(column), cut_out), _let(_members(column), rebuilt))
 
-    return _let(_members(column), lambda members: F.when(members.isNotNull(), last_value(members)))
+
+def skeleton(column: str) -> Column:
+    """The text with constants for its plain numbers and times; null unless it is UTF-8.
+
+    Names, types and well-formedness are unchanged, while payloads of one layout become equal.
+    """
+    number = r"-?(?:0|[1-9]\d*+)(?:(\.)\d++)?(?=[,}])"
+    # A quote after a letter closes a string, so these patterns cannot match inside one.
+    return F.regexp_replace(
+        _utf8(column), rf'":(?<=\w":) ?(?:(")[\dT:-]++(?=")|{number})', '":$1\\1$2\\0'
+    )
 
 
 def distinct_members(column: str) -> Column:

@@ -24,6 +24,8 @@ _AXES = "xyz"
 # Each level quarters a cell's side. The last is some 10^-9 of the radius across.
 _LEVEL_BITS = 2
 _LAST_LEVEL = 15
+# Positions are numbered cell by cell, down to this many levels.
+_ORDERED_LEVELS = 5
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,8 @@ class Surroundings:
     """The sites within a distance of each site, itself included.
 
     Attributes:
-        sites: ``site_id`` and ``position_id``, which is the lowest site id at its coordinates.
+        sites: ``site_id`` and the ``position_id`` of its coordinates. Positions with close ids
+            mostly lie close together.
         cover: ``position_id`` and each ``patch`` of its surroundings.
         members: ``position_id`` and each ``patch`` of the cover that it lies in.
     """
@@ -46,9 +49,15 @@ def surroundings(
 ) -> Surroundings:
     """Find what lies within ``radius_km`` of great-circle distance of every located site."""
     sites = sites.where(is_located()).select("site_id", "lat", "lon")
-    positions = sites.groupBy("lat", "lon").agg(F.min("site_id").alias("position_id"))
-    points = materialise(positions.withColumns(cartesian_km(F.col("lat"), F.col("lon"))), "points")
     grid = _Grid(chord_km(radius_km))
+    points = materialise(
+        sites.select("lat", "lon")
+        .distinct()
+        .withColumns(cartesian_km(F.col("lat"), F.col("lon")))
+        .orderBy(*(grid.cell(level) for level in range(_ORDERED_LEVELS)), "lat", "lon")
+        .withColumn("position_id", F.monotonically_increasing_id()),
+        "points",
+    )
 
     covers, memberships = [], [points.select("position_id", _single("position_id"))]
     visits = grid.top_cells_in_reach(points)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import member_text, read_object
+from skyledger.functions.json_text import member_object, read_object
 from skyledger.functions.times import since_epoch
 from skyledger.operators.costly import with_costly_column
 from skyledger.schemas import RESPONSE_BODY
@@ -16,12 +16,8 @@ def _transport_failure() -> Column:
 
 
 def _reading_text() -> Column:
-    """The body's reading as JSON text, or null if the body is unusable.
-
-    A body without the member holds an empty reading; a member that is no object is unusable.
-    """
-    text = member_text("response_body", "current_weather", if_absent="{}")
-    return F.regexp_substr(text, F.lit(r"(?s)\A\{.*"))
+    """The body's reading as JSON text, empty if it has none, or null if the body is unusable."""
+    return member_object("response_body", "current_weather")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
