@@ -165,9 +165,11 @@ def regrouped_categories(archive: DataFrame, code_table: DataFrame) -> DataFrame
 
     Counting per site and code first keeps the commonest code from crowding the join.
     """
-    counts = once_per_id(archive, "site_id", "weathercode").groupBy("site_id", "weathercode").count()
     return (
-        counts.join(code_table, "weathercode", "left")
+        once_per_id(archive, "site_id", "weathercode")
+        .groupBy("site_id", "weathercode")
+        .count()
+        .join(code_table, "weathercode", "left")
         .groupBy(
             weather_category(F.col("weathercode")).alias("weather_category"),
             F.coalesce("category", F.lit(UNKNOWN)).alias("custom_category"),

@@ -157,3 +157,28 @@ def daily_completeness(archive: DataFrame, sites: DataFrame) -> DataFrame:
         F.floor(SECONDS_PER_DAY / polling_period()).alias("expected_polls"),
     )
     return expected.join(counts, ["site_id", "date_utc"], "left").fillna(0)
+
+
+def repeated_polls(archive: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site, how much of its polling only fetches a reading again, and what repeats bring.
+
+    ``corrected`` counts the readings whose values changed between polls, which polling no faster
+    than ``provider_seconds``, the provider's shortest step, would miss.
+    """
+    usable = accepted(archive.where("site_id IS NOT NULL"))
+    key = ("site_id", "time_utc")
+    polls = once_per_id(usable, *key, "temperature", "windspeed", "interval_seconds")
+    readings = polls.groupBy(*key).agg(
+        F.count("*").alias("polls"),
+        F.expr("min(temperature) < max(temperature) OR min(windspeed) < max(windspeed) AS changed"),
+        F.expr("min(interval_seconds) FILTER (WHERE interval_seconds > 0) AS step"),
+    )
+    per_site = readings.groupBy("site_id").agg(
+        F.sum("polls").alias("polls"),
+        F.count("*").alias("readings"),
+        F.count_if("changed").alias("corrected"),
+        (1 - F.count("*") / F.sum("polls")).alias("repeat_share"),
+        F.min("step").alias("provider_seconds"),
+    )
+    periods = sites.select("site_id", polling_period().alias("poll_seconds"))
+    return per_site.join(periods, "site_id", "left")

@@ -4,7 +4,6 @@ Both take ``readings.observations`` and return each forecast beside what then ha
 are split at the cut-off before anything else, so training cannot see a later one.
 """
 
-import math
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
@@ -12,19 +11,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyledger.analytics.site_models import cycle_value, daily_cycles, day_angle
 from skyledger.functions.geo import is_located
 from skyledger.functions.labels import is_wet
-from skyledger.functions.times import MINUTES_PER_DAY, time_literal
+from skyledger.functions.times import day_angle, time_literal
 from skyledger.operators.sequences import with_later_observation
-from skyledger.scratch import materialise, persisted
+from skyledger.scratch import persisted
 
 # Keeps the regression solvable where a feature is constant or repeats another.
 _RIDGE = 1e-3
 # Changes that differ by less than this leave nothing to fit.
 _CONSTANT_CHANGE = 1e-4
-# A site's own cycle gets half of the say once it rests on this many observations.
-_HALF_TRUST_OBSERVATIONS = 48
 # A rate is drawn towards its wider group's as if that had been seen this many times.
 _PRIOR_EXAMPLES = 10
 # WMO weather codes run from 0 to 99.
@@ -36,24 +32,32 @@ def temperature_forecasts(
 ) -> DataFrame:
     """Forecast temperature with one linear model, for all sites, of the change ahead.
 
-    Its inputs are the sun's position, from the site's longitude; the change in the site's own daily
-    cycle; and how far the site now is from that cycle. A new site relies on the first, an unlisted
-    one on the others, and with nothing to go by the temperature is expected to stay.
+    Its inputs are the sun's position and whether it is wet, which cools and damps the daily swing.
+    They need no history of the site, so a new one is served as well as an old one. The sun's
+    position comes from the site's longitude, or from the reading's own if the site is unlisted.
     """
-    past, future = _split(observations.select("site_id", "time_utc", "temperature"), cutoff)
+    past, future = _split(
+        observations.select(
+            "site_id",
+            "time_utc",
+            "temperature",
+            is_wet(F.col("weathercode")).alias("wet"),
+            F.when(is_located(), F.col("lon")).alias("reported_lon"),
+        ),
+        cutoff,
+    )
     longitudes = sites.where(is_located()).select("site_id", "lon")
-    known = materialise(daily_cycles(past).join(longitudes, "site_id", "full"), "site-cycles")
 
     def examples(observed: DataFrame) -> DataFrame:
         return (
             with_later_observation(observed, ahead_minutes, "temperature")
-            .join(known, "site_id", "left")
+            .join(longitudes, "site_id", "left")
             .select(
                 "site_id",
                 F.col("time_utc").alias("issued_utc"),
                 F.col("temperature").alias("current_temperature"),
                 F.col("later.temperature").alias("actual_temperature"),
-                _temperature_inputs(ahead_minutes).alias("inputs"),
+                _temperature_inputs().alias("inputs"),
             )
         )
 
@@ -126,18 +130,8 @@ def _learn_change(examples: DataFrame) -> Column:
     return sum(F.col("inputs")[n] * float(weight) for n, weight in enumerate(weights))
 
 
-def _temperature_inputs(ahead_minutes: int) -> Column:
-    now = day_angle()
-    later = now + math.tau * ahead_minutes / MINUTES_PER_DAY
-    sun = now + F.radians("lon")
-    trust = F.expr(f"coalesce(observations / (observations + {_HALF_TRUST_OBSERVATIONS}), 0D)")
-    inputs = (
-        F.cos(sun),
-        F.sin(sun),
-        F.cos(sun) * trust,
-        F.sin(sun) * trust,
-        (cycle_value(later) - cycle_value(now)) * trust,
-        F.when(sun.isNull(), cycle_value(later) - cycle_value(now)),
-        (F.col("temperature") - cycle_value(now)) * trust,
-    )
+def _temperature_inputs() -> Column:
+    sun = day_angle(F.col("time_utc")) + F.radians(F.coalesce("lon", "reported_lon"))
+    wet = F.col("wet").cast("double")
+    inputs = (F.cos(sun), F.sin(sun), wet, F.cos(sun) * wet, F.sin(sun) * wet)
     return F.array(*(F.coalesce(value, F.lit(0.0)) for value in inputs))

@@ -78,14 +78,15 @@ def resample(
         .where("own AND first_minute <= last_minute")
         .selectExpr("*", f"explode(sequence(first_minute, last_minute, {step_minutes})) AS grid")
     )
-    progress = "(grid - minute) / (next.minute - minute)"
+
+    def on_line(name: str) -> Column:
+        rise = f"(next.{name} - {name}) * (grid - minute) / (next.minute - minute)"
+        return F.expr(f"if(grid = minute, {name}, {name} + {rise}) AS {name}")
+
     return stretches.select(
         "site_id",
         after_epoch(F.col("grid"), "MINUTE").alias("time_utc"),
-        *(
-            F.expr(f"if(grid = minute, {name}, {name} + (next.{name} - {name}) * {progress}) {name}")
-            for name in values
-        ),
+        *map(on_line, values),
         F.expr("grid != minute AS interpolated"),
     )
 
@@ -162,7 +163,10 @@ def anomalies(observations: DataFrame, min_baseline: int = 5) -> DataFrame:
     baselines = hourly.groupBy("site_id", "hour").agg(
         F.count("*").alias("baseline_size"),
         F.avg("temperature").alias("normal_temperature"),
-        F.stddev_samp("temperature").alias("spread"),
+        # Merging partial moments leaves a trace of spread even among equal values.
+        F.when(F.expr("count(*) > 1 AND min(temperature) = max(temperature)"), 0.0)
+        .otherwise(F.stddev_samp("temperature"))
+        .alias("spread"),
     )
     z_score = F.expr("try_divide(temperature - normal_temperature, spread)")
     return (

@@ -1,42 +1,29 @@
 """Models of what is normal at each site. Every function takes ``readings.observations``."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import MINUTES_PER_DAY, floor_time
+from skyledger.functions.times import day_angle, floor_time
 from skyledger.operators.neighbours import NEIGHBOUR_KM, neighbour_medians
 from skyledger.scratch import materialise
 
 _CLIMATE_FEATURES = ("avg_temperature", "temperature_spread", "avg_windspeed")
-# A feature that varies less than this between sites differs by rounding only.
-_CONSTANT_SPREAD = 1e-9
+# Features that agree to this many decimals differ by floating-point noise only.
+_FEATURE_DECIMALS = 10
 _CLUSTERING_ATTEMPTS = 10
 
 # What is usual starts out as if a difference of one degree had been seen this many times.
 _PRIOR_OBSERVATIONS = 24
 
 
-def day_angle() -> Column:
-    """A row's ``time_utc`` as the angle, in radians, that the Earth has turned since midnight."""
-    return F.expr("hour(time_utc) * 60 + minute(time_utc)") * (math.tau / MINUTES_PER_DAY)
-
-
-def cycle_value(angle: Column) -> Column:
-    """The temperature that a row of :func:`daily_cycles` expects at a :func:`day_angle`."""
-    swing = F.col("cos_weight") * F.cos(angle) + F.col("sin_weight") * F.sin(angle)
-    return F.col("base_level") + swing
-
-
 def daily_cycles(observations: DataFrame, min_hours: int = 12) -> DataFrame:
     """Fit a level and one daily wave, by least squares, for each site seen at enough hours.
 
     The fit is solved from centred moments, which one aggregate gathers for all sites at once.
     """
-    angle = day_angle()
+    angle = day_angle(F.col("time_utc"))
     terms = {"c": F.cos(angle), "s": F.sin(angle), "t": F.col("temperature")}
     moments = (
         observations.withColumns(terms)
@@ -82,7 +69,7 @@ def climate_clusters(
     )
     profiles = materialise(profiles.drop("observations"), "climates")
     points = profiles.withColumn("point", _standardised(profiles))
-    clusters = points.select("point").distinct().limit(clusters).count()
+    clusters = min(clusters, points.select("point").distinct().count())
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
 
@@ -131,7 +118,7 @@ def fault_scores(
             "site_id",
             "time_utc",
             "temperature",
-            F.coalesce(cycle_value(day_angle()), "level").alias("normal_temperature"),
+            F.coalesce(_on_cycle(), "level").alias("normal_temperature"),
             F.expr("coalesce(neighbours, 0L) AS neighbours"),
             "neighbour_median",
         )
@@ -139,6 +126,13 @@ def fault_scores(
     return _scored(materialise(compared, "compared"))
 
 
+def _on_cycle() -> Column:
+    """The temperature that a row of :func:`daily_cycles` expects at ``time_utc``."""
+    angle = day_angle(F.col("time_utc"))
+    swing = F.col("cos_weight") * F.cos(angle) + F.col("sin_weight") * F.sin(angle)
+    return F.col("base_level") + swing
+
+
 def _scored(compared: DataFrame) -> DataFrame:
     def usual(difference: Column) -> Column:
         count = F.count(difference)
@@ -161,12 +155,13 @@ def _scored(compared: DataFrame) -> DataFrame:
 
 def _standardised(profiles: DataFrame) -> Column:
     """The features as an array of z-scores, 0 for a constant feature."""
+    features = [F.round(name, _FEATURE_DECIMALS) for name in _CLIMATE_FEATURES]
     moments = profiles.agg(
-        *(F.struct(F.avg(name), F.stddev_pop(name)) for name in _CLIMATE_FEATURES)
+        *(F.struct(F.avg(f), F.stddev_pop(f), F.min(f) < F.max(f)) for f in features)
     ).first()
     return F.array(
         *(
-            (F.col(name) - mean) / spread if (spread or 0) > _CONSTANT_SPREAD else F.lit(0.0)
-            for name, (mean, spread) in zip(_CLIMATE_FEATURES, moments, strict=True)
+            (feature - mean) / spread if varies else F.lit(0.0)
+            for feature, (mean, spread, varies) in zip(features, moments, strict=True)
         )
     )

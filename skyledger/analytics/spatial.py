@@ -114,7 +114,7 @@ def wet_systems(observations: DataFrame) -> DataFrame:
 
     boxes = wet.select("node").distinct()
     # Touching is mutual, so half of the 26 directions suffice. The null step keeps lone boxes.
-    steps = [f"({h}, {i}, {j})" for h, i, j in product((-1, 0, 1), repeat=3) if (h, i, j) >= (0,) * 3]
+    steps = [str(step) for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
     hour, row, column = _box_parts("node")
     neighbour = _box_id(hour + F.col("h"), row + F.col("i"), column + F.col("j"))
     edges = (

@@ -19,6 +19,7 @@ from skyledger.operators.windows import (
     MEASURES,
     SummaryRules,
     first_reading,
+    summarise_archive,
 )
 from skyledger.schemas import WINDOW_SUMMARIES
 
@@ -69,6 +70,35 @@ def missing_windows(summaries: DataFrame, rules: SummaryRules = DEFAULT_RULES) -
     )
 
 
+def reconcile_with_archive(
+    summaries: DataFrame,
+    archive: DataFrame,
+    tolerance: float = 0.05,
+    rules: SummaryRules = DEFAULT_RULES,
+) -> DataFrame:
+    """What a repair would change: each window of the archive against its stored revisions.
+
+    ``status`` is ``missing`` without any revision, ``confirmed`` if one has all four measures
+    within ``tolerance`` of the recomputed ones, and otherwise ``differs``.
+    """
+    stored = summaries.groupBy(*BOUNDS, *MEASURES).count()
+    stored = stored.select(*BOUNDS, "count", F.struct(*MEASURES).alias("stored"))
+    agrees = " AND ".join(
+        f"(stored.{name} = {name} OR abs(stored.{name} - {name}) <= {tolerance!r}D)"
+        for name in MEASURES
+    )
+    status = F.when(F.count("count") == 0, "missing").when(F.bool_or(F.expr(agrees)), "confirmed")
+    return (
+        summarise_archive(archive, rules)
+        .join(stored, list(BOUNDS), "left")
+        .groupBy(*BOUNDS)
+        .agg(
+            F.expr("coalesce(sum(count), 0) AS stored_rows"),
+            status.otherwise("differs").alias("status"),
+        )
+    )
+
+
 def drift_between_revisions(log: DataFrame) -> DataFrame:
     """How the mean temperature moved in each site's window that was revised at least once."""
     revisions = with_previous(

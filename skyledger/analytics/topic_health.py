@@ -2,17 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import distinct_members, member_name, member_type, skeleton
-from skyledger.functions.ranges import VALID_RANGES, in_range, is_plausible
-from skyledger.functions.times import epoch_minutes, floor_time
+from skyledger.functions.json_text import (
+    distinct_members,
+    member_name,
+    member_scalar,
+    member_type,
+    skeleton,
+)
+from skyledger.functions.ranges import VALID_RANGES, in_range, is_finite, is_plausible
+from skyledger.functions.times import epoch_minutes, floor_time, parse_minute, since_epoch
+from skyledger.operators.costly import with_costly_column
 from skyledger.operators.events import (
     ADDRESS,
     ARRIVAL,
     accepted_events,
     decode_events,
+    located_events,
     triage_events,
 )
 from skyledger.operators.readings import located
@@ -113,9 +121,11 @@ def lateness_profile(
     usable = accepted_events(records).where("time_utc <= record_ts")
     minute = epoch_minutes(F.col("time_utc")).alias("minute")
     readings = materialise(usable.select(minute, F.struct(*ARRIVAL).alias("arrival")), "arrivals")
+    # Once stored, the deadlines have a known size, and Spark broadcasts them if they are small.
+    deadlines = materialise(_deadlines(readings, choices), "deadlines")
 
     per_window = (
-        readings.join(_deadlines(readings, choices), "minute")
+        readings.join(deadlines, "minute")
         .groupBy(F.floor(F.col("minute") / window_minutes))
         .agg(
             F.count("*").alias("readings"),
@@ -163,3 +173,78 @@ def heavy_locations(records: DataFrame, min_share: float = 0.01) -> DataFrame:
         F.col("count").alias("approx_records"),
         counts.agg(F.sum("count")).scalar().alias("total_records"),
     ).where(F.col("approx_records") / F.col("total_records") >= min_share)
+
+
+def salvaged_readings(records: DataFrame) -> DataFrame:
+    """The rejected records that hold a plausible reading once harmless slips are forgiven.
+
+    Those are capitals and underscores in a member's name, a quoted number, and a time that is
+    padded or has seconds, a ``Z`` or another separator.
+    """
+
+    def forgiven(name: str) -> Column:
+        def is_meant(member: Column) -> Column:
+            return F.translate(F.lower(member_name(member)), "_", "") == name
+
+        texts = F.array_compact(F.transform(F.filter("members", is_meant), member_scalar))
+        # With two spellings of one member, there is no telling which is right.
+        return F.when(F.size(texts) == 1, F.trim(texts[0]))
+
+    def number(name: str) -> Column:
+        return F.regexp_extract(forgiven(name), r"\A-?[\d.eE+-]+\z", 0).try_cast("double")
+
+    loose_time = r"\A(.{10})[Tt ](.{5})(?::[0-5]\d)?Z?\z"
+    return (
+        triage_events(records)
+        .where("reject_reason != 'malformed'")
+        .transform(with_costly_column, "members", distinct_members("record_value"))
+        .select(
+            *ADDRESS,
+            "reject_reason",
+            parse_minute(F.regexp_replace(forgiven("time"), loose_time, "$1T$2")).alias("time_utc"),
+            *(number(name).alias(name) for name in ("temperature", "windspeed")),
+        )
+        .where(F.col("time_utc").isNotNull() & is_plausible())
+    )
+
+
+def hourly_delays(records: DataFrame) -> DataFrame:
+    """Per hour of sending, how old readings were when fetched and how long they then waited.
+
+    That tells a stale provider from a backed-up producer, which both show up as late readings.
+    """
+
+    def seconds(name: str) -> Column:
+        return since_epoch(F.col(name)).cast("decimal(20,6)").cast("double")
+
+    fetched = F.col("fetched_epoch")
+    delays = {"age": fetched - seconds("time_utc"), "wait": seconds("record_ts") - fetched}
+    return (
+        accepted_events(records, "timestamp")
+        .where(is_finite(fetched))
+        .withColumn("hour_utc", floor_time(F.col("record_ts"), "1 hour"))
+        .withColumns(delays)
+        .groupBy("hour_utc")
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg("age").alias("avg_age_seconds"),
+            F.max("age").alias("max_age_seconds"),
+            F.avg("wait").alias("avg_wait_seconds"),
+            F.max("wait").alias("max_wait_seconds"),
+        )
+    )
+
+
+def unknown_locations(records: DataFrame, sites: DataFrame) -> DataFrame:
+    """The locations that send readings but belong to no site, which the per-site jobs skip.
+
+    ``swapped_site_id`` names the site that a location would be with its coordinates exchanged.
+    """
+    heard = located_events(records).groupBy("lat", "lon").agg(
+        F.count("*").alias("readings"),
+        F.min("record_ts").alias("first_seen"),
+        F.max("record_ts").alias("last_seen"),
+    )
+    registered = sites.groupBy("lat", "lon").agg(F.min("site_id").alias("swapped_site_id"))
+    swapped = registered.selectExpr("lon AS lat", "lat AS lon", "swapped_site_id")
+    return heard.join(registered, ["lat", "lon"], "left_anti").join(swapped, ["lat", "lon"], "left")

@@ -304,7 +304,8 @@ def _silences(at: Launch) -> None:
 @_command("chain", _input("responses") + _TOPIC + _TABLE + _CHECKPOINT + _RULES)
 def _chain(at: Launch) -> None:
     """Publish, summarise from fresh state and print the history, in one launch."""
-    _print_records(run_chain(at.read("responses"), at.topic, at.table, at.args.checkpoint, at.rules))
+    history = run_chain(at.read("responses"), at.topic, at.table, at.args.checkpoint, at.rules)
+    _print_records(history)
 
 
 @_command("latest", _TABLE + _number("--count", "rows", serving.LATEST_ROWS))

@@ -109,6 +109,11 @@ def member_name(member: Column) -> Column:
     return F.substr(member["key"], F.lit(2))
 
 
+def member_scalar(member: Column) -> Column:
+    """The text of an element of :func:`distinct_members` that is a string or number, else null."""
+    return _scalar_text(member["value"])
+
+
 def member_type(member: Column) -> Column:
     """The JSON type of an element of :func:`distinct_members`."""
     token = member["value"]
@@ -182,6 +187,11 @@ def _members(column: str) -> Column:
     return F.map_entries(_parse_alone(tokens, MapType(StringType(), StringType())))
 
 
+def _scalar_text(token: Column) -> Column:
+    string, number = F.substr(token, F.lit(2)), F.btrim(token, F.lit(_MARK))
+    return F.when(token.startswith(_MARK), string).when(token.endswith(_MARK), number)
+
+
 def _from_token(token: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         names = StructType([StructField(_MARK + field.name, StringType()) for field in kind])
@@ -196,9 +206,5 @@ def _from_token(token: Column, kind: DataType) -> Column:
     if isinstance(kind, DoubleType):
         return F.regexp_extract(token, _DOUBLE_TOKEN, 1).try_cast(kind)
     if isinstance(kind, StringType):
-        return (
-            F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
-            .when(token.endswith(_MARK), F.btrim(token, F.lit(_MARK)))
-            .otherwise(_untokenise(token))
-        )
+        return _scalar_text(token).otherwise(_untokenise(token))
     raise TypeError(f"cannot read JSON into {kind.simpleString()}")

@@ -4,6 +4,7 @@ Spark's ``date_trunc``, ``date_format`` and ``unix_timestamp`` route a zoneless
 session's zone, which shifts it around clock changes. Nothing here depends on that zone.
 """
 
+import math
 import zoneinfo
 from datetime import datetime
 from functools import cache
@@ -75,6 +76,11 @@ def after_epoch(count: Column, unit: str) -> Column:
     return F.timestamp_add(unit, count, F.expr(_EPOCH))
 
 
+def day_angle(time: Column) -> Column:
+    """The angle, in radians, that the Earth has turned since midnight, to the minute."""
+    return (F.hour(time) * 60 + F.minute(time)) * (math.tau / MINUTES_PER_DAY)
+
+
 def from_instant(instant: Column) -> Column:
     """Spark's zoned timestamp as a UTC time."""
     return after_epoch(F.unix_micros(instant), "MICROSECOND")

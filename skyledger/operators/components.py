@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     Each task first contracts the edges of its own id range, which leaves only the links between
     ranges. Those are shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020), in an
-    expected logarithmic number of rounds, until a count shows that they fit in one chunk.
+    expected logarithmic number of passes, until a count shows that they fit in one chunk.
     """
     ranges = edges.select("src", "dst").repartitionByRange("src", "dst")
     stars = materialise(_contract_chunks(ranges, chunk_edges), "stars")

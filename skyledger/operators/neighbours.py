@@ -41,7 +41,7 @@ def neighbour_medians(
     masks = near.cover.groupBy(squad, "patch").agg(
         F.expr(f"bit_or(shiftleft(1L, int(position_id % {_SQUAD}))) AS mask")
     )
-    counts = placed.join(near.members, "position_id")
+    counts = placed.join(near.sites.join(near.members, "position_id"), "site_id")
     counts = counts.groupBy("patch", "day", "time_utc", "temperature").count()
     ranks = (
         placed.select(squad, "day")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import cartesian_km, chord_km, is_located
@@ -64,18 +64,15 @@ def surroundings(
     for level in count():
         placed = points.withColumn("patch", grid.cell(level))
         limit = sparse_positions if level < _LAST_LEVEL else None
-        met, any_crowded = _meet_cells(visits, placed, grid.reach, limit)
+        met = _meet_cells(visits, placed, grid.reach, limit)
         covers.append(met.where("verdict = 'inside'").select("position_id", "patch"))
         covers.append(_points_in_reach(met.where("verdict = 'sparse'"), placed, grid.reach))
         memberships.append(placed.select("position_id", "patch"))
-        if not any_crowded:
+        crowded = met.where("verdict = 'crowded'")
+        if crowded.isEmpty():
             break
         children = placed.select("patch", grid.cell(level + 1).alias("child")).distinct()
-        visits = (
-            met.where("verdict = 'crowded'")
-            .join(children, "patch")
-            .selectExpr("position_id", *_AXES, "child AS patch")
-        )
+        visits = crowded.join(children, "patch").selectExpr("position_id", *_AXES, "child AS patch")
 
     cover = materialise(reduce(DataFrame.unionByName, covers), "cover")
     used = cover.select("patch").distinct()
@@ -124,8 +121,8 @@ def _within(reach: float, difference: str) -> Column:
 
 def _meet_cells(
     visits: DataFrame, placed: DataFrame, reach: float, sparse_positions: int | None
-) -> tuple[DataFrame, bool]:
-    """Judge each visited cell by the box around its points, and tell if any must be split."""
+) -> DataFrame:
+    """Keep the visited cells that are in reach, each judged by the box around its points."""
     boxes = placed.groupBy("patch").agg(
         F.count("*").alias("positions"),
         *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")),
@@ -134,14 +131,8 @@ def _meet_cells(
     inside = _within(reach, "greatest({axis} - min_{axis}, max_{axis} - {axis})")
     crowded = F.col("positions") > F.lit(sparse_positions)
     verdict = F.when(inside, "inside").when(crowded, "crowded").otherwise("sparse")
-    tally = Observation()
-    met = (
-        visits.join(boxes, "patch")
-        .where(touches)
-        .select("position_id", *_AXES, "patch", verdict.alias("verdict"))
-        .observe(tally, F.expr("count_if(verdict = 'crowded') AS crowded"))
-    )
-    return materialise(met, "cells"), tally.get["crowded"] > 0
+    met = visits.join(boxes, "patch").where(touches).withColumn("verdict", verdict)
+    return materialise(met.select("position_id", *_AXES, "patch", "verdict"), "cells")
 
 
 def _points_in_reach(visits: DataFrame, placed: DataFrame, reach: float) -> DataFrame:

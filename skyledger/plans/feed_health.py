@@ -36,6 +36,22 @@ def approx_heavy_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.heavy_locations(load_payloads(spark, data_dir, "topic_records"))
 
 
+def salvage_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that can be recovered from rejected records."""
+    return topic_health.salvaged_readings(load_payloads(spark, data_dir, "topic_records"))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's delay from reading to fetch, and from fetch to topic."""
+    return topic_health.hourly_delays(load_payloads(spark, data_dir, "topic_records"))
+
+
+def unregistered_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations that send readings although no site is registered there."""
+    records = load_payloads(spark, data_dir, "topic_records")
+    return topic_health.unknown_locations(records, load(spark, data_dir, "poll_sites"))
+
+
 def fetch_health_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily fetch outcomes and response times."""
     return fetch_health.daily_fetch_health(load_payloads(spark, data_dir, "api_responses"))
@@ -62,3 +78,9 @@ def site_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's expected polls per day against what reached the archive."""
     archive, sites = load(spark, data_dir, "reading_archive"), load(spark, data_dir, "poll_sites")
     return fetch_health.daily_completeness(archive, sites)
+
+
+def polling_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each site's polls only repeat a reading, to tune its polling period."""
+    archive, sites = load(spark, data_dir, "reading_archive"), load(spark, data_dir, "poll_sites")
+    return fetch_health.repeated_polls(archive, sites)

@@ -40,6 +40,7 @@ fields AS (
         max(as_double) FILTER (key = 'winddirection') AS winddirection,
         max(as_int) FILTER (key = 'is_day') AS is_day,
         max(as_int) FILTER (key = 'weathercode') AS weathercode,
+        max(as_double) FILTER (key = 'timestamp') AS fetched_epoch,
         max(value) FILTER (key = 'location') AS location,
         max(as_double) FILTER (key = 'lat') AS own_lat,
         max(as_double) FILTER (key = 'lon') AS own_lon
@@ -105,7 +106,8 @@ site_owners AS (SELECT lat, lon, min(site_id) AS owner_id FROM poll_sites GROUP
 site_distances AS (
     SELECT a.site_id, b.site_id AS other_id,
         2 * 6371 * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ^ 2
-            + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2)) AS km
+            + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2))
+            AS km
     FROM located_sites AS a JOIN located_sites AS b ON b.lat BETWEEN a.lat - 1 AND a.lat + 1
     WHERE a.site_id != b.site_id
 ),

@@ -51,8 +51,8 @@ def merge_topic_into_observations(spark: SparkSession, data_dir: str) -> DataFra
     """The archive's observations after the topic's new and corrected readings were merged in."""
     table = upkeep.observation_table(spark, scratch_path(spark, "observations"))
     upkeep.load_observations(load(spark, data_dir, "reading_archive"), table)
-    records, sites = load_payloads(spark, data_dir, "topic_records"), load(spark, data_dir, "poll_sites")
-    upkeep.merge_readings(records, sites, table)
+    records = load_payloads(spark, data_dir, "topic_records")
+    upkeep.merge_readings(records, load(spark, data_dir, "poll_sites"), table)
     return table.read().drop("date_utc")
 
 
@@ -66,6 +66,12 @@ def missing_window_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_health.missing_windows(load(spark, data_dir, "stream_aggregates"))
 
 
+def reconcile_stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the aggregate table confirms, contradicts or lacks each window of the archive."""
+    stored = load(spark, data_dir, "stream_aggregates")
+    return summary_health.reconcile_with_archive(stored, load(spark, data_dir, "reading_archive"))
+
+
 def revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each site's summaries moved after they were first published."""
     return summary_health.drift_between_revisions(load(spark, data_dir, "site_window_log"))

@@ -132,7 +132,7 @@ class BatchOutput:
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows that, unlike ``createDataFrame``, needs no Python worker."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema.toNullable())
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select(*columns).where(F.lit(False))
 
 
 def open_table(

@@ -26,7 +26,7 @@ def time_text(time: datetime) -> str:
 
 
 def record(offset: int, minute: int, sent: float | None = None, **members) -> dict:
-    """A topic record of a reading taken ``minute`` after ``START`` and sent then, or at ``sent``."""
+    """A topic record of a reading taken at ``minute``, and sent then or at ``sent``."""
     event = {
         "time": time_text(at(minute)),
         "temperature": 20.0,

@@ -51,6 +51,7 @@ _ODD_MEMBERS = [
     '"is_day": true',
     '"time": 17',
     '"Time": "x"',
+    '"windspeed": null, "Wind_Speed": " 4.5"',
     '"location": "nowhere"',
     '"location": {"lon": 2e1, "lat": 10, "lat": "x"}',
     '"location": {"lon": 2e1, "lat": 10}',
@@ -87,6 +88,10 @@ def _walks(rng, steps):
                     time = time.replace(minute=0)
 
 
+def _epoch(time):
+    return (time - datetime(1970, 1, 1)).total_seconds()
+
+
 def _reading(rng, time):
     text = time_text(time)
     bad_times = [None, "", f"{text}:00", f"{text}\n", text.lower(), "2025-02-30T10:00"]
@@ -117,7 +122,7 @@ def _sites(rng):
             "poll_seconds": rng.choice([None, 0, -5, 7, 900, 100_000]),
             "time_zone": _ZONES[site_id % len(_ZONES)],
         }
-        for site_id, (lat, lon) in enumerate([*_PLACES], start=1)
+        for site_id, (lat, lon) in enumerate(_PLACES, start=1)
     ] + [{"site_id": 99, "lat": 45.0, "lon": 45.0}]
 
 
@@ -130,7 +135,7 @@ def _archive(rng):
     rows = []
     for site_id, (lat, lon), time in _walks(rng, 22):
         reading = _reading(rng, time)
-        epoch = (time - datetime(1970, 1, 1)).total_seconds()
+        epoch = _epoch(time)
         rows.append(
             {
                 **reading,
@@ -150,7 +155,11 @@ def _topic(rng):
     rows, offsets = [], {0: 0, 1: 65_000, 7: 2**40}
     delays = [0, 0, 0, 0, 0.000001, 19.999999, 20, 3599.999999, 3600, 7200.0005, -60, 90_000]
     for _, (lat, lon), time in _walks(rng, 12):
-        text = _mangled(rng, {**_reading(rng, time), "location": {"lat": lat, "lon": lon}})
+        stamp = {
+            "timestamp": rng.choice([_epoch(time) + 0.25, _epoch(time) + 60, NAN, None]),
+            "location": rng.choice([{"lat": lat, "lon": lon}] * 30 + [{"lat": lon, "lon": lat}]),
+        }
+        text = _mangled(rng, {**_reading(rng, time), **stamp})
         value = text.encode() if text is not None else None
         partition = rng.choice(list(offsets))
         offsets[partition] += rng.choice([1] * 30 + [2, 65_536, 200_000])
@@ -219,7 +228,8 @@ def _summaries(rng):
 def _site_log(rng):
     revisions = {}
     for _ in range(900):
-        row = {"site_id": rng.choice([1, 2, 500]), "batch_id": rng.randrange(40_000), **_summary(rng)}
+        row = {"site_id": rng.choice([1, 2, 500]), "batch_id": rng.randrange(40_000)}
+        row.update(_summary(rng))
         revisions[row["site_id"], row["batch_id"], row["window_start"]] = row
     rows = list(revisions.values())
     return rows + rng.choices(rows, k=60)

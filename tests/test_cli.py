@@ -59,7 +59,8 @@ def test_separate_stages_serve_what_the_chain_serves(launch, capsys):
         "backfill --archive {reading_archive} --target {out}",
         "compact --log {site_window_log} --target {out}",
         "repair --table {stream_aggregates} --archive {reading_archive} --target {out}",
-        "merge --archive {reading_archive} --topic {topic_records} --sites {poll_sites} --target {out}",
+        "merge --archive {reading_archive} --topic {topic_records} --sites {poll_sites}"
+        " --target {out}",
         "query wind_rose --data {poll_sites}/.. --output {out}",
     ],
     ids=lambda line: line.split()[0],

@@ -34,9 +34,8 @@ def test_only_exact_minutes_on_real_dates_parse(apply):
 def test_local_time_follows_the_zone_through_its_history(apply, zone):
     starts = [datetime(1975, 6, 12), datetime(2019, 2, 16, 12), datetime(2026, 3, 28, 12)]
     instants = [start + timedelta(minutes=30 * n) for start in starts for n in range(60)]
-    expected = [
-        time.replace(tzinfo=UTC).astimezone(ZoneInfo(zone)).replace(tzinfo=None) for time in instants
-    ]
+    zoned = (time.replace(tzinfo=UTC).astimezone(ZoneInfo(zone)) for time in instants)
+    expected = [time.replace(tzinfo=None) for time in zoned]
     assert apply(lambda time: times.to_local(time, zone), "timestamp_ntz", instants) == expected
 
 

@@ -6,12 +6,13 @@ from datetime import datetime
 
 import pytest
 
+from skyledger.analytics.summary_health import reconcile_with_archive
 from skyledger.jobs import serving, upkeep
 from skyledger.plans.serving import serve_latest_windows, serve_window_history
 from skyledger.sources.datasets import load
 from skyledger.sources.snapshots import SnapshotTable
 from tests.building import read_table
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 @pytest.mark.parametrize("folder", ["edge_dir", "sample_dir"])
@@ -63,6 +64,13 @@ def test_repairing_twice_equals_repairing_once(spark, edge_dir, tmp_path):
     assert_matches_sql(table.read(), "repair_stored_windows", edge_dir)
 
 
+def test_repair_confirms_every_window_of_the_archive(spark, edge_dir, tmp_path):
+    archive, table = load(spark, edge_dir, "reading_archive"), SnapshotTable(spark, str(tmp_path))
+    upkeep.repair_windows(load(spark, edge_dir, "stream_aggregates"), archive, table)
+    report = reconcile_with_archive(table.read(), archive)
+    assert_same_rows(report.select("stored_rows", "status").distinct(), [(1, "confirmed")])
+
+
 def test_merging_twice_changes_nothing(spark, edge_dir, tmp_path):
     table = upkeep.observation_table(spark, str(tmp_path))
     upkeep.load_observations(load(spark, edge_dir, "reading_archive"), table)

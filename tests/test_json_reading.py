@@ -142,7 +142,8 @@ def test_published_events_keep_every_member_as_it_came(table_of, payloads):
         {"lat": n, "lon": 0.5, "fetched_at": START, "http_status": 200, "response_body": body}
         for n, body in enumerate(bodies)
     ]
-    published = [parse(row.value) for row in stamped_events(table_of("api_responses", rows)).collect()]
+    messages = stamped_events(table_of("api_responses", rows))
+    published = [parse(row.value) for row in messages.collect()]
     assert {float(event.pop("timestamp")) for event in published} == {1776506400.0}
 
     readings = {n: (parse(body) or {}).get("current_weather") for n, body in enumerate(bodies)}

@@ -72,8 +72,9 @@ def test_rain_forecast_beats_the_best_constant(spark, sample_dir, observed):
 def test_forecasts_ignore_what_happens_later(spark, sample_dir, observed):
     sites = load(spark, sample_dir, "poll_sites")
     is_later = F.col("time_utc") > time_literal(CUTOFF)
+    values = ("temperature", "weathercode")
     changed = observed.withColumns(
-        {name: F.when(is_later, 55).otherwise(F.col(name)) for name in ("temperature", "weathercode")}
+        {name: F.when(is_later, 55).otherwise(F.col(name)) for name in values}
     )
 
     def first_forecasts(rows):
@@ -133,7 +134,7 @@ def test_clusters_are_compact_and_numbered_by_lowest_site(spark, sample_dir, obs
     ("levels", "expected"),
     [
         ([0.1, 0.1, 0.1], [0, 0, 0]),
-        ([30, 10, 30], [0, 1, 0]),
+        ([30.1, 10.7, 30.1, 10.7, 30.1], [0, 1, 0, 1, 0]),
         ([50, 0.001, 0.002, 0.003, 0.001], [0, 1, 2, 3, 1]),
     ],
 )

@@ -43,10 +43,11 @@ def answers(spark, tmp_path):
     return BatchOutput(spark, str(tmp_path / "answers"))
 
 
-def test_each_site_is_asked_once_and_failures_stop_nothing(table_of, transport, answers, request_log):
+def test_each_site_is_asked_once_despite_failures(table_of, transport, answers, request_log):
     rows = [{"site_id": n, "lat": lat, "lon": 9.0} for n, lat in enumerate([1, 1, 2, 3, math.nan])]
+    sites = table_of("poll_sites", rows)
     for _ in range(2):
-        stored = poll_sites(table_of("poll_sites", rows), transport, answers, BatchKey(1, 0), ENDPOINT)
+        stored = poll_sites(sites, transport, answers, BatchKey(1, 0), ENDPOINT)
     outcomes = classify_responses(stored).select("site_id", "failure", "fetch_error", "temperature")
     assert_same_rows(
         outcomes,
@@ -81,17 +82,18 @@ def test_error_status_is_an_answer_not_an_exception(monkeypatch):
 
 
 def test_sites_fall_due_at_their_own_period(table_of):
-    periods = [None, -1, 30, 90, 180]
-    sites = table_of("poll_sites", [{"site_id": n, "poll_seconds": p} for n, p in enumerate(periods)])
+    periods = enumerate([None, -1, 30, 90, 180])
+    sites = table_of("poll_sites", [{"site_id": n, "poll_seconds": p} for n, p in periods])
     due = [{row.site_id for row in due_sites(sites, tick, 60).collect()} for tick in range(4)]
     assert due == [{0, 1, 2, 3, 4}, {0, 1, 2}, {0, 1, 2, 3}, {0, 1, 2, 3, 4}]
 
 
-def test_collector_keeps_its_schedule_across_restarts(spark, tmp_path, table_of, transport, answers):
+def test_collector_resumes_its_schedule(spark, tmp_path, table_of, transport, answers):
     rows = [{"site_id": n, "lat": 5.0, "lon": n, "poll_seconds": 60 * n} for n in (1, 2)]
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     for _ in range(3):
         run = open_run(spark, str(tmp_path / "checkpoint"), drain=True, trigger_seconds=60)
         collect_readings(table_of("poll_sites", rows), transport, answers, topic, run, ENDPOINT)
     events = decode_events(topic.read(), ["temperature", "location"])
-    assert_same_rows(events.select("coords.lon", "temperature"), [(1.0, 21.5)] * 3 + [(2.0, 21.5)] * 2)
+    expected = [(1.0, 21.5)] * 3 + [(2.0, 21.5)] * 2
+    assert_same_rows(events.select("coords.lon", "temperature"), expected)

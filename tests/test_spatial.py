@@ -56,7 +56,8 @@ def test_patches_cover_exactly_the_sites_in_range(table_of):
     near = surroundings(table_of("poll_sites", sites), 20, sparse_positions=3)
     members = near.members.join(near.sites, "position_id").selectExpr("patch", "site_id AS other")
     pairs = near.sites.join(near.cover, "position_id").join(members, "patch")
-    expected = [(a["site_id"], b["site_id"]) for a in sites for b in sites if kilometres(a, b) <= 20]
+    in_range = (pair for pair in product(sites, sites) if kilometres(*pair) <= 20)
+    expected = [(a["site_id"], b["site_id"]) for a, b in in_range]
     assert_same_rows(pairs.select("site_id", "other"), expected)
 
 

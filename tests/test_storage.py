@@ -72,7 +72,8 @@ def test_log_serves_the_newest_revision(spark, table):
 
 
 def test_replacing_partitions_keeps_the_others(spark, tmp_path, days):
-    SnapshotTable(spark, str(tmp_path), "day").replace_all(days((MONDAY, 1), (TUESDAY, 2), (None, 3)))
+    table = SnapshotTable(spark, str(tmp_path), "day")
+    table.replace_all(days((MONDAY, 1), (TUESDAY, 2), (None, 3)))
     reopened = SnapshotTable(spark, str(tmp_path), "day")
     reopened.replace_partitions(days((TUESDAY, 4)))
     assert_same_rows(reopened.read(), [(MONDAY, 1), (TUESDAY, 4), (None, 3)])

@@ -185,8 +185,8 @@ def test_replay_outranks_earlier_revisions_with_greater_batch_ids(rig, relaunch)
     replay = rig.run(**relaunch)
     log = summaries.summarise_topic(FolderTopic(rig.spark, rig.topic.path), rig.table, replay)
     assert log.current().first().avg_temperature == 30
-    report = recovery.replay_report(log, replay.run_id)
-    assert_same_rows(report.select("earlier_rows", "replayed", "avg_temperature"), [(2, True, 30.0)])
+    (window,) = recovery.replay_report(log, replay.run_id).collect()
+    assert (window.earlier_rows, window.replayed, window.avg_temperature) == (2, True, 30)
 
 
 def test_reset_does_not_add_to_the_totals_of_the_previous_run(rig):
@@ -237,7 +237,8 @@ def test_dead_letters_keep_their_bytes(rig):
     rejects = BatchOutput(rig.spark, str(rig.folder / "rejects"))
     good, bad = routing.route_events(rig.topic, rig.output, rejects, rig.run())
     assert_same_rows(bad, [(at(0), 0, 0, b"\xff\xfe", "malformed")])
-    assert_same_rows(good.select("record_offset", "local_time", "wind_level"), [(1, local(0), "low")])
+    labelled = good.select("record_offset", "local_time", "wind_level")
+    assert_same_rows(labelled, [(1, local(0), "low")])
 
 
 def test_continuous_job_ends_and_reports_when_one_output_fails(rig):
@@ -246,7 +247,10 @@ def test_continuous_job_ends_and_reports_when_one_output_fails(rig):
 
     rig.deliver([record(0, 0)])
     records = rig.topic.read_stream()
-    sinks = {"good": Sink(records, "append", rig.output.write), "bad": Sink(records, "append", fail)}
+    sinks = {
+        "good": Sink(records, "append", rig.output.write),
+        "bad": Sink(records, "append", fail),
+    }
     with pytest.raises(StreamingQueryException, match="table is gone"):
         rig.run(drain=False, trigger_seconds=0.2).execute(sinks)
     assert not rig.spark.streams.active
