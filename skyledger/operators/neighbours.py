@@ -15,7 +15,10 @@ NEIGHBOUR_KM = 30
 
 # This many consecutive positions form a squad, each with one bit of a 64-bit mask.
 _SQUAD = 64
-_RANKS = "position_id long, time_utc timestamp_ntz, neighbours long, middle array<double>"
+# A task unpacks the masks into no more than this many flags at a time.
+_CELLS_AT_ONCE = 2**18
+_RANKS = """position_id long, time_utc timestamp_ntz, neighbours long,
+            middle_0 double, middle_1 double, middle_2 double"""
 
 # Executors get this module's helpers with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,10 +54,11 @@ def neighbour_medians(
         .drop("patch")
         .groupBy("squad", "day")
         .applyInArrow(_middle_ranks, _RANKS)
+        .where("neighbours > 0")
     )
 
     # Without a site's own value, each rank from that value upwards takes the next one's place.
-    lower, upper = (f"if(middle[{n}] < temperature, middle[{n}], middle[{n + 1}])" for n in (0, 1))
+    lower, upper = (f"if(middle_{n} < temperature, middle_{n}, middle_{n + 1})" for n in (0, 1))
     median = f"if(neighbours % 2 = 1, {lower}, ({lower} + {upper}) / 2) AS neighbour_median"
     return placed.join(ranks, ["position_id", "time_utc"]).selectExpr(
         "site_id", "time_utc", "temperature", "neighbours", median
@@ -64,27 +68,32 @@ def neighbour_medians(
 def _middle_ranks(counts: pa.Table) -> pa.Table:
     """Per position and time, the three ranks that hold the median with any one value left out."""
     counts = counts.sort_by([("time_utc", "ascending"), ("temperature", "ascending")])
+    step = max(1, _CELLS_AT_ONCE // counts.num_rows)
+    slots = np.arange(_SQUAD)
+    return pa.concat_tables(_ranks_of(slots[n : n + step], counts) for n in slots[::step])
+
+
+def _ranks_of(slots: np.ndarray, counts: pa.Table) -> pa.Table:
     times, temperatures, weights, masks = (
         counts[name].to_numpy() for name in ("time_utc", "temperature", "count", "mask")
     )
-    distinct_times, starts = np.unique(times, return_index=True)
-    edges = np.append(starts, len(times))
-    first_position = counts["squad"][0].as_py() * _SQUAD
-
-    parts = []
-    for slot in range(_SQUAD):
-        rows = np.flatnonzero((masks >> slot) & 1 == 1)
-        running = np.append(0, weights[rows].cumsum())
-        before = running[rows.searchsorted(edges)]
-        (kept,) = np.nonzero(np.diff(before) > 1)
-        neighbours = before[kept + 1] - before[kept] - 1
-        wanted = (before[kept] + (neighbours + 1) // 2)[:, None] + np.arange(3)
-        found = running.searchsorted(np.minimum(wanted, before[kept + 1, None])) - 1
-        position = np.full(len(kept), first_position + slot)
-        parts.append((position, distinct_times[kept], neighbours, temperatures[rows[found]]))
-
-    positions, moments, neighbours, middles = map(np.concatenate, zip(*parts, strict=True))
-    middle = pa.ListArray.from_arrays(np.arange(0, middles.size + 1, 3), middles.ravel())
+    # Each slot's own rows, one slot after another and still sorted, form a run per slot and time.
+    owners, rows = np.nonzero((masks >> slots[:, None]) & 1 == 1)
+    moments = times[rows]
+    is_edge = np.ones(len(rows) + 1, dtype=bool)
+    is_edge[1:-1] = (owners[1:] != owners[:-1]) | (moments[1:] != moments[:-1])
+    edges = np.flatnonzero(is_edge)
+    starts = edges[:-1]
+
+    running = np.append(0, weights[rows].cumsum())
+    sizes = np.diff(running[edges])[:, None]
+    ranks = np.clip(sizes // 2 + np.arange(3), 1, sizes)
+    middle = temperatures[rows[running.searchsorted(running[starts, None] + ranks) - 1]]
     return pa.table(
-        {"position_id": positions, "time_utc": moments, "neighbours": neighbours, "middle": middle}
+        {
+            "position_id": counts["squad"][0].as_py() * _SQUAD + slots[owners[starts]],
+            "time_utc": moments[starts],
+            "neighbours": sizes[:, 0] - 1,
+            **{f"middle_{n}": middle[:, n] for n in range(3)},
+        }
     )

@@ -8,6 +8,11 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Split an oversized join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # State that is never released outgrows the heap, so it is kept on the executors' disks.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streaming queries clone the session; sharing its class loader lets them share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
