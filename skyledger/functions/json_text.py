@@ -13,10 +13,10 @@ member can be mistyped and any failure means broken syntax.
 """
 
 from collections.abc import Callable
-from functools import cache, reduce
+from functools import lru_cache, reduce, wraps
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -29,6 +29,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+_NO_LIMIT = str(2**31 - 1)
 _MARK = "~"
 # Possessive quantifiers keep matching linear, and off the stack, on very long strings.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -38,7 +39,13 @@ _INTEGER_TOKEN = rf"\A(-?\d+){_MARK}\z"
 _DOUBLE_TOKEN = rf"\A(?:{_MARK}(?=(?:NaN|-?Infinity)\z)|(?=[-\dNI]))([^{_MARK}]+)"
 
 
-@cache
+def _built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep an expression for the life of its Spark context; building it takes many JVM calls."""
+    kept = lru_cache(lambda _context, *args: build(*args))
+    return wraps(build)(lambda *args: kept(SparkSession.active().sparkContext, *args))
+
+
+@_built_once
 def read_object(column: str, schema: StructType) -> Column:
     """Read a string or binary column as a struct, which is null if the text is malformed."""
     text = _utf8(column)
@@ -49,7 +56,7 @@ def read_object(column: str, schema: StructType) -> Column:
     return F.coalesce(direct, _from_token(_tokenise(text), schema))
 
 
-@cache
+@_built_once
 def member_object(column: str, name: str) -> Column:
     """The JSON text, numbers as written, of the object that a top-level member holds.
 
@@ -74,15 +81,16 @@ def member_object(column: str, name: str) -> Column:
 
 
 def skeleton(column: str) -> Column:
-    """The text with constants for its plain numbers and times; null unless it is UTF-8.
+    """The text with constants for its plain member values; null unless it is UTF-8.
 
-    Names, types and well-formedness are unchanged, while payloads of one layout become equal.
+    Strings become ``"10"``, integers ``10`` and decimals ``1.0``. Names, types and well-formedness
+    are unchanged, while payloads of one layout become equal.
     """
+    # A quote after a letter closes a string, so this cannot match inside one.
+    end_of_name = r'":(?<=\w":) ?'
+    string = r'(")[^"\\\x00-\x1f]*+(?=")'
     number = r"-?(?:0|[1-9]\d*+)(?:(\.)\d++)?(?=[,}])"
-    # A quote after a letter closes a string, so these patterns cannot match inside one.
-    return F.regexp_replace(
-        _utf8(column), rf'":(?<=\w":) ?(?:(")[\dT:-]++(?=")|{number})', '":$1\\1$2\\0'
-    )
+    return F.regexp_replace(_utf8(column), f"{end_of_name}(?:{string}|{number})", r'":$1\1$2\0')
 
 
 def distinct_members(column: str) -> Column:
@@ -91,17 +99,13 @@ def distinct_members(column: str) -> Column:
     Pass each element of the array to :func:`member_name` and :func:`member_type`.
     """
 
-    def last_of_each(members: Column) -> Column:
-        names = F.array_distinct(members["key"])
-        from_end = F.reverse(members["key"])
-        return F.when(F.size(names) == F.size(members), members).otherwise(
-            F.transform(
-                names,
-                lambda name: F.element_at(members, -F.array_position(from_end, name).cast("int")),
-            )
-        )
+    def numbered(member: Column, index: Column) -> Column:
+        return F.struct(member["key"].alias("key"), index, member["value"].alias("value"))
+
+    def last_of_each(by_name: Column) -> Column:
+        return F.filter(by_name, lambda m, n: ~m["key"].eqNullSafe(F.get(by_name, n + 1)["key"]))
 
-    return _let(_members(column), last_of_each)
+    return _let(F.sort_array(F.transform(_members(column), numbered)), last_of_each)
 
 
 def member_name(member: Column) -> Column:
@@ -149,6 +153,8 @@ def _parse_alone(text: Column, kind: DataType, bare_specials: bool = False) -> C
             "allowSingleQuotes": "false",
             "allowNonNumericNumbers": str(bare_specials).lower(),
             "columnNameOfCorruptRecord": "flaw",
+            "maxNestingDepth": _NO_LIMIT,
+            "maxStringLen": _NO_LIMIT,
         },
     )
     return _let(
@@ -172,11 +178,15 @@ def _needs_tokens(value: Column, kind: DataType) -> Column:
 
 
 def _tokenise(text: Column) -> Column:
-    scalar = rf'(?s)"({_STRING_BODY})"?|(?=[-\dNI])(?<!\d)({_NUMBER})(?=\s*+[,}}\]])'
-    return F.regexp_replace(text, scalar, f'"$2{_MARK}$1"')
+    """Mark every string, names included, and quote every number. Broken text stays broken."""
+    string = rf'"({_STRING_BODY})"?'
+    # Only a number in a value's place: quoting one before a colon would make it a valid name.
+    number = rf"(?=[-\dNI])(?<!\d)({_NUMBER})(?=\s*+[,}}\]])"
+    return F.regexp_replace(text, f"(?s){string}|{number}", f'"$2{_MARK}$1"')
 
 
 def _untokenise(text: Column) -> Column:
+    """Undo :func:`_tokenise` in the compact text that Spark gives for an array or object."""
     with_numbers = F.regexp_replace(text, rf'([:,\[])"({_NUMBER}){_MARK}"', "$1$2")
     return F.regexp_replace(with_numbers, rf'"{_MARK}({_STRING_BODY})"', '"$1"')
 
@@ -193,6 +203,7 @@ def _scalar_text(token: Column) -> Column:
 
 
 def _from_token(token: Column, kind: DataType) -> Column:
+    """The token as a value of ``kind``, or null if it is of another type."""
     if isinstance(kind, StructType):
         names = StructType([StructField(_MARK + field.name, StringType()) for field in kind])
 

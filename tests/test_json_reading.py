@@ -167,9 +167,10 @@ def typed(value):
         '"outlook": [%s1]' % ("1.5, " * 300_000),
         '"%s": 1' % ("n" * 40_000),
         '"digits": %s' % ("7" * 5_000),
-        '"deep": %s1%s' % ("[" * 900, "]" * 900),
+        '"deep": %s1%s' % ("[" * 5_000, "]" * 5_000),
+        '"time": "%s"' % ("t" * 21_000_000),
     ],
-    ids=["string", "array", "name", "number", "nesting"],
+    ids=["string", "array", "name", "number", "nesting", "time"],
 )
 def test_very_long_members_are_read_whole(records_of, member):
     texts = [f'{{{member}, "temperature": 3{end}' for end in ("}", ', "is_day": "x"}', "")]
