@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.ranges import exceeds
 from skyledger.functions.times import MINUTES_PER_DAY, after_epoch, epoch_minutes, minutes
+from skyledger.operators.plan_shaping import join_uneven
 from skyledger.operators.sequences import BLOCK_MINUTES, in_time_blocks, merge_runs
 from skyledger.operators.windows import DEFAULT_RULES, SummaryRules
 
@@ -170,7 +171,7 @@ def anomalies(observations: DataFrame, min_baseline: int = 5) -> DataFrame:
     )
     z_score = F.expr("try_divide(temperature - normal_temperature, spread)")
     return (
-        hourly.join(baselines, ["site_id", "hour"])
+        join_uneven(hourly, baselines, ["site_id", "hour"])
         .withColumn("z_score", F.when(F.col("baseline_size") >= min_baseline, z_score))
         .drop("hour")
     )

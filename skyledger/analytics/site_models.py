@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_angle, floor_time
 from skyledger.operators.neighbours import NEIGHBOUR_KM, neighbour_medians
+from skyledger.operators.plan_shaping import join_uneven
 from skyledger.scratch import materialise
 
 _CLIMATE_FEATURES = ("avg_temperature", "temperature_spread", "avg_windspeed")
@@ -112,7 +113,7 @@ def fault_scores(
     )
     levels = observed.groupBy("site_id").agg(F.avg("temperature").alias("level"))
     compared = (
-        observed.join(levels.join(daily_cycles(observed), "site_id", "left"), "site_id")
+        join_uneven(observed, levels.join(daily_cycles(observed), "site_id", "left"), ["site_id"])
         .join(medians, ["site_id", "hour"], "left")
         .select(
             "site_id",
@@ -149,7 +150,7 @@ def _scored(compared: DataFrame) -> DataFrame:
         "bias_score": F.abs("offset") / compared.agg(usual(gap)).scalar(),
     }
     overall = "greatest(least(history_score, neighbour_score), bias_score) AS fault_score"
-    scored = compared.join(habits, "site_id").withColumns(scores)
+    scored = join_uneven(compared, habits, ["site_id"]).withColumns(scores)
     return scored.selectExpr(*compared.columns, *scores, overall)
 
 

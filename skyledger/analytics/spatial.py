@@ -12,6 +12,7 @@ from skyledger.functions.ranges import exceeds
 from skyledger.functions.times import after_epoch, epoch_minutes, floor_time
 from skyledger.operators.components import connected_components
 from skyledger.operators.neighbours import NEIGHBOUR_KM, neighbour_medians
+from skyledger.operators.plan_shaping import join_uneven
 from skyledger.operators.proximity import surroundings
 from skyledger.operators.windows import combined_measures, measures
 from skyledger.scratch import materialise
@@ -93,12 +94,11 @@ def networks(sites: DataFrame, hop_km: float = 15) -> DataFrame:
     totals = placed.groupBy("component").agg(
         F.min("lowest_site").alias("network_id"), F.sum("sites").alias("network_size")
     )
-    links = near.cover.join(patches, "patch").groupBy("position_id")
-    return (
-        placed.join(totals, "component")
-        .join(links.agg(F.expr("sum(sites) - 1 AS links")), "position_id")
-        .join(near.sites, "position_id")
-        .select("site_id", "network_id", "network_size", "links")
+    reached = near.cover.join(patches, "patch")
+    links = reached.groupBy("position_id").agg(F.expr("sum(sites) - 1 AS links"))
+    described = join_uneven(placed, totals, ["component"]).join(links, "position_id")
+    return join_uneven(near.sites, described, ["position_id"]).select(
+        "site_id", "network_id", "network_size", "links"
     )
 
 

@@ -22,6 +22,7 @@ from skyledger.operators.windows import (
     summarise_archive,
 )
 from skyledger.schemas import WINDOW_SUMMARIES
+from skyledger.scratch import materialise
 
 _BATCHES_PER_BLOCK = 2**14
 
@@ -81,22 +82,23 @@ def reconcile_with_archive(
     ``status`` is ``missing`` without any revision, ``confirmed`` if one has all four measures
     within ``tolerance`` of the recomputed ones, and otherwise ``differs``.
     """
-    stored = summaries.groupBy(*BOUNDS, *MEASURES).count()
-    stored = stored.select(*BOUNDS, "count", F.struct(*MEASURES).alias("stored"))
+    recomputed = summarise_archive(archive, rules).select(*BOUNDS, *MEASURES)
+    recomputed = materialise(recomputed, "recomputed")
     agrees = " AND ".join(
         f"(stored.{name} = {name} OR abs(stored.{name} - {name}) <= {tolerance!r}D)"
         for name in MEASURES
     )
-    status = F.when(F.count("count") == 0, "missing").when(F.bool_or(F.expr(agrees)), "confirmed")
-    return (
-        summarise_archive(archive, rules)
-        .join(stored, list(BOUNDS), "left")
+    verdicts = (
+        summaries.select(*BOUNDS, F.struct(*MEASURES).alias("stored"))
+        .join(recomputed, list(BOUNDS))
         .groupBy(*BOUNDS)
         .agg(
-            F.expr("coalesce(sum(count), 0) AS stored_rows"),
-            status.otherwise("differs").alias("status"),
+            F.count("*").alias("stored_rows"),
+            F.expr(f"if(any({agrees}), 'confirmed', 'differs') AS status"),
         )
     )
+    windows = recomputed.select(*BOUNDS).join(verdicts, list(BOUNDS), "left")
+    return windows.fillna({"stored_rows": 0, "status": "missing"})
 
 
 def drift_between_revisions(log: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from skyledger.functions.json_text import (
 )
 from skyledger.functions.ranges import VALID_RANGES, in_range, is_finite, is_plausible
 from skyledger.functions.times import epoch_minutes, floor_time, parse_minute, since_epoch
-from skyledger.operators.costly import with_costly_column
 from skyledger.operators.events import (
     ADDRESS,
     ARRIVAL,
@@ -23,6 +22,7 @@ from skyledger.operators.events import (
     located_events,
     triage_events,
 )
+from skyledger.operators.plan_shaping import with_costly_column
 from skyledger.operators.readings import located
 from skyledger.operators.sequences import BLOCK_MINUTES, with_previous, with_running_extreme
 from skyledger.operators.windows import DEFAULT_RULES

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.json_text import read_object
-from skyledger.operators.costly import with_costly_column
+from skyledger.operators.plan_shaping import with_costly_column
 from skyledger.operators.readings import accepted, is_complete, located, with_time
 from skyledger.schemas import EVENT, READING
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import cartesian_km, chord_km, is_located
+from skyledger.operators.plan_shaping import join_uneven
 from skyledger.scratch import materialise
 
 # A straddling cell with more positions than this is split rather than compared one by one.
@@ -79,7 +80,7 @@ def surroundings(
     return Surroundings(
         sites=sites.join(points, ["lat", "lon"]).select("site_id", "position_id"),
         cover=cover,
-        members=reduce(DataFrame.unionByName, memberships).join(used, "patch"),
+        members=join_uneven(reduce(DataFrame.unionByName, memberships), used, ["patch"]),
     )
 
 
@@ -131,7 +132,7 @@ def _meet_cells(
     inside = _within(reach, "greatest({axis} - min_{axis}, max_{axis} - {axis})")
     crowded = F.col("positions") > F.lit(sparse_positions)
     verdict = F.when(inside, "inside").when(crowded, "crowded").otherwise("sparse")
-    met = visits.join(boxes, "patch").where(touches).withColumn("verdict", verdict)
+    met = join_uneven(visits, boxes, ["patch"]).where(touches).withColumn("verdict", verdict)
     return materialise(met.select("position_id", *_AXES, "patch", "verdict"), "cells")
 
 

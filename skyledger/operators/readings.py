@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import is_located
 from skyledger.functions.ranges import is_plausible
 from skyledger.functions.times import parse_minute
-from skyledger.operators.costly import with_costly_column
+from skyledger.operators.plan_shaping import join_uneven, with_costly_column
 
 _OBSERVED = ("temperature", "windspeed", "winddirection", "is_day", "weathercode", "lat", "lon")
 
@@ -34,12 +34,10 @@ def located(rows: DataFrame) -> DataFrame:
 
 
 def with_site(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Give each row the lowest ``site_id`` registered at its location, or drop it.
-
-    Aggregate first where possible: the fewer rows a busy location has, the evener this join.
-    """
+    """Give each row the lowest ``site_id`` registered at its location, or drop it."""
     owners = sites.groupBy("lat", "lon").agg(F.min("site_id").alias("site_id"))
-    return owners.join(rows, ["lat", "lon"]).drop("lat", "lon")
+    owned = join_uneven(rows, owners, ["lat", "lon"])
+    return owned.select("site_id", *rows.columns).drop("lat", "lon")
 
 
 def once_per_id(archive: DataFrame, *columns: str) -> DataFrame:

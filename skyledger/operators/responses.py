@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.json_text import member_object, read_object
 from skyledger.functions.times import since_epoch
-from skyledger.operators.costly import with_costly_column
+from skyledger.operators.plan_shaping import with_costly_column
 from skyledger.schemas import RESPONSE_BODY
 
 

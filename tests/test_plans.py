@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from skyledger.operators.plan_shaping import join_uneven
 from skyledger.plans import feed_health, serving, weather
 
 
@@ -13,10 +14,29 @@ def plan_of(rows):
 
 @pytest.fixture
 def large_tables(spark):
-    """Plan as Spark does when no table is small enough to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Plan as Spark does when no table is small enough to broadcast and partitions are large."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_hot_key_is_split_when_joined_to_its_own_aggregate(spark, large_tables):
+    def is_split(joined):
+        total = joined.selectExpr("sum(id * count)")
+        total.collect()
+        return "skew=true" in plan_of(total)
+
+    rows = spark.range(0, 400_000, numPartitions=8).selectExpr("id", "greatest(id % 90, 70) AS key")
+    counts = rows.groupBy("key").count()
+    assert is_split(join_uneven(rows, counts, ["key"]))
+    assert not is_split(rows.join(counts, "key"))
 
 
 @pytest.mark.parametrize(
