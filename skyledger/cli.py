@@ -21,6 +21,8 @@ from skyledger.sources.tables import (
     AppendTable,
     BatchKey,
     BatchOutput,
+    ParquetTable,
+    ServedTable,
     open_table,
 )
 from skyledger.sources.topics import Topic, open_topic
@@ -51,6 +53,15 @@ class Launch:
         args = self.args
         return open_table(self.spark, args.table, args.db_table, dict(args.db_option))
 
+    @property
+    def served(self) -> ServedTable:
+        """``--table``, which for reading may also be a snapshot table."""
+        if isinstance(self.table, ParquetTable):
+            snapshots = SnapshotTable(self.spark, self.args.table)
+            if snapshots.exists():
+                return snapshots
+        return self.table
+
     @cached_property
     def run(self) -> StreamRun:
         args = self.args
@@ -311,19 +322,19 @@ def _chain(at: Launch) -> None:
 @_command("latest", _TABLE + _number("--count", "rows", serving.LATEST_ROWS))
 def _latest(at: Launch) -> None:
     """Print the stored summaries that end last, as JSON."""
-    _print_records(serving.latest_rows(at.table, at.args.count))
+    _print_records(serving.latest_rows(at.served, at.args.count))
 
 
 @_command("history", _TABLE + _number("--count", "rows", serving.HISTORY_ROWS))
 def _history(at: Launch) -> None:
     """Print the stored summaries that start last, as JSON."""
-    _print_records(serving.history_rows(at.table, at.args.count))
+    _print_records(serving.history_rows(at.served, at.args.count))
 
 
 @_command("export", _TABLE + _OUTPUT)
 def _export(at: Launch) -> None:
     """Write the whole aggregate table as JSON lines."""
-    serving.export_records(at.table.read(serving.SERVED), at.args.output)
+    serving.export_records(at.served.read(serving.SERVED), at.args.output)
 
 
 @_command("load", _TABLE + _input("summaries", required=False))
@@ -350,7 +361,7 @@ def _compact(at: Launch) -> None:
 @_command("repair", _TABLE + _input("archive") + _TARGET + _RULES)
 def _repair(at: Launch) -> None:
     """Write a copy of the aggregate table with every window of the archive recomputed."""
-    stored = at.table.read(schemas.WINDOW_SUMMARIES)
+    stored = at.served.read(schemas.WINDOW_SUMMARIES)
     upkeep.repair_windows(stored, at.read("archive"), at.target(), at.rules)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from skyledger.functions.ranges import is_finite
 from skyledger.operators.revisions import SITE_WINDOW, newest_rows
 from skyledger.schemas import RESULT_RECORD, WINDOW_SUMMARIES
-from skyledger.sources.tables import AppendTable
+from skyledger.sources.tables import ServedTable, top_rows
 
 LATEST_ROWS = 10
 HISTORY_ROWS = 50
@@ -18,19 +18,19 @@ SERVED = StructType([WINDOW_SUMMARIES[name] for name in RESULT_RECORD.names])
 _MEANS = ("avg_temperature", "avg_windspeed")
 
 
-def latest_rows(table: AppendTable, count: int = LATEST_ROWS) -> DataFrame:
+def latest_rows(table: ServedTable, count: int = LATEST_ROWS) -> DataFrame:
     """The stored rows that end last, newest first. Every revision takes a place of its own."""
     return table.top(SERVED, "window_end", count)
 
 
-def history_rows(table: AppendTable, count: int = HISTORY_ROWS) -> DataFrame:
+def history_rows(table: ServedTable, count: int = HISTORY_ROWS) -> DataFrame:
     """The stored rows that start last, newest first. Every revision takes a place of its own."""
     return table.top(SERVED, "window_start", count)
 
 
 def newest_windows(windows: DataFrame, count: int = HISTORY_ROWS) -> DataFrame:
     """The history of a current view, in which every window has one row."""
-    return windows.select(*SERVED.names).orderBy(F.desc("window_start")).limit(count)
+    return top_rows(windows.select(*SERVED.names), "window_start", count)
 
 
 def latest_windows_by_site(log: DataFrame, sites: DataFrame, count: int = LATEST_ROWS) -> DataFrame:

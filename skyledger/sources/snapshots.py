@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.scratch import persisted
 from skyledger.sources.filesystem import OwnedFolders, SharedPath
-from skyledger.sources.tables import BatchKey, empty_frame
+from skyledger.sources.tables import BatchKey, empty_frame, top_rows
 
 # How many commits a reader may lag behind before the files that it reads can disappear.
 RETAINED_COMMITS = 100
@@ -89,20 +89,27 @@ class SnapshotTable:
         if current.last_batch and current.last_batch.run_id != run_id:
             self._commit(_Commit(current.number + 1, schema, {}, None))
 
-    def read(self) -> DataFrame:
-        """The table as of its newest commit. A filter on the partition column prunes files."""
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The newest commit's rows, in the columns of ``schema`` if one is given.
+
+        A filter on the partition column prunes files.
+        """
         current = self._current()
-        return self._scan(current, current.homes)
+        return self._scan(current, current.homes).select(*(schema or current.schema).names)
+
+    def top(self, schema: StructType, column: str, count: int) -> DataFrame:
+        return top_rows(self.read(schema), column, count)
 
     def replace_all(self, rows: DataFrame, batch: BatchKey | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         self.create_if_absent(rows.schema)
-        self._write(rows, self._current().homes, batch)
+        base = self._current()
+        self._write(base, rows, base.homes, batch)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and keep the others."""
         self.create_if_absent(rows.schema)
-        self._write(rows, (), None)
+        self._write(self._current(), rows, (), None)
 
     def merge(
         self,
@@ -116,11 +123,11 @@ class SnapshotTable:
         """
         if batch and self.has_applied(batch):
             return
-        current = self._current()
+        base = self._current()
         with persisted(changes):
             touched = self._partitions_of(changes)
             if touched:
-                self._write(combine(self._scan(current, touched), changes), touched, batch)
+                self._write(base, combine(self._scan(base, touched), changes), touched, batch)
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         if self._partition_by is None:
@@ -139,8 +146,10 @@ class SnapshotTable:
         reader = self._spark.read.schema(commit.schema).option("basePath", self._data.uri)
         return reader.parquet(*folders).select(*commit.schema.names)
 
-    def _write(self, rows: DataFrame, replaced: Collection[str], batch: BatchKey | None) -> None:
-        current = self._current()
+    def _write(
+        self, base: _Commit, rows: DataFrame, replaced: Collection[str], batch: BatchKey | None
+    ) -> None:
+        """Commit the successor of ``base``, which fails if another writer has done so first."""
         folder = self._written.new(self._data, "write=w")
         if self._partition_by is None:
             rows.write.parquet(folder.uri)
@@ -149,9 +158,9 @@ class SnapshotTable:
             spread = rows.repartitionByRange(self._partition_by, *self._cluster_by)
             spread.write.partitionBy(self._partition_by).parquet(folder.uri)
             written = [name for name in folder.names() if name.startswith(self._partition_by)]
-        kept = {name: home for name, home in current.homes.items() if name not in replaced}
+        kept = {name: home for name, home in base.homes.items() if name not in replaced}
         homes = kept | dict.fromkeys(written, folder.uri.rpartition("/")[2])
-        self._commit(_Commit(current.number + 1, rows.schema, homes, batch or current.last_batch))
+        self._commit(_Commit(base.number + 1, rows.schema, homes, batch or base.last_batch))
 
     def _commit(self, commit: _Commit) -> None:
         staged = self._commits.fresh_child("_staged-")

@@ -20,7 +20,17 @@ class BatchKey(NamedTuple):
     batch_id: int
 
 
-class AppendTable(Protocol):
+class ServedTable(Protocol):
+    """A table that requests can be answered from."""
+
+    def read(self, schema: StructType) -> DataFrame:
+        """Scan the table as it is now. A column that a row was stored without is null."""
+
+    def top(self, schema: StructType, column: str, count: int) -> DataFrame:
+        """The :func:`top_rows` of the table as it is now."""
+
+
+class AppendTable(ServedTable, Protocol):
     """A keyless table whose rows are never merged, replaced or removed."""
 
     def create_if_absent(self, schema: StructType) -> None:
@@ -29,12 +39,6 @@ class AppendTable(Protocol):
     def append(self, rows: DataFrame) -> None:
         """Add every row."""
 
-    def read(self, schema: StructType) -> DataFrame:
-        """Scan the table as it is now. A column that a row was stored without is null."""
-
-    def top(self, schema: StructType, column: str, count: int) -> DataFrame:
-        """The ``count`` rows with the greatest ``column``, descending, nulls first."""
-
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -53,7 +57,7 @@ class ParquetTable:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def top(self, schema: StructType, column: str, count: int) -> DataFrame:
-        return self.read(schema).orderBy(F.desc_nulls_first(column)).limit(count)
+        return top_rows(self.read(schema), column, count)
 
 
 @dataclass(frozen=True)
@@ -86,7 +90,7 @@ class JdbcTable:
             f'(SELECT * FROM {self.name} ORDER BY "{column}" DESC NULLS FIRST'
             f" FETCH FIRST {count:d} ROWS ONLY) picked"
         )
-        return picked.to(schema.toNullable()).orderBy(F.desc_nulls_first(column)).limit(count)
+        return top_rows(picked.to(schema.toNullable()), column, count)
 
     def _scan(self, relation: str) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", **self.options}
@@ -129,6 +133,11 @@ class BatchOutput:
         return SharedPath(self.spark, self.path) / f"run_id={run_id}"
 
 
+def top_rows(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """The ``count`` rows with the greatest ``column``, descending, with nulls first."""
+    return rows.orderBy(F.desc_nulls_first(column)).limit(count)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows that, unlike ``createDataFrame``, needs no Python worker."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema.toNullable())

@@ -46,14 +46,15 @@ class StreamRun:
         queries: list[StreamingQuery] = []
         try:
             for name, sink in sinks.items():
-                queries.append(self._start(self.checkpoint / name, sink))
+                queries.append(self._start(name, sink))
             self._supervise(queries)
         finally:
             for query in queries:
                 query.stop()
 
-    def _start(self, checkpoint: SharedPath, sink: Sink) -> StreamingQuery:
-        writer = sink.rows.writeStream.outputMode(sink.mode)
+    def _start(self, name: str, sink: Sink) -> StreamingQuery:
+        checkpoint = self.checkpoint / name
+        writer = sink.rows.writeStream.queryName(f"{name}-{self.run_id}").outputMode(sink.mode)
         if sink.write is None:
             writer = writer.format("console").option("truncate", False)
         else:

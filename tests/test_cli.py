@@ -70,6 +70,13 @@ def test_command_writes_rows(spark, launch, tmp_path, line):
     assert not spark.read.parquet(str(tmp_path / "out"), recursiveFileLookup=True).isEmpty()
 
 
+def test_backfilled_table_can_be_served(launch, capsys):
+    launch("backfill --archive {reading_archive} --target {out}")
+    launch("latest --table {out} --count 3")
+    ends = [row["window_end"] for row in json.loads(capsys.readouterr().out)]
+    assert len(ends) == 3 and ends == sorted(set(ends), reverse=True)
+
+
 def test_export_writes_json_lines(launch, tmp_path):
     launch("export --table {stream_aggregates} --output {out}")
     assert list((tmp_path / "out").glob("*.json"))

@@ -100,6 +100,19 @@ def test_write_that_fails_midway_changes_nothing(spark, tmp_path, days):
     assert_same_rows(SnapshotTable(spark, str(tmp_path)).read(), [(MONDAY, 1), (TUESDAY, 2)])
 
 
+def test_merge_fails_rather_than_overwrite_another_writer(spark, tmp_path, days):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.replace_all(days((MONDAY, 1)))
+
+    def overtaken(stored, new):
+        SnapshotTable(spark, str(tmp_path)).replace_all(days((MONDAY, 2)))
+        return stored.union(new)
+
+    with pytest.raises(FileExistsError, match="another writer"):
+        table.merge(days((MONDAY, 3)), overtaken)
+    assert_same_rows(table.read(), [(MONDAY, 2)])
+
+
 def test_writer_removes_only_its_own_outdated_folders(spark, tmp_path, days, monkeypatch):
     monkeypatch.setattr(snapshots, "RETAINED_COMMITS", 2)
     SnapshotTable(spark, str(tmp_path)).replace_all(days((MONDAY, 0)))
