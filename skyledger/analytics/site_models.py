@@ -5,9 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import day_angle, floor_time
-from skyledger.operators.neighbours import NEIGHBOUR_KM, neighbour_medians
-from skyledger.operators.plan_shaping import join_uneven
+from skyledger.functions.times import day_angle
 from skyledger.scratch import materialise
 
 _CLIMATE_FEATURES = ("avg_temperature", "temperature_spread", "avg_windspeed")
@@ -15,9 +13,6 @@ _CLIMATE_FEATURES = ("avg_temperature", "temperature_spread", "avg_windspeed")
 _FEATURE_DECIMALS = 10
 _CLUSTERING_ATTEMPTS = 10
 
-# What is usual starts out as if a difference of one degree had been seen this many times.
-_PRIOR_OBSERVATIONS = 24
-
 
 def daily_cycles(observations: DataFrame, min_hours: int = 12) -> DataFrame:
     """Fit a level and one daily wave, by least squares, for each site seen at enough hours.
@@ -87,73 +82,6 @@ def climate_clusters(
     return assigned.select(*profiles.columns, cluster_id.alias("cluster_id"))
 
 
-def fault_scores(
-    observations: DataFrame, sites: DataFrame, radius_km: float = NEIGHBOUR_KM
-) -> DataFrame:
-    """Score every temperature for faults that pass the range rules. Around 1 is ordinary.
-
-    Each part is a distance, in units of what is usual:
-
-    * ``history_score``: from ``normal_temperature``, the site's own daily cycle.
-    * ``neighbour_score``: from the neighbours' median that hour, less the site's usual offset.
-    * ``bias_score``: of that offset from zero, against the gaps between neighbours anywhere.
-
-    A passing front raises only the first, while a spike or a frozen feed raises the first two. So
-    ``fault_score`` is the lesser of those, or the bias if that is greater. Without neighbours the
-    last two are null and the history decides.
-    """
-    observed = materialise(observations.select("site_id", "time_utc", "temperature"), "observed")
-    observed = observed.withColumn("hour", floor_time(F.col("time_utc"), "1 hour"))
-    # Hourly means keep the readings' own resolution, so that many sites share each value.
-    hourly = observed.groupBy("site_id", F.col("hour").alias("time_utc")).agg(
-        F.round(F.avg("temperature"), 1).alias("temperature")
-    )
-    medians = neighbour_medians(hourly, sites, radius_km).selectExpr(
-        "site_id", "time_utc AS hour", "neighbours", "neighbour_median"
-    )
-    levels = observed.groupBy("site_id").agg(F.avg("temperature").alias("level"))
-    compared = (
-        join_uneven(observed, levels.join(daily_cycles(observed), "site_id", "left"), ["site_id"])
-        .join(medians, ["site_id", "hour"], "left")
-        .select(
-            "site_id",
-            "time_utc",
-            "temperature",
-            F.coalesce(_on_cycle(), "level").alias("normal_temperature"),
-            F.expr("coalesce(neighbours, 0L) AS neighbours"),
-            "neighbour_median",
-        )
-    )
-    return _scored(materialise(compared, "compared"))
-
-
-def _on_cycle() -> Column:
-    """The temperature that a row of :func:`daily_cycles` expects at ``time_utc``."""
-    angle = day_angle(F.col("time_utc"))
-    swing = F.col("cos_weight") * F.cos(angle) + F.col("sin_weight") * F.sin(angle)
-    return F.col("base_level") + swing
-
-
-def _scored(compared: DataFrame) -> DataFrame:
-    def usual(difference: Column) -> Column:
-        count = F.count(difference)
-        squares = F.coalesce(F.var_pop(difference), F.lit(0.0)) * count
-        return F.sqrt((squares + _PRIOR_OBSERVATIONS) / (count + _PRIOR_OBSERVATIONS))
-
-    miss, gap = F.expr("temperature - normal_temperature"), F.expr("temperature - neighbour_median")
-    habits = compared.groupBy("site_id").agg(
-        usual(miss).alias("usual_miss"), usual(gap).alias("usual_gap"), F.avg(gap).alias("offset")
-    )
-    scores = {
-        "history_score": F.abs(miss) / F.col("usual_miss"),
-        "neighbour_score": F.abs(gap - F.col("offset")) / F.col("usual_gap"),
-        "bias_score": F.abs("offset") / compared.agg(usual(gap)).scalar(),
-    }
-    overall = "greatest(least(history_score, neighbour_score), bias_score) AS fault_score"
-    scored = join_uneven(compared, habits, ["site_id"]).withColumns(scores)
-    return scored.selectExpr(*compared.columns, *scores, overall)
-
-
 def _standardised(profiles: DataFrame) -> Column:
     """The features as an array of z-scores, 0 for a constant feature."""
     features = [F.round(name, _FEATURE_DECIMALS) for name in _CLIMATE_FEATURES]

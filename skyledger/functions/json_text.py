@@ -41,8 +41,13 @@ _DOUBLE_TOKEN = rf"\A(?:{_MARK}(?=(?:NaN|-?Infinity)\z)|(?=[-\dNI]))([^{_MARK}]+
 
 def _built_once(build: Callable[..., Column]) -> Callable[..., Column]:
     """Keep an expression for the life of its Spark context; building it takes many JVM calls."""
-    kept = lru_cache(lambda _context, *args: build(*args))
-    return wraps(build)(lambda *args: kept(SparkSession.active().sparkContext, *args))
+    kept = lru_cache(lambda _context, *args, **named: build(*args, **named))
+
+    @wraps(build)
+    def lookup(*args, **named) -> Column:
+        return kept(SparkSession.active().sparkContext, *args, **named)
+
+    return lookup
 
 
 @_built_once

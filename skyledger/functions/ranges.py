@@ -1,4 +1,4 @@
-"""Physical range rules. They flag readings; the summary pipeline does not enforce them."""
+"""Physical range rules. They flag readings; the summary job does not enforce them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -66,10 +66,10 @@ def surroundings(
         placed = points.withColumn("patch", grid.cell(level))
         limit = sparse_positions if level < _LAST_LEVEL else None
         met = _meet_cells(visits, placed, grid.reach, limit)
-        covers.append(met.where("verdict = 'inside'").select("position_id", "patch"))
-        covers.append(_points_in_reach(met.where("verdict = 'sparse'"), placed, grid.reach))
+        covers.append(met.where("overlap = 'inside'").select("position_id", "patch"))
+        covers.append(_points_in_reach(met.where("overlap = 'sparse'"), placed, grid.reach))
         memberships.append(placed.select("position_id", "patch"))
-        crowded = met.where("verdict = 'crowded'")
+        crowded = met.where("overlap = 'crowded'")
         if crowded.isEmpty():
             break
         children = placed.select("patch", grid.cell(level + 1).alias("child")).distinct()
@@ -123,7 +123,7 @@ def _within(reach: float, difference: str) -> Column:
 def _meet_cells(
     visits: DataFrame, placed: DataFrame, reach: float, sparse_positions: int | None
 ) -> DataFrame:
-    """Keep the visited cells that are in reach, each judged by the box around its points."""
+    """Keep the visited cells that are in reach, each classed by the box around its points."""
     boxes = placed.groupBy("patch").agg(
         F.count("*").alias("positions"),
         *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")),
@@ -131,9 +131,9 @@ def _meet_cells(
     touches = _within(reach, "greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)")
     inside = _within(reach, "greatest({axis} - min_{axis}, max_{axis} - {axis})")
     crowded = F.col("positions") > F.lit(sparse_positions)
-    verdict = F.when(inside, "inside").when(crowded, "crowded").otherwise("sparse")
-    met = join_uneven(visits, boxes, ["patch"]).where(touches).withColumn("verdict", verdict)
-    return materialise(met.select("position_id", *_AXES, "patch", "verdict"), "cells")
+    overlap = F.when(inside, "inside").when(crowded, "crowded").otherwise("sparse")
+    met = join_uneven(visits, boxes, ["patch"]).where(touches).withColumn("overlap", overlap)
+    return materialise(met.select("position_id", *_AXES, "patch", "overlap"), "cells")
 
 
 def _points_in_reach(visits: DataFrame, placed: DataFrame, reach: float) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import climate, forecasts, series, site_models, spatial
+from skyledger.analytics import climate, faults, forecasts, series, site_models, spatial
 from skyledger.operators.readings import observations
 from skyledger.sources.datasets import load
 
@@ -119,7 +119,7 @@ def cluster_site_climates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature scored against its site's history and its neighbours."""
-    return site_models.fault_scores(_observed(spark, data_dir), _sites(spark, data_dir))
+    return faults.fault_scores(_observed(spark, data_dir), _sites(spark, data_dir))
 
 
 def forecast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ class StreamRun:
 
     def _start(self, name: str, sink: Sink) -> StreamingQuery:
         checkpoint = self.checkpoint / name
-        writer = sink.rows.writeStream.queryName(f"{name}-{self.run_id}").outputMode(sink.mode)
+        writer = sink.rows.writeStream.queryName(checkpoint.uri).outputMode(sink.mode)
         if sink.write is None:
             writer = writer.format("console").option("truncate", False)
         else:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.analytics import forecasts, site_models
+from skyledger.analytics.faults import fault_scores
 from skyledger.functions.times import time_literal
 from skyledger.operators.readings import observations
 from skyledger.plans import weather
@@ -155,11 +156,16 @@ def test_fault_scores_single_out_planted_faults(hourly, table_of):
     for keys, shift in ((front, -8), (spikes, 7), (biased, 7)):
         for key in keys:
             temperatures[key] += shift
+    frozen = {(3, hour) for hour in range(152, 160)}
+    temperatures.update({(3, hour): temperatures[3, 150] for hour in range(150, 160)})
+    is_frozen = (F.col("site_id") == 3) & (F.col("temperature") == temperatures[3, 150])
+    gusts = F.abs(F.hash("site_id", "time_utc") % 1000) / 100
+    observed = hourly(temperatures).withColumn("windspeed", F.when(is_frozen, 3).otherwise(gusts))
     # Site 12 is not listed, so it has only its own history to go by.
     sites = table_of("poll_sites", [{"site_id": n, "lat": n / 100, "lon": 0.0} for n in range(12)])
 
-    rows = site_models.fault_scores(hourly(temperatures), sites).collect()
+    rows = fault_scores(observed, sites).collect()
     scores = {(r.site_id, (r.time_utc - START) // timedelta(hours=1)): r.fault_score for r in rows}
-    faults = spikes | biased
+    faults = spikes | biased | frozen
     assert len(rows) == len(scores) == len(temperatures)
     assert min(map(scores.get, faults)) > max(map(scores.get, scores.keys() - faults))
