@@ -1,0 +1,58 @@
+"""A shortcut for JSON that is written exactly as the collectors write it.
+
+Nearly every payload has the declared members in the declared order, each holding null or a plain
+value of its type. One pattern checks that and cuts the values out, inside generated code and at
+about half the cost of ``from_json``. Any other payload is left to ``json_text.read_object``, which
+gives the same result wherever both apply.
+"""
+
+from collections.abc import Iterator
+from itertools import count
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructType
+
+# Values that need no unescaping, hold no comma and cannot overflow.
+_PLAIN_VALUES = {
+    StringType(): r"[-\w:]+",
+    IntegerType(): r"-?[1-9]\d{0,8}|0",
+    DoubleType(): r"-?(?:[1-9]\d{0,17}|0)(?:\.\d{1,18}(?:E\d|)|)",
+}
+
+
+def plain_values(column: str, layout: StructType, wanted: StructType) -> Column:
+    """An array of texts for :func:`from_plain_values`, with the ``wanted`` members of ``layout``.
+
+    Null values are empty texts. They are followed by ``}`` if the payload keeps to the layout.
+    """
+    pattern = rf"(?s)\A(?:{_pattern(layout, wanted)}\z(?<=(\}}))|.*)"
+    groups = ",".join(f"${group}" for group in range(1, _value_count(wanted) + 2))
+    return F.split(F.regexp_replace(F.col(column).cast("string"), pattern, groups), ",")
+
+
+def from_plain_values(column: str, wanted: StructType) -> Column:
+    """A column of :func:`plain_values` as a struct, null where the payload has another layout."""
+    texts = (f"{column}[{index}]" for index in count())
+    values = _typed(wanted, texts)
+    return F.expr(f"if({next(texts)} = '}}', {values}, NULL)")
+
+
+def _pattern(kind: DataType, wanted: DataType | None) -> str:
+    if isinstance(kind, StructType):
+        chosen = {field.name: field.dataType for field in wanted or ()}
+        members = (f'"{f.name}": ?{_pattern(f.dataType, chosen.get(f.name))}' for f in kind)
+        return r"\{" + ", ?".join(members) + r"\}"
+    value = f"({'' if wanted else '?:'}{_PLAIN_VALUES[kind]})"
+    return f'(?:"{value}"|null)' if isinstance(kind, StringType) else f"(?:{value}|null)"
+
+
+def _value_count(kind: DataType) -> int:
+    return sum(_value_count(f.dataType) for f in kind) if isinstance(kind, StructType) else 1
+
+
+def _typed(kind: DataType, texts: Iterator[str]) -> str:
+    if isinstance(kind, StructType):
+        fields = (f"'{field.name}', {_typed(field.dataType, texts)}" for field in kind)
+        return f"named_struct({', '.join(fields)})"
+    return f"CAST(nullif({next(texts)}, '') AS {kind.simpleString()})"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.json_layout import from_plain_values, plain_values
 from skyledger.functions.json_text import read_object
 from skyledger.operators.plan_shaping import with_costly_column
 from skyledger.operators.readings import accepted, is_complete, located, with_time
@@ -42,11 +43,13 @@ def decode_events(
     without being converted.
     """
     schema = StructType([field for field in EVENT if field.name in members])
-    decoded = with_costly_column(records, "event", read_object("record_value", schema))
+    matched = records.withColumn("plain", plain_values("record_value", EVENT, schema))
+    event = F.coalesce(from_plain_values("plain", schema), read_object("record_value", schema))
+    decoded = with_costly_column(matched, "event", event)
     if drop_malformed:
         decoded = decoded.where("event IS NOT NULL")
     fields = (f"event.`{member}` AS {column_name(member)}" for member in members)
-    return decoded.selectExpr("* EXCEPT (event)", "event IS NULL AS malformed", *fields)
+    return decoded.selectExpr("* EXCEPT (plain, event)", "event IS NULL AS malformed", *fields)
 
 
 def encode_events(readings: DataFrame) -> DataFrame:

@@ -6,8 +6,11 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.analytics.topic_health import range_violations, schema_drift
+from skyledger.functions.json_layout import from_plain_values, plain_values
+from skyledger.functions.json_text import read_object
 from skyledger.operators.events import decode_events
 from skyledger.operators.responses import stamped_events
 from skyledger.schemas import EVENT
@@ -73,6 +76,33 @@ def random_payload(rng):
         return rng.choice(SCALARS)
 
     text = an_object(["time", "interval", "temperature", "Temperature", "location", "flaw"], 2)
+    return perhaps_damaged(rng, text)
+
+
+def collector_payload(rng):
+    """An event in the collectors' layout, now and then with an unusual value."""
+    usual = {
+        "time": ['"2026-04-18T10:00"', '"null"', '"a,b"', "null"],
+        "interval": ["900", "0", "-999999999", "null"],
+        "temperature": ["21.5", "-0.25", "7", "1.7609E9", "0.30000000000000004", "null"],
+    }
+    near_misses = ["01", "1.", ".5", "-", "+1", "1.2.3", "1.0E", "１"]
+
+    def a_value(kind):
+        return rng.choice(usual[kind] if rng.random() < 0.97 else SCALARS + near_misses)
+
+    colon, comma = rng.choice([(":", ","), (": ", ", ")])
+    kinds = {"string": "time", "int": "interval", "double": "temperature"}
+
+    def written(kind):
+        if kind.simpleString() in kinds:
+            return a_value(kinds[kind.simpleString()])
+        return "{" + comma.join(f'"{f.name}"{colon}{written(f.dataType)}' for f in kind) + "}"
+
+    return perhaps_damaged(rng, written(EVENT))
+
+
+def perhaps_damaged(rng, text):
     payload = bytearray(text.encode())
     if rng.random() < 0.5:
         place = rng.randrange(len(payload) + 1)
@@ -96,7 +126,7 @@ def records_of(table_of):
 @pytest.fixture(scope="module")
 def payloads():
     rng = random.Random(1)
-    return [random_payload(rng) for _ in range(20_000)]
+    return [build(rng) for build in (random_payload, collector_payload) for _ in range(20_000)]
 
 
 def test_valid_event_is_read_whole_and_passes_the_range_rules(records_of):
@@ -129,6 +159,19 @@ def test_decoding_agrees_with_python(records_of, payloads):
     )
 
 
+@pytest.mark.parametrize("members", [EVENT.names, ["is_day"], ["time", "location"]])
+def test_layout_shortcut_agrees_with_the_full_parse(records_of, payloads, members):
+    wanted = StructType([EVENT[name] for name in members])
+    both = (
+        records_of(payloads)
+        .withColumn("plain", plain_values("record_value", EVENT, wanted))
+        .select(from_plain_values("plain", wanted), read_object("record_value", wanted))
+    )
+    taken = [(short, full) for short, full in both.collect() if short is not None]
+    assert len(taken) > 5_000
+    assert [short for short, _ in taken] == [full for _, full in taken]
+
+
 def test_schema_drift_agrees_with_python(records_of, payloads):
     members = (member for payload in payloads for member in (parse(payload) or {}).items())
     counts = Counter((name, json_type(value)) for name, value in members)
@@ -148,7 +191,7 @@ def test_published_events_keep_every_member_as_it_came(table_of, payloads):
 
     readings = {n: (parse(body) or {}).get("current_weather") for n, body in enumerate(bodies)}
     assert {float(event.pop("location")["lat"]): typed(event) for event in published} == {
-        n: typed({name: value for name, value in reading.items() if name != "location"})
+        n: typed({name: reading[name] for name in reading.keys() - {"timestamp", "location"}})
         for n, reading in readings.items()
         if isinstance(reading, dict)
     }
