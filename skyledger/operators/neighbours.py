@@ -1,6 +1,7 @@
 """The exact median temperature of each site's neighbours, without pairing readings."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,21 @@ from skyledger.scratch import materialise
 
 NEIGHBOUR_KM = 30
 
-# This many consecutive positions form a squad, each with one bit of a 64-bit mask.
+# This many consecutive positions form a squad, in which each has one bit of a 64-bit mask.
 _SQUAD = 64
-# A task unpacks the masks into no more than this many flags at a time.
-_CELLS_AT_ONCE = 2**18
 _RANKS = """position_id long, time_utc timestamp_ntz, neighbours long,
             middle_0 double, middle_1 double, middle_2 double"""
+# What is known of one squad at one time. Per position: the number of temperatures around it, how
+# many of them have passed, and the three in the middle.
+_TALLY = np.dtype(
+    [
+        ("squad", np.int64),
+        ("time_utc", "datetime64[us]"),
+        ("size", np.int64, _SQUAD),
+        ("passed", np.int64, _SQUAD),
+        ("middle", np.float64, (_SQUAD, 3)),
+    ]
+)
 
 # Executors get this module's helpers with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +44,8 @@ def neighbour_medians(
 
     Temperatures are first counted per patch of sites. Positions that lie close together cover
     mostly the same patches, so the counts are shuffled once per squad of positions rather than once
-    per site, with a mask that says which of them a count is for.
+    per site, with a mask that says which of them a count is for. Spark sorts the counts, and the
+    middle ones are picked as they stream by, so no crowd is ever held in memory.
     """
     near = surroundings(sites, radius_km)
     placed = readings.select("site_id", "time_utc", "temperature").join(near.sites, "site_id")
@@ -44,17 +55,22 @@ def neighbour_medians(
     masks = near.cover.groupBy(squad, "patch").agg(
         F.expr(f"bit_or(shiftleft(1L, int(position_id % {_SQUAD}))) AS mask")
     )
-    counts = placed.join(near.sites.join(near.members, "position_id"), "site_id")
-    counts = counts.groupBy("patch", "day", "time_utc", "temperature").count()
+    counts = (
+        placed.join(near.sites.join(near.members, "position_id"), "site_id")
+        # A null temperature counts the whole patch. It sorts first, and so announces the middle.
+        .withColumn("temperature", F.expr("explode(array(temperature, NULL))"))
+        .groupBy("patch", "day", "time_utc", "temperature")
+        .count()
+    )
     ranks = (
         placed.select(squad, "day")
         .distinct()
         .join(masks, "squad")
         .join(counts, ["patch", "day"])
-        .drop("patch")
-        .groupBy("squad", "day")
-        .applyInArrow(_middle_ranks, _RANKS)
-        .where("neighbours > 0")
+        .drop("patch", "day")
+        .repartition("squad", "time_utc")
+        .sortWithinPartitions("squad", "time_utc", "temperature")
+        .mapInArrow(_middle_ranks, _RANKS)
     )
 
     # Without a site's own value, each rank from that value upwards takes the next one's place.
@@ -65,35 +81,58 @@ def neighbour_medians(
     )
 
 
-def _middle_ranks(counts: pa.Table) -> pa.Table:
+def _middle_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per position and time, the three ranks that hold the median with any one value left out."""
-    counts = counts.sort_by([("time_utc", "ascending"), ("temperature", "ascending")])
-    step = max(1, _CELLS_AT_ONCE // counts.num_rows)
-    slots = np.arange(_SQUAD)
-    return pa.concat_tables(_ranks_of(slots[n : n + step], counts) for n in slots[::step])
-
-
-def _ranks_of(slots: np.ndarray, counts: pa.Table) -> pa.Table:
-    times, temperatures, weights, masks = (
-        counts[name].to_numpy() for name in ("time_utc", "temperature", "count", "mask")
-    )
-    # Each slot's own rows, one slot after another and still sorted, form a run per slot and time.
-    owners, rows = np.nonzero((masks >> slots[:, None]) & 1 == 1)
-    moments = times[rows]
-    is_edge = np.ones(len(rows) + 1, dtype=bool)
-    is_edge[1:-1] = (owners[1:] != owners[:-1]) | (moments[1:] != moments[:-1])
-    edges = np.flatnonzero(is_edge)
-    starts = edges[:-1]
-
-    running = np.append(0, weights[rows].cumsum())
-    sizes = np.diff(running[edges])[:, None]
-    ranks = np.clip(sizes // 2 + np.arange(3), 1, sizes)
-    middle = temperatures[rows[running.searchsorted(running[starts, None] + ranks) - 1]]
-    return pa.table(
+    unfinished = np.zeros(1, _TALLY)
+    for batch in batches:
+        tallies = _tally(unfinished, batch)
+        yield _as_ranks(tallies[:-1])
+        unfinished = tallies[-1:]
+    yield _as_ranks(unfinished)
+
+
+def _tally(unfinished: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Continue the ``unfinished`` tally with sorted counts, and begin one for each further key."""
+    counts = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+    keys = {name: np.append(unfinished[name], counts[name]) for name in ("squad", "time_utc")}
+    tally_of_row = np.any([key[1:] != key[:-1] for key in keys.values()], axis=0).cumsum()
+    tallies = np.append(unfinished, np.zeros(tally_of_row.max(initial=0), _TALLY))
+    for name in keys:
+        tallies[name][tally_of_row] = counts[name]
+
+    # One entry per count and position that it is for: position by position, and still sorted.
+    bits = np.unpackbits(counts["mask"].astype("<i8").view(np.uint8), bitorder="little")
+    slots, rows = np.nonzero(bits.reshape(-1, _SQUAD).T)
+    is_total = np.isnan(counts["temperature"][rows])
+    totals = rows[is_total]
+    np.add.at(tallies["size"], (tally_of_row[totals], slots[is_total]), counts["count"][totals])
+
+    slots, rows = slots[~is_total], rows[~is_total]
+    owners, weights = tally_of_row[rows], counts["count"][rows]
+    below = tallies["passed"][owners, slots] + _sums_before(weights, owners * _SQUAD + slots)
+    sizes = tallies["size"][owners, slots]
+    for n in range(3):
+        rank = np.clip(sizes // 2 + n, 1, sizes)
+        holds = (below < rank) & (rank <= below + weights)
+        tallies["middle"][owners[holds], slots[holds], n] = counts["temperature"][rows[holds]]
+    np.add.at(tallies["passed"], (owners, slots), weights)
+    return tallies
+
+
+def _sums_before(weights: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """For each weight, the sum of the earlier ones in its stretch of equal ``runs``."""
+    before = weights.cumsum() - weights
+    starts_run = np.diff(runs, prepend=-1) != 0
+    return before - np.maximum.accumulate(np.where(starts_run, before, 0))
+
+
+def _as_ranks(tallies: np.ndarray) -> pa.RecordBatch:
+    owners, slots = np.nonzero(tallies["size"] > 1)
+    return pa.record_batch(
         {
-            "position_id": counts["squad"][0].as_py() * _SQUAD + slots[owners[starts]],
-            "time_utc": moments[starts],
-            "neighbours": sizes[:, 0] - 1,
-            **{f"middle_{n}": middle[:, n] for n in range(3)},
+            "position_id": tallies["squad"][owners] * _SQUAD + slots,
+            "time_utc": tallies["time_utc"][owners],
+            "neighbours": tallies["size"][owners, slots] - 1,
+            **{f"middle_{n}": tallies["middle"][owners, slots, n] for n in range(3)},
         }
     )

@@ -11,6 +11,9 @@ from skyledger.sources.datasets import load
 from tests.building import write_table
 from tests.edge_tables import write_edge_tables
 
+# Hundreds of short queries spend their time compiling, so the JVM is told to do that quickly.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={derby_log}",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             # A zone with clock changes, so that any dependence on it shows.
@@ -38,6 +41,21 @@ def _release_scratch():
     release_scratch()
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def apply(settings):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -13,18 +13,15 @@ def plan_of(rows):
 
 
 @pytest.fixture
-def large_tables(spark):
+def large_tables(configure):
     """Plan as Spark does when no table is small enough to broadcast and partitions are large."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        }
+    )
 
 
 def test_hot_key_is_split_when_joined_to_its_own_aggregate(spark, large_tables):

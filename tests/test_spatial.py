@@ -67,7 +67,9 @@ def test_a_tight_crowd_is_not_expanded_into_pairs(table_of):
 
 
 @pytest.mark.parametrize("name", ["site_networks", "neighbour_temperature_check"])
-def test_reports_are_exact_in_crowds(spark, tmp_path, name):
+def test_reports_are_exact_in_crowds(spark, configure, tmp_path, name):
+    # A crowd then reaches Python in many pieces, as a large one would.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     rng = random.Random(5)
     chain = [(40 + n * 0.13, 7.0) for n in range(60)]
     places = [*crowd(200, 3, 0, 0.25), *crowd(90, 3.3, 0.3, 0.001), *[(3.0, 179.9)] * 70, *chain]
