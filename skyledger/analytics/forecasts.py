@@ -1,137 +1,99 @@
-"""Short-range forecasts, learned before a cut-off and issued from it on.
+"""Issuing forecasts, and testing them on days that the models have not seen.
 
-Both take ``readings.observations`` and return each forecast beside what then happened. Observations
-are split at the cut-off before anything else, so training cannot see a later one.
+A backtest splits the observations at its cut-off before anything else, so training cannot see a
+later one, and returns each forecast beside what then happened.
 """
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import is_located
+from skyledger.analytics.forecast_models import RainModel, TemperatureModel
 from skyledger.functions.labels import is_wet
-from skyledger.functions.times import day_angle, time_literal
+from skyledger.functions.times import epoch_seconds, parse_minute, time_literal
+from skyledger.operators import readings
+from skyledger.operators.revisions import newest_rows
 from skyledger.operators.sequences import with_later_observation
-from skyledger.scratch import persisted
-
-# Keeps the regression solvable where a feature is constant or repeats another.
-_RIDGE = 1e-3
-# Changes that differ by less than this leave nothing to fit.
-_CONSTANT_CHANGE = 1e-4
-# A rate is drawn towards its wider group's as if that had been seen this many times.
-_PRIOR_EXAMPLES = 10
-# WMO weather codes run from 0 to 99.
-_LAST_WEATHER_CODE = 99
-
-
-def temperature_forecasts(
-    observations: DataFrame, sites: DataFrame, cutoff: datetime, ahead_minutes: int = 180
-) -> DataFrame:
-    """Forecast temperature with one linear model, for all sites, of the change ahead.
-
-    Its inputs are the sun's position and whether it is wet, which cools and damps the daily swing.
-    They need no history of the site, so a new one is served as well as an old one. The sun's
-    position comes from the site's longitude, or from the reading's own if the site is unlisted.
+
+
+def latest_forecasts(archive: DataFrame, sites: DataFrame) -> DataFrame:
+    """Learn from the whole archive, and forecast from each site's newest observation.
+
+    A reading dated after it was fetched is left out, since it would hide every true one.
     """
-    past, future = _split(
-        observations.select(
-            "site_id",
-            "time_utc",
-            "temperature",
-            is_wet(F.col("weathercode")).alias("wet"),
-            F.when(is_located(), F.col("lon")).alias("reported_lon"),
-        ),
-        cutoff,
+    is_premature = epoch_seconds(parse_minute(F.col("time_text"))) > F.col("fetched_epoch")
+    observations = readings.observations(archive.where(~is_premature.eqNullSafe(True)))
+    inputs = observations.select("site_id", "time_utc", "temperature", "weathercode", "lat", "lon")
+    newest = newest_rows(inputs, ["site_id"], ["time_utc"])
+    with_temperature = TemperatureModel.fit(observations, sites).predict(newest, sites)
+    return RainModel.fit(observations).predict(with_temperature).selectExpr(
+        "site_id",
+        "time_utc AS issued_utc",
+        "temperature AS current_temperature",
+        "predicted_temperature",
+        "wet_probability",
     )
-    longitudes = sites.where(is_located()).select("site_id", "lon")
-
-    def examples(observed: DataFrame) -> DataFrame:
-        return (
-            with_later_observation(observed, ahead_minutes, "temperature")
-            .join(longitudes, "site_id", "left")
-            .select(
-                "site_id",
-                F.col("time_utc").alias("issued_utc"),
-                F.col("temperature").alias("current_temperature"),
-                F.col("later.temperature").alias("actual_temperature"),
-                _temperature_inputs().alias("inputs"),
-            )
-        )
 
-    predicted = F.col("current_temperature") + _learn_change(examples(past))
-    return examples(future).withColumn("predicted_temperature", predicted).drop("inputs")
 
+def temperature_forecasts(observations: DataFrame, sites: DataFrame, cutoff: datetime) -> DataFrame:
+    """Backtest the temperature model on ``readings.observations``."""
+    past, future = _split(observations, cutoff)
+    model = TemperatureModel.fit(past, sites)
+    examples = with_later_observation(future, model.ahead_minutes, "temperature")
+    return model.predict(examples, sites).selectExpr(
+        "site_id",
+        "time_utc AS issued_utc",
+        "temperature AS current_temperature",
+        "later.temperature AS actual_temperature",
+        "predicted_temperature",
+    )
 
-def rain_forecasts(observations: DataFrame, cutoff: datetime, ahead_minutes: int = 60) -> DataFrame:
-    """Forecast the chance of rain or drizzle from how often each weather code led to it.
 
-    A rare code's rate is drawn towards that of all wet or all dry codes, which also answers for a
-    code that was never seen. The model has at most one row per standard code.
-    """
-    code = F.col("weathercode")
-    past, future = _split(observations.select("site_id", "time_utc", code), cutoff)
-
-    def examples(observed: DataFrame) -> DataFrame:
-        return with_later_observation(observed, ahead_minutes, "weathercode").select(
-            "site_id",
-            F.col("time_utc").alias("issued_utc"),
-            is_wet(F.col("later.weathercode")).alias("actual_wet"),
-            is_wet(code).alias("wet_now"),
-            F.when(code.between(0, _LAST_WEATHER_CODE), code).otherwise(-1).alias("code"),
-        )
+def rain_forecasts(observations: DataFrame, cutoff: datetime) -> DataFrame:
+    """Backtest the rain model on ``readings.observations``."""
+    past, future = _split(observations, cutoff)
+    model = RainModel.fit(past)
+    examples = with_later_observation(future, model.ahead_minutes, "weathercode")
+    return model.predict(examples).select(
+        "site_id",
+        F.col("time_utc").alias("issued_utc"),
+        is_wet(F.col("later.weathercode")).alias("actual_wet"),
+        "wet_probability",
+    )
 
-    chance = _learn_chance(examples(past))
-    return examples(future).withColumn("wet_probability", chance).drop("wet_now", "code")
 
+def daily_skill(temperature: DataFrame, rain: DataFrame) -> DataFrame:
+    """Score the two backtests per UTC date of issue, to show when a model needs learning anew.
 
-def _split(observations: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    is_past = F.col("time_utc") < time_literal(cutoff)
-    return observations.where(is_past), observations.where(~is_past)
+    Temperature has its mean absolute error, against that of expecting no change. Rain has its mean
+    squared error, against that of the day's best constant chance. ``skill`` is the share of the
+    baseline's error that the model avoids, and is null if the baseline made none.
+    """
+    date = F.col("issued_utc").cast("date").alias("date_utc")
 
+    def scored(name: str, backtest: DataFrame, error: str, baseline_error: str) -> DataFrame:
+        return backtest.groupBy(F.lit(name).alias("forecast"), date).agg(
+            F.count("*").alias("examples"),
+            F.expr(error).alias("error"),
+            F.expr(baseline_error).alias("baseline_error"),
+        )
 
-def _learn_chance(examples: DataFrame) -> Column:
-    """Estimate the rates, and return them as an expression of ``code`` and ``wet_now``."""
-    tallies = (
-        examples.groupBy("wet_now", "code")
-        .agg(F.count("*").alias("seen"), F.count_if("actual_wet").alias("wet"))
-        .collect()
+    warmth = scored(
+        "temperature",
+        temperature,
+        "avg(abs(predicted_temperature - actual_temperature))",
+        "avg(abs(current_temperature - actual_temperature))",
     )
-    wider = {
-        wet_now: _smoothed([row for row in tallies if row.wet_now == wet_now], 0.5, weight=1)
-        for wet_now in (False, True)
-    }
-    by_code = (
-        F.when(F.col("code") == row.code, _smoothed([row], wider[row.wet_now], _PRIOR_EXAMPLES))
-        for row in tallies
+    wetness = scored(
+        "rain",
+        rain,
+        "avg(pow(wet_probability - int(actual_wet), 2))",
+        "avg(int(actual_wet)) * (1 - avg(int(actual_wet)))",
     )
-    return F.coalesce(*by_code, F.when(F.col("wet_now"), wider[True]).otherwise(wider[False]))
-
-
-def _smoothed(tallies: list[Row], prior: float, weight: float) -> float:
-    wet, seen = sum(row.wet for row in tallies), sum(row.seen for row in tallies)
-    return (wet + weight * prior) / (seen + weight)
+    return warmth.union(wetness).withColumn("skill", 1 - F.try_divide("error", "baseline_error"))
 
 
-def _learn_change(examples: DataFrame) -> Column:
-    """Fit the change in temperature, and return it as an expression of a row's ``inputs``."""
-    training = examples.select(
-        array_to_vector(F.col("inputs")).alias("features"),
-        F.expr("actual_temperature - current_temperature AS label"),
-    )
-    with persisted(training):
-        mean, spread = training.agg(F.avg("label"), F.stddev_pop("label")).first()
-        if (spread or 0) < _CONSTANT_CHANGE:
-            return F.lit(mean or 0.0)
-        regression = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=False)
-        weights = regression.fit(training).coefficients
-    return sum(F.col("inputs")[n] * float(weight) for n, weight in enumerate(weights))
-
-
-def _temperature_inputs() -> Column:
-    sun = day_angle(F.col("time_utc")) + F.radians(F.coalesce("lon", "reported_lon"))
-    wet = F.col("wet").cast("double")
-    inputs = (F.cos(sun), F.sin(sun), wet, F.cos(sun) * wet, F.sin(sun) * wet)
-    return F.array(*(F.coalesce(value, F.lit(0.0)) for value in inputs))
+def _split(observations: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    is_past = F.col("time_utc") < time_literal(cutoff)
+    return observations.where(is_past), observations.where(~is_past)

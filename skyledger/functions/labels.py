@@ -19,6 +19,7 @@ CATEGORY_CODES: Mapping[str, Sequence[int]] = {
     "rain": (61, 63, 65),
 }
 UNKNOWN = "unknown"
+WET_CODES = (*CATEGORY_CODES["drizzle"], *CATEGORY_CODES["rain"])
 
 LABEL_VALUES: Mapping[str, Sequence[str]] = {
     "wind_level": ("low", "medium", "high"),
@@ -46,4 +47,4 @@ def weather_category(code: Column, codes: Mapping[str, Sequence[int]] = CATEGORY
 
 def is_wet(code: Column) -> Column:
     """Whether the code means drizzle or rain. A missing code is dry."""
-    return code.isin(*CATEGORY_CODES["drizzle"], *CATEGORY_CODES["rain"]).eqNullSafe(True)
+    return code.isin(*WET_CODES).eqNullSafe(True)

@@ -32,7 +32,7 @@ def poll_sites(
     fetch_id = in_poll + poll.batch_id * _IDS_PER_POLL
     responses = transport.send(requests).select(fetch_id.alias("fetch_id"), "*")
     answers.write(responses, poll)
-    return answers.read_batch(responses.schema, poll)
+    return answers.read_batches(responses.schema, [poll]).drop(*BatchKey._fields)
 
 
 def publish_responses(responses: DataFrame, topic: Topic) -> None:

@@ -34,15 +34,19 @@ def newest_windows(windows: DataFrame, count: int = HISTORY_ROWS) -> DataFrame:
 
 
 def latest_windows_by_site(log: DataFrame, sites: DataFrame, count: int = LATEST_ROWS) -> DataFrame:
-    """Each site's newest windows in their newest revision, numbered by ``recency``.
+    """:func:`newest_by_site` of a per-site revision log, each window in its newest revision."""
+    revisions = log.select("site_id", "batch_id", *SERVED.names)
+    return newest_by_site(newest_rows(revisions, SITE_WINDOW, ["batch_id"]), sites, count)
+
+
+def newest_by_site(windows: DataFrame, sites: DataFrame, count: int = LATEST_ROWS) -> DataFrame:
+    """Each site's newest windows in a current view, numbered by ``recency``.
 
     Spark cuts every task's share of a site down to ``count`` rows before the ranking's shuffle.
     """
-    revisions = log.select("site_id", "batch_id", *SERVED.names)
     newest_first = Window.partitionBy("site_id").orderBy(F.desc("window_start"))
     return (
-        newest_rows(revisions, SITE_WINDOW, ["batch_id"])
-        .withColumn("recency", F.row_number().over(newest_first))
+        windows.withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= count)
         .join(sites.select("site_id", "site_name"), "site_id", "left")
         .select("site_id", "site_name", "recency", *SERVED.names)

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from skyledger.sources.tables import AppendTable, BatchKey
+from skyledger.sources.tables import AppendTable, BatchKey, with_batch_key
 
 SITE_WINDOW = ("site_id", "window_start")
 
@@ -38,13 +38,8 @@ class RevisionLog:
     schema: StructType
     keys: Sequence[str]
 
-    @property
-    def stored_schema(self) -> StructType:
-        stamp = (StructField(name, LongType()) for name in BatchKey._fields)
-        return StructType([*self.schema, *stamp])
-
     def create_if_absent(self) -> None:
-        self.table.create_if_absent(self.stored_schema)
+        self.table.create_if_absent(with_batch_key(self.schema))
 
     def append(self, rows: DataFrame, batch: BatchKey) -> None:
         stamp = {name: F.lit(value).cast("long") for name, value in batch._asdict().items()}
@@ -52,7 +47,7 @@ class RevisionLog:
 
     def read(self) -> DataFrame:
         """Every stored row. Those that another writer left have no run or batch id."""
-        return self.table.read(self.stored_schema)
+        return self.table.read(with_batch_key(self.schema))
 
     def current(self) -> DataFrame:
         """The newest revision of every key."""

@@ -64,9 +64,10 @@ def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_events(topic)
 
 
-def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_events(spark: SparkSession, data_dir: str, drop_malformed: bool = False) -> DataFrame:
     """The seven reading fields of every record, and whether its payload is malformed."""
-    events = decode_events(load_payloads(spark, data_dir, "topic_records"))
+    records = load_payloads(spark, data_dir, "topic_records")
+    events = decode_events(records, drop_malformed=drop_malformed)
     return events.select(*ADDRESS, "malformed", *_READING_COLUMNS)
 
 

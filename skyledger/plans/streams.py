@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import time_literal
-from skyledger.jobs.upkeep import site_window_table
 from skyledger.plans.workspace import (
     new_output,
     new_run,
@@ -16,7 +15,6 @@ from skyledger.plans.workspace import (
     new_topic,
     recorded_topic,
 )
-from skyledger.schemas import WINDOW_SUMMARIES
 from skyledger.scratch import scratch_path
 from skyledger.sources.datasets import load, load_payloads
 from skyledger.streaming import alerts, dedup, recovery, routing, summaries, upserts
@@ -39,10 +37,12 @@ def stream_fan_out_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tagged("sink", table=log.current(), console=view.read())
 
 
-def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each launch wrote when the job stops at ``RESTART_AT``, resumes, and resumes idle."""
+def stream_restart_resume(
+    spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
+) -> DataFrame:
+    """What each launch wrote when the job stops at a given send time, resumes, and resumes idle."""
     records = load_payloads(spark, data_dir, "topic_records")
-    early = F.col("record_ts") < time_literal(RESTART_AT)
+    early = F.col("record_ts") < time_literal(restart_at)
     deliveries = [records.where(early), records.where(~early), None]
     checkpoint = scratch_path(spark, "checkpoint")
     return recovery.rehearse_restarts(deliveries, new_topic(spark), new_table(spark), checkpoint)
@@ -118,11 +118,11 @@ def stream_dedup_window_aggregates(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_upsert_site_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-site table after the topic was upserted into the newest rows of the site log."""
-    table = site_window_table(spark, scratch_path(spark, "site-windows"))
+    table = upserts.live_site_windows(spark, scratch_path(spark, "site-windows"))
     upserts.seed_site_windows(load(spark, data_dir, "site_window_log"), table)
     sites = load(spark, data_dir, "poll_sites")
     upserts.upsert_site_windows(recorded_topic(spark, data_dir), sites, table, new_run(spark))
-    return table.read().select("site_id", *WINDOW_SUMMARIES.names, "outcome")
+    return upserts.site_windows(table)
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,12 @@ from skyledger.streaming.runs import TRIGGER_SECONDS
 SECOND_LOAD_FROM = datetime(2025, 10, 20)
 
 
-def aggregate_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def aggregate_table_load(
+    spark: SparkSession, data_dir: str, recent_from: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
     """Load the summaries into a new table in two batches, old then recent, and scan it back."""
     summaries, table = load(spark, data_dir, "stream_aggregates"), new_table(spark)
-    is_old = (F.col("window_start") < time_literal(SECOND_LOAD_FROM)).eqNullSafe(True)
+    is_old = (F.col("window_start") < time_literal(recent_from)).eqNullSafe(True)
     upkeep.load_summaries(summaries.where(is_old), table)
     upkeep.load_summaries(summaries.where(~is_old), table)
     return table.read(WINDOW_SUMMARIES)

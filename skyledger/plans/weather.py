@@ -122,15 +122,33 @@ def learned_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.fault_scores(_observed(spark, data_dir), _sites(spark, data_dir))
 
 
-def forecast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-hour temperature forecasts from ``FORECAST_CUTOFF`` on, learned before it."""
+def forecast_temperature(
+    spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
+) -> DataFrame:
+    """Three-hour temperature forecasts from the cut-off on, learned before it."""
     observed, sites = _observed(spark, data_dir), _sites(spark, data_dir)
-    return forecasts.temperature_forecasts(observed, sites, FORECAST_CUTOFF)
+    return forecasts.temperature_forecasts(observed, sites, cutoff)
 
 
-def forecast_rain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-hour rain probabilities from ``FORECAST_CUTOFF`` on, learned before it."""
-    return forecasts.rain_forecasts(_observed(spark, data_dir), FORECAST_CUTOFF)
+def forecast_rain(
+    spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
+) -> DataFrame:
+    """One-hour rain probabilities from the cut-off on, learned before it."""
+    return forecasts.rain_forecasts(_observed(spark, data_dir), cutoff)
+
+
+def forecast_skill_by_day(
+    spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
+) -> DataFrame:
+    """How much better than a naive guess both forecasts are, on each day from the cut-off on."""
+    temperature = forecast_temperature(spark, data_dir, cutoff)
+    return forecasts.daily_skill(temperature, forecast_rain(spark, data_dir, cutoff))
+
+
+def issue_site_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's temperature three hours, and chance of rain one hour, after its last reading."""
+    archive = load(spark, data_dir, "reading_archive")
+    return forecasts.latest_forecasts(archive, _sites(spark, data_dir))
 
 
 def _observed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -89,6 +90,12 @@ WINDOW_SUMMARIES = _struct(
 
 SITE_WINDOW_LOG = _struct(*_struct(site_id=LongType(), batch_id=LongType()), *WINDOW_SUMMARIES)
 
+# The per-site table that the stream keeps current: what an upsert sets, and the whole row.
+SITE_WINDOW_CHANGES = _struct(
+    *_struct(local_date=DateType(), site_id=LongType()), *WINDOW_SUMMARIES, streamed=BooleanType()
+)
+LIVE_SITE_WINDOWS = _struct(*SITE_WINDOW_CHANGES, seeded=BooleanType())
+
 # A summary as clients receive it, with its bounds as ISO 8601 text.
 RESULT_RECORD = _struct(
     window_start=StringType(),

@@ -27,6 +27,9 @@ RETAINED_COMMITS = 100
 _UNPARTITIONED = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Takes some stored rows and the changes to them, and returns what is to be stored instead.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -70,9 +73,13 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self._latest() is not None
 
+    def last_batch(self) -> BatchKey | None:
+        """The newest micro-batch that has been committed."""
+        return self._current().last_batch
+
     def has_applied(self, batch: BatchKey) -> bool:
         """Whether this micro-batch, or a newer one, has been committed."""
-        last = self._current().last_batch
+        last = self.last_batch()
         return last is not None and batch <= last
 
     def create_if_absent(self, schema: StructType) -> None:
@@ -97,8 +104,15 @@ class SnapshotTable:
         current = self._current()
         return self._scan(current, current.homes).select(*(schema or current.schema).names)
 
-    def top(self, schema: StructType, column: str, count: int) -> DataFrame:
-        return top_rows(self.read(schema), column, count)
+    def read_merged(self, changes: DataFrame, combine: Combine) -> DataFrame:
+        """The rows that the table would have after :meth:`merge`. Nothing is written."""
+        current = self._current()
+        touched = self._partitions_of(changes)
+        others = self._scan(current, current.homes.keys() - touched)
+        return others.unionByName(combine(self._scan(current, touched), changes))
+
+    def top(self, schema: StructType, column: str, limit: int) -> DataFrame:
+        return top_rows(self.read(schema), column, limit)
 
     def replace_all(self, rows: DataFrame, batch: BatchKey | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -111,12 +125,7 @@ class SnapshotTable:
         self.create_if_absent(rows.schema)
         self._write(self._current(), rows, (), None)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: BatchKey | None = None,
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, batch: BatchKey | None = None) -> None:
         """Rewrite just the partitions that ``changes`` fall in as ``combine(stored, changes)``.
 
         A ``batch`` that was applied before is skipped, so ``combine`` need not be idempotent.

@@ -1,17 +1,20 @@
 """Append-only tables, in a database or in Parquet files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count, takewhile
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from skyledger.sources.filesystem import SharedPath
 
 AGGREGATE_TABLE_NAME = "stream_aggregates"
 
+_RUN_PREFIX = "run_id="
+
 
 class BatchKey(NamedTuple):
     """Names one micro-batch. Batch ids restart with every run, so a greater pair is newer."""
@@ -20,13 +23,29 @@ class BatchKey(NamedTuple):
     batch_id: int
 
 
+def with_batch_key(schema: StructType) -> StructType:
+    """``schema`` followed by the columns of a :class:`BatchKey`."""
+    return StructType([*schema, *(StructField(name, LongType()) for name in BatchKey._fields)])
+
+
+def run_folder(root: SharedPath, run_id: int) -> SharedPath:
+    """Where a run keeps its checkpoints or its output."""
+    return root / f"{_RUN_PREFIX}{run_id}"
+
+
+def run_ids(root: SharedPath) -> list[int]:
+    """The runs that have a :func:`run_folder` under ``root``, oldest first."""
+    names = (name for name in root.names() if name.startswith(_RUN_PREFIX))
+    return sorted(int(name.removeprefix(_RUN_PREFIX)) for name in names)
+
+
 class ServedTable(Protocol):
     """A table that requests can be answered from."""
 
     def read(self, schema: StructType) -> DataFrame:
         """Scan the table as it is now. A column that a row was stored without is null."""
 
-    def top(self, schema: StructType, column: str, count: int) -> DataFrame:
+    def top(self, schema: StructType, column: str, limit: int) -> DataFrame:
         """The :func:`top_rows` of the table as it is now."""
 
 
@@ -56,8 +75,8 @@ class ParquetTable:
     def read(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def top(self, schema: StructType, column: str, count: int) -> DataFrame:
-        return top_rows(self.read(schema), column, count)
+    def top(self, schema: StructType, column: str, limit: int) -> DataFrame:
+        return top_rows(self.read(schema), column, limit)
 
 
 @dataclass(frozen=True)
@@ -84,13 +103,13 @@ class JdbcTable:
     def read(self, schema: StructType) -> DataFrame:
         return self._scan(self.name).to(schema.toNullable())
 
-    def top(self, schema: StructType, column: str, count: int) -> DataFrame:
+    def top(self, schema: StructType, column: str, limit: int) -> DataFrame:
         """The database picks the rows, because Spark would fetch the whole table to sort it."""
         picked = self._scan(
             f'(SELECT * FROM {self.name} ORDER BY "{column}" DESC NULLS FIRST'
-            f" FETCH FIRST {count:d} ROWS ONLY) picked"
+            f" FETCH FIRST {limit:d} ROWS ONLY) picked"
         )
-        return top_rows(picked.to(schema.toNullable()), column, count)
+        return top_rows(picked.to(schema.toNullable()), column, limit)
 
     def _scan(self, relation: str) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", **self.options}
@@ -122,20 +141,35 @@ class BatchOutput:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(folder.uri).drop("batch_id")
 
-    def read_batch(self, schema: StructType, batch: BatchKey) -> DataFrame:
-        """The rows of one written micro-batch."""
-        return self.spark.read.schema(schema).parquet(self._batch_folder(batch).uri)
+    def read_batches(self, schema: StructType, batches: Sequence[BatchKey]) -> DataFrame:
+        """The rows of some written micro-batches, each with its ``run_id`` and ``batch_id``."""
+        reader = self.spark.read.schema(with_batch_key(schema)).option("basePath", self.path)
+        return reader.parquet(*(self._batch_folder(batch).uri for batch in batches))
+
+    def batches_after(self, batch: BatchKey | None) -> list[BatchKey]:
+        """The written micro-batches that are newer than ``batch``, oldest first.
+
+        A run numbers its batches without gaps, so the older ones need not be listed.
+        """
+        last = batch or BatchKey(0, -1)
+        newer = []
+        for run_id in run_ids(SharedPath(self.spark, self.path)):
+            if run_id >= last.run_id:
+                first = last.batch_id + 1 if run_id == last.run_id else 0
+                following = (BatchKey(run_id, batch_id) for batch_id in count(first))
+                newer += takewhile(lambda key: self._batch_folder(key).exists(), following)
+        return newer
 
     def _batch_folder(self, batch: BatchKey) -> SharedPath:
         return self._run_folder(batch.run_id) / f"batch_id={batch.batch_id}"
 
     def _run_folder(self, run_id: int) -> SharedPath:
-        return SharedPath(self.spark, self.path) / f"run_id={run_id}"
+        return run_folder(SharedPath(self.spark, self.path), run_id)
 
 
-def top_rows(rows: DataFrame, column: str, count: int) -> DataFrame:
-    """The ``count`` rows with the greatest ``column``, descending, with nulls first."""
-    return rows.orderBy(F.desc_nulls_first(column)).limit(count)
+def top_rows(rows: DataFrame, column: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the greatest ``column``, descending, with nulls first."""
+    return rows.orderBy(F.desc_nulls_first(column)).limit(limit)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

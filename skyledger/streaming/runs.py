@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.sources.filesystem import SharedPath
-from skyledger.sources.tables import BatchKey
+from skyledger.sources.tables import BatchKey, run_folder, run_ids
 
 TRIGGER_SECONDS = 20
 
-_RUN_PREFIX = "run_id="
 _SUPERVISION_SECONDS = 1
 
 
@@ -104,10 +103,9 @@ def open_run(
     the earlier runs' although its batch ids start again, even if their checkpoints were lost.
     """
     root = SharedPath(spark, checkpoint)
-    names = (name for name in root.names() if name.startswith(_RUN_PREFIX))
-    run_id = max((int(name.removeprefix(_RUN_PREFIX)) for name in names), default=0)
+    run_id = max(run_ids(root), default=0)
     if reset or not run_id:
         run_id = new_run_id(after=run_id)
-    folder = root / f"{_RUN_PREFIX}{run_id}"
+    folder = run_folder(root, run_id)
     folder.make_folder()
     return StreamRun(run_id, folder, drain, trigger_seconds)

@@ -69,13 +69,18 @@ def summarise_topic(
     log = RevisionLog(table, summaries.schema, BOUNDS)
     log.create_if_absent()
 
+    def append(rows: DataFrame, batch: BatchKey) -> None:
+        # Late readings touch a window in nearly every state partition. Gathering each day's few
+        # hundred windows saves a file, or a database connection, per partition and trigger.
+        log.append(rows.repartition(F.col("window_start").cast("date")), batch)
+
     def show_and_append(rows: DataFrame, batch: BatchKey) -> None:
         with persisted(rows):
             print(f"Batch {batch.batch_id}")
             rows.show(PREVIEW_ROWS, truncate=False)
-            log.append(rows, batch)
+            append(rows, batch)
 
-    sinks = {"table": Sink(summaries, "update", show_and_append if preview else log.append)}
+    sinks = {"table": Sink(summaries, "update", show_and_append if preview else append)}
     if console:
         sinks["console"] = Sink(summaries.orderBy(F.desc("window_start")), "complete")
     if view is not None:

@@ -1,56 +1,69 @@
 """Streams that keep a keyed table current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.labels import LABELS
 from skyledger.functions.ranges import is_plausible
-from skyledger.jobs.upkeep import with_local_date
+from skyledger.jobs.upkeep import site_window_table, with_local_date
 from skyledger.operators.events import ARRIVAL, LABEL_MEMBERS, located_events
 from skyledger.operators.readings import with_site
 from skyledger.operators.revisions import SITE_WINDOW, newest_rows
 from skyledger.operators.windows import DEFAULT_RULES, SummaryRules, summarise_windows
-from skyledger.scratch import persisted
+from skyledger.schemas import LIVE_SITE_WINDOWS, SITE_WINDOW_CHANGES, WINDOW_SUMMARIES
+from skyledger.sources.keyed import KeyedTable
 from skyledger.sources.snapshots import SnapshotTable
-from skyledger.sources.tables import BatchKey
+from skyledger.sources.tables import BatchKey, BatchOutput
 from skyledger.sources.topics import Topic
 from skyledger.streaming.runs import Sink, StreamRun
 
 
-def seed_site_windows(log: DataFrame, table: SnapshotTable) -> None:
-    """Start a table for :func:`upsert_site_windows` from the newest rows of a revision log."""
-    current = newest_rows(log, SITE_WINDOW, ["batch_id"]).drop("batch_id")
-    table.replace_all(with_local_date(current).withColumn("outcome", F.lit("kept")))
+def live_site_windows(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`upsert_site_windows` keeps, partitioned by local date."""
+    changes = BatchOutput(spark, f"{path}/changes")
+    return KeyedTable(site_window_table(spark, path), changes, SITE_WINDOW_CHANGES, SITE_WINDOW)
+
+
+def seed_site_windows(log: DataFrame, table: KeyedTable) -> None:
+    """Start :func:`live_site_windows` from the newest rows of a revision log."""
+    current = with_local_date(newest_rows(log, SITE_WINDOW, ["batch_id"]))
+    seeds = current.withColumns({"streamed": F.lit(False), "seeded": F.lit(True)})
+    table.snapshot.replace_all(seeds.select(*LIVE_SITE_WINDOWS.names))
 
 
 def upsert_site_windows(
     topic: Topic,
     sites: DataFrame,
-    table: SnapshotTable,
+    table: KeyedTable,
     run: StreamRun,
     rules: SummaryRules = DEFAULT_RULES,
 ) -> None:
     """Replace or insert the summary of every registered site's window that a micro-batch touched.
 
-    Only the dates that a batch touches are rewritten. ``outcome`` tells a row's origin: ``kept``
-    from the seed, ``inserted`` by the stream, or seeded and then ``replaced`` by it.
+    Sites are looked up after summarising, when even a location that floods the topic is down to one
+    row per window.
     """
     readings = located_events(topic.read_stream(), *LABEL_MEMBERS)
     summaries = summarise_windows(readings, ["lat", "lon"], rules=rules).drop("readings")
 
-    def as_changes(rows: DataFrame) -> DataFrame:
-        return with_local_date(with_site(rows, sites)).withColumn("outcome", F.lit("inserted"))
-
     def write(rows: DataFrame, batch: BatchKey) -> None:
-        with persisted(rows):
-            # Counting commits the batch's state. A join with no sites would skip computing it.
-            if rows.count():
-                table.merge(as_changes(rows), _replace_windows, batch)
+        changes = with_local_date(with_site(rows, sites))
+        table.upsert(changes.withColumn("streamed", F.lit(True)), batch)
 
-    table.create_if_absent(as_changes(summaries).schema)
+    table.snapshot.create_if_absent(LIVE_SITE_WINDOWS)
     run.execute({"windows": Sink(summaries, "update", write)})
 
 
+def site_windows(table: KeyedTable) -> DataFrame:
+    """The summaries in :func:`live_site_windows`, with their origin as ``outcome``.
+
+    A row was ``kept`` from the seed, ``inserted`` by the stream, or seeded and then ``replaced``.
+    """
+    outcome = F.when(~F.col("streamed"), "kept").when(F.col("seeded"), "replaced")
+    columns = ("site_id", *WINDOW_SUMMARIES.names)
+    return table.read().select(*columns, outcome.otherwise("inserted").alias("outcome"))
+
+
 def track_current_conditions(
     topic: Topic, table: SnapshotTable, run: StreamRun, rules: SummaryRules = DEFAULT_RULES
 ) -> None:
@@ -85,17 +98,3 @@ def current_conditions(table: SnapshotTable) -> DataFrame:
     """What :func:`track_current_conditions` has stored, without its bookkeeping."""
     values = ("temperature", "windspeed", "winddirection")
     return table.read().select("lat", "lon", "local_time", *values, *LABELS)
-
-
-def _replace_windows(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    row = F.struct(*(name for name in changes.columns if name not in SITE_WINDOW))
-    old = stored.select(*SITE_WINDOW, row.alias("old"))
-    new = changes.select(*SITE_WINDOW, row.alias("new"))
-    replaces_seed = F.expr("new IS NOT NULL AND old.outcome != 'inserted'")
-    merged = F.when(replaces_seed, F.col("new").withField("outcome", F.lit("replaced")))
-    return (
-        old.join(new, list(SITE_WINDOW), "full")
-        .select(*SITE_WINDOW, F.coalesce(merged, "new", "old").alias("merged"))
-        .select(*SITE_WINDOW, "merged.*")
-        .select(*changes.columns)
-    )

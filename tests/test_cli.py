@@ -61,6 +61,9 @@ def test_separate_stages_serve_what_the_chain_serves(launch, capsys):
         "repair --table {stream_aggregates} --archive {reading_archive} --target {out}",
         "merge --archive {reading_archive} --topic {topic_records} --sites {poll_sites}"
         " --target {out}",
+        "forecast --archive {reading_archive} --sites {poll_sites} --output {out}",
+        "backtest --archive {reading_archive} --sites {poll_sites} --cutoff 2025-10-30"
+        " --output {out}",
         "query wind_rose --data {poll_sites}/.. --output {out}",
     ],
     ids=lambda line: line.split()[0],
@@ -77,6 +80,22 @@ def test_backfilled_table_can_be_served(launch, capsys):
     assert len(ends) == 3 and ends == sorted(set(ends), reverse=True)
 
 
+def test_streamed_site_windows_can_be_served(spark, launch, tmp_path):
+    launch(f"summarise-sites {STREAM} --sites {{poll_sites}} --target {{tmp}}/windows")
+    launch("latest-by-site --target {tmp}/windows --sites {poll_sites} --count 2 --output {out}")
+    served = spark.read.parquet(str(tmp_path / "out"))
+    assert {row.recency for row in served.collect()} == {1, 2}
+
+
+def test_health_tells_a_readable_table_from_a_missing_one(launch, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        launch("health --table {out}")
+    launch("load --table {out}")
+    launch("health --table {out}")
+    answers = list(map(json.loads, capsys.readouterr().out.splitlines()))
+    assert answers == [{"healthy": False}, {"healthy": True, "newest_window_end": None}]
+
+
 def test_export_writes_json_lines(launch, tmp_path):
     launch("export --table {stream_aggregates} --output {out}")
     assert list((tmp_path / "out").glob("*.json"))

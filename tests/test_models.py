@@ -105,8 +105,56 @@ def test_temperature_forecast_from_uninformative_history(hourly, table_of, warmi
     assert [math.isfinite(row.predicted_temperature) for row in result.collect()] == [True]
 
 
+def test_issued_forecasts_start_from_the_newest_true_reading(table_of):
+    def temperature(hour, lon):
+        return 20 + 5 * math.sin(math.tau * hour / 24 + math.radians(lon))
+
+    def reading(site_id, hour, lon, **others):
+        values = {"temperature": temperature(hour, lon), "coords": {"lat": 0.0, "lon": lon}}
+        return {"site_id": site_id, "time_text": time_text(at(60 * hour)), **values, **others}
+
+    archive = [
+        *(reading(1, hour, 0.0, weathercode=0) for hour in range(100)),
+        *(reading(2, hour, 90.0, weathercode=61) for hour in range(80)),
+        reading(2, 9000, 90.0, fetched_epoch=1.0),
+        # Site 3 is new and unlisted, and its code was never seen.
+        reading(3, 5, -120.0, weathercode=55),
+    ]
+    sites = table_of("poll_sites", [{"site_id": 1, "lat": 0.0, "lon": 0.0}])
+    issued = forecasts.latest_forecasts(table_of("reading_archive", numbered(archive)), sites)
+    expected = [(99, 0.0, 0), (79, 90.0, 1), (5, -120.0, 1)]
+    for row, (hour, lon, wet) in zip(sorted(issued.collect()), expected, strict=True):
+        assert row.issued_utc == at(60 * hour)
+        assert row.predicted_temperature == pytest.approx(temperature(hour + 3, lon), abs=0.05)
+        assert row.wet_probability == pytest.approx(wet, abs=0.01)
+
+
+def test_daily_skill_is_measured_against_the_naive_guess(spark):
+    temperature = spark.createDataFrame(
+        [(at(0), 10.0, 14.0, 13.0), (at(60), 10.0, 8.0, 8.5), (at(1440), 5.0, 5.0, 6.0)],
+        "issued_utc timestamp_ntz, current_temperature double, actual_temperature double,"
+        " predicted_temperature double",
+    )
+    rain = spark.createDataFrame(
+        [(at(0), True, 0.75), (at(60), False, 0.25)],
+        "issued_utc timestamp_ntz, actual_wet boolean, wet_probability double",
+    )
+    expected = [
+        ("temperature", at(0).date(), 2, 0.75, 3.0, 0.75),
+        ("temperature", at(1440).date(), 1, 1.0, 0.0, None),
+        ("rain", at(0).date(), 2, 0.0625, 0.25, 0.75),
+    ]
+    assert_same_rows(forecasts.daily_skill(temperature, rain), expected)
+
+
 @pytest.mark.parametrize(
-    "query", [weather.forecast_temperature, weather.forecast_rain, weather.learned_fault_scores]
+    "query",
+    [
+        weather.forecast_temperature,
+        weather.forecast_rain,
+        weather.issue_site_forecasts,
+        weather.learned_fault_scores,
+    ],
 )
 def test_models_give_finite_values_for_odd_rows(spark, edge_dir, query):
     values = [row[-1] for row in query(spark, edge_dir).collect()]

@@ -12,8 +12,9 @@ from skyledger.operators.revisions import RevisionLog
 from skyledger.schemas import TOPIC_RECORDS, WINDOW_SUMMARIES
 from skyledger.scratch import materialise, release_scratch
 from skyledger.sources import snapshots
+from skyledger.sources.keyed import KeyedTable
 from skyledger.sources.snapshots import SnapshotTable
-from skyledger.sources.tables import BatchKey, open_table
+from skyledger.sources.tables import BatchKey, BatchOutput, open_table
 from skyledger.sources.topics import FolderTopic, from_kafka_columns, open_topic
 from tests.comparing import assert_same_rows
 
@@ -24,7 +25,7 @@ SUMMARIES = [
     (datetime(2026, 3, 9), datetime(2026, 3, 9, 0, 5), None, 1.0, None, 1.0, None, "night", None),
     (None,) * 9,
 ]
-MONDAY, TUESDAY = date(2026, 4, 13), date(2026, 4, 14)
+MONDAY, TUESDAY, FRIDAY = date(2026, 4, 13), date(2026, 4, 14), date(2026, 4, 17)
 
 
 @pytest.fixture(params=["files", "database"])
@@ -91,6 +92,27 @@ def test_merge_rewrites_only_touched_partitions_and_each_batch_once(spark, tmp_p
     assert monday_files and monday_files <= set(table.read().inputFiles())
 
 
+def test_upserts_show_at_once_and_rewrite_nothing_until_folded(spark, tmp_path, days):
+    snapshot = SnapshotTable(spark, str(tmp_path), "day")
+    snapshot.replace_all(days((MONDAY, 1), (TUESDAY, 2)).withColumn("note", F.lit("seed")))
+    seed_files = snapshot.read().inputFiles()
+    changes = BatchOutput(spark, str(tmp_path / "changes"))
+    table = KeyedTable(snapshot, changes, days().schema, ["day"], fold_batches=3)
+
+    table.upsert(days((TUESDAY, 3), (FRIDAY, 4)), BatchKey(1, 0))
+    table.upsert(days((TUESDAY, 5)), BatchKey(1, 1))
+    table.upsert(days((TUESDAY, None)), BatchKey(2, 0))
+    table.upsert(days((FRIDAY, 99)), BatchKey(2, 0))
+    expected = [(MONDAY, 1, "seed"), (TUESDAY, None, "seed"), (FRIDAY, 4, None)]
+    assert_same_rows(table.read(), expected)
+    assert sorted(snapshot.read().inputFiles()) == sorted(seed_files)
+
+    table.upsert(days(), BatchKey(2, 1))
+    table.upsert(days(), BatchKey(2, 2))
+    assert_same_rows(snapshot.read(), expected)
+    assert sorted(table.read().inputFiles()) == sorted(snapshot.read().inputFiles())
+
+
 def test_write_that_fails_midway_changes_nothing(spark, tmp_path, days):
     table = SnapshotTable(spark, str(tmp_path))
     table.replace_all(days((MONDAY, 1), (TUESDAY, 2)))

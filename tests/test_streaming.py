@@ -1,19 +1,20 @@
 """The streaming jobs across micro-batches, restarts, crashes and resets."""
 
+import json
 import os
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from skyledger.jobs.upkeep import site_window_table
 from skyledger.operators.windows import SummaryRules
-from skyledger.schemas import WINDOW_SUMMARIES
 from skyledger.sources.datasets import load
 from skyledger.sources.snapshots import SnapshotTable
 from skyledger.sources.tables import BatchOutput, ParquetTable
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming import alerts, dedup, recovery, routing, summaries, upserts
+from skyledger.streaming.progress import logged_progress
 from skyledger.streaming.runs import Sink, open_run
 from tests.building import at, local, read_table, record, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -83,11 +84,11 @@ def conditions(rig, run, _):
 
 
 def site_windows(rig, run, data_dir):
-    table = rig.snapshots(site_window_table)
-    if not table.exists():
+    table = replace(rig.snapshots(upserts.live_site_windows), fold_batches=2)
+    if not table.snapshot.exists():
         upserts.seed_site_windows(load(rig.spark, data_dir, "site_window_log"), table)
     upserts.upsert_site_windows(rig.topic, load(rig.spark, data_dir, "poll_sites"), table, run)
-    return table.read().select("site_id", *WINDOW_SUMMARIES.names, "outcome")
+    return upserts.site_windows(table)
 
 
 def episodes(rig, run, _):
@@ -160,6 +161,25 @@ def test_log_holds_one_revision_per_batch_that_touched_a_window(rig):
     assert_same_rows(view.read(), log.current())
 
 
+def test_a_batch_of_pooled_windows_takes_one_file_per_day(rig):
+    rig.deliver([record(n, 5 * n) for n in range(60)])
+    log = summaries.summarise_topic(rig.topic, rig.table, rig.run())
+    files = log.read().groupBy("_metadata.file_name").count()
+    assert_same_rows(files.select("count"), [(60,)])
+
+
+def test_upserts_go_on_while_no_site_is_registered(rig, table_of):
+    def upserted(sites):
+        table = rig.snapshots(upserts.live_site_windows)
+        upserts.upsert_site_windows(rig.topic, table_of("poll_sites", sites), table, rig.run())
+        return upserts.site_windows(table).select("site_id", "avg_temperature", "outcome")
+
+    rig.deliver([record(0, 0, temperature=10)])
+    assert_same_rows(upserted([]), [])
+    rig.deliver([record(1, 1, temperature=20)])
+    assert_same_rows(upserted([{"site_id": 7, "lat": 1.0, "lon": 2.0}]), [(7, 15.0, "inserted")])
+
+
 def test_rules_set_zone_window_and_labels(rig):
     rules = SummaryRules("Asia/Kathmandu", 30, (1, 2), {"storm": [95]})
     rig.deliver([record(0, 0, weathercode=95)])
@@ -256,6 +276,15 @@ def test_continuous_job_ends_and_reports_when_one_output_fails(rig):
     assert not rig.spark.streams.active
 
 
+def test_every_micro_batch_is_logged(rig, caplog):
+    rig.deliver([record(0, 0), record(1, 1)], [record(2, 5)])
+    with caplog.at_level("INFO", "skyledger"), logged_progress(rig.spark):
+        summaries.summarise_topic(rig.topic, rig.table, rig.run())
+    batches = [json.loads(message) for message in caplog.messages if message.startswith("{")]
+    sizes = [(batch["batch_id"], batch["records"], batch["state_rows"]) for batch in batches]
+    assert sizes == [(0, 2, 1), (1, 1, 2)]
+
+
 def test_checkpoint_is_required(spark):
     with pytest.raises(ValueError, match="path is required"):
         open_run(spark, "")
