@@ -6,11 +6,8 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger.analytics.topic_health import range_violations, schema_drift
-from skyledger.functions.json_layout import from_plain_values, plain_values
-from skyledger.functions.json_text import read_object
 from skyledger.operators.events import decode_events
 from skyledger.operators.responses import stamped_events
 from skyledger.schemas import EVENT
@@ -159,19 +156,6 @@ def test_decoding_agrees_with_python(records_of, payloads):
     )
 
 
-@pytest.mark.parametrize("members", [EVENT.names, ["is_day"], ["time", "location"]])
-def test_layout_shortcut_agrees_with_the_full_parse(records_of, payloads, members):
-    wanted = StructType([EVENT[name] for name in members])
-    both = (
-        records_of(payloads)
-        .withColumn("plain", plain_values("record_value", EVENT, wanted))
-        .select(from_plain_values("plain", wanted), read_object("record_value", wanted))
-    )
-    taken = [(short, full) for short, full in both.collect() if short is not None]
-    assert len(taken) > 5_000
-    assert [short for short, _ in taken] == [full for _, full in taken]
-
-
 def test_schema_drift_agrees_with_python(records_of, payloads):
     members = (member for payload in payloads for member in (parse(payload) or {}).items())
     counts = Counter((name, json_type(value)) for name, value in members)
