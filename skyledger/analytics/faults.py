@@ -67,10 +67,9 @@ def _with_normal(observed: DataFrame) -> DataFrame:
     """Add the temperature that the site's daily cycle expects, or its mean if it has no cycle."""
     angle = day_angle(F.col("time_utc"))
     swing = F.col("cos_weight") * F.cos(angle) + F.col("sin_weight") * F.sin(angle)
-    normal = F.coalesce(F.col("base_level") + swing, "mean").alias("normal_temperature")
-    means = observed.groupBy("site_id").agg(F.avg("temperature").alias("mean"))
-    profiles = means.join(daily_cycles(observed), "site_id", "left")
-    return join_uneven(observed, profiles, ["site_id"]).select(*observed.columns, normal)
+    normal = (F.col("base_level") + swing).alias("normal_temperature")
+    cycles = daily_cycles(observed, flat_otherwise=True)
+    return join_uneven(observed, cycles, ["site_id"]).select(*observed.columns, normal)
 
 
 def _scored(compared: DataFrame) -> DataFrame:

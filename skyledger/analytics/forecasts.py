@@ -15,6 +15,7 @@ from skyledger.functions.times import epoch_seconds, parse_minute, time_literal
 from skyledger.operators import readings
 from skyledger.operators.revisions import newest_rows
 from skyledger.operators.sequences import with_later_observation
+from skyledger.scratch import materialise
 
 
 def latest_forecasts(archive: DataFrame, sites: DataFrame) -> DataFrame:
@@ -23,9 +24,10 @@ def latest_forecasts(archive: DataFrame, sites: DataFrame) -> DataFrame:
     A reading dated after it was fetched is left out, since it would hide every true one.
     """
     is_premature = epoch_seconds(parse_minute(F.col("time_text"))) > F.col("fetched_epoch")
-    observations = readings.observations(archive.where(~is_premature.eqNullSafe(True)))
-    inputs = observations.select("site_id", "time_utc", "temperature", "weathercode", "lat", "lon")
-    newest = newest_rows(inputs, ["site_id"], ["time_utc"])
+    observed = readings.observations(archive.where(~is_premature.eqNullSafe(True)))
+    inputs = ("site_id", "time_utc", "temperature", "weathercode", "lat", "lon")
+    observations = materialise(observed.select(*inputs), "observations")
+    newest = newest_rows(observations, ["site_id"], ["time_utc"])
     with_temperature = TemperatureModel.fit(observations, sites).predict(newest, sites)
     return RainModel.fit(observations).predict(with_temperature).selectExpr(
         "site_id",

@@ -14,28 +14,32 @@ _FEATURE_DECIMALS = 10
 _CLUSTERING_ATTEMPTS = 10
 
 
-def daily_cycles(observations: DataFrame, min_hours: int = 12) -> DataFrame:
+def daily_cycles(
+    observations: DataFrame, min_hours: int = 12, flat_otherwise: bool = False
+) -> DataFrame:
     """Fit a level and one daily wave, by least squares, for each site seen at enough hours.
 
-    The fit is solved from centred moments, which one aggregate gathers for all sites at once.
+    The other sites are left out, or with ``flat_otherwise`` get their mean and no wave. The fit is
+    solved from centred moments, which one aggregate gathers for all sites at once.
     """
     angle = day_angle(F.col("time_utc"))
     terms = {"c": F.cos(angle), "s": F.sin(angle), "t": F.col("temperature")}
+    hours = F.expr("bit_count(bit_or(shiftleft(1, hour(time_utc))))")
     moments = (
         observations.withColumns(terms)
         .groupBy("site_id")
         .agg(
             F.count("*").alias("observations"),
-            F.expr("bit_count(bit_or(shiftleft(1, hour(time_utc)))) AS hours"),
+            (hours >= min_hours).alias("has_wave"),
             *(F.avg(name).alias(name) for name in terms),
             *(F.covar_pop(*pair).alias(pair) for pair in ("cc", "cs", "ss", "ct", "st", "tt")),
         )
-        .where(F.col("hours") >= min_hours)
+        .where(F.col("has_wave") | flat_otherwise)
     )
     return moments.selectExpr(
         "*",
-        "(ct * ss - st * cs) / (cc * ss - cs * cs) AS cos_weight",
-        "(st * cc - ct * cs) / (cc * ss - cs * cs) AS sin_weight",
+        "if(has_wave, (ct * ss - st * cs) / (cc * ss - cs * cs), 0) AS cos_weight",
+        "if(has_wave, (st * cc - ct * cs) / (cc * ss - cs * cs), 0) AS sin_weight",
     ).selectExpr(
         "site_id",
         "observations",

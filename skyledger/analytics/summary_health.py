@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.labels import LABEL_VALUES, LABELS
+from skyledger.functions.labels import LABELS, label_values
 from skyledger.functions.ranges import in_range, is_finite
 from skyledger.functions.times import after_epoch, epoch_minutes, floor_time, minutes
 from skyledger.operators.events import ARRIVAL, LABEL_MEMBERS, accepted_events
@@ -30,10 +30,11 @@ _BATCHES_PER_BLOCK = 2**14
 def audit_by_date(summaries: DataFrame, rules: SummaryRules = DEFAULT_RULES) -> DataFrame:
     """Per local date: rows, windows, exact repeats, and rows with bad bounds, values or labels."""
     length = F.expr("window_end - window_start")
+    allowed = label_values(rules.category_codes)
     must_hold = {
         "bad_bounds": [_starts_on_grid(rules), length == minutes(rules.window_minutes)],
         "bad_measures": [in_range(name.split("_")[1], name) for name in MEASURES],
-        "bad_labels": [F.col(name).isin(*values) for name, values in LABEL_VALUES.items()],
+        "bad_labels": [F.col(name).isin(sorted(values)) for name, values in allowed.items()],
     }
     breaches = (
         F.sum(F.when(reduce(and_, conditions), 0).otherwise(F.col("count"))).alias(name)
@@ -132,10 +133,10 @@ def majority_labels(records: DataFrame, rules: SummaryRules = DEFAULT_RULES) ->
     def most_frequent(label: str) -> Column:
         # A counter per value; the least (-count, value) is the commonest, then the first by name.
         tallies = (
-            f"(-count_if({label} = '{value}') AS rank, '{value}' AS value)"
-            for value in sorted({*LABEL_VALUES[label]})
+            F.struct(-F.count_if(F.col(label) == value), F.lit(value).alias("value"))
+            for value in sorted(label_values(rules.category_codes)[label])
         )
-        return F.expr(f"least({', '.join(tallies)}).value AS {label}")
+        return F.array_min(F.array(*tallies))["value"].alias(label)
 
     readings = rules.with_labels(rules.with_window_start(accepted_events(records, *LABEL_MEMBERS)))
     windows = readings.groupBy("window_start").agg(

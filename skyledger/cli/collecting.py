@@ -1,5 +1,7 @@
 """Commands that put events on the raw topic."""
 
+from pyspark.sql import DataFrame
+
 from skyledger.cli.launch import Launch, print_records
 from skyledger.cli.options import (
     CHECKPOINT,
@@ -10,9 +12,11 @@ from skyledger.cli.options import (
     input_table,
     number,
     path,
+    places,
     schedule,
 )
 from skyledger.jobs import ingestion
+from skyledger.schemas import POLL_SITES
 from skyledger.sources.provider import POLL_SECONDS, HttpTransport, RecordedTransport, Transport
 from skyledger.sources.tables import BatchKey
 from skyledger.streaming.chain import run_chain
@@ -22,7 +26,8 @@ from skyledger.streaming.runs import new_run_id
 command = Commands()
 
 _POLLING = [
-    *input_table("sites"),
+    *input_table("sites", required=False),
+    *places("--location", "a place to poll instead of --sites; may be repeated"),
     *path("--endpoint", "the provider's forecast URL"),
     *path("--answers", "folder for the raw answers"),
     *path("--responses", "answer offline from this table of logged responses", required=False),
@@ -35,7 +40,7 @@ _POLLING = [
 def poll(launch: Launch) -> None:
     """Ask once for every site's reading and publish the events."""
     answers = ingestion.poll_sites(
-        launch.read("sites"),
+        _sites(launch),
         _transport(launch),
         launch.output("answers"),
         BatchKey(new_run_id(), 0),
@@ -48,7 +53,7 @@ def poll(launch: Launch) -> None:
 def collect(launch: Launch) -> None:
     """Keep polling every site at its own period and publishing the events."""
     collect_readings(
-        launch.read("sites"),
+        _sites(launch),
         _transport(launch),
         launch.output("answers"),
         launch.topic,
@@ -76,6 +81,19 @@ def chain(launch: Launch) -> None:
     print_records(run_chain(responses, launch.topic, launch.table, checkpoint, launch.rules))
 
 
+def _sites(launch: Launch) -> DataFrame:
+    if bool(launch.args.sites) == bool(launch.args.location):
+        raise SystemExit("give either --sites or --location")
+    if launch.args.sites:
+        return launch.read("sites")
+    period = getattr(launch.args, "trigger_seconds", None)
+    rows = [
+        {"site_id": site_id, "lat": lat, "lon": lon, "poll_seconds": period}
+        for site_id, (lat, lon) in enumerate(launch.args.location, start=1)
+    ]
+    return launch.spark.createDataFrame(rows, POLL_SITES)
+
+
 def _transport(launch: Launch) -> Transport:
     if launch.args.responses:
         return RecordedTransport(launch.read("responses"))

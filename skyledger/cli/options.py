@@ -59,6 +59,10 @@ def pairs(name: str, about: str) -> Options:
     return option(name, about, type=_pair, action="append", default=[], metavar="KEY=VALUE")
 
 
+def places(name: str, about: str) -> Options:
+    return option(name, about, type=_place, action="append", default=[], metavar="LAT,LON")
+
+
 def input_table(name: str, required: bool = True) -> Options:
     return path(f"--{name}", f"Parquet table of {INPUTS[name][1]}", required)
 
@@ -94,6 +98,14 @@ def _zoneless(text: str) -> datetime:
     return time
 
 
+def _place(text: str) -> tuple[float, float]:
+    try:
+        lat, lon = map(float, text.split(","))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError("must have the form LAT,LON") from error
+    return lat, lon
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -14,7 +14,7 @@ from skyledger.cli.options import (
     path,
     schedule,
 )
-from skyledger.streaming import alerts, dedup, routing, summaries, upserts
+from skyledger.streaming import alerts, archiver, dedup, routing, summaries, upserts
 from skyledger.streaming.runs import TRIGGER_SECONDS
 
 command = Commands()
@@ -60,11 +60,17 @@ def summarise_sliding(launch: Launch) -> None:
     OUTPUT,
     RULES,
     number("--lateness-minutes", "allowed lateness", summaries.ALLOWED_LATENESS_MINUTES),
+    flag("--per-location", "keep one series per location instead of pooling them"),
 )
 def summarise_closed(launch: Launch) -> None:
     """Write each window once, when its allowed lateness has passed."""
     summaries.write_closed_windows(
-        launch.topic, launch.output(), launch.run, launch.rules, launch.args.lateness_minutes
+        launch.topic,
+        launch.output(),
+        launch.run,
+        launch.rules,
+        launch.args.lateness_minutes,
+        launch.args.per_location,
     )
 
 
@@ -107,6 +113,14 @@ def route(launch: Launch) -> None:
     routing.route_events(launch.topic, processed, rejects, launch.run, launch.rules)
 
 
+@command("archive", _STREAM, input_table("sites"), input_table("archive", required=False), OUTPUT)
+def archive(launch: Launch) -> None:
+    """Store every event as an archive row, numbered on from --archive, if given."""
+    first_id = archiver.id_after(launch.read("archive")) if launch.args.archive else 1
+    sites = launch.read("sites")
+    archiver.archive_events(launch.topic, sites, launch.output(), launch.run, first_id)
+
+
 @command("dedup", _STREAM, OUTPUT)
 def deduplicate(launch: Launch) -> None:
     """Pass each location's reading on once."""

@@ -21,11 +21,14 @@ CATEGORY_CODES: Mapping[str, Sequence[int]] = {
 UNKNOWN = "unknown"
 WET_CODES = (*CATEGORY_CODES["drizzle"], *CATEGORY_CODES["rain"])
 
-LABEL_VALUES: Mapping[str, Sequence[str]] = {
-    "wind_level": ("low", "medium", "high"),
-    "day_night": ("day", "night"),
-    "weather_category": (*CATEGORY_CODES, UNKNOWN),
-}
+
+def label_values(codes: Mapping[str, Sequence[int]] = CATEGORY_CODES) -> dict[str, set[str]]:
+    """Every value that each of the ``LABELS`` can take."""
+    return {
+        "wind_level": {"low", "medium", "high"},
+        "day_night": {"day", "night"},
+        "weather_category": {*codes, UNKNOWN},
+    }
 
 
 def wind_level(windspeed: Column, limits: tuple[float, float] = WIND_LIMITS) -> Column:

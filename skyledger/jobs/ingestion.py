@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.events import encode_events
+from skyledger.operators.numbering import position_in_task
 from skyledger.operators.responses import stamped_events
 from skyledger.sources.provider import PLACEHOLDER_ENDPOINT, Transport, request_url
 from skyledger.sources.tables import BatchKey, BatchOutput
-from skyledger.sources.topics import Topic, position_in_task
+from skyledger.sources.topics import Topic
 
 # A fetch id holds the poll's number, then 24 bits of row within the task, then 16 bits of task.
 _IDS_PER_POLL = 2**40

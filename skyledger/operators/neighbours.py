@@ -56,7 +56,7 @@ def neighbour_medians(
         F.expr(f"bit_or(shiftleft(1L, int(position_id % {_SQUAD}))) AS mask")
     )
     counts = (
-        placed.join(near.sites.join(near.members, "position_id"), "site_id")
+        placed.join(near.members, "position_id")
         # A null temperature counts the whole patch. It sorts first, and so announces the middle.
         .withColumn("temperature", F.expr("explode(array(temperature, NULL))"))
         .groupBy("patch", "day", "time_utc", "temperature")
@@ -69,7 +69,8 @@ def neighbour_medians(
         .join(counts, ["patch", "day"])
         .drop("patch", "day")
         .repartition("squad", "time_utc")
-        .sortWithinPartitions("squad", "time_utc", "temperature")
+        # Spark sorts much faster on a first key that tells most rows apart.
+        .sortWithinPartitions(F.hash("squad", "time_utc"), "squad", "time_utc", "temperature")
         .mapInArrow(_middle_ranks, _RANKS)
     )
 
@@ -95,35 +96,39 @@ def _tally(unfinished: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Continue the ``unfinished`` tally with sorted counts, and begin one for each further key."""
     counts = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
     keys = {name: np.append(unfinished[name], counts[name]) for name in ("squad", "time_utc")}
-    tally_of_row = np.any([key[1:] != key[:-1] for key in keys.values()], axis=0).cumsum()
-    tallies = np.append(unfinished, np.zeros(tally_of_row.max(initial=0), _TALLY))
+    counts["tally"] = np.any([key[1:] != key[:-1] for key in keys.values()], axis=0).cumsum()
+    tallies = np.append(unfinished, np.zeros(counts["tally"].max(initial=0), _TALLY))
     for name in keys:
-        tallies[name][tally_of_row] = counts[name]
-
-    # One entry per count and position that it is for: position by position, and still sorted.
-    bits = np.unpackbits(counts["mask"].astype("<i8").view(np.uint8), bitorder="little")
-    slots, rows = np.nonzero(bits.reshape(-1, _SQUAD).T)
-    is_total = np.isnan(counts["temperature"][rows])
-    totals = rows[is_total]
-    np.add.at(tallies["size"], (tally_of_row[totals], slots[is_total]), counts["count"][totals])
-
-    slots, rows = slots[~is_total], rows[~is_total]
-    owners, weights = tally_of_row[rows], counts["count"][rows]
-    below = tallies["passed"][owners, slots] + _sums_before(weights, owners * _SQUAD + slots)
-    sizes = tallies["size"][owners, slots]
+        tallies[name][counts["tally"]] = counts[name]
+
+    is_total = np.isnan(counts["temperature"])
+    _, totals_at_edges = _running_counts(counts, is_total, len(tallies))
+    tallies["size"] += np.diff(totals_at_edges, axis=0)
+
+    running, at_edges = _running_counts(counts, ~is_total, len(tallies))
+    passing = np.diff(at_edges, axis=0)
+    temperatures = counts["temperature"][~is_total]
     for n in range(3):
-        rank = np.clip(sizes // 2 + n, 1, sizes)
-        holds = (below < rank) & (rank <= below + weights)
-        tallies["middle"][owners[holds], slots[holds], n] = counts["temperature"][rows[holds]]
-    np.add.at(tallies["passed"], (owners, slots), weights)
+        to_go = np.clip(tallies["size"] // 2 + n, 1, tallies["size"]) - tallies["passed"]
+        is_here = (to_go > 0) & (to_go <= passing)
+        found = running.searchsorted((at_edges[:-1] + to_go)[is_here]) - 1
+        tallies["middle"][is_here, n] = temperatures[found % len(temperatures)]
+    tallies["passed"] += passing
     return tallies
 
 
-def _sums_before(weights: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """For each weight, the sum of the earlier ones in its stretch of equal ``runs``."""
-    before = weights.cumsum() - weights
-    starts_run = np.diff(runs, prepend=-1) != 0
-    return before - np.maximum.accumulate(np.where(starts_run, before, 0))
+def _running_counts(
+    counts: dict[str, np.ndarray], chosen: np.ndarray, tallies: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One running sum that goes over the ``chosen`` counts once for each position in turn.
+
+    Also returns its value, per position, at the start of each tally and at the end of the last.
+    """
+    masks, weights = counts["mask"][chosen], counts["count"][chosen]
+    bits = np.unpackbits(masks.astype("<i8").view(np.uint8), bitorder="little")
+    running = np.append(0, (bits.reshape(-1, _SQUAD).T.copy() * weights).cumsum())
+    edges = counts["tally"][chosen].searchsorted(np.arange(tallies + 1))
+    return running, running[edges[:, None] + np.arange(_SQUAD) * len(weights)]
 
 
 def _as_ranks(tallies: np.ndarray) -> pa.RecordBatch:

@@ -15,10 +15,12 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def join_uneven(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_uneven(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, of which one key may hold a large share, to an aggregate by the same keys.
 
     Adaptive execution splits a hot key over many tasks only if both sides are shuffled for the
     join, and an aggregate arrives partitioned already. Scattering that smaller side restores this.
     """
-    return rows.join(per_key.repartition(F.xxhash64(*keys)), list(keys))
+    return rows.join(per_key.repartition(F.xxhash64(*keys)), list(keys), how)

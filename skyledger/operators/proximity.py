@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import cartesian_km, chord_km, is_located
+from skyledger.operators.numbering import with_sparse_rank
 from skyledger.operators.plan_shaping import join_uneven
 from skyledger.scratch import materialise
 
@@ -51,14 +52,10 @@ def surroundings(
     """Find what lies within ``radius_km`` of great-circle distance of every located site."""
     sites = sites.where(is_located()).select("site_id", "lat", "lon")
     grid = _Grid(chord_km(radius_km))
-    points = materialise(
-        sites.select("lat", "lon")
-        .distinct()
-        .withColumns(cartesian_km(F.col("lat"), F.col("lon")))
-        .orderBy(*(grid.cell(level) for level in range(_ORDERED_LEVELS)), "lat", "lon")
-        .withColumn("position_id", F.monotonically_increasing_id()),
-        "points",
-    )
+    points = sites.select("lat", "lon").distinct()
+    points = points.withColumns(cartesian_km(F.col("lat"), F.col("lon")))
+    cell_by_cell = (*map(grid.cell, range(_ORDERED_LEVELS)), "lat", "lon")
+    points = materialise(with_sparse_rank(points, "position_id", *cell_by_cell), "points")
 
     covers, memberships = [], [points.select("position_id", _single("position_id"))]
     visits = grid.top_cells_in_reach(points)
@@ -77,11 +74,10 @@ def surroundings(
 
     cover = materialise(reduce(DataFrame.unionByName, covers), "cover")
     used = cover.select("patch").distinct()
-    return Surroundings(
-        sites=sites.join(points, ["lat", "lon"]).select("site_id", "position_id"),
-        cover=cover,
-        members=join_uneven(reduce(DataFrame.unionByName, memberships), used, ["patch"]),
-    )
+    members = join_uneven(reduce(DataFrame.unionByName, memberships), used, ["patch"])
+    numbered = sites.join(points, ["lat", "lon"]).select("site_id", "position_id")
+    # Spark takes an unstored join to be huge, and would rather broadcast the readings than these.
+    return Surroundings(materialise(numbered, "sites"), cover, materialise(members, "members"))
 
 
 @dataclass(frozen=True)

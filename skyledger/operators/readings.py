@@ -33,10 +33,10 @@ def located(rows: DataFrame) -> DataFrame:
     return flat.where(is_located())
 
 
-def with_site(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Give each row the lowest ``site_id`` registered at its location, or drop it."""
+def with_site(rows: DataFrame, sites: DataFrame, keep_unowned: bool = False) -> DataFrame:
+    """Replace ``lat`` and ``lon`` by the lowest ``site_id`` that is registered there."""
     owners = sites.groupBy("lat", "lon").agg(F.min("site_id").alias("site_id"))
-    owned = join_uneven(rows, owners, ["lat", "lon"])
+    owned = join_uneven(rows, owners, ["lat", "lon"], "left" if keep_unowned else "inner")
     return owned.select("site_id", *rows.columns).drop("lat", "lon")
 
 

@@ -17,7 +17,7 @@ from skyledger.plans.workspace import (
 )
 from skyledger.scratch import scratch_path
 from skyledger.sources.datasets import load, load_payloads
-from skyledger.streaming import alerts, dedup, recovery, routing, summaries, upserts
+from skyledger.streaming import alerts, archiver, dedup, recovery, routing, summaries, upserts
 from skyledger.streaming.chain import run_chain
 from skyledger.streaming.runs import open_run
 
@@ -79,6 +79,14 @@ def stream_route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("record_partition", "record_offset", "destination", "reject_reason")
 
 
+def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the topic's events add to the archive, numbered on from its last reading."""
+    topic, sites = recorded_topic(spark, data_dir), load(spark, data_dir, "poll_sites")
+    first_id = archiver.id_after(load(spark, data_dir, "reading_archive"))
+    rows = archiver.archive_events(topic, sites, new_output(spark), new_run(spark), first_id)
+    return rows.selectExpr("* EXCEPT (coords)", "coords.*")
+
+
 def stream_location_window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final five-minute summaries of each location."""
     topic = recorded_topic(spark, data_dir)

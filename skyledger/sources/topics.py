@@ -8,10 +8,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import from_instant
+from skyledger.operators.numbering import position_in_task
 from skyledger.schemas import TOPIC_RECORDS
 from skyledger.sources.datasets import spread_small_file
 from skyledger.sources.filesystem import SharedPath
@@ -115,11 +116,6 @@ class FolderTopic:
         )
 
 
-def position_in_task() -> Column:
-    """A row's position among those of its task, counted from 0."""
-    return F.monotonically_increasing_id() % 2**33
-
-
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename and retype the Kafka connector's columns to ``schemas.TOPIC_RECORDS``."""
     return records.select(

@@ -142,13 +142,16 @@ def write_closed_windows(
     run: StreamRun,
     rules: SummaryRules = DEFAULT_RULES,
     lateness_minutes: int = ALLOWED_LATENESS_MINUTES,
+    per_location: bool = False,
 ) -> DataFrame:
     """Write each window once, when the watermark passes it, and release its state.
 
     Only readings that were sent within the allowed lateness of their own time count. That keeps a
     future-dated one from closing every window early, and makes the result independent of where
-    micro-batches are cut. Returns the windows closed so far.
+    micro-batches are cut. Returns the windows closed so far, pooled unless ``per_location``.
     """
+    readings = (located_events if per_location else accepted_events)(topic.read_stream())
+    keys = ["lat", "lon"] if per_location else []
     age = F.col("record_ts") - F.col("time_utc")
     instant = F.timestamp_seconds(epoch_seconds(F.col("time_utc")) + _WATERMARK_LEAD_SECONDS)
 
@@ -157,13 +160,12 @@ def write_closed_windows(
         return to_local(after_epoch(seconds, "SECOND"), rules.zone).alias(f"window_{edge}")
 
     closed = (
-        accepted_events(topic.read_stream())
-        .where((age >= minutes(0)) & (age < minutes(lateness_minutes)))
-        .select(instant.alias("instant"), "temperature", "windspeed")
+        readings.where((age >= minutes(0)) & (age < minutes(lateness_minutes)))
+        .select(*keys, instant.alias("instant"), "temperature", "windspeed")
         .withWatermark("instant", f"{lateness_minutes} minutes")
-        .groupBy(F.window("instant", rules.duration))
+        .groupBy(F.window("instant", rules.duration), *keys)
         .agg(*measures())
-        .select(bound("start"), bound("end"), "readings", *MEASURES)
+        .select(*keys, bound("start"), bound("end"), "readings", *MEASURES)
     )
     run.execute({"closed": Sink(closed, "append", output.write)})
     return output.read(closed.schema, run.run_id)

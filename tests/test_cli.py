@@ -50,6 +50,7 @@ def test_separate_stages_serve_what_the_chain_serves(launch, capsys):
         f"summarise-sites {STREAM} --sites {{poll_sites}} --target {{out}}",
         f"inspect {STREAM} --output {{out}}",
         f"route {STREAM} --output {{tmp}}/good --rejects {{out}}",
+        f"archive {STREAM} --sites {{poll_sites}} --output {{out}}",
         f"dedup {STREAM} --output {{out}}",
         f"conditions {STREAM} --target {{out}}",
         f"active-locations {STREAM} --table {{out}}",
@@ -73,6 +74,15 @@ def test_command_writes_rows(spark, launch, tmp_path, line):
     assert not spark.read.parquet(str(tmp_path / "out"), recursiveFileLookup=True).isEmpty()
 
 
+def test_a_place_can_be_polled_without_a_table_of_sites(spark, launch, tmp_path):
+    polling = POLLING.removeprefix("--sites {poll_sites}")
+    with pytest.raises(SystemExit, match="either --sites or --location"):
+        launch(f"poll {polling}")
+    launch(f"poll {polling} --location=-16.5,179.95")
+    (answer,) = spark.read.parquet(str(tmp_path / "answers")).collect()
+    assert answer.url.endswith("?latitude=-16.5&longitude=179.95&current_weather=true")
+
+
 def test_backfilled_table_can_be_served(launch, capsys):
     launch("backfill --archive {reading_archive} --target {out}")
     launch("latest --table {out} --count 3")

@@ -1,4 +1,4 @@
-"""Serving, and batch jobs that are run twice."""
+"""Serving, audits under custom rules, and batch jobs that are run twice."""
 
 import json
 from collections import Counter
@@ -6,12 +6,14 @@ from datetime import datetime
 
 import pytest
 
-from skyledger.analytics.summary_health import reconcile_with_archive
+from skyledger.analytics.summary_health import audit_by_date, majority_labels, reconcile_with_archive
 from skyledger.jobs import serving, upkeep
+from skyledger.operators.windows import SummaryRules
 from skyledger.plans.serving import serve_latest_windows, serve_window_history
 from skyledger.sources.datasets import load
 from skyledger.sources.snapshots import SnapshotTable
-from tests.building import read_table
+from skyledger.streaming.summaries import pooled_summaries
+from tests.building import read_table, record
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -42,6 +44,17 @@ def test_export_is_strict_json_with_every_member(spark, edge_dir, tmp_path):
         assert list(json.loads(line, parse_constant=pytest.fail)) == serving.SERVED.names
 
 
+def test_audits_know_the_categories_of_custom_rules(table_of):
+    rules = SummaryRules(category_codes={"sailor's storm": [95]})
+    codes = enumerate([0, 95, 95])
+    records = table_of("topic_records", [record(n, n, weathercode=code) for n, code in codes])
+    window = majority_labels(records, rules).first()
+    assert (window.weather_category, window.differs_from_first) == ("sailor's storm", True)
+    stormy = pooled_summaries(records.where("record_offset > 0"), rules)
+    assert audit_by_date(stormy, rules).first().bad_labels == 0
+    assert audit_by_date(stormy).first().bad_labels == 1
+
+
 def test_backfill_replaces_only_the_dates_it_covers(spark, edge_dir, tmp_path):
     archive = load(spark, edge_dir, "reading_archive")
     for part in (archive, archive.where("time_text LIKE '2025-03%'")):

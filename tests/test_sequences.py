@@ -6,7 +6,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.numbering import close_gaps, with_sparse_rank
 from skyledger.operators.sequences import merge_runs, with_previous, with_running_extreme
+from skyledger.scratch import persisted
 from tests.comparing import assert_same_rows
 
 BLOCK_SIZES = [1, 7, 10_000]
@@ -67,3 +69,10 @@ def test_runs_are_merged_across_blocks(frame, rows, sizes):
     )
     groups = [list(run) for _, run in groupby(rows, key=lambda row: (row[0], row[2]))]
     assert_same_rows(runs, [(*run[0], len(run)) for run in groups if len(run) >= 3])
+
+
+def test_rows_are_numbered_consecutively_across_ranges(frame, rows):
+    with persisted(with_sparse_rank(frame, "number", "key", "position")) as ranked:
+        assert ranked.agg(F.max("number")).first()[0] > len(rows)
+        expected = [(*row, number) for number, row in enumerate(rows, start=-5)]
+        assert_same_rows(close_gaps(ranked, "number", -5), expected)

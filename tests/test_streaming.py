@@ -13,7 +13,7 @@ from skyledger.sources.datasets import load
 from skyledger.sources.snapshots import SnapshotTable
 from skyledger.sources.tables import BatchOutput, ParquetTable
 from skyledger.sources.topics import FolderTopic
-from skyledger.streaming import alerts, dedup, recovery, routing, summaries, upserts
+from skyledger.streaming import alerts, archiver, dedup, recovery, routing, summaries, upserts
 from skyledger.streaming.progress import logged_progress
 from skyledger.streaming.runs import Sink, open_run
 from tests.building import at, local, read_table, record, write_rows
@@ -65,6 +65,10 @@ def rig(spark, tmp_path):
     return Rig(spark, tmp_path)
 
 
+def logged_batches(caplog):
+    return [json.loads(message) for message in caplog.messages if message.startswith("{")]
+
+
 def routed(rig, run, _):
     rejects = BatchOutput(rig.spark, str(rig.folder / "rejects"))
     good, bad = routing.route_events(rig.topic, rig.output, rejects, run)
@@ -73,6 +77,13 @@ def routed(rig, run, _):
     return good.union(bad.selectExpr(*address, "'dead_letter'", "reject_reason"))
 
 
+def archived(rig, run, data_dir):
+    sites = load(rig.spark, data_dir, "poll_sites")
+    first_id = archiver.id_after(load(rig.spark, data_dir, "reading_archive"))
+    rows = archiver.archive_events(rig.topic, sites, rig.output, run, first_id)
+    return rows.selectExpr("* EXCEPT (coords)", "coords.*")
+
+
 def distinct_summaries(rig, run, _):
     dedup.summarise_distinct_readings(rig.topic, rig.snapshots(), run)
     return rig.snapshots().read()
@@ -115,6 +126,7 @@ JOBS = {
     "stream_inspect_records": written(routing.write_payloads),
     "stream_dedup_readings": written(dedup.write_distinct_readings),
     "stream_route_dead_letters": routed,
+    "stream_archive_events": archived,
     "stream_dedup_window_aggregates": distinct_summaries,
     "stream_current_conditions": conditions,
     "stream_upsert_site_windows": site_windows,
@@ -251,6 +263,25 @@ def test_window_closes_exactly_when_the_lateness_has_passed(rig):
     assert_same_rows(closed(record(3, 65)), [(local(0), 1)])
 
 
+def test_closed_windows_per_location_release_their_state(rig, caplog):
+    elsewhere = {"lat": 5.0, "lon": 5.0}
+    rig.deliver([record(0, 0), record(1, 1), record(2, 1, location=elsewhere)], [record(3, 65)])
+    with caplog.at_level("INFO", "skyledger"), logged_progress(rig.spark):
+        closed = summaries.write_closed_windows(rig.topic, rig.output, rig.run(), per_location=True)
+    expected = [(1.0, local(0), 2), (5.0, local(0), 1)]
+    assert_same_rows(closed.select("lat", "window_start", "readings"), expected)
+    assert logged_batches(caplog)[-1]["state_rows"] == 1
+
+
+def test_archive_numbers_on_after_a_batch_without_events(rig, table_of):
+    # A deliberately cut-off payload, made up for this test.
+    broken = {**record(2, 2), "record_value": b"{"}
+    rig.deliver([record(1, 1), record(0, 0)], [broken], [record(3, 3)])
+    rows = archiver.archive_events(rig.topic, table_of("poll_sites", []), rig.output, rig.run(), 50)
+    minutes = rows.selectExpr("reading_id", "right(time_text, 2)")
+    assert_same_rows(minutes, [(50, "00"), (51, "01"), (52, "03")])
+
+
 def test_dead_letters_keep_their_bytes(rig):
     # A deliberately corrupted payload, made up for this test.
     rig.deliver([{**record(0, 0), "record_value": b"\xff\xfe"}, record(1, 0)])
@@ -280,7 +311,7 @@ def test_every_micro_batch_is_logged(rig, caplog):
     rig.deliver([record(0, 0), record(1, 1)], [record(2, 5)])
     with caplog.at_level("INFO", "skyledger"), logged_progress(rig.spark):
         summaries.summarise_topic(rig.topic, rig.table, rig.run())
-    batches = [json.loads(message) for message in caplog.messages if message.startswith("{")]
+    batches = logged_batches(caplog)
     sizes = [(batch["batch_id"], batch["records"], batch["state_rows"]) for batch in batches]
     assert sizes == [(0, 2, 1), (1, 1, 2)]
 
