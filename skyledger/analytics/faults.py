@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.analytics.climate import PERCENTILE_ACCURACY
 from skyledger.analytics.site_models import daily_cycles
 from skyledger.functions.times import day_angle, floor_time
 from skyledger.operators.neighbours import NEIGHBOUR_KM, neighbour_medians
@@ -87,7 +88,8 @@ def _scored(compared: DataFrame) -> DataFrame:
         F.expr(f"(count_if(repeats = 1) + 1) / (count(*) + {_PRIOR_OBSERVATIONS}) AS repeat_rate"),
     )
     # A median, so that the biased sites do not widen the scale that they are measured on.
-    median_gap = F.greatest(F.percentile_approx(F.abs(gap), 0.5), F.lit(10**-_DECIMALS))
+    median_gap = F.percentile_approx(F.abs(gap), 0.5, PERCENTILE_ACCURACY)
+    median_gap = F.greatest(median_gap, F.lit(10**-_DECIMALS))
     scores = {
         "history_score": F.abs(miss) / F.col("usual_miss"),
         "neighbour_score": F.abs(gap - F.col("offset")) / F.col("usual_gap"),

@@ -13,6 +13,7 @@ from skyledger.plans.workspace import (
     new_snapshots,
     new_table,
     new_topic,
+    ordered_topic,
     recorded_topic,
 )
 from skyledger.scratch import scratch_path
@@ -81,7 +82,7 @@ def stream_route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the topic's events add to the archive, numbered on from its last reading."""
-    topic, sites = recorded_topic(spark, data_dir), load(spark, data_dir, "poll_sites")
+    topic, sites = ordered_topic(spark, data_dir), load(spark, data_dir, "poll_sites")
     first_id = archiver.id_after(load(spark, data_dir, "reading_archive"))
     rows = archiver.archive_events(topic, sites, new_output(spark), new_run(spark), first_id)
     return rows.selectExpr("* EXCEPT (coords)", "coords.*")
@@ -107,20 +108,20 @@ def stream_approx_active_locations(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that closed with one hour of allowed lateness."""
-    topic = recorded_topic(spark, data_dir)
+    topic = ordered_topic(spark, data_dir)
     return summaries.write_closed_windows(topic, new_output(spark), new_run(spark))
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each location and reading time."""
-    topic = recorded_topic(spark, data_dir)
+    topic = ordered_topic(spark, data_dir)
     return dedup.write_distinct_readings(topic, new_output(spark), new_run(spark))
 
 
 def stream_dedup_window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute summaries in which every reading counts once."""
     table = new_snapshots(spark)
-    dedup.summarise_distinct_readings(recorded_topic(spark, data_dir), table, new_run(spark))
+    dedup.summarise_distinct_readings(ordered_topic(spark, data_dir), table, new_run(spark))
     return table.read()
 
 
@@ -148,7 +149,7 @@ def stream_high_wind_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's silences of more than two hours."""
-    topic = recorded_topic(spark, data_dir)
+    topic = ordered_topic(spark, data_dir)
     return alerts.watch_silences(topic, new_snapshots(spark), new_output(spark), new_run(spark))
 
 

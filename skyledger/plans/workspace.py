@@ -9,11 +9,21 @@ from skyledger.sources.tables import BatchOutput, ParquetTable
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming.runs import StreamRun, open_run
 
+# A few waves of tasks: enough to hide a trigger's overhead, and little to redo after a failure.
+BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 def recorded_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The folder's ``topic_records``, streamed in place.
+    """The folder's ``topic_records``, streamed in place in micro-batches that fit the cluster."""
+    limit = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    options = {"maxBytesPerTrigger": str(limit)}
+    return FolderTopic(spark, dataset_path(data_dir, "topic_records"), options)
+
+
+def ordered_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """The folder's ``topic_records`` for a job whose micro-batches must follow arrival order.
 
-    Its files are in no particular order, so the whole backlog is taken as one micro-batch.
+    The files are in no particular order, so they are all taken as one micro-batch.
     """
     return FolderTopic(spark, dataset_path(data_dir, "topic_records"))
 

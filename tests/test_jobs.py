@@ -6,7 +6,11 @@ from datetime import datetime
 
 import pytest
 
-from skyledger.analytics.summary_health import audit_by_date, majority_labels, reconcile_with_archive
+from skyledger.analytics.summary_health import (
+    audit_by_date,
+    majority_labels,
+    reconcile_with_archive,
+)
 from skyledger.jobs import serving, upkeep
 from skyledger.operators.windows import SummaryRules
 from skyledger.plans.serving import serve_latest_windows, serve_window_history

@@ -1,10 +1,14 @@
 """Every named query against its SQL definition, and on tables without rows."""
 
+import re
+from pathlib import Path
+
 import pytest
 
+from skyledger.plans import workspace
 from skyledger.plans.catalog import named_queries, sql_definitions
-from skyledger.sources.datasets import SCHEMAS
-from tests.building import write_table
+from skyledger.sources.datasets import SCHEMAS, dataset_path
+from tests.building import read_table, write_rows, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -29,6 +33,34 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
     assert len(rows) == (6 if name == "lateness_loss_profile" else 0)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_window_aggregates",
+        "stream_current_conditions",
+        "stream_high_wind_episodes",
+        "stream_dedup_readings",
+        "stream_closed_windows",
+        "stream_silent_locations",
+    ],
+)
+def test_stream_over_a_large_backlog_of_unordered_files(
+    spark, edge_dir, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(workspace, "BATCH_BYTES_PER_CORE", 1)
+    records = read_table(edge_dir, "topic_records")
+    folder = Path(dataset_path(str(tmp_path), "topic_records"))
+    folder.mkdir()
+    for part in range(3):
+        write_rows(folder / f"{part}.parquet", "topic_records", records[part::3])
+    assert_matches_sql(named_queries()[name](spark, str(tmp_path)), name, edge_dir)
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` ", catalogue, re.MULTILINE)) == sorted(named_queries())
+
+
 @pytest.mark.parametrize(
     "other", [[(1, 2.0)], [(1, 2.0)] * 3, [(1, 2.0), (1, 2.000001)], [(1, 2.0), (1, None)]]
 )
