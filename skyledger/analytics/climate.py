@@ -1,6 +1,6 @@
 """Weather reports. Unless it says otherwise, each takes ``operators.readings.observations``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.labels import LABELS, UNKNOWN, weather_category
@@ -49,21 +49,21 @@ def daily_summaries(
 
 
 def rollups(observations: DataFrame, rules: SummaryRules = DEFAULT_RULES) -> DataFrame:
-    """Each site's summaries per local hour, day and month. Days and months are built from hours."""
+    """Each site's summaries per local hour, day and month, each grain built from the one before."""
+
+    def coarser(finer: DataFrame, grain: str, first_day: Column) -> DataFrame:
+        start = first_day.cast("timestamp_ntz").alias("period_start")
+        periods = finer.groupBy("site_id", F.lit(grain).alias("grain"), start)
+        return periods.agg(*combined_measures("observations"))
+
     hours = (
-        observations.withColumn("hour", floor_time(rules.local_time(), "1 hour"))
-        .groupBy("site_id", "hour")
+        observations.withColumn("period_start", floor_time(rules.local_time(), "1 hour"))
+        .groupBy("site_id", F.lit("hour").alias("grain"), "period_start")
         .agg(*measures("observations"))
     )
-    periods = """stack(3,
-        'hour', hour,
-        'day', CAST(date(hour) AS TIMESTAMP_NTZ),
-        'month', CAST(trunc(date(hour), 'month') AS TIMESTAMP_NTZ)) AS (grain, period_start)"""
-    return (
-        hours.selectExpr("*", periods)
-        .groupBy("site_id", "grain", "period_start")
-        .agg(*combined_measures("observations"))
-    )
+    date = F.col("period_start").cast("date")
+    days = coarser(hours, "day", date)
+    return hours.union(days).union(coarser(days, "month", F.trunc(date, "month")))
 
 
 def label_cube(observations: DataFrame, rules: SummaryRules = DEFAULT_RULES) -> DataFrame:

@@ -194,16 +194,16 @@ def salvaged_readings(records: DataFrame) -> DataFrame:
         return F.regexp_extract(forgiven(name), r"\A-?[\d.eE+-]+\z", 0).try_cast("double")
 
     loose_time = r"\A(.{10})[Tt ](.{5})(?::[0-5]\d)?Z?\z"
+    reading = F.struct(
+        parse_minute(F.regexp_replace(forgiven("time"), loose_time, "$1T$2")).alias("time_utc"),
+        *(number(name).alias(name) for name in ("temperature", "windspeed")),
+    )
     return (
         triage_events(records)
         .where("reject_reason != 'malformed'")
         .transform(with_costly_column, "members", distinct_members("record_value"))
-        .select(
-            *ADDRESS,
-            "reject_reason",
-            parse_minute(F.regexp_replace(forgiven("time"), loose_time, "$1T$2")).alias("time_utc"),
-            *(number(name).alias(name) for name in ("temperature", "windspeed")),
-        )
+        .transform(with_costly_column, "reading", reading)
+        .select(*ADDRESS, "reject_reason", "reading.*")
         .where(F.col("time_utc").isNotNull() & is_plausible())
     )
 

@@ -1,7 +1,5 @@
 """Commands that put events on the raw topic."""
 
-from pyspark.sql import DataFrame
-
 from skyledger.cli.launch import Launch, print_records
 from skyledger.cli.options import (
     CHECKPOINT,
@@ -17,6 +15,7 @@ from skyledger.cli.options import (
 )
 from skyledger.jobs import ingestion
 from skyledger.schemas import POLL_SITES
+from skyledger.sources.datasets import SiteSource
 from skyledger.sources.provider import POLL_SECONDS, HttpTransport, RecordedTransport, Transport
 from skyledger.sources.tables import BatchKey
 from skyledger.streaming.chain import run_chain
@@ -39,8 +38,9 @@ _POLLING = [
 @command("poll", _POLLING)
 def poll(launch: Launch) -> None:
     """Ask once for every site's reading and publish the events."""
+    read_sites = _site_source(launch)
     answers = ingestion.poll_sites(
-        _sites(launch),
+        read_sites(),
         _transport(launch),
         launch.output("answers"),
         BatchKey(new_run_id(), 0),
@@ -53,7 +53,7 @@ def poll(launch: Launch) -> None:
 def collect(launch: Launch) -> None:
     """Keep polling every site at its own period and publishing the events."""
     collect_readings(
-        _sites(launch),
+        _site_source(launch),
         _transport(launch),
         launch.output("answers"),
         launch.topic,
@@ -81,17 +81,17 @@ def chain(launch: Launch) -> None:
     print_records(run_chain(responses, launch.topic, launch.table, checkpoint, launch.rules))
 
 
-def _sites(launch: Launch) -> DataFrame:
+def _site_source(launch: Launch) -> SiteSource:
     if bool(launch.args.sites) == bool(launch.args.location):
         raise SystemExit("give either --sites or --location")
     if launch.args.sites:
-        return launch.read("sites")
+        return launch.read_sites
     period = getattr(launch.args, "trigger_seconds", None)
     rows = [
         {"site_id": site_id, "lat": lat, "lon": lon, "poll_seconds": period}
         for site_id, (lat, lon) in enumerate(launch.args.location, start=1)
     ]
-    return launch.spark.createDataFrame(rows, POLL_SITES)
+    return lambda: launch.spark.createDataFrame(rows, POLL_SITES)
 
 
 def _transport(launch: Launch) -> Transport:

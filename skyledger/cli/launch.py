@@ -61,6 +61,9 @@ class Launch(ExitStack):
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUTS[name][0]).parquet(getattr(self.args, name))
 
+    def read_sites(self) -> DataFrame:
+        return self.read("sites")
+
     def output(self, name: str = "output") -> BatchOutput:
         return BatchOutput(self.spark, getattr(self.args, name))
 

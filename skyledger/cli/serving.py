@@ -51,7 +51,7 @@ def history(launch: Launch) -> None:
 def latest_by_site(launch: Launch) -> None:
     """List every site's newest windows in the table that summarise-sites keeps."""
     windows = live_site_windows(launch.spark, launch.args.target).read()
-    launch.deliver(serving.newest_by_site(windows, launch.read("sites"), launch.args.count))
+    launch.deliver(serving.newest_by_site(windows, launch.read_sites(), launch.args.count))
 
 
 @command("export", TABLE, OUTPUT)
@@ -76,7 +76,7 @@ def health(launch: Launch) -> None:
 @command("forecast", input_table("archive"), input_table("sites"), RESULT)
 def forecast(launch: Launch) -> None:
     """Forecast temperature and rain from every site's newest observation."""
-    launch.deliver(forecasts.latest_forecasts(launch.read("archive"), launch.read("sites")))
+    launch.deliver(forecasts.latest_forecasts(launch.read("archive"), launch.read_sites()))
 
 
 @command(
@@ -89,7 +89,7 @@ def forecast(launch: Launch) -> None:
 def backtest(launch: Launch) -> None:
     """Learn the forecast models up to a cut-off and score them on each later day."""
     observed, cutoff = observations(launch.read("archive")), launch.args.cutoff
-    temperature = forecasts.temperature_forecasts(observed, launch.read("sites"), cutoff)
+    temperature = forecasts.temperature_forecasts(observed, launch.read_sites(), cutoff)
     launch.deliver(forecasts.daily_skill(temperature, forecasts.rain_forecasts(observed, cutoff)))
 
 

@@ -93,7 +93,7 @@ def summarise_sites(launch: Launch) -> None:
     table = upserts.live_site_windows(launch.spark, launch.args.target)
     if launch.args.log and not table.snapshot.exists():
         upserts.seed_site_windows(launch.read("log"), table)
-    upserts.upsert_site_windows(launch.topic, launch.read("sites"), table, launch.run, launch.rules)
+    upserts.upsert_site_windows(launch.topic, launch.read_sites, table, launch.run, launch.rules)
     table.fold()
 
 
@@ -117,8 +117,7 @@ def route(launch: Launch) -> None:
 def archive(launch: Launch) -> None:
     """Store every event as an archive row, numbered on from --archive, if given."""
     first_id = archiver.id_after(launch.read("archive")) if launch.args.archive else 1
-    sites = launch.read("sites")
-    archiver.archive_events(launch.topic, sites, launch.output(), launch.run, first_id)
+    archiver.archive_events(launch.topic, launch.read_sites, launch.output(), launch.run, first_id)
 
 
 @command("dedup", _STREAM, OUTPUT)

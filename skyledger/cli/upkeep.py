@@ -43,4 +43,4 @@ def merge(launch: Launch) -> None:
     table = launch.target(upkeep.observation_table)
     if not table.exists():
         upkeep.load_observations(launch.read("archive"), table)
-    upkeep.merge_readings(launch.topic.read(), launch.read("sites"), table)
+    upkeep.merge_readings(launch.topic.read(), launch.read_sites(), table)

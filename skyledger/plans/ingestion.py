@@ -12,7 +12,7 @@ from skyledger.operators.events import (
 )
 from skyledger.operators.responses import classify_responses
 from skyledger.operators.windows import processed_readings
-from skyledger.plans.workspace import new_output, new_run, new_topic
+from skyledger.plans.workspace import listed_sites, new_output, new_run, new_topic
 from skyledger.schemas import EVENT, READING
 from skyledger.sources.datasets import load, load_payloads
 from skyledger.sources.provider import RecordedTransport
@@ -43,7 +43,7 @@ def fetch_site_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_live_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the collector's first tick publishes, answered from the logged responses."""
-    sites = load(spark, data_dir, "poll_sites")
+    sites = listed_sites(spark, data_dir)
     transport = RecordedTransport(load(spark, data_dir, "api_responses"))
     topic = new_topic(spark)
     collect_readings(sites, transport, new_output(spark), topic, new_run(spark))

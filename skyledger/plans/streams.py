@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import time_literal
 from skyledger.plans.workspace import (
+    listed_sites,
     new_output,
     new_run,
     new_snapshots,
@@ -82,7 +83,7 @@ def stream_route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the topic's events add to the archive, numbered on from its last reading."""
-    topic, sites = ordered_topic(spark, data_dir), load(spark, data_dir, "poll_sites")
+    topic, sites = ordered_topic(spark, data_dir), listed_sites(spark, data_dir)
     first_id = archiver.id_after(load(spark, data_dir, "reading_archive"))
     rows = archiver.archive_events(topic, sites, new_output(spark), new_run(spark), first_id)
     return rows.selectExpr("* EXCEPT (coords)", "coords.*")
@@ -129,7 +130,7 @@ def stream_upsert_site_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-site table after the topic was upserted into the newest rows of the site log."""
     table = upserts.live_site_windows(spark, scratch_path(spark, "site-windows"))
     upserts.seed_site_windows(load(spark, data_dir, "site_window_log"), table)
-    sites = load(spark, data_dir, "poll_sites")
+    sites = listed_sites(spark, data_dir)
     upserts.upsert_site_windows(recorded_topic(spark, data_dir), sites, table, new_run(spark))
     return upserts.site_windows(table)
 

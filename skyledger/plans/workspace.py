@@ -1,9 +1,11 @@
-"""Scratch destinations for the named queries, and the recorded topic of a data folder."""
+"""Scratch destinations for the named queries, and a data folder as input to their streams."""
+
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from skyledger.scratch import scratch_path
-from skyledger.sources.datasets import dataset_path
+from skyledger.sources.datasets import SiteSource, dataset_path, load
 from skyledger.sources.snapshots import SnapshotTable
 from skyledger.sources.tables import BatchOutput, ParquetTable
 from skyledger.sources.topics import FolderTopic
@@ -28,6 +30,11 @@ def ordered_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, dataset_path(data_dir, "topic_records"))
 
 
+def listed_sites(spark: SparkSession, data_dir: str) -> SiteSource:
+    """The folder's ``poll_sites``, for a stream."""
+    return partial(load, spark, data_dir, "poll_sites")
+
+
 def new_run(spark: SparkSession) -> StreamRun:
     """A run with empty state that stops once it has caught up."""
     return open_run(spark, scratch_path(spark, "checkpoint"), drain=True)

@@ -1,5 +1,7 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
@@ -15,6 +17,10 @@ SCHEMAS = {
     "weather_codes": schemas.WEATHER_CODES,
 }
 
+# Reads the sites as they are now. A DataFrame keeps the files that it first found, so a stream
+# calls this for every micro-batch in order to see sites that were added or changed meanwhile.
+SiteSource = Callable[[], DataFrame]
+
 # A column with many distinct values, for each table that holds JSON.
 _SPREAD_KEYS = {"api_responses": "fetch_id", "topic_records": "record_offset"}
 _SMALL_BYTES_PER_CORE = 8 * 2**20

@@ -8,13 +8,14 @@ from skyledger.operators.numbering import close_gaps, with_sparse_rank
 from skyledger.operators.readings import with_site
 from skyledger.schemas import EVENT, READING_ARCHIVE
 from skyledger.scratch import persisted
+from skyledger.sources.datasets import SiteSource
 from skyledger.sources.tables import BatchKey, BatchOutput
 from skyledger.sources.topics import Topic
 from skyledger.streaming.runs import Sink, StreamRun
 
 
 def archive_events(
-    topic: Topic, sites: DataFrame, output: BatchOutput, run: StreamRun, first_id: int = 1
+    topic: Topic, read_sites: SiteSource, output: BatchOutput, run: StreamRun, first_id: int = 1
 ) -> DataFrame:
     """Write every well-formed event as an archive row, and return those written so far.
 
@@ -29,7 +30,7 @@ def archive_events(
         # Sorting samples its input first, which would otherwise parse every payload twice.
         with persisted(rows), persisted(with_sparse_rank(rows, "reading_id", *ARRIVAL)) as ranked:
             numbered = close_gaps(ranked, "reading_id", _next_id(output, batch, first_id))
-            owned = with_site(numbered.select("*", "coords.*"), sites, keep_unowned=True)
+            owned = with_site(numbered.select("*", "coords.*"), read_sites(), keep_unowned=True)
             output.write(owned.select(*READING_ARCHIVE.names), batch)
 
     run.execute({"archive": Sink(events, "append", write)})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.jobs.ingestion import poll_sites, publish_responses
+from skyledger.sources.datasets import SiteSource
 from skyledger.sources.provider import PLACEHOLDER_ENDPOINT, Transport, polling_period
 from skyledger.sources.tables import BatchKey, BatchOutput
 from skyledger.sources.topics import Topic
@@ -16,7 +17,7 @@ def due_sites(sites: DataFrame, tick: int, tick_seconds: float) -> DataFrame:
 
 
 def collect_readings(
-    sites: DataFrame,
+    read_sites: SiteSource,
     transport: Transport,
     answers: BatchOutput,
     topic: Topic,
@@ -29,10 +30,10 @@ def collect_readings(
     the schedule across restarts. A tick that is retried publishes its stored answers again but
     does not ask again.
     """
-    ticks = sites.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    ticks = answers.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
 
     def poll(_tick: DataFrame, batch: BatchKey) -> None:
-        due = due_sites(sites, batch.batch_id, run.trigger_seconds)
+        due = due_sites(read_sites(), batch.batch_id, run.trigger_seconds)
         publish_responses(poll_sites(due, transport, answers, batch, endpoint), topic)
 
     run.execute({"ticks": Sink(ticks, "append", poll)})

@@ -11,6 +11,7 @@ from skyledger.operators.readings import with_site
 from skyledger.operators.revisions import SITE_WINDOW, newest_rows
 from skyledger.operators.windows import DEFAULT_RULES, SummaryRules, summarise_windows
 from skyledger.schemas import LIVE_SITE_WINDOWS, SITE_WINDOW_CHANGES, WINDOW_SUMMARIES
+from skyledger.sources.datasets import SiteSource
 from skyledger.sources.keyed import KeyedTable
 from skyledger.sources.snapshots import SnapshotTable
 from skyledger.sources.tables import BatchKey, BatchOutput
@@ -33,7 +34,7 @@ def seed_site_windows(log: DataFrame, table: KeyedTable) -> None:
 
 def upsert_site_windows(
     topic: Topic,
-    sites: DataFrame,
+    read_sites: SiteSource,
     table: KeyedTable,
     run: StreamRun,
     rules: SummaryRules = DEFAULT_RULES,
@@ -47,7 +48,7 @@ def upsert_site_windows(
     summaries = summarise_windows(readings, ["lat", "lon"], rules=rules).drop("readings")
 
     def write(rows: DataFrame, batch: BatchKey) -> None:
-        changes = with_local_date(with_site(rows, sites))
+        changes = with_local_date(with_site(rows, read_sites()))
         table.upsert(changes.withColumn("streamed", F.lit(True)), batch)
 
     table.snapshot.create_if_absent(LIVE_SITE_WINDOWS)

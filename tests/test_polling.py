@@ -4,8 +4,10 @@ import io
 import math
 import urllib.error
 import urllib.request
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from skyledger.jobs.ingestion import poll_sites
 from skyledger.operators.events import decode_events
@@ -90,10 +92,28 @@ def test_sites_fall_due_at_their_own_period(table_of):
 
 def test_collector_resumes_its_schedule(spark, tmp_path, table_of, transport, answers):
     rows = [{"site_id": n, "lat": 5.0, "lon": n, "poll_seconds": 60 * n} for n in (1, 2)]
+    read_sites = partial(table_of, "poll_sites", rows)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     for _ in range(3):
         run = open_run(spark, str(tmp_path / "checkpoint"), drain=True, trigger_seconds=60)
-        collect_readings(table_of("poll_sites", rows), transport, answers, topic, run, ENDPOINT)
+        collect_readings(read_sites, transport, answers, topic, run, ENDPOINT)
     events = decode_events(topic.read(), ["temperature", "location"])
     expected = [(1.0, 21.5)] * 3 + [(2.0, 21.5)] * 2
     assert_same_rows(events.select("coords.lon", "temperature"), expected)
+
+
+def test_running_collector_picks_up_new_sites(spark, tmp_path, table_of, transport, answers):
+    sites = [{"site_id": n, "lat": 5.0, "lon": n, "poll_seconds": 1} for n in (1, 2)]
+    versions = [sites[:1], sites]
+
+    def read_sites():
+        if not versions:
+            raise RuntimeError("enough ticks")
+        return table_of("poll_sites", versions.pop(0))
+
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    run = open_run(spark, str(tmp_path / "checkpoint"), trigger_seconds=1)
+    with pytest.raises(StreamingQueryException, match="enough ticks"):
+        collect_readings(read_sites, transport, answers, topic, run, ENDPOINT)
+    events = decode_events(topic.read(), ["location"])
+    assert_same_rows(events.select("coords.lon"), [(1.0,), (1.0,), (2.0,)])

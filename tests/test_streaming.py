@@ -4,11 +4,13 @@ import json
 import os
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.operators.windows import SummaryRules
+from skyledger.plans.workspace import listed_sites
 from skyledger.sources.datasets import load
 from skyledger.sources.snapshots import SnapshotTable
 from skyledger.sources.tables import BatchOutput, ParquetTable
@@ -78,7 +80,7 @@ def routed(rig, run, _):
 
 
 def archived(rig, run, data_dir):
-    sites = load(rig.spark, data_dir, "poll_sites")
+    sites = listed_sites(rig.spark, data_dir)
     first_id = archiver.id_after(load(rig.spark, data_dir, "reading_archive"))
     rows = archiver.archive_events(rig.topic, sites, rig.output, run, first_id)
     return rows.selectExpr("* EXCEPT (coords)", "coords.*")
@@ -98,7 +100,7 @@ def site_windows(rig, run, data_dir):
     table = replace(rig.snapshots(upserts.live_site_windows), fold_batches=2)
     if not table.snapshot.exists():
         upserts.seed_site_windows(load(rig.spark, data_dir, "site_window_log"), table)
-    upserts.upsert_site_windows(rig.topic, load(rig.spark, data_dir, "poll_sites"), table, run)
+    upserts.upsert_site_windows(rig.topic, listed_sites(rig.spark, data_dir), table, run)
     return upserts.site_windows(table)
 
 
@@ -183,7 +185,8 @@ def test_a_batch_of_pooled_windows_takes_one_file_per_day(rig):
 def test_upserts_go_on_while_no_site_is_registered(rig, table_of):
     def upserted(sites):
         table = rig.snapshots(upserts.live_site_windows)
-        upserts.upsert_site_windows(rig.topic, table_of("poll_sites", sites), table, rig.run())
+        read_sites = partial(table_of, "poll_sites", sites)
+        upserts.upsert_site_windows(rig.topic, read_sites, table, rig.run())
         return upserts.site_windows(table).select("site_id", "avg_temperature", "outcome")
 
     rig.deliver([record(0, 0, temperature=10)])
@@ -277,7 +280,8 @@ def test_archive_numbers_on_after_a_batch_without_events(rig, table_of):
     # A deliberately cut-off payload, made up for this test.
     broken = {**record(2, 2), "record_value": b"{"}
     rig.deliver([record(1, 1), record(0, 0)], [broken], [record(3, 3)])
-    rows = archiver.archive_events(rig.topic, table_of("poll_sites", []), rig.output, rig.run(), 50)
+    no_sites = partial(table_of, "poll_sites", [])
+    rows = archiver.archive_events(rig.topic, no_sites, rig.output, rig.run(), 50)
     minutes = rows.selectExpr("reading_id", "right(time_text, 2)")
     assert_same_rows(minutes, [(50, "00"), (51, "01"), (52, "03")])
 
