@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     Each task first contracts the edges of its own id range, which leaves only the links between
     ranges. Those are shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020), in an
-    expected logarithmic number of passes, until a count shows that they fit in one chunk.
+    expected logarithmic number of passes, until none is left.
     """
     ranges = edges.select("src", "dst").repartitionByRange("src", "dst")
     stars = materialise(_contract_chunks(ranges, chunk_edges), "stars")
@@ -32,15 +32,13 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     links = stars.join(steps[0].withColumnRenamed("component", "src"), "node")
     links = _distinct_links(links.withColumnRenamed("component", "dst"))
 
-    while (remaining := links.count()) > chunk_edges:
+    while not links.isEmpty():
         step = materialise(_lowest_neighbours(links, seed=len(steps)), "contraction")
         for end in ("src", "dst"):
             moves = step.withColumnRenamed("node", end)
             links = links.join(moves, end).drop(end).withColumnRenamed("component", end)
         links = _distinct_links(links)
         steps.append(step)
-    if remaining:
-        steps.append(_contract_chunks(links.coalesce(1), chunk_edges))
 
     labels = steps.pop()
     for step in reversed(steps):
