@@ -13,32 +13,26 @@ _BITS = 5
 class Curves:
     """For each curve, a ``projection`` of the vectors onto a grid and a ``shift`` of that grid."""
 
-    longest: float
     projections: np.ndarray
     shifts: np.ndarray
 
     @classmethod
-    def draw(cls, count: int, dimension: int, longest: float, seed: int) -> "Curves":
-        """Draw curves for vectors whose length is at most ``longest``."""
+    def draw(cls, count: int, dimension: int, seed: int) -> "Curves":
+        """Draw ``count`` curves, each through orthogonal axes of its own."""
         random = np.random.default_rng(seed)
-        axes = min(_AXES, dimension + 1)
-        bases, _ = np.linalg.qr(random.normal(size=(count, dimension + 1, axes)))
+        axes = min(_AXES, dimension)
+        bases, _ = np.linalg.qr(random.normal(size=(count, dimension, axes)))
         # A unit vector's coordinates deviate by 1 / sqrt(dimension); the grid spans 8 times that.
         cells_per_deviation = 2**_BITS / 8
         shifts = 2**_BITS / 2 + random.uniform(-0.5, 0.5, (count, 1, axes)) * cells_per_deviation
-        return cls(longest, bases * np.sqrt(dimension + 1) * cells_per_deviation, shifts)
-
-    def keys(self, vectors: np.ndarray, is_query: np.ndarray) -> np.ndarray:
-        """Each vector's position on each curve, one row per curve.
-
-        One more coordinate lifts all vectors onto a sphere, on whose equator the queries lie. The
-        nearer a vector is to a query there, the larger is their inner product.
-        """
-        scales = np.where(is_query, np.linalg.norm(vectors, axis=1), self.longest)
-        scaled = vectors / np.maximum(scales, np.finfo(float).tiny)[:, None]
-        height = np.sqrt(np.maximum(1 - (scaled * scaled).sum(axis=1), 0))
-        cells = np.column_stack([scaled, height]) @ self.projections + self.shifts
-        return hilbert_index(np.moveaxis(cells.clip(0, 2**_BITS - 1).astype(np.uint8), -1, 0), _BITS)
+        return cls(bases * np.sqrt(dimension) * cells_per_deviation, shifts)
+
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        """The position of each vector's direction on each curve, one row per curve."""
+        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        directions = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+        cells = (directions @ self.projections + self.shifts).clip(0, 2**_BITS - 1)
+        return hilbert_index(np.moveaxis(cells.astype(np.uint8), -1, 0), _BITS)
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:

@@ -3,7 +3,8 @@
 Vectors and queries are sorted together on every curve, and each ordering is cut into blocks of
 equal size, however crowded a place is. A query is scored against the blocks in a window around its
 own, and the best of all curves are merged. The window's width is measured, not guessed: it is the
-narrowest that finds the wanted share of the true neighbours of a sample of the queries.
+narrowest that finds the wanted share of the true neighbours of a sample of the queries. Only
+directions are ordered, so the windows widen where lengths differ much or nothing is clustered.
 """
 
 from collections.abc import Iterable, Iterator
@@ -52,14 +53,11 @@ def nearest_neighbours(
     """
     points = _usable(vectors, is_query=False).union(_usable(queries, is_query=True))
     points = materialise(points, "points")
-    dimension, longest = points.selectExpr(
-        "max(size(embedding))", "max(length) FILTER (WHERE NOT is_query)"
-    ).first()
-    dimension = dimension or 1
+    dimension = points.selectExpr("max(size(embedding))").first()[0] or 1
     padding = F.array_repeat(F.lit(0).cast("float"), dimension - F.size("embedding"))
     points = points.select("vec_id", "is_query", F.concat("embedding", padding).alias("embedding"))
 
-    placed = _place(points, Curves.draw(curves, dimension, longest or 1.0, seed), block_rows)
+    placed = _place(points, Curves.draw(curves, dimension, seed), block_rows)
     sample = points.where("is_query").orderBy(F.xxhash64(F.lit(seed), "vec_id"))
     truth = _search_everywhere(points.where("NOT is_query"), sample.limit(sample_queries), k)
     return _search_windows(placed, _window_for(placed, truth, recall), k)
@@ -68,20 +66,18 @@ def nearest_neighbours(
 def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     rows = rows.select("vec_id", "embedding").where(f"{finite} AND exists(embedding, x -> x != 0)")
-    length = F.expr("sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))")
-    rows = one_row_per_id(rows, "vec_id", "embedding")
-    return rows.withColumns({"is_query": F.lit(is_query), "length": length})
+    return one_row_per_id(rows, "vec_id", "embedding").withColumn("is_query", F.lit(is_query))
 
 
 def _place(points: DataFrame, curves: Curves, block_rows: int) -> DataFrame:
     """The points once for each ``curve``, with the ``block`` of its ordering in which they lie."""
 
     @F.arrow_udf("array<long>")
-    def curve_keys(embeddings: pa.Array, is_query: pa.Array) -> pa.Array:
-        keys = curves.keys(_matrix(embeddings), is_query.to_numpy(False)).T
+    def curve_keys(embeddings: pa.Array) -> pa.Array:
+        keys = curves.keys(_matrix(embeddings)).T
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
-    keyed = points.select("*", F.posexplode(curve_keys("embedding", "is_query")).alias("curve", "key"))
+    keyed = points.select("*", F.posexplode(curve_keys("embedding")).alias("curve", "key"))
     ranked = with_sparse_rank(keyed, "rank", "curve", "key", "vec_id", "is_query")
     ranked = close_gaps(materialise(ranked.drop("key"), "curves"), "rank", first=0)
     block = F.expr(f"(rank - bigint(curve) * {points.count()}) DIV {block_rows}")
