@@ -34,6 +34,41 @@ URL_RULES = (
 # Words in a URL that label it as unwanted: gambling, pornography, drug sales and link spam.
 SPAM_WORDS = "adult bets betting casino pills poker porn spam viagra warez xxx".split()
 
+# What quality_verdicts returns, in DuckDB SQL over a view of the documents.
+QUALITY_VERDICTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        list_filter(string_split(body, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]'))
+            AS lines
+    FROM documents
+),
+places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER five AS phrase
+    FROM places
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER five = 5
+),
+repeated AS (
+    SELECT doc_id, count(DISTINCT place + ahead) AS covered
+    FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+        range(5) AS steps (ahead)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    length(regexp_replace(body, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+    n_words < 10 OR 5 * n_repeat_words > n_words AS base_failed,
+    NOT base_failed AND 2 * n_dup_lines <= len(lines) AND 4 * n_symbols <= n_words
+        AND 5 * length(regexp_replace(body, '\P{Lu}', '', 'g')) <= 2 * word_chars
+        AND word_chars <= 20 * n_words AS kept
+FROM texts LEFT JOIN repeated USING (doc_id)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with all its columns."""
