@@ -12,6 +12,7 @@ member can be mistyped and any failure means broken syntax.
     "21.5"  ->  ~21.5        21.5  ->  21.5~        true, [...] and {...} keep their text
 """
 
+import secrets
 from collections.abc import Callable
 from functools import lru_cache, reduce, wraps
 from operator import or_
@@ -31,9 +32,16 @@ from pyspark.sql.types import (
 
 _NO_LIMIT = str(2**31 - 1)
 _MARK = "~"
+# No text can know this name, so none can close the envelope that it is parsed in, or forge its end.
+_SEAL = secrets.token_hex(8)
+# The parser refuses longer names, so such a name is cut into several members.
+_LONGEST_NAME_BYTES = 50_000
+_NAME_GOES_ON = "^"
+_NAME_CUT = f'":null,"{_NAME_GOES_ON}'
 # Possessive quantifiers keep matching linear, and off the stack, on very long strings.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
+_NAME_PIECE = r'(?:\A"|\G)(?:\\u[dD][89abAB]..\\u.{4}|\\u.{4}|\\.|[^"\\]){4096}+'
 _FLAT_OBJECT = r'\A\s*:\s*(\{\s*+(?:"[^"]*+"[^"{}]*+)++\})'
 _INTEGER_TOKEN = rf"\A(-?\d+){_MARK}\z"
 _DOUBLE_TOKEN = rf"\A(?:{_MARK}(?=(?:NaN|-?Infinity)\z)|(?=[-\dNI]))([^{_MARK}]+)"
@@ -55,7 +63,7 @@ def read_object(column: str, schema: StructType) -> Column:
     """Read a string or binary column as a struct, which is null if the text is malformed."""
     text = _utf8(column)
     direct = _let(
-        _parse_alone(text, schema, bare_specials=True),
+        _parse_alone(text, schema),
         lambda value: F.when(~_needs_tokens(value, schema).eqNullSafe(True), value),
     )
     return F.coalesce(direct, _from_token(_tokenise(text), schema))
@@ -146,39 +154,40 @@ def _utf8(column: str) -> Column:
     return F.try_validate_utf8(F.col(column).cast("string"))
 
 
-def _parse_alone(text: Column, kind: DataType, bare_specials: bool = False) -> Column:
-    """Parse ``text`` if it is exactly one JSON value that fits ``kind`` throughout, else null.
+def _parse_alone(text: Column, kind: StructType | MapType) -> Column:
+    """Parse ``text`` if it is exactly one JSON object that fits ``kind`` throughout, else null.
 
-    Inside an envelope, anything after the value is a syntax error or a second array element.
+    It is put in an array, before a seal. Anything after the object is then a syntax error, or
+    keeps the seal from being the array's second and last element.
     """
+    is_struct = isinstance(kind, StructType)
+    element = StructType([*kind, StructField(_SEAL, StringType())]) if is_struct else kind
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        StructType().add("values", ArrayType(kind)).add("closed", "boolean").add("flaw", "string"),
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":"end"}}]}}')),
+        StructType().add(_SEAL, ArrayType(element)).add("flaw", "string"),
         {
             "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": str(bare_specials).lower(),
+            "allowNonNumericNumbers": "false",
             "columnNameOfCorruptRecord": "flaw",
             "maxNestingDepth": _NO_LIMIT,
             "maxStringLen": _NO_LIMIT,
         },
     )
-    return _let(
-        envelope,
-        lambda parsed: F.when(
-            parsed["flaw"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1),
-            parsed["values"][0],
-        ),
-    )
+
+    def unseal(parsed: Column) -> Column:
+        value, seal = (F.get(parsed[_SEAL], index) for index in (0, 1))
+        is_alone = parsed["flaw"].isNull() & seal[_SEAL].isNotNull()
+        return F.when(is_alone, value.dropFields(_SEAL) if is_struct else value)
+
+    return _let(envelope, unseal)
 
 
 def _needs_tokens(value: Column, kind: DataType) -> Column:
-    """Whether the direct parse may have respelled a number or taken ``+INF`` for one."""
+    """Whether the direct parse may have respelled a number."""
     if isinstance(kind, StructType):
         return reduce(or_, (_needs_tokens(value[field.name], field.dataType) for field in kind))
     if isinstance(kind, StringType):
         return value.contains(".") | value.contains('"')
-    if isinstance(kind, DoubleType):
-        return F.abs(value) == float("inf")
     return F.lit(False)
 
 
@@ -187,11 +196,36 @@ def _tokenise(text: Column) -> Column:
     string = rf'"({_STRING_BODY})"?'
     # Only a number in a value's place: quoting one before a colon would make it a valid name.
     number = rf"(?=[-\dNI])(?<!\d)({_NUMBER})(?=\s*+[,}}\]])"
-    return F.regexp_replace(text, f"(?s){string}|{number}", f'"$2{_MARK}$1"')
+    tokens = F.regexp_replace(text, f"(?s){string}|{number}", f'"$2{_MARK}$1"')
+    return _let(tokens, _cut_long_names)
+
+
+def _cut_long_names(tokens: Column) -> Column:
+    def cut(part: Column) -> Column:
+        is_name = part.startswith('"') & part.endswith(":")
+        return F.when(is_name, F.regexp_replace(part, _NAME_PIECE, f"$0{_NAME_CUT}")).otherwise(part)
+
+    parts = F.regexp_extract_all(tokens, F.lit(rf'(?s)"{_STRING_BODY}"?(?:\s*+:)?|[^"]++'), 0)
+    rejoined = F.array_join(F.transform(parts, cut), "")
+    return F.when(F.octet_length(tokens) > _LONGEST_NAME_BYTES, rejoined).otherwise(tokens)
+
+
+def _join_cut_names(members: Column) -> Column:
+    def add(earlier: Column, member: Column) -> Column:
+        name = F.concat(F.element_at(earlier, -1)["key"], member_name(member))
+        joined = F.array_append(F.slice(earlier, 1, F.size(earlier) - 1), member.withField("key", name))
+        return F.when(goes_on(member), joined).otherwise(F.array_append(earlier, member))
+
+    def goes_on(member: Column) -> Column:
+        return member["key"].startswith(_NAME_GOES_ON)
+
+    joined = F.aggregate(members, F.array().cast("array<struct<key:string,value:string>>"), add)
+    return F.when(F.exists(members, goes_on), joined).otherwise(members)
 
 
 def _untokenise(text: Column) -> Column:
     """Undo :func:`_tokenise` in the compact text that Spark gives for an array or object."""
+    text = F.replace(text, F.lit(_NAME_CUT))
     with_numbers = F.regexp_replace(text, rf'([:,\[])"({_NUMBER}){_MARK}"', "$1$2")
     return F.regexp_replace(with_numbers, rf'"{_MARK}({_STRING_BODY})"', '"$1"')
 
@@ -199,7 +233,8 @@ def _untokenise(text: Column) -> Column:
 def _members(column: str) -> Column:
     """Top-level names and tokens in document order, repeated names included."""
     tokens = _tokenise(_utf8(column))
-    return F.map_entries(_parse_alone(tokens, MapType(StringType(), StringType())))
+    members = F.map_entries(_parse_alone(tokens, MapType(StringType(), StringType())))
+    return _let(members, _join_cut_names)
 
 
 def _scalar_text(token: Column) -> Column:

@@ -192,7 +192,7 @@ def typed(value):
     [
         '"note": "%s"' % ('a\\"' * 1_000_000),
         '"outlook": [%s1]' % ("1.5, " * 300_000),
-        '"%s": 1' % ("n" * 40_000),
+        '"%s": 1' % ("n" * 400_000),
         '"digits": %s' % ("7" * 5_000),
         '"deep": %s1%s' % ("[" * 5_000, "]" * 5_000),
         '"time": "%s"' % ("t" * 21_000_000),
@@ -205,6 +205,29 @@ def test_very_long_members_are_read_whole(records_of, member):
     assert_same_rows(events.select("record_offset", "temperature"), [(0, 3.0), (1, 3.0), (2, None)])
 
 
+@pytest.mark.parametrize("members", [["time"], ["temperature"], EVENT.names])
+def test_malformedness_does_not_depend_on_the_members_that_are_read(records_of, table_of, members):
+    tails = ['],"x":[1', '],"closed":true} junk', ",{}", '],"values":[{}', "]}"]
+    broken = [VALID + tail for tail in tails]
+    broken += [f'{{"temperature": {number}}}' for number in ("+INF", "-INF", "+Infinity", "INF")]
+    events = decode_events(records_of([text.encode() for text in broken]), members)
+    assert_same_rows(events.select("malformed"), [(True,)] * len(broken))
+
+    bodies = [f'{{"current_weather": {VALID}}}{tail}' for tail in tails]
+    responses = table_of("api_responses", [{"http_status": 200, "response_body": b} for b in bodies])
+    assert stamped_events(responses).isEmpty()
+
+
+def test_very_long_names_are_kept_whole(records_of, table_of):
+    reading = {"é" * 30_000: 1, 'a"🌬' * 20_480: {"b" * 60_000: "c" * 60_000}, "temperature": 3}
+    drift = schema_drift(records_of([json.dumps(reading).encode()]))
+    assert {row.member_name for row in drift.collect()} == reading.keys()
+
+    body = json.dumps({"current_weather": reading}, ensure_ascii=False)
+    responses = table_of("api_responses", [{"http_status": 200, "response_body": body}])
+    assert json.loads(stamped_events(responses).first().value).items() >= reading.items()
+
+
 def test_filters_do_not_repeat_the_parse(records_of):
     def parses(rows):
         return rows._jdf.queryExecution().optimizedPlan().toJSON().count("JsonToStructs")
