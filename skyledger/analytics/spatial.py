@@ -13,13 +13,15 @@ from skyledger.functions.times import after_epoch, epoch_minutes, floor_time
 from skyledger.operators.components import connected_components
 from skyledger.operators.neighbours import NEIGHBOUR_KM, neighbour_medians
 from skyledger.operators.plan_shaping import join_uneven
-from skyledger.operators.proximity import surroundings
+from skyledger.operators.proximity import tile_sites, touches_box, within
 from skyledger.operators.windows import combined_measures, measures
 from skyledger.scratch import materialise
 
 # The quarter-degree grid: its steps per degree, and its columns around the globe.
 _STEPS = 4
 _COLUMNS = 360 * _STEPS
+# A cube whose side is this share of a hop has a diagonal of just under one hop.
+_CLIQUE_SHARE = 0.577
 
 
 def hourly_map(observations: DataFrame) -> DataFrame:
@@ -77,29 +79,30 @@ def neighbour_check(
 def networks(sites: DataFrame, hop_km: float = 15) -> DataFrame:
     """Group the located sites into networks linked by hops of at most ``hop_km``.
 
-    A position reaches the whole of each of its patches, so one edge to a patch's hub, and one from
-    each member to that hub, connect exactly what the pairwise links would.
+    The tiles are so small that all sites in one are linked. Networks are therefore found among the
+    tiles, with one edge for each linked pair, and a site's links are summed tile by tile.
     """
-    near = surroundings(sites, hop_km)
-    positions = near.sites.groupBy("position_id").agg(
-        F.count("*").alias("sites"), F.min("site_id").alias("lowest_site")
+    tiling = tile_sites(sites, hop_km, cube_share=_CLIQUE_SHARE)
+    others = tiling.tiles.selectExpr("tile AS other", "box", "sites AS all_sites", "positions")
+    is_linked = within(tiling.reach, "{axis} - there.{axis}")
+    some_sites = f"aggregate(positions, 0L, (n, there) -> if({is_linked}, n + there.sites, n))"
+    reached = (
+        tiling.tiles.select("tile", F.inline("positions"))
+        .join(tiling.contacts.join(others, "other"), "tile")
+        .where(touches_box(tiling.reach))
+        .selectExpr("position_id", "tile", "other", f"if(whole, all_sites, {some_sites}) AS sites")
     )
-    patches = near.members.join(positions, "position_id").groupBy("patch")
-    patches = patches.agg(F.min("position_id").alias("hub"), F.sum("sites").alias("sites"))
-    patches = materialise(patches, "patches")
+    reached = materialise(reached, "reached")
 
-    spokes = near.cover.unionByName(near.members).join(patches, "patch")
-    components = connected_components(spokes.selectExpr("position_id AS src", "hub AS dst"))
-    placed = positions.join(components.withColumnRenamed("node", "position_id"), "position_id")
+    edges = reached.where("sites > 0").selectExpr("tile AS src", "other AS dst").distinct()
+    components = materialise(connected_components(edges).withColumnRenamed("node", "tile"), "networks")
+    placed = tiling.sites.join(components, "tile")
     totals = placed.groupBy("component").agg(
-        F.min("lowest_site").alias("network_id"), F.sum("sites").alias("network_size")
+        F.min("site_id").alias("network_id"), F.count("*").alias("network_size")
     )
-    reached = near.cover.join(patches, "patch")
     links = reached.groupBy("position_id").agg(F.expr("sum(sites) - 1 AS links"))
-    described = join_uneven(placed, totals, ["component"]).join(links, "position_id")
-    return join_uneven(near.sites, described, ["position_id"]).select(
-        "site_id", "network_id", "network_size", "links"
-    )
+    described = join_uneven(join_uneven(placed, totals, ["component"]), links, ["position_id"])
+    return described.select("site_id", "network_id", "network_size", "links")
 
 
 def wet_systems(observations: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """The exact median temperature of each site's neighbours, without pairing readings."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,26 +11,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.proximity import surroundings
+from skyledger.operators.proximity import AXES, Tiling, tile_sites, touches_box
 from skyledger.scratch import materialise
 
 NEIGHBOUR_KM = 30
 
-# This many consecutive positions form a squad, in which each has one bit of a 64-bit mask.
-_SQUAD = 64
 _RANKS = """position_id long, time_utc timestamp_ntz, neighbours long,
             middle_0 double, middle_1 double, middle_2 double"""
-# What is known of one squad at one time. Per position: the number of temperatures around it, how
-# many of them have passed, and the three in the middle.
-_TALLY = np.dtype(
-    [
-        ("squad", np.int64),
-        ("time_utc", "datetime64[us]"),
-        ("size", np.int64, _SQUAD),
-        ("passed", np.int64, _SQUAD),
-        ("middle", np.float64, (_SQUAD, 3)),
-    ]
-)
+# How many pairs of a position and a count are looked at in one step.
+_STEP_PAIRS = 2**17
 
 # Executors get this module's helpers with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,36 +33,24 @@ def neighbour_medians(
     ``readings`` has one ``temperature`` per ``site_id`` and ``time_utc``. Those with a neighbour
     are returned, with ``neighbours`` and ``neighbour_median``.
 
-    Temperatures are first counted per patch of sites. Positions that lie close together cover
-    mostly the same patches, so the counts are shuffled once per squad of positions rather than once
-    per site, with a mask that says which of them a count is for. Spark sorts the counts, and the
-    middle ones are picked as they stream by, so no crowd is ever held in memory.
+    Each temperature is sent once to every tile in its reach, which works out there which of its
+    positions it is for. Spark sorts the temperatures, and the middle ones are picked as they stream
+    by, so no crowd is ever held in memory.
     """
-    near = surroundings(sites, radius_km)
-    placed = readings.select("site_id", "time_utc", "temperature").join(near.sites, "site_id")
+    tiling = tile_sites(sites, radius_km)
+    placed = readings.select("site_id", "time_utc", "temperature").join(tiling.sites, "site_id")
     placed = materialise(placed, "placed").withColumn("day", F.col("time_utc").cast("date"))
 
-    squad = F.expr(f"position_id div {_SQUAD} AS squad")
-    masks = near.cover.groupBy(squad, "patch").agg(
-        F.expr(f"bit_or(shiftleft(1L, int(position_id % {_SQUAD}))) AS mask")
-    )
-    counts = (
-        placed.join(near.members, "position_id")
-        # A null temperature counts the whole patch. It sorts first, and so announces the middle.
-        .withColumn("temperature", F.expr("explode(array(temperature, NULL))"))
-        .groupBy("patch", "day", "time_utc", "temperature")
-        .count()
-    )
+    # A tile's positions have no time, and so sort before all that is sent to it.
+    headers = placed.select("tile", "day").distinct().join(tiling.tiles.drop("box", "sites"), "tile")
     ranks = (
-        placed.select(squad, "day")
-        .distinct()
-        .join(masks, "squad")
-        .join(counts, ["patch", "day"])
-        .drop("patch", "day")
-        .repartition("squad", "time_utc")
-        # Spark sorts much faster on a first key that tells most rows apart.
-        .sortWithinPartitions(F.hash("squad", "time_utc"), "squad", "time_utc", "temperature")
-        .mapInArrow(_middle_ranks, _RANKS)
+        deliveries(placed, tiling)
+        .unionByName(headers, allowMissingColumns=True)
+        .repartition("tile", "day")
+        # Each count passes twice: first without its temperature, to find where the middle is.
+        .withColumn("temperature", F.expr("explode(array(temperature, NULL))"))
+        .sortWithinPartitions("tile", "time_utc", "temperature")
+        .mapInArrow(partial(_middle_ranks, tiling.reach), _RANKS)
     )
 
     # Without a site's own value, each rank from that value upwards takes the next one's place.
@@ -82,32 +61,95 @@ def neighbour_medians(
     )
 
 
-def _middle_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def deliveries(placed: DataFrame, tiling: Tiling) -> DataFrame:
+    """For each tile, the ``count`` of every temperature that may concern it.
+
+    Where two tiles are wholly in reach the coordinates are left out, so that a tight crowd shrinks
+    to one row per distinct temperature.
+    """
+    reading = ("day", "time_utc", "temperature")
+    sent = placed.withColumnRenamed("tile", "other")
+    to_all = sent.groupBy("other", *reading).count().join(tiling.contacts.where("whole"), "other")
+    rims = tiling.contacts.where("NOT whole").join(tiling.tiles.select("tile", "box"), "tile")
+    to_some = sent.groupBy("other", *reading, *AXES).count().join(rims, "other")
+    to_some = to_some.where(touches_box(tiling.reach))
+    return to_some.unionByName(to_all, allowMissingColumns=True).select("tile", *reading, *AXES, "count")
+
+
+def _middle_ranks(reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per position and time, the three ranks that hold the median with any one value left out."""
-    unfinished = np.zeros(1, _TALLY)
-    for batch in batches:
-        tallies = _tally(unfinished, batch)
-        yield _as_ranks(tallies[:-1])
-        unfinished = tallies[-1:]
-    yield _as_ranks(unfinished)
-
-
-def _tally(unfinished: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """Continue the ``unfinished`` tally with sorted counts, and begin one for each further key."""
-    counts = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-    keys = {name: np.append(unfinished[name], counts[name]) for name in ("squad", "time_utc")}
-    counts["tally"] = np.any([key[1:] != key[:-1] for key in keys.values()], axis=0).cumsum()
-    tallies = np.append(unfinished, np.zeros(counts["tally"].max(initial=0), _TALLY))
-    for name in keys:
-        tallies[name][counts["tally"]] = counts[name]
-
-    is_total = np.isnan(counts["temperature"])
-    _, totals_at_edges = _running_counts(counts, is_total, len(tallies))
-    tallies["size"] += np.diff(totals_at_edges, axis=0)
-
-    running, at_edges = _running_counts(counts, ~is_total, len(tallies))
-    passing = np.diff(at_edges, axis=0)
-    temperatures = counts["temperature"][~is_total]
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = np.flatnonzero(np.diff(batch["tile"].to_numpy(), prepend=-1))
+            yield from (batch[start:stop] for start, stop in pairwise([*cuts, len(batch)]))
+
+    for _, of_tile in groupby(pieces(), lambda piece: piece["tile"][0].as_py()):
+        yield from _ranks_in_tile(reach, of_tile)
+
+
+def _ranks_in_tile(reach: float, pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unfinished = None
+    for piece in pieces:
+        if unfinished is None:
+            positions = piece["positions"][0].values
+            ids = positions.field("position_id").to_numpy()
+            points = np.column_stack([positions.field(axis) for axis in AXES])
+            unfinished = np.zeros(1, _tally_type(len(ids)))
+        counts = piece.drop_columns("positions").filter(piece["time_utc"].is_valid())
+        step = _STEP_PAIRS // len(ids) + 1
+        for start in range(0, len(counts), step):
+            part = counts.slice(start, step)
+            tallies = _tally(unfinished, part, _in_reach(points, part, reach))
+            if len(tallies) > 1:
+                yield _as_ranks(ids, tallies[:-1])
+            unfinished = tallies[-1:]
+    yield _as_ranks(ids, unfinished)
+
+
+def _in_reach(points: np.ndarray, counts: pa.RecordBatch, reach: float) -> np.ndarray:
+    """Which counts concern each point. A count without coordinates concerns all."""
+    others = np.stack([counts[axis].to_numpy(False) for axis in AXES]) - points[0][:, None]
+    points = points - points[0]
+    excess = np.square(others).sum(axis=0) - 2 * points @ others
+    return ~(excess > reach**2 - np.square(points).sum(axis=1, keepdims=True))
+
+
+def _tally_type(positions: int) -> np.dtype:
+    """What is known of one time.
+
+    Per position: the number of temperatures around it, how many of them have passed, and the three
+    in the middle.
+    """
+    return np.dtype(
+        [
+            ("time_utc", "datetime64[us]"),
+            ("size", np.int64, (positions,)),
+            ("passed", np.int64, (positions,)),
+            ("middle", np.float64, (positions, 3)),
+        ]
+    )
+
+
+def _tally(unfinished: np.ndarray, counts: pa.RecordBatch, in_reach: np.ndarray) -> np.ndarray:
+    """Continue the ``unfinished`` tally with sorted counts, and begin one for each further time."""
+    times, temperatures = counts["time_utc"].to_numpy(), counts["temperature"].to_numpy(False)
+    tally = (times != np.append(unfinished["time_utc"], times[:-1])).cumsum()
+    tallies = np.append(unfinished, np.zeros(tally[-1], unfinished.dtype))
+    tallies["time_utc"][tally] = times
+
+    def running_counts(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One running sum over the counts for each position in turn, and its value at each tally."""
+        weights = in_reach.compress(chosen, axis=1) * counts["count"].to_numpy()[chosen]
+        running = np.append(0, weights.cumsum())
+        edges = tally[chosen].searchsorted(np.arange(len(tallies) + 1))
+        return running, running[edges[:, None] + np.arange(len(weights)) * weights.shape[1]]
+
+    is_total = np.isnan(temperatures)
+    tallies["size"] += np.diff(running_counts(is_total)[1], axis=0)
+
+    running, at_edges = running_counts(~is_total)
+    passing, temperatures = np.diff(at_edges, axis=0), temperatures[~is_total]
     for n in range(3):
         to_go = np.clip(tallies["size"] // 2 + n, 1, tallies["size"]) - tallies["passed"]
         is_here = (to_go > 0) & (to_go <= passing)
@@ -117,25 +159,11 @@ def _tally(unfinished: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     return tallies
 
 
-def _running_counts(
-    counts: dict[str, np.ndarray], chosen: np.ndarray, tallies: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """One running sum that goes over the ``chosen`` counts once for each position in turn.
-
-    Also returns its value, per position, at the start of each tally and at the end of the last.
-    """
-    masks, weights = counts["mask"][chosen], counts["count"][chosen]
-    bits = np.unpackbits(masks.astype("<i8").view(np.uint8), bitorder="little")
-    running = np.append(0, (bits.reshape(-1, _SQUAD).T.copy() * weights).cumsum())
-    edges = counts["tally"][chosen].searchsorted(np.arange(tallies + 1))
-    return running, running[edges[:, None] + np.arange(_SQUAD) * len(weights)]
-
-
-def _as_ranks(tallies: np.ndarray) -> pa.RecordBatch:
+def _as_ranks(position_ids: np.ndarray, tallies: np.ndarray) -> pa.RecordBatch:
     owners, slots = np.nonzero(tallies["size"] > 1)
     return pa.record_batch(
         {
-            "position_id": tallies["squad"][owners] * _SQUAD + slots,
+            "position_id": position_ids[slots],
             "time_utc": tallies["time_utc"][owners],
             "neighbours": tallies["size"][owners, slots] - 1,
             **{f"middle_{n}": tallies["middle"][owners, slots, n] for n in range(3)},

@@ -1,15 +1,11 @@
-"""Everything within a distance of each position, without listing all pairs.
+"""What lies within a distance of each site, without listing pairs of sites.
 
-In a crowd of ``n`` positions the pairs grow as ``n`` squared. Here a position's surroundings are
-described by *patches* instead: disjoint sets of positions that lie wholly within the distance. A
-patch is a cell of a nested grid, or a single position where a sparse cell straddles the limit. A
-tight crowd is one patch however many positions it holds, and only the rim of a wide one is refined.
-Aggregate per patch first, then combine each position's patches.
+Sites are gathered into *tiles*: the distinct positions of one cube of space, split further where a
+cube is crowded. Only the contacts between tiles are stored. A position is then compared with a
+whole tile at a time, and not at all where the boxes around two tiles settle the matter.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,123 +15,85 @@ from skyledger.operators.numbering import with_sparse_rank
 from skyledger.operators.plan_shaping import join_uneven
 from skyledger.scratch import materialise
 
-# A straddling cell with more positions than this is split rather than compared one by one.
-SPARSE_CELL_POSITIONS = 64
+AXES = "xyz"
+TILE_POSITIONS = 1024
 
-_AXES = "xyz"
-# Each level quarters a cell's side. The last is some 10^-9 of the radius across.
-_LEVEL_BITS = 2
-_LAST_LEVEL = 15
-# Positions are numbered cell by cell, down to this many levels.
-_ORDERED_LEVELS = 5
+# Within a cube, positions are numbered along ever finer cubes, so that its tiles are compact.
+_ORDERED_LEVELS = 8
 
 
 @dataclass(frozen=True)
-class Surroundings:
-    """The sites within a distance of each site, itself included.
+class Tiling:
+    """The located sites in tiles, and which tiles come within ``reach`` of each other.
 
     Attributes:
-        sites: ``site_id`` and the ``position_id`` of its coordinates. Positions with close ids
-            mostly lie close together.
-        cover: ``position_id`` and each ``patch`` of its surroundings.
-        members: ``position_id`` and each ``patch`` of the cover that it lies in.
+        reach: the distance as a straight line, in the Earth-centred space of ``x``, ``y``, ``z``.
+        sites: ``site_id``, and the ``position_id``, ``tile`` and coordinates of its position.
+        tiles: ``tile``, the ``box`` around it, its number of ``sites`` and its ``positions``, each
+            with ``position_id``, coordinates and ``sites``.
+        contacts: ``tile`` and each ``other`` whose box is in reach, itself included. The contact
+            is ``whole`` if all their positions are.
     """
 
+    reach: float
     sites: DataFrame
-    cover: DataFrame
-    members: DataFrame
+    tiles: DataFrame
+    contacts: DataFrame
 
 
-def surroundings(
-    sites: DataFrame, radius_km: float, sparse_positions: int = SPARSE_CELL_POSITIONS
-) -> Surroundings:
-    """Find what lies within ``radius_km`` of great-circle distance of every located site."""
+def tile_sites(sites: DataFrame, radius_km: float, cube_share: float = 1.0) -> Tiling:
+    """Tile the located sites for a great-circle radius, in cubes ``cube_share`` of it wide."""
+    reach = chord_km(radius_km)
     sites = sites.where(is_located()).select("site_id", "lat", "lon")
-    grid = _Grid(chord_km(radius_km))
-    points = sites.select("lat", "lon").distinct()
+    points = sites.groupBy("lat", "lon").agg(F.count("*").alias("sites"))
     points = points.withColumns(cartesian_km(F.col("lat"), F.col("lon")))
-    cell_by_cell = (*map(grid.cell, range(_ORDERED_LEVELS)), "lat", "lon")
-    points = materialise(with_sparse_rank(points, "position_id", *cell_by_cell), "points")
-
-    covers, memberships = [], [points.select("position_id", _single("position_id"))]
-    visits = grid.top_cells_in_reach(points)
-    for level in count():
-        placed = points.withColumn("patch", grid.cell(level))
-        limit = sparse_positions if level < _LAST_LEVEL else None
-        met = _meet_cells(visits, placed, grid.reach, limit)
-        covers.append(met.where("overlap = 'inside'").select("position_id", "patch"))
-        covers.append(_points_in_reach(met.where("overlap = 'sparse'"), placed, grid.reach))
-        memberships.append(placed.select("position_id", "patch"))
-        crowded = met.where("overlap = 'crowded'")
-        if crowded.isEmpty():
-            break
-        children = placed.select("patch", grid.cell(level + 1).alias("child")).distinct()
-        visits = crowded.join(children, "patch").selectExpr("position_id", *_AXES, "child AS patch")
-
-    cover = materialise(reduce(DataFrame.unionByName, covers), "cover")
-    used = cover.select("patch").distinct()
-    members = join_uneven(reduce(DataFrame.unionByName, memberships), used, ["patch"])
-    numbered = sites.join(points, ["lat", "lon"]).select("site_id", "position_id")
-    # Spark takes an unstored join to be huge, and would rather broadcast the readings than these.
-    return Surroundings(materialise(numbered, "sites"), cover, materialise(members, "members"))
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """Nested cubes in Earth-centred space, the largest twice the straight-line ``reach`` wide."""
-
-    reach: float
-
-    def _index(self, coordinate: str, level: int) -> str:
-        finest_side = 2 * self.reach / 2 ** (_LEVEL_BITS * _LAST_LEVEL)
-        coarsening = _LEVEL_BITS * (_LAST_LEVEL - level)
-        return f"shiftright(floor(({coordinate}) / {finest_side!r}D), {coarsening})"
-
-    def cell(self, level: int) -> Column:
-        return _patch(level, *(self._index(axis, level) for axis in _AXES))
-
-    def top_cells_in_reach(self, points: DataFrame) -> DataFrame:
-        """Pair every point with the cells, two along each axis, that its reach overlaps."""
-        for axis in _AXES:
-            low, high = (self._index(f"{axis} {sign} {self.reach!r}D", 0) for sign in "-+")
-            points = points.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
-        return points.select("position_id", *_AXES, _patch(0, "cell_x", "cell_y", "cell_z"))
-
+    cubes = [
+        F.struct(*(F.floor(F.col(axis) * 2**level / (reach * cube_share)) for axis in AXES))
+        for level in range(_ORDERED_LEVELS)
+    ]
+    points = with_sparse_rank(points, "position_id", *cubes, "lat", "lon")
+    edges = (f"{end}({axis}) AS {end}_{axis}" for axis in AXES for end in ("min", "max"))
+    tiles = points.groupBy(cubes[0], F.expr(f"position_id div {TILE_POSITIONS}")).agg(
+        F.min("position_id").alias("tile"),
+        F.expr(f"struct({', '.join(edges)}) AS box"),
+        F.sum("sites").alias("sites"),
+        F.collect_list(F.struct("position_id", *AXES, "sites", "lat", "lon")).alias("positions"),
+    )
+    tiles = materialise(tiles.select("tile", "box", "sites", "positions"), "tiles")
 
-def _patch(level: int, i: str, j: str, k: str) -> Column:
-    return F.expr(f"named_struct('level', {level}, 'i', {i}, 'j', {j}, 'k', {k})").alias("patch")
+    placed = sites.join(tiles.select("tile", F.inline("positions")), ["lat", "lon"])
+    placed = materialise(placed.select("site_id", "position_id", "tile", *AXES), "sites")
+    return Tiling(reach, placed, tiles, materialise(_contacts(tiles, reach), "contacts"))
 
 
-def _single(position_id: str) -> Column:
-    return _patch(-1, position_id, "0L", "0L")
+def within(reach: float, difference: str) -> str:
+    """SQL that tests the length of a vector, given as a template of its part along ``{axis}``."""
+    parts = (difference.format(axis=axis) for axis in AXES)
+    return f"{' + '.join(f'({part}) * ({part})' for part in parts)} <= {reach**2!r}D"
 
 
-def _within(reach: float, difference: str) -> Column:
-    """Test the length of a vector, given as an SQL template of its part along ``{axis}``."""
-    squares = (f"pow({difference.format(axis=axis)}, 2)" for axis in _AXES)
-    return F.expr(" + ".join(squares)) <= reach**2
+def touches_box(reach: float) -> Column:
+    """Whether a row's position is within ``reach`` of its ``box``."""
+    return F.expr(within(reach, "greatest(box.min_{axis} - {axis}, {axis} - box.max_{axis}, 0D)"))
 
 
-def _meet_cells(
-    visits: DataFrame, placed: DataFrame, reach: float, sparse_positions: int | None
-) -> DataFrame:
-    """Keep the visited cells that are in reach, each classed by the box around its points."""
-    boxes = placed.groupBy("patch").agg(
-        F.count("*").alias("positions"),
-        *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")),
-    )
-    touches = _within(reach, "greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)")
-    inside = _within(reach, "greatest({axis} - min_{axis}, max_{axis} - {axis})")
-    crowded = F.col("positions") > F.lit(sparse_positions)
-    overlap = F.when(inside, "inside").when(crowded, "crowded").otherwise("sparse")
-    met = join_uneven(visits, boxes, ["patch"]).where(touches).withColumn("overlap", overlap)
-    return materialise(met.select("position_id", *_AXES, "patch", "overlap"), "cells")
+def _contacts(tiles: DataFrame, reach: float) -> DataFrame:
+    """Tiles meet in coarse cells: each lies in those under its box, and visits those in reach."""
 
+    def in_cells(name: str, margin: float) -> DataFrame:
+        rows = tiles.selectExpr(f"struct(tile, box.*) AS {name}")
+        for axis in AXES:
+            low, high = f"{name}.min_{axis} - {margin!r}D", f"{name}.max_{axis} + {margin!r}D"
+            cells = ", ".join(f"floor(({edge}) / {2 * reach!r}D)" for edge in (low, high))
+            rows = rows.selectExpr("*", f"explode(sequence({cells})) AS {axis}")
+        return rows
 
-def _points_in_reach(visits: DataFrame, placed: DataFrame, reach: float) -> DataFrame:
-    others = placed.selectExpr("patch", "struct(position_id, x, y, z) AS other")
+    nearest = "greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0D)"
+    farthest = "greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})"
     return (
-        visits.join(others, "patch")
-        .where(_within(reach, "{axis} - other.{axis}"))
-        .select("position_id", _single("other.position_id"))
+        in_cells("a", reach)
+        .join(in_cells("b", 0.0), list(AXES))
+        .where(within(reach, nearest))
+        .selectExpr("a.tile", "b.tile AS other", f"{within(reach, farthest)} AS whole")
+        .distinct()
     )

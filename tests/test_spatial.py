@@ -8,9 +8,9 @@ from itertools import product
 
 import pytest
 
-from skyledger.analytics.spatial import wet_systems
+from skyledger.analytics.spatial import networks, wet_systems
+from skyledger.operators import proximity
 from skyledger.operators.components import connected_components
-from skyledger.operators.proximity import surroundings
 from skyledger.operators.readings import observations
 from skyledger.plans.catalog import named_queries
 from skyledger.sources.datasets import SCHEMAS, load
@@ -50,26 +50,24 @@ def as_sites(places):
     return [{"site_id": n, "lat": lat, "lon": lon} for n, (lat, lon) in enumerate(places)]
 
 
-def test_patches_cover_exactly_the_sites_in_range(table_of):
+def test_links_are_exactly_the_sites_in_range(table_of):
     polar = [(89.9, lon) for lon in range(-180, 180, 15)] + [(90.0, 0.0), (90.0, 50.0)]
     sites = as_sites([*crowd(250, -16, 0, 0.4), *crowd(40, -16, 0, 0.001), *polar, *[(5, 5)] * 9])
-    near = surroundings(table_of("poll_sites", sites), 20, sparse_positions=3)
-    members = near.members.join(near.sites, "position_id").selectExpr("patch", "site_id AS other")
-    pairs = near.sites.join(near.cover, "position_id").join(members, "patch")
-    in_range = (pair for pair in product(sites, sites) if kilometres(*pair) <= 20)
-    expected = [(a["site_id"], b["site_id"]) for a, b in in_range]
-    assert_same_rows(pairs.select("site_id", "other"), expected)
+    expected = [(a["site_id"], sum(kilometres(a, b) <= 20 for b in sites) - 1) for a in sites]
+    assert_same_rows(networks(table_of("poll_sites", sites), 20).select("site_id", "links"), expected)
 
 
-def test_a_tight_crowd_is_not_expanded_into_pairs(table_of):
-    sites = as_sites(crowd(5000, 48, 190, 0.02))
-    assert surroundings(table_of("poll_sites", sites), 15).cover.count() <= 8 * len(sites)
+@pytest.mark.parametrize("degrees", [0.02, 0.5])
+def test_a_crowd_is_not_expanded_into_pairs(table_of, degrees):
+    sites = as_sites(crowd(16_000, 48, 190, degrees))
+    assert proximity.tile_sites(table_of("poll_sites", sites), 30).contacts.count() < len(sites) / 8
 
 
 @pytest.mark.parametrize("name", ["site_networks", "neighbour_temperature_check"])
-def test_reports_are_exact_in_crowds(spark, configure, tmp_path, name):
-    # A crowd then reaches Python in many pieces, as a large one would.
+def test_reports_are_exact_in_crowds(spark, configure, monkeypatch, tmp_path, name):
+    # A crowd then has many tiles and reaches Python in many pieces, as a large one would.
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    monkeypatch.setattr(proximity, "TILE_POSITIONS", 16)
     rng = random.Random(5)
     chain = [(40 + n * 0.13, 7.0) for n in range(60)]
     places = [*crowd(200, 3, 0, 0.25), *crowd(90, 3.3, 0.3, 0.001), *[(3.0, 179.9)] * 70, *chain]
