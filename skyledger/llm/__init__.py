@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-An operator reads only the columns that its docstring names, so other columns may be called anything.
+An operator reads only the columns that its docstring names, so others may be called anything.
 """
 
 import sys

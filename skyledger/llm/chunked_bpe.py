@@ -30,6 +30,8 @@ from skyledger.llm.vocabulary import (
 )
 from skyledger.scratch import materialise
 
+_ENCODED = "doc_id long, n_tokens long, token_ids binary"
+
 _HASHED_BYTES = 16
 _SHORTEST_CHUNK = 32
 _GEARS = np.random.default_rng(0).integers(2**16, size=256, dtype=np.uint16)
@@ -71,7 +73,7 @@ def encode_documents(
     borrowers = texts.where(involved).join(loans, "holder", "left")
     return borrowers.unionByName(texts.where(~involved), allowMissingColumns=True).mapInArrow(
         partial(_assemble, tokenizer, chunk_bytes, with_decoded),
-        "doc_id long, n_tokens long, token_ids binary" + (", decoded string" if with_decoded else ""),
+        f"{_ENCODED}, decoded string" if with_decoded else _ENCODED,
     )
 
 
@@ -101,7 +103,11 @@ def chunk_offsets(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np
 
 
 def repair_joins(
-    vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, joins: np.ndarray
+    vocabulary: Vocabulary,
+    data: np.ndarray,
+    offsets: np.ndarray,
+    ids: np.ndarray,
+    joins: np.ndarray,
 ) -> np.ndarray:
     """Turn the ids of chunks, which meet at the byte positions ``joins``, into those of the texts.
 
@@ -151,7 +157,9 @@ def _shared_chunk_uses(texts: DataFrame, chunk_bytes: int) -> DataFrame:
 
     uses = texts.select("holder", "text").mapInArrow(list_chunks, "holder long, chunk binary")
     uses = materialise(uses, "chunks")
-    shared = uses.groupBy("chunk").agg(F.min("holder").alias("lender"), F.max("holder").alias("last"))
+    shared = uses.groupBy("chunk").agg(
+        F.min("holder").alias("lender"), F.max("holder").alias("last")
+    )
     shared = materialise(shared.where("lender != last").drop("last"), "shared-chunks")
     uses = uses.join(shared, "chunk").selectExpr("holder", "chunk", "holder = lender AS lends")
     return materialise(uses.distinct(), "chunk-uses")
@@ -183,7 +191,8 @@ def _assemble(
         data, offsets = flatten(slab["text"])
         cuts = chunk_offsets(data, offsets, chunk_bytes)
         loans = slab["loans"].flatten()
-        chunk_ids = loans.field("ids").take(pc.index_in(_fingerprints(data, cuts), loans.field("chunk")))
+        loan_of_chunk = pc.index_in(_fingerprints(data, cuts), loans.field("chunk"))
+        chunk_ids = loans.field("ids").take(loan_of_chunk)
         is_own = chunk_ids.is_null()
         own_ids = vocabulary.encode(*flatten(unflatten(data, cuts).filter(is_own)))
         ids, _ = flatten(pc.replace_with_mask(chunk_ids, is_own, unflatten(*own_ids)), TOKEN_ID)

@@ -63,7 +63,7 @@ def compress(ids: np.ndarray) -> Grammar:
 
     quota = _FIRST_PASS_PAIRS
     while room := np.iinfo(symbol).max - len(lengths):
-        pairs = sequence[:-1].astype(f"u{2 * symbol.itemsize}") << 8 * symbol.itemsize | sequence[1:]
+        pairs = _pairs(sequence)
         frequent = _frequent(pairs)
         places, ranks = _without_overlaps(*_occurrences(pairs, frequent[: min(quota, room)]))
         example = np.empty(ranks.max(initial=-1) + 1, np.int64)
@@ -80,6 +80,12 @@ def compress(ids: np.ndarray) -> Grammar:
     return Grammar(alphabet, rules, lengths[len(alphabet) :], sequence)
 
 
+def _pairs(sequence: np.ndarray) -> np.ndarray:
+    """Each two adjacent symbols as one number."""
+    firsts = sequence[:-1].astype(f"u{2 * sequence.itemsize}")
+    return (firsts << 8 * sequence.itemsize) | sequence[1:]
+
+
 def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places at which to replace pairs, and those pairs numbered anew from 0.
 

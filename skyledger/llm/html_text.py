@@ -174,7 +174,9 @@ def _lay_out(element: Element, page: _Page, context: _Context) -> Iterator[Itera
     page.start_block(breaks)
 
 
-def _lay_out_all(children: list[Element | str], page: _Page, context: _Context) -> Iterator[Iterator]:
+def _lay_out_all(
+    children: list[Element | str], page: _Page, context: _Context
+) -> Iterator[Iterator]:
     for child in children:
         if isinstance(child, Element):
             yield _lay_out(child, page, context)
@@ -218,7 +220,9 @@ def _align(rows: list[list[tuple[str, int, int]]]) -> Iterator[str]:
     for cells in grid:
         for parts in zip_longest(*cells, fillvalue=""):
             if filled := [column for column, part in enumerate(parts) if part]:
-                padded = [parts[column].ljust(widths.get(column, 0)) for column in range(filled[-1])]
+                padded = [
+                    parts[column].ljust(widths.get(column, 0)) for column in range(filled[-1])
+                ]
                 yield " | ".join([*padded, parts[filled[-1]]])
 
 

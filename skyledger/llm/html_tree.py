@@ -10,9 +10,9 @@ from html import unescape
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 BLOCKS = HEADINGS | LISTS | frozenset(
-    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hgroup hr legend li listing main nav p pre search section summary table
-    xmp""".split()
+    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption
+    figure footer form header hgroup hr legend li listing main nav p pre search section summary
+    table xmp""".split()
 )
 CELLS = frozenset({"td", "th"})
 ROW_GROUPS = frozenset({"tbody", "tfoot", "thead"})
@@ -144,7 +144,7 @@ class _Builder:
             self._end_around_block(tag)
 
     def _end_around_block(self, tag: str) -> None:
-        """End a formatting element in which a block is still open; the block carries on after it."""
+        """End a formatting element in which a block is still open. The block carries on."""
         depth = self._innermost({tag})
         if depth > self._innermost(_SCOPES):
             outer = self._open[depth]

@@ -77,7 +77,9 @@ def similar_pairs(
     return links.select("doc_id", "other_id", "similarity"), index.members
 
 
-def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, threshold: float = 0.75, width: int = 5
+) -> DataFrame:
     """The rows of ``documents``, without those whose id is not the smallest of its group."""
     groups = similarity_groups(documents, threshold, width)
     later = materialise(groups.where("doc_id != component_id").select("doc_id"), "duplicates")
@@ -113,7 +115,9 @@ class _Index:
         originals = members.where("doc_id = original_id")
         originals = originals.withColumn("block", block_of("doc_id", ranges)).groupBy("block")
         blocks = originals.cogroup(shared_shingles(texts, sets, width, ranges).groupBy("block"))
-        signed = blocks.applyInArrow(lambda sizes, cells: sign_block(exact, sizes, cells), SIGNATURES)
+        signed = blocks.applyInArrow(
+            lambda sizes, cells: sign_block(exact, sizes, cells), SIGNATURES
+        )
         return cls(texts, members, materialise(signed, "signatures"), exact, width)
 
     def suffices(self, overlap: Column, sizes: Column) -> Column:
@@ -135,9 +139,9 @@ class _Index:
             (F.sum("held") - F.max("held")).alias("outsiders"),
             F.min("size").alias("smallest"),
         )
-        entries = entries.join(materialise(contests.where("outsiders > 0"), "contests"), "signature")
+        contests = materialise(contests.where("outsiders > 0"), "contests")
         viable = self.suffices(F.col("reach"), F.col("size") + F.col("smallest"))
-        return entries.where(viable).drop("smallest")
+        return entries.join(contests, "signature").where(viable).drop("smallest")
 
     def candidates(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
         """The distinct pairs from different groups that share a signature of enough reach."""
@@ -145,12 +149,15 @@ class _Index:
             side.select("signature", F.struct("doc_id", "group", "size", "reach").alias(name))
             for side, name in ((probes, "one"), (entries, "other"))
         )
-        possible = self.suffices(F.least("one.reach", "other.reach"), F.expr("one.size + other.size"))
+        possible = self.suffices(
+            F.least("one.reach", "other.reach"), F.expr("one.size + other.size")
+        )
         return (
             one.join(other, "signature")
             .where(possible & F.expr("one.group != other.group"))
             .selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-            .selectExpr("one.doc_id", "one.group", "other.doc_id other_id", "other.group other_group")
+            .select("one.doc_id", "one.group", "other.doc_id", "other.group")
+            .toDF("doc_id", "group", "other_id", "other_group")
             .distinct()
         )
 
@@ -206,7 +213,8 @@ def _measure(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     for slab in slabs(slabs(batches), "other_text"):
         texts = pa.concat_arrays([slab["text"], slab["other_text"]]).dictionary_encode()
         sets = shingle_sets(texts.dictionary, width)
-        pairs = [(sets[one], sets[other]) for one, other in texts.indices.to_numpy().reshape(2, -1).T]
-        overlaps = [len(np.intersect1d(one, other, assume_unique=True)) for one, other in pairs]
-        measured = slab.drop_columns(["text", "other_text"]).append_column("overlap", pa.array(overlaps))
-        yield measured.append_column("sizes", pa.array(len(one) + len(other) for one, other in pairs))
+        pairs = [(sets[a], sets[b]) for a, b in texts.indices.to_numpy().reshape(2, -1).T]
+        overlaps = pa.array(len(np.intersect1d(a, b, assume_unique=True)) for a, b in pairs)
+        sizes = pa.array(len(a) + len(b) for a, b in pairs)
+        compared = slab.drop_columns(["text", "other_text"])
+        yield compared.append_column("overlap", overlaps).append_column("sizes", sizes)

@@ -52,7 +52,9 @@ class LanguageFilters:
         def identify_language(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             chance = self.false_positive_rates()
             for texts in columns:
-                yield pa.concat_arrays([self._decide(texts[rows], chance) for rows in slab_slices(texts)])
+                yield pa.concat_arrays(
+                    [self._decide(texts[rows], chance) for rows in slab_slices(texts)]
+                )
 
         return identify_language(text)
 
@@ -102,7 +104,9 @@ def learn_languages(examples: DataFrame, slot_bits: int = 20) -> LanguageFilters
     index = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
     share = F.col("count") / F.lit([float(row.total) for row in totals])[index]
     shares = counts.select("gram", index.alias("index"), share.alias("share"))
-    floor = F.greatest(_HOME_SHARE * F.max("share").over(Window.partitionBy("gram")), F.lit(_RAREST))
+    floor = F.greatest(
+        _HOME_SHARE * F.max("share").over(Window.partitionBy("gram")), F.lit(_RAREST)
+    )
     hashes = [F.shiftright(F.col("gram") * m % 2**32, 32 - slot_bits) for m in _MULTIPLIERS]
     slots = shares.withColumn("floor", floor).where("share >= floor")
     slots = slots.select("index", F.explode(F.array(*hashes)).alias("slot"))
@@ -136,7 +140,8 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         groups = pa.concat_tables(tables).group_by(["lang", "gram"], use_threads=False)
-        return groups.aggregate([("count", "sum")]).rename_columns(tables[0].column_names).to_batches()
+        sums = groups.aggregate([("count", "sum")])
+        return sums.rename_columns({"count_sum": "count"}).to_batches()
 
     pending = []
     for slab in slabs(batches):

@@ -45,7 +45,9 @@ def plan_mix(
     Returns for every row, repeated ones too, the row as ``document``, its ``size``, its ``copies``
     and their ``shares``: ``source``, ``source_size``, ``target`` and ``copies`` for each of its
     sources. Null is a source like any other; a row without sources or size is never taken. The
-    choice depends only on ``seed`` and ``doc_id``. More than ``max_patterns`` patterns are an error.
+    choice depends only on ``seed`` and ``doc_id``.
+
+    The flow is solved on one row per pattern, so more than ``max_patterns`` of them are an error.
     """
     rows = documents.select(
         F.struct("*").alias("document"),
@@ -57,7 +59,7 @@ def plan_mix(
     buckets = materialise(buckets, "mix-buckets")
     sizes = buckets.groupBy("pattern").agg(F.sum("size")).orderBy("pattern").take(max_patterns + 1)
     if len(sizes) > max_patterns:
-        raise ValueError(f"the sources overlap in more than {max_patterns} ways; raise max_patterns")
+        raise ValueError(f"the sources overlap in more than max_patterns={max_patterns} ways")
 
     sizes = {tuple(pattern): words for pattern, words in sizes}
     plan = documents.sparkSession.createDataFrame(_plan(sizes, weights, budget, max_copies), _PLAN)
@@ -97,7 +99,8 @@ def _plan(sizes: Mapping[Pattern, int], weights: Weights, budget: float, max_cop
         {source: weights.get(source, 0) for source in source_sizes},
         {source: Fraction(max_copies * size) for source, size in source_sizes.items()},
     )
-    flow = route_words(sizes, {source: round(words) for source, words in targets.items()}, max_copies)
+    quotas = {source: round(words) for source, words in targets.items()}
+    flow = route_words(sizes, quotas, max_copies)
 
     def stretches(taken: Mapping[str | None, int]) -> list[tuple]:
         bounds = pairwise(accumulate(taken.values(), initial=0))

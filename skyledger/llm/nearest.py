@@ -90,7 +90,8 @@ def _window_for(placed: DataFrame, truth: DataFrame, recall: float) -> int:
     blocks = placed.where("NOT is_query").select("vec_id", "curve", "block")
     gaps = truth.join(homes, "query_id").join(blocks, ["vec_id", "curve"])
     gaps = gaps.groupBy("query_id", "vec_id").agg(F.expr("min(abs(block - home)) AS gap"))
-    return int(gaps.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY gap)").first()[0] or 0)
+    (window,) = gaps.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY gap)").first()
+    return int(window or 0)
 
 
 def _search_everywhere(vectors: DataFrame, few_queries: DataFrame, k: int) -> DataFrame:

@@ -21,7 +21,9 @@ from skyledger.scratch import materialise
 
 # Kinds of bytes whose shares of a text are among its statistics.
 _BYTE_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&<>", "|", "\n")
-_KIND_OF_BYTE = np.array([[chr(byte) in kind for kind in _BYTE_KINDS] for byte in range(256)], float)
+_KIND_OF_BYTE = np.array(
+    [[chr(byte) in kind for kind in _BYTE_KINDS] for byte in range(256)], float
+)
 _STATISTICS = len(_BYTE_KINDS) + 7
 _OUTLIER_DEVIATIONS = 6
 _CALIBRATION_BINS = 500
@@ -46,7 +48,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge ``weights`` on the ``features``, and the rising curve from their sum to a probability."""
+    """Ridge ``weights`` on the ``features``, and a rising curve from there to a probability."""
 
     features: FourierFeatures
     weights: np.ndarray
@@ -60,14 +62,16 @@ class QualityModel:
         def quality_score(column: pa.Array) -> pa.Array:
             raw = np.concatenate([self.features(part) @ self.weights for part in _matrices(column)])
             scores = np.zeros(len(column))
-            scores[column.is_valid().to_numpy(False)] = np.interp(raw, self.knots, self.probabilities)
+            scores[column.is_valid().to_numpy(False)] = np.interp(
+                raw, self.knots, self.probabilities
+            )
             return pa.array(scores)
 
         return quality_score(statistics)
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
-    """Every row's ``doc_id`` and the ``statistics`` of its whole ``text``; null if it has no word."""
+    """Every row's ``doc_id`` and the ``statistics`` of its whole ``text``, null without words."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,13 +80,14 @@ def text_statistics(documents: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "statistics": statistics})
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return materialise(texts.mapInArrow(describe, "doc_id long, statistics array<double>"), "statistics")
+    described = texts.mapInArrow(describe, "doc_id long, statistics array<double>")
+    return materialise(described, "statistics")
 
 
 def fit_quality_model(
     examples: DataFrame, frequencies: int = 128, penalty: float = 0.1, seed: int = 0
 ) -> QualityModel:
-    """Learn from all rows of ``statistics`` whose ``label`` is 0 or 1. Without any, texts score 0.5.
+    """Learn from the ``statistics`` whose ``label`` is 0 or 1. Without any, texts score 0.5.
 
     The calibration uses leave-one-out scores, which ridge regression gives in closed form, so it
     is not misled by how well the model fits its own examples.

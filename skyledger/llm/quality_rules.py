@@ -70,11 +70,13 @@ def _recurring_places(windows: Column) -> Column:
 
     def beside_a_twin(ordered: Column) -> Column:
         def is_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+            return entry["window"].isin([F.get(ordered, at + step)["window"] for step in (-1, 1)])
 
         return F.sort_array(F.filter(ordered, is_twin)["at"])
 
-    numbered = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
+    numbered = F.transform(
+        windows, lambda window, at: F.struct(window.alias("window"), at.alias("at"))
+    )
     return _let(F.sort_array(numbered), beside_a_twin)
 
 

@@ -116,10 +116,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the :func:`standard_mix` takes, beside its source's target."""
+    """How many words of each document the :func:`standard_mix` takes, and its source's target."""
     documents = read_table(spark, data_dir, "documents")
-    sized = materialise(documents.select("doc_id", "source", word_count("text").alias("size")), "sizes")
-    return standard_mix(sized, F.col("size")).selectExpr(
+    sized = documents.select("doc_id", "source", word_count("text").alias("size"))
+    return standard_mix(materialise(sized, "sizes"), F.col("size")).selectExpr(
         "document.doc_id",
         "size",
         "shares[0].source_size AS source_size",
@@ -151,7 +151,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each document and decode it again, with a digest of the ids and of the decoded text."""
+    """Encode each document and decode it again, with digests of the ids and the decoded text."""
     encoded = encode_documents(read_table(spark, data_dir, "documents"), with_decoded=True)
     return encoded.selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) ids_sha256", "sha2(decoded, 256) decoded_sha256"

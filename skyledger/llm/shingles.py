@@ -21,6 +21,8 @@ from skyledger.llm.arrays import find, flatten, offsets_of, run_offsets, slabs,
 # A ranked shingle is its key beneath its level, the binary logarithm of its document count.
 LEVEL_SHIFT = 56
 
+_SETS = "doc_id long, n_shingles long, digest binary, crowded array<struct<hash:long,count:long>>"
+
 _RANGE_SHINGLES = 2**19
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PRIME, _ROOT = 2**31 - 1, 48271
@@ -71,8 +73,7 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, n_shingles long, digest binary, crowded array<struct<hash:long,count:long>>"
-    return texts.mapInArrow(describe, schema)
+    return texts.mapInArrow(describe, _SETS)
 
 
 def range_count(sets: DataFrame) -> int:
@@ -102,7 +103,8 @@ def shared_shingles(texts: DataFrame, sets: DataFrame, width: int, ranges: int)
     )
     hot_keys, first = np.unique(_keys(hot["hash"].to_numpy().view(np.uint64), ranges), True)
     postings = texts.mapInArrow(
-        partial(_post, width, ranges, hot_keys), "range long, keys binary, doc_ids binary, salt long"
+        partial(_post, width, ranges, hot_keys),
+        "range long, keys binary, doc_ids binary, salt long",
     )
     return postings.groupBy("range", "salt").applyInArrow(
         lambda cells: _count(ranges, hot_keys, hot["count"].to_numpy()[first], cells),

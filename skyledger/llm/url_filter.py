@@ -36,16 +36,20 @@ def apply_rules(url: Column | str, rules: Sequence[UrlRule]) -> Column:
     ``#``. Both are empty if the URL is null or has no ``://``. The longest rule wins, of equally
     long ones the first, and without one both ``rule`` and ``verdict`` are null.
     """
-    parts = [F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", n) for n in (1, 2)]
+    parts = [
+        F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", n) for n in (1, 2)
+    ]
     host, path = F.translate(parts[0], string.ascii_uppercase, string.ascii_lowercase), parts[1]
     ranked = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    table = F.array(*(F.struct(*map(F.lit, (rule.host, rule.path, rule.verdict))) for rule in ranked))
+    table = F.array(
+        *(F.struct(*map(F.lit, (rule.host, rule.path, rule.verdict))) for rule in ranked)
+    )
     table = table.cast("array<struct<host:string,path:string,verdict:string>>")
 
     def judge(address: Column) -> Column:
         def fits(rule: Column) -> Column:
-            domain = F.concat(F.lit("."), address["host"]).endswith(F.concat(F.lit("."), rule["host"]))
-            return domain & address["path"].startswith(rule["path"])
+            own, ruled = (F.concat(F.lit("."), side["host"]) for side in (address, rule))
+            return own.endswith(ruled) & address["path"].startswith(rule["path"])
 
         best = F.get(F.filter(table, fits), 0)
         named = address.withField("rule", F.concat(best["host"], best["path"]))
@@ -73,7 +77,9 @@ def judge_urls(
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
     Repeated rows are returned, and counted, each time.
     """
-    urls = pages.select("page_id", unwanted.alias("flagged"), F.inline(F.array(apply_rules("url", rules))))
+    urls = pages.select(
+        "page_id", unwanted.alias("flagged"), F.inline(F.array(apply_rules("url", rules)))
+    )
     label = F.coalesce(F.col("verdict") == BLOCK, F.col("flagged"))
     shape = F.regexp_replace("path", _VARIABLE, WILDCARD)
     urls = materialise(urls.withColumns({"flagged": label, "shape": shape}), "urls")
@@ -87,7 +93,9 @@ def judge_urls(
 
     purity = (F.sum("unwanted") + smoothing / 2) / (F.sum("labelled") + smoothing)
     purities = shapes.groupBy("host", "template").agg(purity.alias("purity"))
-    learned = join_uneven(shapes.select("host", "shape", "template"), purities, ["host", "template"])
+    learned = join_uneven(
+        shapes.select("host", "shape", "template"), purities, ["host", "template"]
+    )
     verdict = F.coalesce("verdict", F.when(F.col("purity") > min_purity, BLOCK).otherwise(ALLOW))
     return urls.join(learned, ["host", "shape"]).select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity"
@@ -115,12 +123,17 @@ def path_templates(shapes: DataFrame, min_support: int, significance: float) ->
     )
     branch = ["host", "parent", "segment"]
     branches = steps.groupBy(*branch).agg(*(F.sum(name).alias(name) for name in counts))
-    forks = branches.groupBy("host", "parent").agg(*(F.sum(name).alias(f"all_{name}") for name in counts))
+    forks = branches.groupBy("host", "parent").agg(
+        *(F.sum(name).alias(f"all_{name}") for name in counts)
+    )
 
     others = F.expr("all_labelled - labelled")
-    gap = F.try_divide("unwanted", "labelled") - F.try_divide(F.expr("all_unwanted - unwanted"), others)
+    share_of_others = F.try_divide(F.expr("all_unwanted - unwanted"), others)
+    gap = F.try_divide("unwanted", "labelled") - share_of_others
     pooled = F.try_divide("all_unwanted", "all_labelled")
-    variance = pooled * (1 - pooled) * F.try_divide(F.try_divide("all_labelled", "labelled"), others)
+    variance = pooled * (1 - pooled) * F.try_divide(
+        F.try_divide("all_labelled", "labelled"), others
+    )
     alike = F.coalesce(gap * gap <= significance**2 * variance, F.col("urls") < min_support)
     name = F.when(alike & F.expr("urls < all_urls"), WILDCARD).otherwise(F.col("segment"))
     names = join_uneven(branches, forks, ["host", "parent"])

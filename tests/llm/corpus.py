@@ -30,7 +30,9 @@ def prose(words: int, seed: int, letters: str = "aeioutnsrhl") -> str:
     vocabulary = ["".join(lexicon.choices(letters, k=2 + n % 7)) for n in range(600)]
     rng = random.Random(seed)
     chosen = rng.choices(vocabulary, [1 / (rank + 3) for rank in range(600)], k=words)
-    return "".join(word + rng.choices([" ", ", ", ". ", ".\n"], [24, 2, 2, 1])[0] for word in chosen)
+    return "".join(
+        word + rng.choices([" ", ", ", ". ", ".\n"], [24, 2, 2, 1])[0] for word in chosen
+    )
 
 
 def edited(text: str, edits: int, seed: int) -> str:

@@ -38,7 +38,7 @@ def brute_force_groups(texts):
 
 @pytest.fixture(scope="module")
 def texts():
-    """Copies, a crowd of near copies, chains, and texts that share a passage without being alike."""
+    """Copies, a crowd of near copies, chains, and unlike texts that share a passage."""
     base, passage, long = prose(150, 0), prose(60, 1), prose(30_000, 2)
     numbers = [f"w{n}" for n in range(400)]
     corpus = [
@@ -59,10 +59,14 @@ def texts():
 def test_similar_sets_share_a_signature_that_reaches_their_overlap(threshold, levels):
     rng, sets = random.Random(1), {}
     for size in (1, 2, 3, 5, 8, 13, 24, 50, 95, 200):
-        pool = [rng.choice(levels) << shingles.LEVEL_SHIFT | rng.getrandbits(40) for _ in range(size)]
+        pool = [
+            rng.choice(levels) << shingles.LEVEL_SHIFT | rng.getrandbits(40) for _ in range(size)
+        ]
         for _ in range(25):
             sets[len(sets)] = frozenset(rng.sample(pool, rng.randint(-(-size * 2 // 3), size)))
-    sizes = pa.table({"doc_id": list(sets), "n_shingles": [len(tokens) for tokens in sets.values()]})
+    sizes = pa.table(
+        {"doc_id": list(sets), "n_shingles": [len(tokens) for tokens in sets.values()]}
+    )
     owners, ranked = np.array([(n, token) for n, tokens in sets.items() for token in tokens]).T
     cells = pa.table({"doc_ids": [owners.tobytes()], "ranked": [ranked.tobytes()]})
     reach = {
@@ -89,7 +93,9 @@ def test_pairs_are_all_links_between_different_sets(documents_of, texts):
     first = {tokens: doc_id for doc_id, tokens in sorted(sets.items(), reverse=True) if tokens}
     expected = all_links({doc_id: tokens for tokens, doc_id in first.items()}, Fraction(3, 5))
     assert_same_rows(links, [(*pair, similarity) for pair, similarity in expected.items()])
-    assert_same_rows(members, [(n, len(tokens), first.get(tokens, n)) for n, tokens in sets.items()])
+    assert_same_rows(
+        members, [(n, len(tokens), first.get(tokens, n)) for n, tokens in sets.items()]
+    )
 
 
 def test_a_crowd_of_near_copies_costs_one_comparison_each(documents_of, monkeypatch):

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import quality_rules
-from skyledger.llm.quality_model import FourierFeatures, fit_quality_model, isotonic_curve, text_statistics
+from skyledger.llm.quality_model import (
+    FourierFeatures,
+    fit_quality_model,
+    isotonic_curve,
+    text_statistics,
+)
 from skyledger.llm.quality_rules import Rule
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, WORD, prose
@@ -17,7 +22,9 @@ from tests.llm.corpus import ODD_TEXTS, WORD, prose
 JUNK = {
     "too_short": lambda text: text[:20],
     "repeated_phrases": lambda text: text[:300] * 3,
-    "repeated_lines": lambda text: "\n".join(f"menu\nhome\nitem{n}" for n in range(len(text) // 20)),
+    "repeated_lines": lambda text: "\n".join(
+        f"menu\nhome\nitem{n}" for n in range(len(text) // 20)
+    ),
     "symbols": lambda text: text.replace(" ", " | "),
     "shouting": str.upper,
     "long_words": lambda text: " ".join(word * 9 for word in text.split()),
@@ -29,7 +36,9 @@ def base_measures(text):
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = {n + ahead for n, window in enumerate(windows) if counts[window] > 1 for ahead in range(5)}
+    repeated = {
+        n + ahead for n, window in enumerate(windows) if counts[window] > 1 for ahead in range(5)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -72,7 +81,9 @@ def test_the_cheaper_of_two_equal_rules_goes_first(documents_of):
 
 
 def test_the_cascade_stops_at_the_first_rejection(documents_of):
-    rules = [Rule("empty", lambda m: m["n_words"] == 0), Rule("sparse", lambda m: 1 / m["n_words"] > 1)]
+    rules = [
+        Rule("empty", lambda m: m["n_words"] == 0), Rule("sparse", lambda m: 1 / m["n_words"] > 1)
+    ]
     kept = quality_rules.passes(rules, quality_rules.measures_of(F.col("text")))
     assert_same_rows(documents_of(["", "a b"]).select("doc_id", kept), [(0, False), (1, True)])
 
@@ -96,7 +107,9 @@ def test_classifier_tells_junk_that_it_has_not_seen(documents_of):
     texts = [text if n % 2 else ruins[n // 2 % len(ruins)](text) for n, text in enumerate(texts)]
     odd = documents_of([*ODD_TEXTS, prose(200_000, 0)], doc_id=[None] * (len(ODD_TEXTS) + 1))
     statistics = text_statistics(documents_of(texts).union(odd))
-    model = fit_quality_model(statistics.withColumn("label", F.expr("if(doc_id % 5 > 0, doc_id % 2, NULL)")))
+    model = fit_quality_model(
+        statistics.withColumn("label", F.expr("if(doc_id % 5 > 0, doc_id % 2, NULL)"))
+    )
     scores = statistics.select("doc_id", model.score("statistics")).collect()
 
     held_out = [(score >= 0.7) == n % 2 for n, score in scores if n is not None and n % 5 == 0]

@@ -53,7 +53,11 @@ def test_quality_scores_on_held_out_labels(spark, sample_dir, texts, quality):
 def test_token_digests(spark, sample_dir, texts, tokenizer):
     ids = {doc_id: ids_of(tokenizer, text) for doc_id, text in texts.items()}
     expected = [
-        (n, len(ids[n]), *(hashlib.sha256(data).hexdigest() for data in (packed(ids[n]), text.encode())))
+        (
+            n,
+            len(ids[n]),
+            *(hashlib.sha256(data).hexdigest() for data in (packed(ids[n]), text.encode())),
+        )
         for n, text in texts.items()
     ]
     assert_same_rows(queries.token_digests(spark, sample_dir), expected)

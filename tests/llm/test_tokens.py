@@ -10,7 +10,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from skyledger.llm.arrays import flatten
-from skyledger.llm.chunked_bpe import chunk_offsets, decode_documents, encode_documents, repair_joins
+from skyledger.llm.chunked_bpe import (
+    chunk_offsets,
+    decode_documents,
+    encode_documents,
+    repair_joins,
+)
 from skyledger.llm.grammar import compress
 from skyledger.llm.token_store import read_token_store, write_token_store
 from skyledger.llm.vocabulary import TOKEN_ID, Vocabulary
@@ -109,7 +114,9 @@ def test_grammar_is_small_and_expands_at_any_position(ids, most_symbols):
         assert grammar.expand(start, stop).tolist() == ids[start:stop]
 
 
-def test_store_returns_every_document_at_its_place(spark, configure, tmp_path, documents_of, tokenizer):
+def test_store_returns_every_document_at_its_place(
+    spark, configure, tmp_path, documents_of, tokenizer
+):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = [*ODD_TEXTS, prose(400_000, 0), *(prose(200, n % 7) for n in range(60))]
     by_id = dict(zip(random.Random(5).sample(range(-500, 500), len(texts)), texts, strict=True))
@@ -118,9 +125,13 @@ def test_store_returns_every_document_at_its_place(spark, configure, tmp_path, d
     path = str(tmp_path / "store")
     write_token_store(documents, path, end_id=2, shard_tokens=1000)
 
-    ids = {n: [*ids_of(tokenizer, text), 2] for n, text in sorted((by_id | {first_id: "b"}).items())}
+    ids = {
+        n: [*ids_of(tokenizer, text), 2] for n, text in sorted((by_id | {first_id: "b"}).items())
+    }
     starts = accumulate(map(len, ids.values()), initial=0)
-    expected = [(n, start, len(ids[n]), packed(ids[n])) for n, start in zip(ids, starts, strict=False)]
+    expected = [
+        (n, start, len(ids[n]), packed(ids[n])) for n, start in zip(ids, starts, strict=False)
+    ]
     assert_same_rows(read_token_store(spark, path), expected)
     middle = [row for row in expected if -100 <= row[0] <= 150]
     assert_same_rows(read_token_store(spark, path, (-100, 150)), middle)

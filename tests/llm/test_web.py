@@ -16,24 +16,54 @@ PAGES = "page_id long, url string, bad boolean, host string, verdict string"
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<h1>Title</h1><p>one\n  <b>t</b>wo <p>three<br>four<br><br>five", "Title\n\none two\n\nthree\nfour\n\nfive"),
+        (
+            "<h1>Title</h1><p>one\n  <b>t</b>wo <p>three<br>four<br><br>five",
+            "Title\n\none two\n\nthree\nfour\n\nfive",
+        ),
         ("<div>a<div>b</div></div><span>c</span> <i> d</i>", "a\nb\nc d"),
         ("<p><b>a<br><p>b</p>c</p>d", "a\n\nb\n\nc\n\nd"),
         ("<head><title>t</title><style>p{}</style><script>'</p><p>x'</SCRIPT ><p>seen", "seen"),
-        ("<!DOCTYPE html><!-- <p>no --><!-->a<?php x ?> 1 < 2 <a href='x>y' b=c>b</a><p", "a 1 < 2 b"),
-        ("&lt;p&gt; &amp;amp; &copy &#233;&#x41; &nope; a&nbsp; b", "<p> &amp; © éA &nope; a\xa0 b"),
-        ("<p hidden>a<p>b<div style='color:red; DISPLAY: none'>c<p>d</div><template>e</template>", "b"),
+        (
+            "<!DOCTYPE html><!-- <p>no --><!-->a<?php x ?> 1 < 2 <a href='x>y' b=c>b</a><p",
+            "a 1 < 2 b",
+        ),
+        (
+            "&lt;p&gt; &amp;amp; &copy &#233;&#x41; &nope; a&nbsp; b",
+            "<p> &amp; © éA &nope; a\xa0 b",
+        ),
+        (
+            "<p hidden>a<p>b<div style='top:0; DISPLAY: none'>c<p>d</div><template>e</template>",
+            "b",
+        ),
         ("<div style=visibility:hidden>a<b style='visibility: visible'>b</b>c</div>", "b"),
         ("<b hidden>a<p>b</b>c</p>d", "bc\n\nd"),
-        ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
+        (
+            "<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>",
+            "a\nc",
+        ),
         ("<svg><title/><path/><text>a</text></svg><div style=display:inline>b</div>", "ab"),
         ("<pre>\n  x = 1\n\n  y</pre>z", "  x = 1\n\n  y\n\nz"),
         ("<ul><li>a<li><p>b<br>c</p><li></ul>d", "- a\n- b\n  c\n\nd"),
-        ("<ol start=9><li>a<ul><li>b<li>c</ul><li hidden>x<li>d</ol>", "9. a\n   - b\n   - c\n10. d"),
-        ("<dl><dt>term<dd>meaning<dt>next</dl><blockquote>q</blockquote>", "term\n  meaning\nnext\n\n  q"),
-        ("<table><caption>c</caption><th>name<th>n<tr><td>x<td>10</table>", "c\nname | n\nx    | 10"),
-        ("<table><tr><td rowspan=2>a<td>b<tr><td>cc<tr><td colspan=2>d<td>e", "a | b\n  | cc\nd |    | e"),
-        ("<table>stray<tr hidden><td>x<tr><td>a<br>bb<td><table><td>c<td>d</table>", "stray\na  | c | d\nbb"),
+        (
+            "<ol start=9><li>a<ul><li>b<li>c</ul><li hidden>x<li>d</ol>",
+            "9. a\n   - b\n   - c\n10. d",
+        ),
+        (
+            "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>q</blockquote>",
+            "term\n  meaning\nnext\n\n  q",
+        ),
+        (
+            "<table><caption>c</caption><th>name<th>n<tr><td>x<td>10</table>",
+            "c\nname | n\nx    | 10",
+        ),
+        (
+            "<table><tr><td rowspan=2>a<td>b<tr><td>cc<tr><td colspan=2>d<td>e",
+            "a | b\n  | cc\nd |    | e",
+        ),
+        (
+            "<table>stray<tr hidden><td>x<tr><td>a<br>bb<td><table><td>c<td>d</table>",
+            "stray\na  | c | d\nbb",
+        ),
         ("<td>no</td> table</body></html> after", "no table after"),
     ],
 )
@@ -42,7 +72,15 @@ def test_rendering(html, text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>x ", "<ul><li>x ", "<b><p>x </i>", "<table><td>x ", "x <td colspan=999>", "<b><div>x </b>"]
+    "unit",
+    [
+        "<div>x ",
+        "<ul><li>x ",
+        "<b><p>x </i>",
+        "<table><td>x ",
+        "x <td colspan=999>",
+        "<b><div>x </b>",
+    ],
 )
 def test_deep_markup_loses_no_word(unit):
     assert render("<table>" + unit * 5000).split().count("x") == 5000
@@ -69,7 +107,9 @@ def test_every_row_gets_a_text(spark):
 
 def test_the_longest_fitting_rule_wins(spark):
     cases = {
-        "https://A.Example.ORG/en/12?q=/es/": ("a.example.org", "/en/12", "example.org/en/1", "block"),
+        "https://A.Example.ORG/en/12?q=/es/": (
+            "a.example.org", "/en/12", "example.org/en/1", "block"
+        ),
         "http://example.org/en/21#x": ("example.org", "/en/21", "org/", "allow"),
         "http://myexample.org/es/": ("myexample.org", "/es/", "org/", "allow"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
