@@ -1,10 +1,14 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage works on all that the one before it kept, and all but the last return rows of the
-documents table. :func:`run` stores every stage's result in the shared scratch folder, so a lost
+documents table. :func:`run` stores the rows between stages in the shared scratch folder, so a lost
 executor costs no more than its own tasks.
+
+    python corpus_pipeline.py --data FOLDER --output FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.chunked_bpe import encode_documents
@@ -14,7 +18,8 @@ from skyledger.llm.language import keep_identified, learn_languages
 from skyledger.llm.mixing import mixed_documents
 from skyledger.llm.quality_rules import keep_passing
 from skyledger.llm.queries import read_table, standard_mix
-from skyledger.scratch import materialise
+from skyledger.scratch import materialise, release_scratch
+from skyledger.session import build_session
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +59,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` of a data folder through all :data:`STAGES`."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last_stage) = STAGES
+    for name, stage in earlier:
         docs = materialise(stage(spark, docs, sf_dir), name)
-    return docs
+    return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    try:
+        run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+    finally:
+        release_scratch()
+
+
+if __name__ == "__main__":
+    main()
