@@ -1,14 +1,17 @@
 """Scores for faults that pass the range rules, learned from each site and its neighbours."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.climate import PERCENTILE_ACCURACY
+from skyledger.analytics.series import frozen_runs, with_run_length
 from skyledger.analytics.site_models import daily_cycles
+from skyledger.functions.geo import cartesian_km, is_located
 from skyledger.functions.times import day_angle, floor_time
-from skyledger.operators.neighbours import NEIGHBOUR_KM, neighbour_medians
+from skyledger.operators.neighbours import NEIGHBOUR_KM
 from skyledger.operators.plan_shaping import join_uneven
-from skyledger.operators.sequences import in_time_blocks
 from skyledger.scratch import materialise
 
 # A site starts out as if it had been seen this many times, off by a degree and repeating once.
@@ -17,8 +20,6 @@ _PRIOR_OBSERVATIONS = 24
 _SPREAD_PER_MEDIAN_GAP = 1.4826
 # Temperatures are reported with this many decimals.
 _DECIMALS = 1
-# How far back an equal reading counts as having been repeated.
-_REPEAT_MINUTES = 360
 
 
 def fault_scores(
@@ -27,40 +28,54 @@ def fault_scores(
     """Score every one of ``readings.observations``, on a scale like standard deviations.
 
     * ``history_score``: its distance from ``normal_temperature``, the site's own daily cycle.
-    * ``neighbour_score``: its distance from the neighbours' median, less the site's usual offset.
+    * ``neighbour_score``: its distance from the neighbours' mean, less the site's usual offset.
     * ``bias_score``: that offset, against the gaps between neighbours anywhere.
-    * ``stillness_score``: how unlikely it is at this site to repeat the readings before it.
+    * ``stillness_score``: how unlikely the whole run of equal readings is that it continues.
 
     A passing front raises only the first, while a spike raises the first two. So ``fault_score``
     takes the lesser of those, or the bias or stillness if greater. Without neighbours, the two
     scores that need them are null.
     """
-    observed = materialise(_with_repeats(observations), "observed")
-    observed = observed.withColumn("hour", floor_time(F.col("time_utc"), "1 hour"))
-    # Hourly means keep the readings' own resolution, so that many sites share each value.
-    hourly = observed.groupBy("site_id", F.col("hour").alias("time_utc")).agg(
-        F.round(F.avg("temperature"), _DECIMALS).alias("temperature")
-    )
-    medians = neighbour_medians(hourly, sites, radius_km).selectExpr(
-        "site_id", "time_utc AS hour", "neighbour_median"
+    observed = observations.select("site_id", "time_utc", "temperature", "windspeed")
+    observed = materialise(observed, "observed")
+    hourly = observed.withColumn("hour", floor_time(F.col("time_utc"), "1 hour"))
+    means = _neighbour_means(hourly, sites, radius_km)
+    compared = _with_normal(hourly).join(means, ["site_id", "hour"], "left")
+    compared = with_run_length(compared, frozen_runs(observed, 2, 0)).selectExpr(
+        "site_id",
+        "time_utc",
+        "temperature",
+        "coalesce(run_length - 1, 0) AS repeats",
+        "normal_temperature",
+        "neighbour_mean",
     )
-    compared = _with_normal(observed).join(medians, ["site_id", "hour"], "left").drop("hour")
     return _scored(materialise(compared, "compared"))
 
 
-def _with_repeats(observations: DataFrame) -> DataFrame:
-    """Count how many of the two readings just before have the same temperature and wind speed."""
-    copies, window = in_time_blocks(observations, before=_REPEAT_MINUTES)
-    values, minute = F.struct("temperature", "windspeed"), F.col("minute")
-    once, twice = (
-        (F.lag(values, n).over(window) == values)
-        & (minute - F.lag(minute, n).over(window) <= _REPEAT_MINUTES)
-        for n in (1, 2)
+def _neighbour_means(hourly: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Per site and hour, the mean of the other sites' mean temperatures in the cells around it.
+
+    Space is cut into cubes, and a site's neighbours are those in the 27 that surround it, which
+    reach ``radius_km`` from the middle of its own. Each cube is summed once an hour, so the work
+    grows with the readings however crowded the sites are.
+    """
+    axes = cartesian_km(F.col("lat"), F.col("lon"))
+    cells = (F.floor(value * 1.5 / radius_km).alias(axis) for axis, value in axes.items())
+    placed = hourly.groupBy("site_id", "hour").agg(F.avg("temperature").alias("own"))
+    placed = placed.join(sites.where(is_located()).select("site_id", *cells), "site_id")
+    placed = materialise(placed, "placed")
+
+    occupied = placed.select(*axes).distinct()
+    steps = ", ".join(map(str, product((-1, 0, 1), repeat=3)))
+    rings = occupied.selectExpr("struct(x, y, z) AS cell", f"inline(array({steps})) AS (i, j, k)")
+    rings = rings.selectExpr("cell", "cell.x + i AS x", "cell.y + j AS y", "cell.z + k AS z")
+    sums = placed.groupBy(*axes, "hour").agg(
+        F.sum("own").alias("total"), F.count("*").alias("sites")
     )
-    return (
-        copies.withColumn("repeats", F.when(once & twice, 2).when(once, 1).otherwise(0))
-        .where("own")
-        .select("site_id", "time_utc", "temperature", "repeats")
+    around = sums.join(rings, list(axes)).groupBy("cell.x", "cell.y", "cell.z", "hour")
+    around = around.agg(F.sum("total").alias("total"), F.sum("sites").alias("sites"))
+    return join_uneven(placed, around, [*axes, "hour"]).selectExpr(
+        "site_id", "hour", "try_divide(total - own, sites - 1) AS neighbour_mean"
     )
 
 
@@ -79,13 +94,14 @@ def _scored(compared: DataFrame) -> DataFrame:
         squares = F.coalesce(F.var_pop(difference), F.lit(0.0)) * count
         return F.sqrt((squares + _PRIOR_OBSERVATIONS) / (count + _PRIOR_OBSERVATIONS))
 
-    miss, gap = F.expr("temperature - normal_temperature"), F.expr("temperature - neighbour_median")
+    miss, gap = F.expr("temperature - normal_temperature"), F.expr("temperature - neighbour_mean")
+    # A run counts once, so that a long freeze does not make repeating look normal.
+    runs = F.expr("coalesce(sum(try_divide(1, repeats)), 0)")
     habits = compared.groupBy("site_id").agg(
         usual(miss).alias("usual_miss"),
         usual(gap).alias("usual_gap"),
         F.avg(gap).alias("offset"),
-        # First repeats only, so that a long freeze does not make repeating look normal.
-        F.expr(f"(count_if(repeats = 1) + 1) / (count(*) + {_PRIOR_OBSERVATIONS}) AS repeat_rate"),
+        ((runs + 1) / (F.count("*") + _PRIOR_OBSERVATIONS)).alias("repeat_rate"),
     )
     # A median, so that the biased sites do not widen the scale that they are measured on.
     median_gap = F.percentile_approx(F.abs(gap), 0.5, PERCENTILE_ACCURACY)

@@ -1,22 +1,45 @@
 """Issuing forecasts, and testing them on days that the models have not seen.
 
-A backtest splits the observations at its cut-off before anything else, so training cannot see a
+A backtest splits the archive at its cut-off before anything else, so training cannot see a
 later one, and returns each forecast beside what then happened.
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.forecast_models import RainModel, TemperatureModel
 from skyledger.functions.labels import is_wet
-from skyledger.functions.times import epoch_seconds, parse_minute, time_literal
+from skyledger.functions.times import epoch_seconds, parse_minute
 from skyledger.operators import readings
 from skyledger.operators.revisions import newest_rows
 from skyledger.operators.sequences import with_later_observation
 from skyledger.scratch import materialise
 
+_MODEL_INPUTS = ("site_id", "time_utc", "temperature", "weathercode", "lat", "lon")
+
+
+class Split(NamedTuple):
+    """The observations before a cut-off, and those from it on."""
+
+    past: DataFrame
+    future: DataFrame
+
+
+def split_at(archive: DataFrame, cutoff: datetime) -> Split:
+    """Valid times sort as text, so the scan of each side can skip the other's files."""
+    is_past = F.col("time_text") < cutoff.isoformat().removesuffix(":00")
+    return Split(*(readings.observations(archive.where(side)) for side in (is_past, ~is_past)))
+
+
+def backtest_skill(archive: DataFrame, sites: DataFrame, cutoff: datetime) -> DataFrame:
+    """The :func:`daily_skill` of both models. Each side of the cut-off is read once for the two."""
+    sides = (side.select(*_MODEL_INPUTS) for side in split_at(archive, cutoff))
+    split = Split(*(materialise(side, "observations") for side in sides))
+    return daily_skill(temperature_forecasts(split, sites), rain_forecasts(split))
+
 
 def latest_forecasts(archive: DataFrame, sites: DataFrame) -> DataFrame:
     """Learn from the whole archive, and forecast from each site's newest observation.
@@ -25,8 +48,7 @@ def latest_forecasts(archive: DataFrame, sites: DataFrame) -> DataFrame:
     """
     is_premature = epoch_seconds(parse_minute(F.col("time_text"))) > F.col("fetched_epoch")
     observed = readings.observations(archive.where(~is_premature.eqNullSafe(True)))
-    inputs = ("site_id", "time_utc", "temperature", "weathercode", "lat", "lon")
-    observations = materialise(observed.select(*inputs), "observations")
+    observations = materialise(observed.select(*_MODEL_INPUTS), "observations")
     newest = newest_rows(observations, ["site_id"], ["time_utc"])
     with_temperature = TemperatureModel.fit(observations, sites).predict(newest, sites)
     return RainModel.fit(observations).predict(with_temperature).selectExpr(
@@ -38,9 +60,9 @@ def latest_forecasts(archive: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def temperature_forecasts(observations: DataFrame, sites: DataFrame, cutoff: datetime) -> DataFrame:
-    """Backtest the temperature model on ``readings.observations``."""
-    past, future = _split(observations, cutoff)
+def temperature_forecasts(split: Split, sites: DataFrame) -> DataFrame:
+    """Backtest the temperature model."""
+    past, future = split
     model = TemperatureModel.fit(past, sites)
     examples = with_later_observation(future, model.ahead_minutes, "temperature")
     return model.predict(examples, sites).selectExpr(
@@ -52,9 +74,9 @@ def temperature_forecasts(observations: DataFrame, sites: DataFrame, cutoff: dat
     )
 
 
-def rain_forecasts(observations: DataFrame, cutoff: datetime) -> DataFrame:
-    """Backtest the rain model on ``readings.observations``."""
-    past, future = _split(observations, cutoff)
+def rain_forecasts(split: Split) -> DataFrame:
+    """Backtest the rain model."""
+    past, future = split
     model = RainModel.fit(past)
     examples = with_later_observation(future, model.ahead_minutes, "weathercode")
     return model.predict(examples).select(
@@ -94,8 +116,3 @@ def daily_skill(temperature: DataFrame, rain: DataFrame) -> DataFrame:
         "avg(int(actual_wet)) * (1 - avg(int(actual_wet)))",
     )
     return warmth.union(wetness).withColumn("skill", 1 - F.try_divide("error", "baseline_error"))
-
-
-def _split(observations: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    is_past = F.col("time_utc") < time_literal(cutoff)
-    return observations.where(is_past), observations.where(~is_past)

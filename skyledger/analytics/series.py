@@ -61,6 +61,20 @@ def frozen_runs(
     )
 
 
+def with_run_length(observations: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add ``run_length``, the size of the one of :func:`frozen_runs` that an observation continues.
+
+    It is null for a run's first observation, and outside the runs.
+    """
+    blocks = F.explode(F.sequence(_time_block("started_utc"), _time_block("ended_utc")))
+    runs = runs.select(F.struct("*").alias("run"), blocks.alias("block"))
+    continues = (_time_block("time_utc") == F.col("block")) & F.expr(
+        "site_id = run.site_id AND time_utc > run.started_utc AND time_utc <= run.ended_utc"
+    )
+    matched = observations.join(runs, continues, "left")
+    return matched.select(*observations.columns, F.col("run.observations").alias("run_length"))
+
+
 def resample(
     observations: DataFrame, step_minutes: int = 15, max_gap_minutes: int = 180
 ) -> DataFrame:

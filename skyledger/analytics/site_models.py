@@ -1,5 +1,8 @@
 """Models of what is normal at each site. Every function takes ``readings.observations``."""
 
+import math
+from itertools import count
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,7 +14,6 @@ from skyledger.scratch import materialise
 _CLIMATE_FEATURES = ("avg_temperature", "temperature_spread", "avg_windspeed")
 # Features that agree to this many decimals differ by floating-point noise only.
 _FEATURE_DECIMALS = 10
-_CLUSTERING_ATTEMPTS = 10
 
 
 def daily_cycles(
@@ -74,18 +76,30 @@ def climate_clusters(
         return profiles.withColumn("cluster_id", F.lit(0))
 
     points = points.withColumn("features", array_to_vector(F.col("point")))
-    # An unlucky start leaves a cluster empty; another seed cures that.
-    for seed in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed, initSteps=2 + seed, tol=1e-3).fit(points)
-        assigned = model.transform(points)
-        lowest_sites = dict(assigned.groupBy("prediction").agg(F.min("site_id")).collect())
-        if len(lowest_sites) == clusters:
+    assigned = KMeans(k=clusters, seed=0, tol=1e-3).fit(points).transform(points)
+    extremes = [
+        F.min("site_id").alias("site"), F.min("point").alias("a"), F.max("point").alias("b")
+    ]
+    for unused in count(clusters):
+        found = assigned.groupBy("prediction").agg(*extremes).orderBy("site").collect()
+        if len(found) == clusters:
             break
-    in_order = F.lit(sorted(lowest_sites, key=lowest_sites.get))
+        # An unlucky start has left a cluster empty. It gets one half of the widest of the others.
+        widest = max(found, key=lambda row: math.dist(row.a, row.b))
+        moves = (F.col("prediction") == widest.prediction) & (_gap(widest.b) < _gap(widest.a))
+        assigned = assigned.withColumn(
+            "prediction", F.when(moves, unused).otherwise(F.col("prediction"))
+        )
+    in_order = F.lit([row.prediction for row in found])
     cluster_id = F.array_position(in_order, F.col("prediction")).cast("int") - 1
     return assigned.select(*profiles.columns, cluster_id.alias("cluster_id"))
 
 
+def _gap(other: list[float]) -> Column:
+    """The squared distance from a row's ``point`` to another."""
+    return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(other))
+
+
 def _standardised(profiles: DataFrame) -> Column:
     """The features as an array of z-scores, 0 for a constant feature."""
     features = [F.round(name, _FEATURE_DECIMALS) for name in _CLIMATE_FEATURES]

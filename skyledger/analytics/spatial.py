@@ -95,8 +95,8 @@ def networks(sites: DataFrame, hop_km: float = 15) -> DataFrame:
     reached = materialise(reached, "reached")
 
     edges = reached.where("sites > 0").selectExpr("tile AS src", "other AS dst").distinct()
-    components = materialise(connected_components(edges).withColumnRenamed("node", "tile"), "networks")
-    placed = tiling.sites.join(components, "tile")
+    components = materialise(connected_components(edges), "networks")
+    placed = tiling.sites.join(components.withColumnRenamed("node", "tile"), "tile")
     totals = placed.groupBy("component").agg(
         F.min("site_id").alias("network_id"), F.count("*").alias("network_size")
     )

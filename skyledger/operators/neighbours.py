@@ -42,7 +42,8 @@ def neighbour_medians(
     placed = materialise(placed, "placed").withColumn("day", F.col("time_utc").cast("date"))
 
     # A tile's positions have no time, and so sort before all that is sent to it.
-    headers = placed.select("tile", "day").distinct().join(tiling.tiles.drop("box", "sites"), "tile")
+    tile_days = placed.select("tile", "day").distinct()
+    headers = tile_days.join(tiling.tiles.select("tile", "positions"), "tile")
     ranks = (
         deliveries(placed, tiling)
         .unionByName(headers, allowMissingColumns=True)
@@ -72,8 +73,8 @@ def deliveries(placed: DataFrame, tiling: Tiling) -> DataFrame:
     to_all = sent.groupBy("other", *reading).count().join(tiling.contacts.where("whole"), "other")
     rims = tiling.contacts.where("NOT whole").join(tiling.tiles.select("tile", "box"), "tile")
     to_some = sent.groupBy("other", *reading, *AXES).count().join(rims, "other")
-    to_some = to_some.where(touches_box(tiling.reach))
-    return to_some.unionByName(to_all, allowMissingColumns=True).select("tile", *reading, *AXES, "count")
+    both = to_some.where(touches_box(tiling.reach)).unionByName(to_all, allowMissingColumns=True)
+    return both.select("tile", *reading, *AXES, "count")
 
 
 def _middle_ranks(reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +140,7 @@ def _tally(unfinished: np.ndarray, counts: pa.RecordBatch, in_reach: np.ndarray)
     tallies["time_utc"][tally] = times
 
     def running_counts(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One running sum over the counts for each position in turn, and its value at each tally."""
+        """One running sum of the counts for each position in turn, and its value at each tally."""
         weights = in_reach.compress(chosen, axis=1) * counts["count"].to_numpy()[chosen]
         running = np.append(0, weights.cumsum())
         edges = tally[chosen].searchsorted(np.arange(len(tallies) + 1))

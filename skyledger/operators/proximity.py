@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import cartesian_km, chord_km, is_located
 from skyledger.operators.numbering import with_sparse_rank
-from skyledger.operators.plan_shaping import join_uneven
 from skyledger.scratch import materialise
 
 AXES = "xyz"

@@ -126,23 +126,24 @@ def forecast_temperature(
     spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
 ) -> DataFrame:
     """Three-hour temperature forecasts from the cut-off on, learned before it."""
-    observed, sites = _observed(spark, data_dir), _sites(spark, data_dir)
-    return forecasts.temperature_forecasts(observed, sites, cutoff)
+    split = forecasts.split_at(load(spark, data_dir, "reading_archive"), cutoff)
+    return forecasts.temperature_forecasts(split, _sites(spark, data_dir))
 
 
 def forecast_rain(
     spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
 ) -> DataFrame:
     """One-hour rain probabilities from the cut-off on, learned before it."""
-    return forecasts.rain_forecasts(_observed(spark, data_dir), cutoff)
+    split = forecasts.split_at(load(spark, data_dir, "reading_archive"), cutoff)
+    return forecasts.rain_forecasts(split)
 
 
 def forecast_skill_by_day(
     spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
 ) -> DataFrame:
     """How much better than a naive guess both forecasts are, on each day from the cut-off on."""
-    temperature = forecast_temperature(spark, data_dir, cutoff)
-    return forecasts.daily_skill(temperature, forecast_rain(spark, data_dir, cutoff))
+    archive = load(spark, data_dir, "reading_archive")
+    return forecasts.backtest_skill(archive, _sites(spark, data_dir), cutoff)
 
 
 def issue_site_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,11 @@ def hourly(table_of):
     return build
 
 
+def split(observed, cutoff):
+    is_past = F.col("time_utc") < time_literal(cutoff)
+    return forecasts.Split(observed.where(is_past), observed.where(~is_past))
+
+
 def pairs_from_cutoff(observed, hours):
     rows = {(row.site_id, row.time_utc): row for row in observed.collect()}
     ahead = timedelta(hours=hours)
@@ -80,8 +85,8 @@ def test_forecasts_ignore_what_happens_later(spark, sample_dir, observed):
 
     def first_forecasts(rows):
         results = [
-            forecasts.temperature_forecasts(rows, sites, CUTOFF),
-            forecasts.rain_forecasts(rows, CUTOFF),
+            forecasts.temperature_forecasts(split(rows, CUTOFF), sites),
+            forecasts.rain_forecasts(split(rows, CUTOFF)),
         ]
         issued = [result.where(F.col("issued_utc") == time_literal(CUTOFF)) for result in results]
         return [(row.site_id, row[-1]) for result in issued for row in result.collect()]
@@ -93,15 +98,15 @@ def test_forecasts_ignore_what_happens_later(spark, sample_dir, observed):
 
 def test_forecasts_without_any_history_stay_neutral(hourly, table_of):
     rows = hourly({(1, 0): 10.0, (1, 1): 12.0, (1, 3): 15.0})
-    temperature = forecasts.temperature_forecasts(rows, table_of("poll_sites", []), START)
+    temperature = forecasts.temperature_forecasts(split(rows, START), table_of("poll_sites", []))
     assert_same_rows(temperature, [(1, START, 10.0, 15.0, 10.0)])
-    assert_same_rows(forecasts.rain_forecasts(rows, START), [(1, START, False, 0.5)])
+    assert_same_rows(forecasts.rain_forecasts(split(rows, START)), [(1, START, False, 0.5)])
 
 
 @pytest.mark.parametrize("warming", [0, 1])
 def test_temperature_forecast_from_uninformative_history(hourly, table_of, warming):
     rows = hourly({(1, hour): 10.0 + warming * hour for hour in range(10)})
-    result = forecasts.temperature_forecasts(rows, table_of("poll_sites", []), at(6 * 60))
+    result = forecasts.temperature_forecasts(split(rows, at(6 * 60)), table_of("poll_sites", []))
     assert [math.isfinite(row.predicted_temperature) for row in result.collect()] == [True]
 
 
@@ -204,7 +209,7 @@ def test_fault_scores_single_out_planted_faults(hourly, table_of):
     for keys, shift in ((front, -8), (spikes, 7), (biased, 7)):
         for key in keys:
             temperatures[key] += shift
-    frozen = {(3, hour) for hour in range(152, 160)}
+    frozen = {(3, hour) for hour in range(151, 160)}
     temperatures.update({(3, hour): temperatures[3, 150] for hour in range(150, 160)})
     is_frozen = (F.col("site_id") == 3) & (F.col("temperature") == temperatures[3, 150])
     gusts = F.abs(F.hash("site_id", "time_utc") % 1000) / 100
@@ -216,4 +221,5 @@ def test_fault_scores_single_out_planted_faults(hourly, table_of):
     scores = {(r.site_id, (r.time_utc - START) // timedelta(hours=1)): r.fault_score for r in rows}
     faults = spikes | biased | frozen
     assert len(rows) == len(scores) == len(temperatures)
+    assert [row.repeats for row in rows if row.repeats] == [9] * 9
     assert min(map(scores.get, faults)) > max(map(scores.get, scores.keys() - faults))

@@ -71,6 +71,12 @@ def test_rankings_are_cut_before_the_shuffle(spark, edge_dir, query):
     assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, edge_dir)))
 
 
+def test_backtest_pushes_its_cutoff_into_the_scan(spark, edge_dir, capsys):
+    weather.forecast_rain(spark, edge_dir).explain("formatted")
+    pushed = re.search("PushedFilters: (.*)", capsys.readouterr().out)[1]
+    assert "GreaterThanOrEqual(time_text,2025-10-30T00:00)" in pushed
+
+
 def test_serving_needs_no_shuffle(spark, edge_dir):
     plan = plan_of(serving.serve_latest_windows(spark, edge_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

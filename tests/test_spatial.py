@@ -54,7 +54,9 @@ def test_links_are_exactly_the_sites_in_range(table_of):
     polar = [(89.9, lon) for lon in range(-180, 180, 15)] + [(90.0, 0.0), (90.0, 50.0)]
     sites = as_sites([*crowd(250, -16, 0, 0.4), *crowd(40, -16, 0, 0.001), *polar, *[(5, 5)] * 9])
     expected = [(a["site_id"], sum(kilometres(a, b) <= 20 for b in sites) - 1) for a in sites]
-    assert_same_rows(networks(table_of("poll_sites", sites), 20).select("site_id", "links"), expected)
+    assert_same_rows(
+        networks(table_of("poll_sites", sites), 20).select("site_id", "links"), expected
+    )
 
 
 @pytest.mark.parametrize("degrees", [0.02, 0.5])
