@@ -3,6 +3,7 @@
 from skyledger.cli.launch import Launch, print_records
 from skyledger.cli.options import (
     CHECKPOINT,
+    OUTPUT,
     RULES,
     TABLE,
     TOPIC,
@@ -18,6 +19,7 @@ from skyledger.schemas import POLL_SITES
 from skyledger.sources.datasets import SiteSource
 from skyledger.sources.provider import POLL_SECONDS, HttpTransport, RecordedTransport, Transport
 from skyledger.sources.tables import BatchKey
+from skyledger.sources.topics import FolderTopic
 from skyledger.streaming.chain import run_chain
 from skyledger.streaming.collector import collect_readings
 from skyledger.streaming.runs import new_run_id
@@ -30,7 +32,7 @@ _POLLING = [
     *path("--endpoint", "the provider's forecast URL"),
     *path("--answers", "folder for the raw answers"),
     *path("--responses", "answer offline from this table of logged responses", required=False),
-    *number("--tasks", "tasks that send requests", HttpTransport.tasks),
+    *number("--tasks", "tasks that send requests, by default one per core", HttpTransport.tasks),
     *TOPIC,
 ]
 
@@ -74,6 +76,12 @@ def republish(launch: Launch) -> None:
     ingestion.publish_archive(launch.read("archive"), launch.topic)
 
 
+@command("sort-topic", TOPIC, OUTPUT)
+def sort_topic(launch: Launch) -> None:
+    """Copy a topic into a folder that streams in arrival order, in micro-batches of any size."""
+    FolderTopic(launch.spark, launch.args.output).append_records(launch.topic.read())
+
+
 @command("chain", input_table("responses"), TOPIC, TABLE, CHECKPOINT, RULES)
 def chain(launch: Launch) -> None:
     """Publish, summarise from fresh state and print the history, in one launch."""

@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable
 from contextlib import ExitStack
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from skyledger.sources.topics import Topic, open_topic
 from skyledger.streaming.progress import logged_progress
 from skyledger.streaming.runs import StreamRun, open_run
 
+Table = TypeVar("Table")
+
 
 class Launch(ExitStack):
     """One execution of a command. Nothing is opened until the command asks for it."""
@@ -52,7 +55,8 @@ class Launch(ExitStack):
         """The run under ``--checkpoint``. Its progress is logged until the launch ends."""
         self.enter_context(logged_progress(self.spark))
         args = self.args
-        return open_run(self.spark, args.checkpoint, args.reset, args.drain, args.trigger_seconds)
+        pace = (args.drain, args.trigger_seconds, getattr(args, "disorder_seconds", 0))
+        return open_run(self.spark, args.checkpoint, args.reset, *pace)
 
     @property
     def rules(self) -> SummaryRules:
@@ -67,7 +71,7 @@ class Launch(ExitStack):
     def output(self, name: str = "output") -> BatchOutput:
         return BatchOutput(self.spark, getattr(self.args, name))
 
-    def target(self, layout: Callable[..., SnapshotTable] = SnapshotTable) -> SnapshotTable:
+    def target(self, layout: Callable[[SparkSession, str], Table] = SnapshotTable) -> Table:
         return layout(self.spark, self.args.target)
 
     def deliver(self, result: DataFrame) -> None:

@@ -47,8 +47,9 @@ def flag(name: str, about: str) -> Options:
     return option(name, about, action="store_true")
 
 
-def number(name: str, about: str, default: int) -> Options:
-    return option(name, f"{about} (default {default})", type=_positive, default=default)
+def number(name: str, about: str, default: int | None) -> Options:
+    about += "" if default is None else f" (default {default})"
+    return option(name, about, type=_positive, default=default)
 
 
 def utc_time(name: str, about: str) -> Options:
@@ -116,7 +117,7 @@ def _pair(text: str) -> tuple[str, str]:
 CHECKPOINT = path("--checkpoint", "shared folder for this job's offsets and state")
 OUTPUT = path("--output", "folder to write to")
 RESULT = path("--output", "new Parquet folder for the result, not the console", required=False)
-TARGET = path("--target", "folder of the snapshot table")
+TARGET = path("--target", "folder of the table that this job keeps")
 TOPIC = [
     *path("--topic", "kafka://host:port/name, or a folder that stands in for it"),
     *pairs("--topic-option", "option of the Kafka or file source"),

@@ -21,7 +21,7 @@ from skyledger.cli.options import (
     utc_time,
 )
 from skyledger.jobs import serving
-from skyledger.operators.readings import observations
+from skyledger.jobs.upkeep import summary_log
 from skyledger.plans.catalog import named_queries
 from skyledger.streaming.upserts import live_site_windows
 
@@ -41,6 +41,12 @@ def history(launch: Launch) -> None:
     print_records(serving.history_rows(launch.served, launch.args.count))
 
 
+@command("current", TABLE, RESULT)
+def current(launch: Launch) -> None:
+    """List each window's newest revision, marking those whose old rows leave it in doubt."""
+    launch.deliver(summary_log(launch.table).current_with_status())
+
+
 @command(
     "latest-by-site",
     TARGET,
@@ -88,9 +94,8 @@ def forecast(launch: Launch) -> None:
 )
 def backtest(launch: Launch) -> None:
     """Learn the forecast models up to a cut-off and score them on each later day."""
-    observed, cutoff = observations(launch.read("archive")), launch.args.cutoff
-    temperature = forecasts.temperature_forecasts(observed, launch.read_sites(), cutoff)
-    launch.deliver(forecasts.daily_skill(temperature, forecasts.rain_forecasts(observed, cutoff)))
+    archive, sites = launch.read("archive"), launch.read_sites()
+    launch.deliver(forecasts.backtest_skill(archive, sites, launch.args.cutoff))
 
 
 @command("queries")

@@ -20,6 +20,7 @@ from skyledger.streaming.runs import TRIGGER_SECONDS
 command = Commands()
 
 _STREAM = TOPIC + schedule(TRIGGER_SECONDS)
+_IN_ORDER = _STREAM + number("--disorder-seconds", "tolerated departure from arrival order", 0)
 
 
 @command(
@@ -74,10 +75,11 @@ def summarise_closed(launch: Launch) -> None:
     )
 
 
-@command("summarise-distinct", _STREAM, TARGET, RULES)
+@command("summarise-distinct", _IN_ORDER, TARGET, RULES)
 def summarise_distinct(launch: Launch) -> None:
     """Keep window summaries in which every reading counts once."""
-    dedup.summarise_distinct_readings(launch.topic, launch.target(), launch.run, launch.rules)
+    table = launch.target(dedup.totals_table)
+    dedup.summarise_distinct_readings(launch.topic, table, launch.run, launch.rules)
 
 
 @command(
@@ -113,14 +115,14 @@ def route(launch: Launch) -> None:
     routing.route_events(launch.topic, processed, rejects, launch.run, launch.rules)
 
 
-@command("archive", _STREAM, input_table("sites"), input_table("archive", required=False), OUTPUT)
+@command("archive", _IN_ORDER, input_table("sites"), input_table("archive", required=False), OUTPUT)
 def archive(launch: Launch) -> None:
     """Store every event as an archive row, numbered on from --archive, if given."""
     first_id = archiver.id_after(launch.read("archive")) if launch.args.archive else 1
     archiver.archive_events(launch.topic, launch.read_sites, launch.output(), launch.run, first_id)
 
 
-@command("dedup", _STREAM, OUTPUT)
+@command("dedup", _IN_ORDER, OUTPUT)
 def deduplicate(launch: Launch) -> None:
     """Pass each location's reading on once."""
     dedup.write_distinct_readings(launch.topic, launch.output(), launch.run)
@@ -129,7 +131,8 @@ def deduplicate(launch: Launch) -> None:
 @command("conditions", _STREAM, TARGET, RULES)
 def conditions(launch: Launch) -> None:
     """Keep the current conditions at every location."""
-    upserts.track_current_conditions(launch.topic, launch.target(), launch.run, launch.rules)
+    table = launch.target(upserts.conditions_table)
+    upserts.track_current_conditions(launch.topic, table, launch.run, launch.rules)
 
 
 @command("active-locations", _STREAM, TABLE)
@@ -146,13 +149,14 @@ def wind_episodes(launch: Launch) -> None:
 
 @command(
     "silences",
-    _STREAM,
+    _IN_ORDER,
     TARGET,
     OUTPUT,
     number("--silence-minutes", "longest silence without an alert", alerts.SILENCE_MINUTES),
 )
 def silences(launch: Launch) -> None:
     """Write alerts on silent locations to --output, keeping when each was heard in --target."""
+    last_heard = launch.target(alerts.last_heard_table)
     alerts.watch_silences(
-        launch.topic, launch.target(), launch.output(), launch.run, launch.args.silence_minutes
+        launch.topic, last_heard, launch.output(), launch.run, launch.args.silence_minutes
     )

@@ -1,9 +1,20 @@
 """Commands that build and correct stored tables."""
 
 from skyledger.cli.launch import Launch
-from skyledger.cli.options import RULES, TABLE, TARGET, TOPIC, Commands, input_table
-from skyledger.jobs import upkeep
+from skyledger.cli.options import (
+    RULES,
+    TABLE,
+    TARGET,
+    TOPIC,
+    Commands,
+    input_table,
+    path,
+    utc_time,
+)
+from skyledger.jobs import archive, upkeep
 from skyledger.schemas import WINDOW_SUMMARIES
+from skyledger.sources.snapshots import SnapshotTable
+from skyledger.sources.tables import ParquetTable, with_batch_key
 
 command = Commands()
 
@@ -11,17 +22,55 @@ command = Commands()
 @command("load", TABLE, input_table("summaries", required=False))
 def load(launch: Launch) -> None:
     """Create the aggregate table unless it exists, and append --summaries, if given."""
+    launch.table.create_if_absent(with_batch_key(WINDOW_SUMMARIES))
     if launch.args.summaries:
         upkeep.load_summaries(launch.read("summaries"), launch.table)
-    else:
-        launch.table.create_if_absent(WINDOW_SUMMARIES)
+
+
+@command("upgrade", TABLE)
+def upgrade(launch: Launch) -> None:
+    """Let a nine-column aggregate table record the order of new revisions. No row changes."""
+    launch.table.add_batch_key()
+
+
+@command(
+    "quality-control",
+    input_table("archive"),
+    TARGET,
+    path("--quarantine", "folder of the table of rejected readings"),
+    RULES,
+)
+def quality_control(launch: Launch) -> None:
+    """Publish the archive's clean readings to --target and the others, with reasons, apart."""
+    quarantine = SnapshotTable(launch.spark, launch.args.quarantine)
+    archive.control_quality(launch.read("archive"), launch.target(), quarantine, launch.rules)
+
+
+@command(
+    "expire",
+    input_table("archive", required=False),
+    TARGET,
+    path("--expired", "folder of the table of daily summaries"),
+    utc_time("--cutoff", "fetch time before which readings expire"),
+    RULES,
+)
+def expire(launch: Launch) -> None:
+    """Fold old readings of the store in --target into daily summaries; list the folders to delete.
+
+    A new store starts from --archive.
+    """
+    store = launch.target(archive.archive_store)
+    if launch.args.archive and not store.exists():
+        archive.load_store(launch.read("archive"), store)
+    summaries = archive.expired_summaries(launch.spark, launch.args.expired)
+    for folder in archive.expire_readings(store, summaries, launch.args.cutoff, launch.rules):
+        print(folder)
 
 
 @command("backfill", input_table("archive"), TARGET, RULES)
 def backfill(launch: Launch) -> None:
     """Summarise the archive into a table by local date, replacing the dates that it covers."""
-    table = launch.target(upkeep.window_table)
-    upkeep.backfill_windows(launch.read("archive"), table, launch.rules)
+    upkeep.backfill_windows(launch.read("archive"), launch.target(ParquetTable), launch.rules)
 
 
 @command("compact", input_table("log"), TARGET)

@@ -203,7 +203,8 @@ def _tokenise(text: Column) -> Column:
 def _cut_long_names(tokens: Column) -> Column:
     def cut(part: Column) -> Column:
         is_name = part.startswith('"') & part.endswith(":")
-        return F.when(is_name, F.regexp_replace(part, _NAME_PIECE, f"$0{_NAME_CUT}")).otherwise(part)
+        in_pieces = F.regexp_replace(part, _NAME_PIECE, f"$0{_NAME_CUT}")
+        return F.when(is_name, in_pieces).otherwise(part)
 
     parts = F.regexp_extract_all(tokens, F.lit(rf'(?s)"{_STRING_BODY}"?(?:\s*+:)?|[^"]++'), 0)
     rejoined = F.array_join(F.transform(parts, cut), "")
@@ -213,7 +214,9 @@ def _cut_long_names(tokens: Column) -> Column:
 def _join_cut_names(members: Column) -> Column:
     def add(earlier: Column, member: Column) -> Column:
         name = F.concat(F.element_at(earlier, -1)["key"], member_name(member))
-        joined = F.array_append(F.slice(earlier, 1, F.size(earlier) - 1), member.withField("key", name))
+        joined = F.array_append(
+            F.slice(earlier, 1, F.size(earlier) - 1), member.withField("key", name)
+        )
         return F.when(goes_on(member), joined).otherwise(F.array_append(earlier, member))
 
     def goes_on(member: Column) -> Column:

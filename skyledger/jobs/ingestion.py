@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from skyledger.operators.events import encode_events
 from skyledger.operators.numbering import position_in_task
 from skyledger.operators.responses import stamped_events
+from skyledger.schemas import API_RESPONSES
 from skyledger.sources.provider import PLACEHOLDER_ENDPOINT, Transport, request_url
 from skyledger.sources.tables import BatchKey, BatchOutput
 from skyledger.sources.topics import Topic
 
-# A fetch id holds the poll's number, then 24 bits of row within the task, then 16 bits of task.
-_IDS_PER_POLL = 2**40
+# Within a poll, a fetch id holds the row's place in its task above 16 bits of task.
 _TASKS_PER_POLL = 2**16
 
 
@@ -25,22 +25,35 @@ def poll_sites(
     """Ask once for every site's reading, and return the raw answers as stored in ``answers``.
 
     Asking has side effects and Spark may compute a DataFrame many times, so the answers are stored
-    before anything uses them. Repeating a ``poll`` returns them without asking again.
+    before anything uses them. Repeating a ``poll`` returns them without asking again. Fetch ids are
+    greater than those of every earlier poll in ``answers``, of this run or another.
     """
     url = request_url(F.col("lat"), F.col("lon"), endpoint)
     requests = sites.select("site_id", "lat", "lon", url.alias("url"))
     in_poll = position_in_task() * _TASKS_PER_POLL + F.spark_partition_id()
-    fetch_id = in_poll + poll.batch_id * _IDS_PER_POLL
+    fetch_id = in_poll + _first_fetch_id(answers, poll)
     responses = transport.send(requests).select(fetch_id.alias("fetch_id"), "*")
     answers.write(responses, poll)
     return answers.read_batches(responses.schema, [poll]).drop(*BatchKey._fields)
 
 
 def publish_responses(responses: DataFrame, topic: Topic) -> None:
-    """Publish one stamped event per successful fetch. Failed fetches are skipped."""
-    topic.publish(stamped_events(responses))
+    """Publish one stamped event per successful fetch. Failed fetches are skipped.
+
+    They go out in the order of their ids, so a window's first reading, which gives it its labels,
+    does not depend on how the responses are laid out in files.
+    """
+    topic.publish(stamped_events(responses.orderBy("fetch_id")))
 
 
 def publish_archive(archive: DataFrame, topic: Topic) -> None:
     """Publish every archived reading once, valid or not, to refill a topic."""
     topic.publish(encode_events(archive.dropDuplicates(["reading_id"])))
+
+
+def _first_fetch_id(answers: BatchOutput, poll: BatchKey) -> int:
+    for earlier in answers.batches_before(poll):
+        greatest = answers.read_batches(API_RESPONSES, [earlier]).agg(F.max("fetch_id")).first()[0]
+        if greatest is not None:
+            return greatest + 1
+    return 0

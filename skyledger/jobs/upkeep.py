@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from skyledger.functions.ranges import is_plausible
 from skyledger.operators.events import ARRIVAL, located_events
 from skyledger.operators.readings import observations, with_site
-from skyledger.operators.revisions import SITE_WINDOW, newest_rows
+from skyledger.operators.revisions import SITE_WINDOW, RevisionLog, newest_rows
 from skyledger.operators.windows import BOUNDS, DEFAULT_RULES, SummaryRules, summarise_archive
 from skyledger.schemas import WINDOW_SUMMARIES
 from skyledger.scratch import persisted
 from skyledger.sources.snapshots import SnapshotTable
-from skyledger.sources.tables import AppendTable
+from skyledger.sources.tables import AppendTable, ParquetTable
 
 _OBSERVATION_KEY = ["site_id", "time_utc"]
 _OBSERVATION_VALUES = ("temperature", "windspeed", "weathercode")
 
 
-def window_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """A table of pooled summaries, partitioned by local date."""
-    return SnapshotTable(spark, path, "local_date", ["window_start"])
+def summary_log(table: AppendTable) -> RevisionLog:
+    """The aggregate table as a log of each window's revisions."""
+    return RevisionLog(table, WINDOW_SUMMARIES, BOUNDS)
 
 
 def site_window_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -44,10 +44,11 @@ def load_summaries(summaries: DataFrame, table: AppendTable) -> None:
 
 
 def backfill_windows(
-    archive: DataFrame, table: SnapshotTable, rules: SummaryRules = DEFAULT_RULES
+    archive: DataFrame, table: ParquetTable, rules: SummaryRules = DEFAULT_RULES
 ) -> None:
-    """Summarise the archive into a :func:`window_table`, replacing the dates that it covers."""
-    table.replace_partitions(with_local_date(summarise_archive(archive, rules)))
+    """Summarise the archive into a plain table by local date, replacing the dates it covers."""
+    summaries = with_local_date(summarise_archive(archive, rules))
+    table.replace_partitions(summaries.repartition("local_date"), "local_date")
 
 
 def compact_log(log: DataFrame, table: SnapshotTable) -> None:

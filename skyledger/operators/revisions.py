@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.sources.tables import AppendTable, BatchKey, with_batch_key
+from skyledger.sources.tables import AppendTable, BatchKey, has_batch_key, with_batch_key
 
 SITE_WINDOW = ("site_id", "window_start")
 
@@ -39,7 +39,9 @@ class RevisionLog:
     keys: Sequence[str]
 
     def create_if_absent(self) -> None:
+        """Create the table, or make sure that an existing one can record the order of revisions."""
         self.table.create_if_absent(with_batch_key(self.schema))
+        self._require_batch_key()
 
     def append(self, rows: DataFrame, batch: BatchKey) -> None:
         stamp = {name: F.lit(value).cast("long") for name, value in batch._asdict().items()}
@@ -50,5 +52,44 @@ class RevisionLog:
         return self.table.read(with_batch_key(self.schema))
 
     def current(self) -> DataFrame:
-        """The newest revision of every key."""
-        return newest_rows(self.read(), self.keys, BatchKey._fields).drop(*BatchKey._fields)
+        """The newest revision of every key.
+
+        Reading it fails at a key whose rows differ but have no batch key, since nothing says which
+        is newest. :meth:`current_with_status` marks such keys instead.
+        """
+        self._require_batch_key()
+        stamp, values = BatchKey._fields, self._values()
+        lowest = F.min(F.struct(*values)).alias("_lowest")
+        newest = newest_rows(self.read(), self.keys, stamp, lowest)
+        is_certain = F.col("run_id").isNotNull() | (F.col("_lowest") == F.struct(*values))
+        problem = F.concat(F.lit("revisions of unknown order at "), F.to_json(F.struct(*self.keys)))
+        return newest.where(F.assert_true(is_certain, problem).isNull()).drop(*stamp, "_lowest")
+
+    def current_with_status(self) -> DataFrame:
+        """One row per key of a table that also has ``old_rows``, from before it had batch keys.
+
+        ``status`` is ``streamed`` if the key has a revision with a batch key, and the newest is
+        shown. Otherwise it is ``settled`` if the old rows are one of ``old_versions``, or else
+        ``ambiguous``, with null values.
+        """
+        self._require_batch_key()
+        versions = self.read().groupBy(*self.keys, *BatchKey._fields, *self._values()).count()
+        is_old = F.col("run_id").isNull()
+        keys = newest_rows(
+            versions,
+            self.keys,
+            BatchKey._fields,
+            F.sum(F.when(is_old, F.col("count")).otherwise(0)).alias("old_rows"),
+            F.count_if(is_old).alias("old_versions"),
+        )
+        is_ambiguous = is_old & (F.col("old_versions") > 1)
+        status = F.when(is_ambiguous, "ambiguous").when(is_old, "settled").otherwise("streamed")
+        shown = (F.when(~is_ambiguous, F.col(name)).alias(name) for name in self._values())
+        return keys.select(*self.keys, status.alias("status"), "old_rows", "old_versions", *shown)
+
+    def _values(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.keys]
+
+    def _require_batch_key(self) -> None:
+        if not has_batch_key(self.table.columns()):
+            raise ValueError("the table cannot tell the order of its revisions; upgrade it first")

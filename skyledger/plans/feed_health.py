@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import fetch_health, topic_health
-from skyledger.sources.datasets import load, load_payloads
+from skyledger.sources.datasets import load
 
 
 def range_check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event field that breaks its range rule."""
-    return topic_health.range_violations(load_payloads(spark, data_dir, "topic_records"))
+    return topic_health.range_violations(load(spark, data_dir, "topic_records"))
 
 
 def hourly_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's throughput and losses per partition and hour."""
-    return topic_health.hourly_rejections(load_payloads(spark, data_dir, "topic_records"))
+    return topic_health.hourly_rejections(load(spark, data_dir, "topic_records"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member names and types that producers really send."""
-    return topic_health.schema_drift(load_payloads(spark, data_dir, "topic_records"))
+    return topic_health.schema_drift(load(spark, data_dir, "topic_records"))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,49 +28,49 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each choice of allowed lateness would cost in readings and windows."""
-    return topic_health.lateness_profile(load_payloads(spark, data_dir, "topic_records"))
+    return topic_health.lateness_profile(load(spark, data_dir, "topic_records"))
 
 
 def approx_heavy_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations that send a hundredth or more of the topic."""
-    return topic_health.heavy_locations(load_payloads(spark, data_dir, "topic_records"))
+    return topic_health.heavy_locations(load(spark, data_dir, "topic_records"))
 
 
 def salvage_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that can be recovered from rejected records."""
-    return topic_health.salvaged_readings(load_payloads(spark, data_dir, "topic_records"))
+    return topic_health.salvaged_readings(load(spark, data_dir, "topic_records"))
 
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's delay from reading to fetch, and from fetch to topic."""
-    return topic_health.hourly_delays(load_payloads(spark, data_dir, "topic_records"))
+    return topic_health.hourly_delays(load(spark, data_dir, "topic_records"))
 
 
 def unregistered_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations that send readings although no site is registered there."""
-    records = load_payloads(spark, data_dir, "topic_records")
+    records = load(spark, data_dir, "topic_records")
     return topic_health.unknown_locations(records, load(spark, data_dir, "poll_sites"))
 
 
 def fetch_health_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily fetch outcomes and response times."""
-    return fetch_health.daily_fetch_health(load_payloads(spark, data_dir, "api_responses"))
+    return fetch_health.daily_fetch_health(load(spark, data_dir, "api_responses"))
 
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's runs of three or more failed fetches."""
-    return fetch_health.outages(load_payloads(spark, data_dir, "api_responses"))
+    return fetch_health.outages(load(spark, data_dir, "api_responses"))
 
 
 def failed_fetch_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every failed fetch, the site's last good reading of the previous two hours."""
-    return fetch_health.fallback_readings(load_payloads(spark, data_dir, "api_responses"))
+    return fetch_health.fallback_readings(load(spark, data_dir, "api_responses"))
 
 
 def unpublished_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that were fetched but are not on the topic in usable form."""
-    responses = load_payloads(spark, data_dir, "api_responses")
-    records = load_payloads(spark, data_dir, "topic_records")
+    responses = load(spark, data_dir, "api_responses")
+    records = load(spark, data_dir, "topic_records")
     return fetch_health.readings_not_on_topic(responses, records)
 
 

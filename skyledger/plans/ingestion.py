@@ -1,5 +1,9 @@
 """Polling, publishing and decoding."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.ingestion import poll_sites, publish_archive, publish_responses
@@ -14,13 +18,16 @@ from skyledger.operators.responses import classify_responses
 from skyledger.operators.windows import processed_readings
 from skyledger.plans.workspace import listed_sites, new_output, new_run, new_topic
 from skyledger.schemas import EVENT, READING
-from skyledger.sources.datasets import load, load_payloads
-from skyledger.sources.provider import RecordedTransport
+from skyledger.sources.datasets import load
+from skyledger.sources.provider import POLL_SECONDS, RecordedTransport
 from skyledger.sources.tables import BatchKey
 from skyledger.sources.topics import Topic
-from skyledger.streaming.collector import collect_readings
+from skyledger.streaming.collector import collect_readings, shortest_period
 from skyledger.streaming.runs import new_run_id
 
+# Seconds on the collector's clock. The last tick comes late, as after a slow round.
+REHEARSED_TICKS = (0, 30, 60, 300)
+
 _READING_COLUMNS = tuple(map(column_name, READING.names))
 
 
@@ -41,19 +48,23 @@ def fetch_site_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def poll_live_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that the collector's first tick publishes, answered from the logged responses."""
-    sites = listed_sites(spark, data_dir)
-    transport = RecordedTransport(load(spark, data_dir, "api_responses"))
-    topic = new_topic(spark)
-    collect_readings(sites, transport, new_output(spark), topic, new_run(spark))
+def poll_live_provider(
+    spark: SparkSession, data_dir: str, ticks: Sequence[int] = REHEARSED_TICKS
+) -> DataFrame:
+    """The events that several ticks of the collector publish, answered from the log."""
+    read_sites, answers, topic = listed_sites(spark, data_dir), new_output(spark), new_topic(spark)
+    transport = RecordedTransport(load(spark, data_dir, "api_responses")).stored()
+    run = replace(new_run(spark), trigger_seconds=shortest_period(read_sites()) or POLL_SECONDS)
+    clock = iter(ticks)
+    for _ in ticks:
+        collect_readings(read_sites, transport, answers, topic, run, clock=partial(next, clock))
     return _published_events(topic).drop("has_location")
 
 
 def ingest_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a stamped event for every successful response, and read the topic back."""
     topic = new_topic(spark)
-    publish_responses(load_payloads(spark, data_dir, "api_responses"), topic)
+    publish_responses(load(spark, data_dir, "api_responses"), topic)
     return _published_events(topic).drop("has_location")
 
 
@@ -66,14 +77,14 @@ def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_events(spark: SparkSession, data_dir: str, drop_malformed: bool = False) -> DataFrame:
     """The seven reading fields of every record, and whether its payload is malformed."""
-    records = load_payloads(spark, data_dir, "topic_records")
+    records = load(spark, data_dir, "topic_records")
     events = decode_events(records, drop_malformed=drop_malformed)
     return events.select(*ADDRESS, "malformed", *_READING_COLUMNS)
 
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted readings with their local time and labels."""
-    records = load_payloads(spark, data_dir, "topic_records")
+    records = load(spark, data_dir, "topic_records")
     return processed_readings(accepted_events(records, "winddirection", *LABEL_MEMBERS))
 
 

@@ -18,7 +18,7 @@ from skyledger.plans.workspace import (
     recorded_topic,
 )
 from skyledger.scratch import scratch_path
-from skyledger.sources.datasets import load, load_payloads
+from skyledger.sources.datasets import load
 from skyledger.streaming import alerts, archiver, dedup, recovery, routing, summaries, upserts
 from skyledger.streaming.chain import run_chain
 from skyledger.streaming.runs import open_run
@@ -43,7 +43,7 @@ def stream_restart_resume(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
     """What each launch wrote when the job stops at a given send time, resumes, and resumes idle."""
-    records = load_payloads(spark, data_dir, "topic_records")
+    records = load(spark, data_dir, "topic_records")
     early = F.col("record_ts") < time_literal(restart_at)
     deliveries = [records.where(early), records.where(~early), None]
     checkpoint = scratch_path(spark, "checkpoint")
@@ -54,6 +54,7 @@ def stream_reset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window after the topic was replayed, from empty state, into the stored table."""
     table = new_table(spark)
     table.append(load(spark, data_dir, "stream_aggregates"))
+    table.add_batch_key()
     run = open_run(spark, scratch_path(spark, "checkpoint"), reset=True, drain=True)
     log = summaries.summarise_topic(recorded_topic(spark, data_dir), table, run)
     return recovery.replay_report(log, run.run_id)
@@ -61,7 +62,7 @@ def stream_reset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def responses_to_served_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served history after the logged responses went through the whole chain."""
-    responses = load_payloads(spark, data_dir, "api_responses")
+    responses = load(spark, data_dir, "api_responses")
     checkpoint = scratch_path(spark, "checkpoint")
     return run_chain(responses, new_topic(spark), new_table(spark), checkpoint)
 
@@ -121,9 +122,8 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute summaries in which every reading counts once."""
-    table = new_snapshots(spark)
-    dedup.summarise_distinct_readings(ordered_topic(spark, data_dir), table, new_run(spark))
-    return table.read()
+    table = dedup.totals_table(spark, scratch_path(spark, "totals"))
+    return dedup.summarise_distinct_readings(ordered_topic(spark, data_dir), table, new_run(spark))
 
 
 def stream_upsert_site_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def stream_upsert_site_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current conditions at every location."""
-    table = new_snapshots(spark)
+    table = upserts.conditions_table(spark, scratch_path(spark, "conditions"))
     upserts.track_current_conditions(recorded_topic(spark, data_dir), table, new_run(spark))
     return upserts.current_conditions(table)
 
@@ -151,7 +151,8 @@ def stream_high_wind_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's silences of more than two hours."""
     topic = ordered_topic(spark, data_dir)
-    return alerts.watch_silences(topic, new_snapshots(spark), new_output(spark), new_run(spark))
+    last_heard = alerts.last_heard_table(spark, scratch_path(spark, "last-heard"))
+    return alerts.watch_silences(topic, last_heard, new_output(spark), new_run(spark))
 
 
 def _tagged(column: str, **parts: DataFrame) -> DataFrame:

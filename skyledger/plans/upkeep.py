@@ -1,5 +1,6 @@
 """Building, correcting and auditing the stored summaries."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,16 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import summary_health
 from skyledger.functions.times import time_literal
-from skyledger.jobs import upkeep
-from skyledger.plans.workspace import new_snapshots, new_table
-from skyledger.schemas import WINDOW_SUMMARIES
+from skyledger.jobs import archive, upkeep
+from skyledger.plans.workspace import new_run, new_snapshots, new_table, recorded_topic
+from skyledger.schemas import DATED_SUMMARIES, WINDOW_SUMMARIES
 from skyledger.scratch import scratch_path
-from skyledger.sources.datasets import load, load_payloads
+from skyledger.sources.datasets import load
 from skyledger.streaming.runs import TRIGGER_SECONDS
+from skyledger.streaming.summaries import summarise_topic
 
 SECOND_LOAD_FROM = datetime(2025, 10, 20)
+EXPIRY_CUTOFFS = (datetime(2025, 10, 24), datetime(2025, 10, 27))
 
 
 def aggregate_table_load(
@@ -28,11 +31,42 @@ def aggregate_table_load(
     return table.read(WINDOW_SUMMARIES)
 
 
+def migrate_aggregate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current windows of a nine-column table that was upgraded and then streamed into."""
+    table = new_table(spark)
+    upkeep.load_summaries(load(spark, data_dir, "stream_aggregates"), table)
+    table.add_batch_key()
+    log = summarise_topic(recorded_topic(spark, data_dir), table, new_run(spark))
+    return log.current_with_status()
+
+
+def quality_control_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived reading's verdict, as the clean table and the quarantine hold it."""
+    clean, quarantine = new_snapshots(spark), new_snapshots(spark)
+    archive.control_quality(load(spark, data_dir, "reading_archive"), clean, quarantine)
+    shown = ("reading_id", "site_id", "time_text", "temperature", "windspeed")
+    passed = clean.read().select(*shown, F.lit("clean").alias("verdict"))
+    return passed.union(quarantine.read().select(*shown, "verdict"))
+
+
+def expire_archive(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = EXPIRY_CUTOFFS
+) -> DataFrame:
+    """Daily summaries of what has expired from a copy of the archive, and of what is kept."""
+    store = archive.archive_store(spark, scratch_path(spark, "store"))
+    summaries = archive.expired_summaries(spark, scratch_path(spark, "expired"))
+    archive.load_store(load(spark, data_dir, "reading_archive"), store)
+    for cutoff in cutoffs:
+        archive.expire_readings(store, summaries, cutoff)
+    kept = archive.site_days(store.read()).selectExpr("'kept' AS tier", "*")
+    return summaries.read().selectExpr("'expired' AS tier", "*").unionByName(kept)
+
+
 def backfill_window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's five-minute summaries, stored by local date."""
-    table = upkeep.window_table(spark, scratch_path(spark, "windows"))
+    table = new_table(spark)
     upkeep.backfill_windows(load(spark, data_dir, "reading_archive"), table)
-    return table.read()
+    return table.read(DATED_SUMMARIES).select(*DATED_SUMMARIES.names)
 
 
 def compact_current_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +87,7 @@ def merge_topic_into_observations(spark: SparkSession, data_dir: str) -> DataFra
     """The archive's observations after the topic's new and corrected readings were merged in."""
     table = upkeep.observation_table(spark, scratch_path(spark, "observations"))
     upkeep.load_observations(load(spark, data_dir, "reading_archive"), table)
-    records = load_payloads(spark, data_dir, "topic_records")
+    records = load(spark, data_dir, "topic_records")
     upkeep.merge_readings(records, load(spark, data_dir, "poll_sites"), table)
     return table.read().drop("date_utc")
 
@@ -81,10 +115,10 @@ def revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def majority_window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's most frequent labels, against those of its first reading."""
-    return summary_health.majority_labels(load_payloads(spark, data_dir, "topic_records"))
+    return summary_health.majority_labels(load(spark, data_dir, "topic_records"))
 
 
 def revision_log_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions that the streaming job writes at its default trigger."""
-    records = load_payloads(spark, data_dir, "topic_records")
+    records = load(spark, data_dir, "topic_records")
     return summary_health.revisions_by_trigger(records, TRIGGER_SECONDS)

@@ -17,17 +17,17 @@ BATCH_BYTES_PER_CORE = 512 * 2**20
 
 def recorded_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The folder's ``topic_records``, streamed in place in micro-batches that fit the cluster."""
-    limit = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
-    options = {"maxBytesPerTrigger": str(limit)}
-    return FolderTopic(spark, dataset_path(data_dir, "topic_records"), options)
+    return _bounded_topic(spark, dataset_path(data_dir, "topic_records"))
 
 
 def ordered_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The folder's ``topic_records`` for a job whose micro-batches must follow arrival order.
 
-    The files are in no particular order, so they are all taken as one micro-batch.
+    Its files are in no particular order, so it is copied into one file per range of that order.
     """
-    return FolderTopic(spark, dataset_path(data_dir, "topic_records"))
+    topic = new_topic(spark)
+    topic.append_records(load(spark, data_dir, "topic_records"))
+    return topic
 
 
 def listed_sites(spark: SparkSession, data_dir: str) -> SiteSource:
@@ -42,7 +42,7 @@ def new_run(spark: SparkSession) -> StreamRun:
 
 def new_topic(spark: SparkSession) -> FolderTopic:
     """An empty topic."""
-    return FolderTopic(spark, scratch_path(spark, "topic"))
+    return _bounded_topic(spark, scratch_path(spark, "topic"))
 
 
 def new_table(spark: SparkSession) -> ParquetTable:
@@ -58,3 +58,8 @@ def new_output(spark: SparkSession) -> BatchOutput:
 def new_snapshots(spark: SparkSession) -> SnapshotTable:
     """An unpartitioned snapshot table that does not exist yet."""
     return SnapshotTable(spark, scratch_path(spark, "snapshots"))
+
+
+def _bounded_topic(spark: SparkSession, path: str) -> FolderTopic:
+    limit = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    return FolderTopic(spark, path, {"maxBytesPerTrigger": str(limit)})

@@ -88,6 +88,8 @@ WINDOW_SUMMARIES = _struct(
     weather_category=StringType(),
 )
 
+DATED_SUMMARIES = _struct(*_struct(local_date=DateType()), *WINDOW_SUMMARIES)
+
 SITE_WINDOW_LOG = _struct(*_struct(site_id=LongType(), batch_id=LongType()), *WINDOW_SUMMARIES)
 
 # The per-site table that the stream keeps current: what an upsert sets, and the whole row.
@@ -104,7 +106,30 @@ RESULT_RECORD = _struct(
     avg_windspeed=DoubleType(),
 )
 
-LAST_HEARD = _struct(*LOCATION, last_heard=TimestampNTZType(), alerted=BooleanType())
+# A pooled window's totals over the readings that were not repeats.
+DISTINCT_TOTALS = _struct(
+    *DATED_SUMMARIES[:3], *_struct(readings=LongType()), *DATED_SUMMARIES[3:7]
+)
+
+# A location's newest reading, with the time and address that rank it.
+CONDITIONS = _struct(
+    *LOCATION,
+    *_struct(time_utc=TimestampNTZType(), local_time=TimestampNTZType()),
+    *TOPIC_RECORDS[:3],
+    *READING[2:5],
+    *WINDOW_SUMMARIES[6:],
+)
+
+WIND_SPANS = _struct(
+    *LOCATION,
+    date_utc=DateType(),
+    started_utc=TimestampNTZType(),
+    ended_utc=TimestampNTZType(),
+    readings=LongType(),
+    max_windspeed=DoubleType(),
+)
+
+LAST_HEARD = _struct(*LOCATION, last_heard=TimestampNTZType())
 
 SILENCES = _struct(*LOCATION, last_heard=TimestampNTZType(), resumed_at=TimestampNTZType())
 

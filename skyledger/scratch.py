@@ -1,10 +1,9 @@
 """Working space in the cluster's shared checkpoint folder.
 
 Intermediate results are written there rather than kept on executors, so a job survives the loss
-of any executor.
+of any executor. A session without a checkpoint folder uses its warehouse, which is shared too.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.sources.filesystem import OwnedFolders, SharedPath
 
 _folders = OwnedFolders()
+_local_default: str | None = None
+
+
+def set_local_default(folder: str) -> None:
+    """Name the working space of sessions that run on one machine and have no checkpoint folder."""
+    global _local_default
+    _local_default = folder
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-    return context.getCheckpointDir()
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or (context.master.partition("[")[0] == "local" and _local_default)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.sources.filesystem import SharedPath
 
 SCHEMAS = {
     "api_responses": schemas.API_RESPONSES,
@@ -21,10 +20,6 @@ SCHEMAS = {
 # calls this for every micro-batch in order to see sites that were added or changed meanwhile.
 SiteSource = Callable[[], DataFrame]
 
-# A column with many distinct values, for each table that holds JSON.
-_SPREAD_KEYS = {"api_responses": "fetch_id", "topic_records": "record_offset"}
-_SMALL_BYTES_PER_CORE = 8 * 2**20
-
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
@@ -34,20 +29,3 @@ def dataset_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
-
-
-def load_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`load`, for a table whose JSON is about to be parsed."""
-    path = SharedPath(spark, dataset_path(data_dir, name))
-    return spread_small_file(load(spark, data_dir, name), path, _SPREAD_KEYS[name])
-
-
-def spread_small_file(rows: DataFrame, path: SharedPath, key: str) -> DataFrame:
-    """Spread the rows of one small file over all cores. Any larger input is left unshuffled.
-
-    Such a file has too few row groups to occupy the cores, and parsing a payload costs about ten
-    times as much as moving it.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = path.is_file() and path.file_size() < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores, key) if is_small else rows

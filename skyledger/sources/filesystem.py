@@ -36,11 +36,15 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_empty(self) -> bool:
+        """Whether this is a folder without children, or nothing at all."""
+        return not (self.exists() and self._fs.listStatusIterator(self._path).hasNext())
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def file_size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+    def set_modified(self, epoch_millis: int) -> None:
+        self._fs.setTimes(self._path, epoch_millis, -1)
 
     def names(self) -> list[str]:
         """List the folder's children. A missing folder has none."""
@@ -65,12 +69,14 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small file. An existing one is an error."""
-        stream = self._fs.create(self._path, False)
+        """Create a small file, which appears whole or not at all. An existing one is an error."""
+        staged = SharedPath(self.spark, self.uri.rpartition("/")[0]).fresh_child("_staged-")
+        stream = self._fs.create(staged._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        staged.publish_as(self)
 
 
 class OwnedFolders:
@@ -84,6 +90,10 @@ class OwnedFolders:
         self._made[folder.uri] = folder
         return folder
 
+    def release_child(self, folder: SharedPath, name: str) -> bool:
+        """Remove a part of a folder, and tell whether it could be: only one handed out here can."""
+        return folder.uri in self._made and folder._fs.delete((folder / name)._path, True)
+
     def release(self, keep: frozenset[str] = frozenset()) -> None:
         """Remove every folder handed out so far, except those whose URI is in ``keep``."""
         for uri in self._made.keys() - keep:

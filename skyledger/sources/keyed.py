@@ -7,13 +7,14 @@ readers lay over the snapshot, and the log is folded into the snapshot only now
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.revisions import newest_rows
-from skyledger.sources.snapshots import SnapshotTable
+from skyledger.sources.snapshots import Combine, SnapshotTable
 from skyledger.sources.tables import BatchKey, BatchOutput
 
 # Half an hour of micro-batches at the default trigger.
@@ -25,15 +26,35 @@ class KeyedTable:
     """One row per ``keys``, which are never null and decide the snapshot's partition.
 
     An upsert sets the columns of ``change_schema``. Any other column of the snapshot keeps its
-    stored value, and is null in a new row.
+    stored value, and is null in a new row. Where the newest change is not simply to win,
+    ``combine`` says how stored rows and any number of changes make the table's rows.
     """
 
     snapshot: SnapshotTable
     changes: BatchOutput
     change_schema: StructType
     keys: Sequence[str]
+    combine: Combine | None = None
     fold_batches: int = FOLD_BATCHES
 
+    @classmethod
+    def at(
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        combine: Combine | None = None,
+    ) -> Self:
+        """The table whose snapshot and change log share the folder ``path``."""
+        snapshot = SnapshotTable(spark, path, partition_by, keys)
+        return cls(snapshot, BatchOutput(spark, f"{path}/changes"), schema, keys, combine)
+
+    def begin_run(self, run_id: int) -> None:
+        """Start empty unless this run has written before: a new run replays its whole topic."""
+        self.snapshot.begin_run(self.change_schema, run_id)
+
     def upsert(self, rows: DataFrame, batch: BatchKey) -> None:
         """Update or insert ``rows``, one per key. A batch that was applied before is skipped."""
         self.changes.write(rows.select(*self.change_schema.names), batch)
@@ -57,11 +78,13 @@ class KeyedTable:
 
     def _newest_changes(self, batches: Sequence[BatchKey]) -> DataFrame:
         rows = self.changes.read_batches(self.change_schema, batches)
-        if len(batches) > 1:
+        if len(batches) > 1 and not self.combine:
             rows = newest_rows(rows, self.keys, BatchKey._fields)
         return rows.drop(*BatchKey._fields)
 
     def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        if self.combine:
+            return self.combine(stored, changes)
         values = [name for name in changes.columns if name not in self.keys]
         changed = changes.select(*self.keys, F.struct(*values).alias("_new"))
         updates = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in values}

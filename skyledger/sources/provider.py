@@ -12,6 +12,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.types import StringType, StructType
 
 from skyledger.functions.ranges import is_finite
 from skyledger.schemas import ANSWER
+from skyledger.scratch import materialise
 
 # A reserved name that never resolves. Pass the real provider's address to go live.
 PLACEHOLDER_ENDPOINT = "https://weather.invalid/v1/forecast"
@@ -57,11 +59,12 @@ def request_url(lat: Column, lon: Column, endpoint: str = PLACEHOLDER_ENDPOINT)
 
 def _plain_decimals(numbers: pa.Array) -> pa.Array:
     """The shortest exact decimals. The JVM would write small numbers with an exponent."""
-    texts = [
-        np.format_float_positional(number, trim="0") if np.isfinite(number) else None
-        for number in numbers.to_numpy(zero_copy_only=False)
-    ]
-    return pa.array(texts, pa.string())
+    texts = pc.if_else(pc.is_finite(numbers), numbers.cast(pa.string()), None)
+    is_extreme = pc.match_substring(texts, "e").fill_null(False)
+    extremes = numbers.filter(is_extreme).to_pylist()
+    spelled = pa.array([np.format_float_positional(n, trim="0") for n in extremes], pa.string())
+    texts = pc.replace_with_mask(texts, is_extreme, spelled)
+    return pc.replace_substring_regex(texts, r"^-?\d+$", r"\0.0")
 
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
@@ -78,17 +81,19 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
 class HttpTransport:
     """Sends the requests from the executors, at most ``tasks * threads`` at a time.
 
-    ``get`` makes one request; replace it to add authentication or to use another client.
+    ``get`` makes one request; replace it to add authentication or to use another client. There is
+    a task for each core of the cluster unless ``tasks`` says otherwise.
     """
 
     get: Callable[[str, float], tuple[int, str]] = http_get
     timeout_seconds: float = TIMEOUT_SECONDS
-    tasks: int = 8
+    tasks: int | None = None
     threads: int = 16
 
     def send(self, requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *ANSWER])
-        return requests.repartition(self.tasks).mapInArrow(self._answer_batches, schema)
+        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        return requests.repartition(tasks).mapInArrow(self._answer_batches, schema)
 
     def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(self.threads) as pool:
@@ -123,13 +128,19 @@ class RecordedTransport:
     responses: DataFrame
 
     def send(self, requests: DataFrame) -> DataFrame:
-        # Picking the ids first keeps the bodies out of the aggregate.
-        askable = self.responses.where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
-        newest = askable.groupBy("lat", "lon").agg(F.max("fetch_id").alias("fetch_id"))
-        answers = self.responses.select("fetch_id", *ANSWER.names).join(newest, "fetch_id")
         error = F.when(F.col("fetch_id").isNull(), UNREACHABLE).otherwise(F.col("fetch_error"))
         return (
-            requests.join(answers, ["lat", "lon"], "left")
+            requests.join(self._newest(), ["lat", "lon"], "left")
             .withColumn("fetch_error", error)
             .select(*requests.columns, *ANSWER.names)
         )
+
+    def stored(self) -> "RecordedTransport":
+        """The same answers, picked from the log once for any number of polls."""
+        return RecordedTransport(materialise(self._newest(), "answers"))
+
+    def _newest(self) -> DataFrame:
+        # Picking the ids first keeps the bodies out of the aggregate.
+        askable = self.responses.where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
+        newest = askable.groupBy("lat", "lon").agg(F.max("fetch_id").alias("fetch_id"))
+        return self.responses.select("fetch_id", *ANSWER.names).join(newest, "fetch_id")

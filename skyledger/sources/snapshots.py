@@ -93,8 +93,8 @@ class SnapshotTable:
         """
         self.create_if_absent(schema)
         current = self._current()
-        if current.last_batch and current.last_batch.run_id != run_id:
-            self._commit(_Commit(current.number + 1, schema, {}, None))
+        if not current.last_batch or current.last_batch.run_id != run_id:
+            self._commit(_Commit(current.number + 1, schema, {}, BatchKey(run_id, -1)))
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The newest commit's rows, in the columns of ``schema`` if one is given.
@@ -120,11 +120,6 @@ class SnapshotTable:
         base = self._current()
         self._write(base, rows, base.homes, batch)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in and keep the others."""
-        self.create_if_absent(rows.schema)
-        self._write(self._current(), rows, (), None)
-
     def merge(self, changes: DataFrame, combine: Combine, batch: BatchKey | None = None) -> None:
         """Rewrite just the partitions that ``changes`` fall in as ``combine(stored, changes)``.
 
@@ -138,6 +133,17 @@ class SnapshotTable:
             if touched:
                 self._write(base, combine(self._scan(base, touched), changes), touched, batch)
 
+    def purge(self) -> list[str]:
+        """Remove the outdated partitions that this writer wrote, and list those that others did."""
+        homes, left = self._current().homes, []
+        for home in self._data.names():
+            folder = self._data / home
+            for name in folder.names():
+                is_outdated = name.startswith(f"{self._partition_by}=") and homes.get(name) != home
+                if is_outdated and not self._written.release_child(folder, name):
+                    left.append((folder / name).uri)
+        return left
+
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         if self._partition_by is None:
             return {_UNPARTITIONED} if rows.count() else set()
@@ -172,9 +178,7 @@ class SnapshotTable:
         self._commit(_Commit(base.number + 1, rows.schema, homes, batch or base.last_batch))
 
     def _commit(self, commit: _Commit) -> None:
-        staged = self._commits.fresh_child("_staged-")
-        staged.write_text(commit.to_json())
-        staged.publish_as(self._commit_file(commit.number))
+        self._commit_file(commit.number).write_text(commit.to_json())
         self._recent.append(commit)
         homes = {home for recent in self._recent for home in recent.homes.values()}
         self._written.release(keep=frozenset((self._data / home).uri for home in homes))

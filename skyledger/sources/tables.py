@@ -1,6 +1,8 @@
 """Append-only tables, in a database or in Parquet files."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import count, takewhile
 from typing import NamedTuple, Protocol
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from skyledger.sources.filesystem import SharedPath
+from skyledger.sources.filesystem import OwnedFolders, SharedPath
 
 AGGREGATE_TABLE_NAME = "stream_aggregates"
 
@@ -28,6 +30,11 @@ def with_batch_key(schema: StructType) -> StructType:
     return StructType([*schema, *(StructField(name, LongType()) for name in BatchKey._fields)])
 
 
+def has_batch_key(columns: Sequence[str]) -> bool:
+    """Whether those of a :class:`BatchKey` are among the columns."""
+    return {*BatchKey._fields} <= {*columns}
+
+
 def run_folder(root: SharedPath, run_id: int) -> SharedPath:
     """Where a run keeps its checkpoints or its output."""
     return root / f"{_RUN_PREFIX}{run_id}"
@@ -58,26 +65,67 @@ class AppendTable(ServedTable, Protocol):
     def append(self, rows: DataFrame) -> None:
         """Add every row."""
 
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+
+    def add_batch_key(self) -> None:
+        """Add the columns of a :class:`BatchKey` where they are missing. No row is rewritten."""
+
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """An append-only folder of Parquet files, with one writer at a time."""
+    """A plain folder of Parquet files, with one writer at a time."""
 
     spark: SparkSession
     path: str
 
     def create_if_absent(self, schema: StructType) -> None:
-        empty_frame(self.spark, schema).write.mode("ignore").parquet(self.path)
+        if SharedPath(self.spark, self.path).is_empty():
+            self.append(empty_frame(self.spark, schema))
+            if has_batch_key(schema.names):
+                self._column_list.write_text(json.dumps(schema.names))
 
     def append(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path)
 
+    def columns(self) -> list[str]:
+        if self._column_list.exists():
+            return json.loads(self._column_list.read_text())
+        return self.spark.read.parquet(self.path).columns
+
+    def add_batch_key(self) -> None:
+        """Older files lack the columns and read as null, so it is enough to record them."""
+        if not self._column_list.exists():
+            columns = dict.fromkeys([*self.columns(), *BatchKey._fields])
+            self._column_list.write_text(json.dumps(list(columns)))
+
+    def replace_partitions(self, rows: DataFrame, column: str) -> None:
+        """Store ``rows`` by ``column``, in place of the partitions that they fall in.
+
+        Those are set aside under ``_replaced``, where no reader looks. If the job stops midway,
+        running it again completes the change.
+        """
+        folder, staging = SharedPath(self.spark, self.path), OwnedFolders()
+        staged = staging.new(folder, "_staged-")
+        rows.write.partitionBy(column).parquet(staged.uri)
+        replaced = (folder / "_replaced").fresh_child("")
+        for name in staged.names():
+            if name.startswith(f"{column}="):
+                if (folder / name).exists():
+                    (folder / name).publish_as(replaced / name)
+                (staged / name).publish_as(folder / name)
+        staging.release()
+
     def read(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def top(self, schema: StructType, column: str, limit: int) -> DataFrame:
         return top_rows(self.read(schema), column, limit)
 
+    @property
+    def _column_list(self) -> SharedPath:
+        return SharedPath(self.spark, self.path) / "_columns.json"
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -96,9 +144,15 @@ class JdbcTable:
         self._write(empty_frame(self.spark, schema), "ignore")
 
     def append(self, rows: DataFrame) -> None:
-        """A table that was created without the batch key's columns gets its rows without them."""
-        stored = self._scan(self.name).columns
-        self._write(rows.drop(*(name for name in BatchKey._fields if name not in stored)), "append")
+        self._write(rows, "append")
+
+    def columns(self) -> list[str]:
+        return self._scan(self.name).columns
+
+    def add_batch_key(self) -> None:
+        for column in BatchKey._fields:
+            if column not in self.columns():
+                self._execute(f'ALTER TABLE {self.name} ADD COLUMN "{column}" BIGINT')
 
     def read(self, schema: StructType) -> DataFrame:
         return self._scan(self.name).to(schema.toNullable())
@@ -118,6 +172,16 @@ class JdbcTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows.write.jdbc(self.url, self.name, mode, dict(self.options))
 
+    def _execute(self, statement: str) -> None:
+        """Run a statement over a connection like those of Spark's JDBC source."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        settings = {**self.options, "url": self.url, "dbtable": self.name}
+        settings = self.spark._jvm.PythonUtils.toScalaMap(settings)
+        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connect = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
+        with closing(connect.apply(-1)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
 
 @dataclass(frozen=True)
 class BatchOutput:
@@ -160,6 +224,15 @@ class BatchOutput:
                 newer += takewhile(lambda key: self._batch_folder(key).exists(), following)
         return newer
 
+    def batches_before(self, batch: BatchKey) -> Iterator[BatchKey]:
+        """The written micro-batches that are older than ``batch``, newest first."""
+        earlier = (BatchKey(batch.run_id, batch_id) for batch_id in reversed(range(batch.batch_id)))
+        yield from takewhile(lambda key: self._batch_folder(key).exists(), earlier)
+        for run_id in reversed(run_ids(SharedPath(self.spark, self.path))):
+            if run_id < batch.run_id:
+                numbers = (int(name.partition("=")[2]) for name in self._run_folder(run_id).names())
+                yield from (BatchKey(run_id, number) for number in sorted(numbers, reverse=True))
+
     def _batch_folder(self, batch: BatchKey) -> SharedPath:
         return self._run_folder(batch.run_id) / f"batch_id={batch.batch_id}"
 

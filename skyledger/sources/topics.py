@@ -3,7 +3,10 @@
 Both yield rows of ``schemas.TOPIC_RECORDS`` and publish a binary ``value`` column without keys.
 """
 
+import json
 import re
+import time
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -12,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import from_instant
+from skyledger.operators.events import ARRIVAL
 from skyledger.operators.numbering import position_in_task
 from skyledger.schemas import TOPIC_RECORDS
-from skyledger.sources.datasets import spread_small_file
-from skyledger.sources.filesystem import SharedPath
+from skyledger.sources.filesystem import OwnedFolders, SharedPath
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -69,7 +72,8 @@ class FolderTopic:
     """A topic kept as Parquet files, with one publisher at a time.
 
     A stream takes the files in the order they were written. ``options`` reach the file source,
-    for example ``maxFilesPerTrigger``.
+    for example ``maxFilesPerTrigger``. Every write leaves the partitions' next offsets in a
+    numbered file under ``_offsets``, so that the next one need not read the topic.
     """
 
     spark: SparkSession
@@ -84,13 +88,15 @@ class FolderTopic:
         # The file source refuses a single file but accepts a pattern that matches just it.
         source = re.sub(r"[^/]+$", r"{\g<0>}", path.uri) if path.is_file() else path.uri
         options = {"ignoreMissingFiles": "true", **self.options}
-        records = self.spark.readStream.schema(TOPIC_RECORDS).options(**options).parquet(source)
-        return spread_small_file(records, path, "record_offset")
+        return self.spark.readStream.schema(TOPIC_RECORDS).options(**options).parquet(source)
 
     def publish(self, messages: DataFrame) -> None:
         """Each writing task fills one partition, continuing from that partition's last offset."""
+        number, ends = self._ends()
+        first_offsets = F.from_json(F.lit(json.dumps(ends)), "map<string,long>")
+        first_offset = F.coalesce(first_offsets[F.spark_partition_id().cast("string")], F.lit(0))
         records = messages.select(
-            position_in_task().alias("record_offset"),
+            (first_offset + position_in_task()).alias("record_offset"),
             F.spark_partition_id().cast("long").alias("record_partition"),
             from_instant(F.current_timestamp()).alias("record_ts"),
             F.lit(0).alias("record_ts_type"),
@@ -98,22 +104,48 @@ class FolderTopic:
             F.lit(None).cast("binary").alias("record_key"),
             F.col("value").alias("record_value"),
         )
-        if SharedPath(self.spark, self.path).exists():
-            records = self._after_last_offsets(records)
-        self.append_records(records)
+        self._append(records, number, ends)
 
     def append_records(self, records: DataFrame) -> None:
-        """Add records of another topic under the addresses and send times that they have there."""
-        records.write.mode("append").parquet(self.path)
-
-    def _after_last_offsets(self, records: DataFrame) -> DataFrame:
-        # One row per partition, that is, at most the number of tasks of one write.
-        ends = self.read().groupBy("record_partition").agg(F.max("record_offset").alias("last"))
-        return (
-            records.join(F.broadcast(ends), "record_partition", "left")
-            .withColumn("record_offset", F.expr("record_offset + coalesce(last + 1, 0)"))
-            .select(*TOPIC_RECORDS.names)
-        )
+        """Add records of another topic under the addresses and send times that they have there.
+
+        Each file gets one range of arrival order, so micro-batches of any size follow that order.
+        """
+        self._append(records.repartitionByRange(*ARRIVAL), *self._ends())
+
+    def _append(self, records: DataFrame, number: int, ends: dict[str, int]) -> None:
+        """The offsets are taken before the records appear: a crash leaves a gap, never a clash."""
+        folder = SharedPath(self.spark, self.path)
+        staging = OwnedFolders()
+        staged = staging.new(folder, "_staged-")
+        records.write.parquet(staged.uri)
+        names = [name for name in staged.names() if name.startswith("part-")]
+        names.sort(key=lambda name: (len(name), name))
+        written = self.spark.read.schema(TOPIC_RECORDS).parquet(*((staged / n).uri for n in names))
+        taken = {key: max(end, ends.get(key, end)) for key, end in _next_offsets(written).items()}
+        self._offsets_file(number).write_text(json.dumps(ends | taken))
+        # The file source goes by modification time.
+        for modified, name in enumerate(names, start=time.time_ns() // 1_000_000):
+            (staged / name).set_modified(modified)
+            (staged / name).publish_as(folder / name)
+        staging.release()
+
+    def _ends(self) -> tuple[int, dict[str, int]]:
+        """The number of the next write, and each partition's next offset."""
+        number = bisect_left(range(2**31), True, key=lambda n: not self._offsets_file(n).exists())
+        if number:
+            return number, json.loads(self._offsets_file(number - 1).read_text())
+        is_foreign = SharedPath(self.spark, self.path).exists()
+        return 0, _next_offsets(self.read()) if is_foreign else {}
+
+    def _offsets_file(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, self.path) / "_offsets" / f"{number}.json"
+
+
+def _next_offsets(records: DataFrame) -> dict[str, int]:
+    """One entry for each partition of the topic."""
+    ends = records.groupBy(F.col("record_partition").cast("string")).agg(F.max("record_offset"))
+    return {partition: min(last + 1, 2**63 - 1) for partition, last in ends.collect()}
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:

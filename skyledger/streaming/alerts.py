@@ -1,7 +1,7 @@
 """Streams that watch each location for high wind and for silence.
 
 Both reduce a micro-batch to a few spans per location and hour before anything is ordered, so a
-location that floods the topic costs no more than a quiet one.
+location that floods the topic costs no more than a quiet one. They write only what it changes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.labels import WIND_LIMITS
 from skyledger.functions.ranges import is_plausible
 from skyledger.functions.times import minutes
-from skyledger.operators.events import located_events
-from skyledger.operators.revisions import newest_rows
-from skyledger.schemas import LAST_HEARD, SILENCES
+from skyledger.operators.events import ARRIVAL, located_events
+from skyledger.schemas import LAST_HEARD, SILENCES, WIND_SPANS
 from skyledger.scratch import persisted
-from skyledger.sources.snapshots import SnapshotTable
+from skyledger.sources.keyed import KeyedTable
 from skyledger.sources.tables import BatchKey, BatchOutput
 from skyledger.sources.topics import Topic
+from skyledger.streaming.order import advance_clock, sent_micros
 from skyledger.streaming.runs import Sink, StreamRun
 
 EPISODE_GAP_MINUTES = 60
@@ -25,19 +25,26 @@ SILENCE_MINUTES = 120
 _LOCATION = ("lat", "lon")
 
 
-def episode_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """A table of episodes cut at midnight, so that a late reading rewrites only its own day."""
-    return SnapshotTable(spark, path, "date_utc", _LOCATION)
+def episode_table(
+    spark: SparkSession, path: str, gap_minutes: int = EPISODE_GAP_MINUTES
+) -> KeyedTable:
+    """A table of episodes cut at midnight, so that a late reading touches only its own day."""
+    keys = [*_LOCATION, "date_utc"]
+
+    def extend(stored: DataFrame, spans: DataFrame) -> DataFrame:
+        return _join_spans(stored.unionByName(spans), keys, gap_minutes)
+
+    return KeyedTable.at(spark, path, WIND_SPANS, [*keys, "started_utc"], "date_utc", extend)
 
 
 def track_wind_episodes(
     topic: Topic,
-    table: SnapshotTable,
+    table: KeyedTable,
     run: StreamRun,
     min_windspeed: float = WIND_LIMITS[-1],
     gap_minutes: int = EPISODE_GAP_MINUTES,
 ) -> DataFrame:
-    """Merge each micro-batch's high-wind readings into an :func:`episode_table`.
+    """Add each micro-batch's spans of high wind to an :func:`episode_table` with the same gap.
 
     A gap of more than ``gap_minutes`` in reading time starts a new episode, and a reading of any
     lateness may join two. Spark's session windows cannot do that without writing every session
@@ -48,35 +55,34 @@ def track_wind_episodes(
     )
     windy = windy.selectExpr(*_LOCATION, "time_utc", "windspeed", "date(time_utc) AS date_utc")
 
-    def spans(rows: DataFrame) -> DataFrame:
+    def write(rows: DataFrame, batch: BatchKey) -> None:
         stretch = F.window("time_utc", f"{gap_minutes} minutes")
-        grouped = rows.groupBy(*_LOCATION, "date_utc", stretch).agg(
+        spans = rows.groupBy(*_LOCATION, "date_utc", stretch).agg(
             F.min("time_utc").alias("started_utc"),
             F.max("time_utc").alias("ended_utc"),
             F.count("*").alias("readings"),
             F.max("windspeed").alias("max_windspeed"),
         )
-        return grouped.drop("window")
-
-    def extend(stored: DataFrame, news: DataFrame) -> DataFrame:
-        return _join_spans(stored.unionByName(news), [*_LOCATION, "date_utc"], gap_minutes)
-
-    def write(rows: DataFrame, batch: BatchKey) -> None:
-        table.merge(spans(rows), extend, batch)
+        table.upsert(spans, batch)
 
-    table.begin_run(spans(windy).schema, run.run_id)
+    table.begin_run(run.run_id)
     run.execute({"episodes": Sink(windy, "append", write)})
     return wind_episodes(table, gap_minutes)
 
 
-def wind_episodes(table: SnapshotTable, gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
+def wind_episodes(table: KeyedTable, gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
     """The episodes of an :func:`episode_table`, joined across midnight."""
     return _join_spans(table.read(), list(_LOCATION), gap_minutes)
 
 
+def last_heard_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table in which :func:`watch_silences` keeps when each location was last heard."""
+    return KeyedTable.at(spark, path, LAST_HEARD, _LOCATION)
+
+
 def watch_silences(
     topic: Topic,
-    last_heard: SnapshotTable,
+    last_heard: KeyedTable,
     alerts: BatchOutput,
     run: StreamRun,
     limit_minutes: int = SILENCE_MINUTES,
@@ -84,31 +90,31 @@ def watch_silences(
     """Write an alert when a location has been silent for too long, and again when it resumes.
 
     The clock is the send time of the newest usable reading from any location, so an alert does not
-    wait for the silent location, and a replay raises the same ones. ``last_heard`` keeps one row
-    per location between micro-batches. Returns each silence so far, open ones with no resumption.
+    wait for the silent location, and a replay raises the same ones. A micro-batch that would set
+    that clock back fails the job. Returns each silence so far, open ones with no resumption.
     """
-    heard = located_events(topic.read_stream()).select(*_LOCATION, "record_ts")
-    limit = minutes(limit_minutes)
+    heard = located_events(topic.read_stream()).select(*_LOCATION, *ARRIVAL)
+
+    def is_overdue(clock_micros: int | None) -> Column:
+        return F.lit(clock_micros) - sent_micros("last_heard") > limit_minutes * 60_000_000
 
     def write(rows: DataFrame, batch: BatchKey) -> None:
-        if last_heard.has_applied(batch):
-            return
         spans = rows.groupBy(*_LOCATION, F.window("record_ts", f"{limit_minutes} minutes")).agg(
-            F.min("record_ts").alias("first_heard"),
-            F.max("record_ts").alias("last_heard"),
-            F.lit(False).alias("alerted"),
+            F.min("record_ts").alias("first_heard"), F.max("record_ts").alias("last_heard")
         )
         timeline = last_heard.read().unionByName(spans.drop("window"), allowMissingColumns=True)
-        with persisted(timeline):
-            latest = newest_rows(timeline.drop("first_heard"), _LOCATION, ["last_heard", "alerted"])
-            overdue = timeline.agg(F.max("last_heard")).scalar() - F.col("last_heard") > limit
-            begun = latest.where(overdue & ~F.col("alerted")).drop("alerted")
-            ended = _ended_silences(timeline, limit)
+        latest = timeline.groupBy(*_LOCATION).agg(
+            F.max("last_heard").alias("last_heard"), F.expr("count(first_heard) > 0 AS in_batch")
+        )
+        with persisted(rows):
+            before, after = advance_clock(rows, run, batch)
+            begun = latest.where(is_overdue(after) & (F.col("in_batch") | ~is_overdue(before)))
+            ended = _ended_silences(timeline, minutes(limit_minutes))
             # Alerts go first: a crash before the second write replays from the same state.
-            alerts.write(ended.unionByName(begun, allowMissingColumns=True), batch)
-            last_heard.replace_all(latest.withColumn("alerted", overdue), batch)
+            alerts.write(ended.unionByName(begun.drop("in_batch"), allowMissingColumns=True), batch)
+            last_heard.upsert(latest.where("in_batch"), batch)
 
-    last_heard.begin_run(LAST_HEARD, run.run_id)
+    last_heard.begin_run(run.run_id)
     run.execute({"silences": Sink(heard, "append", write)})
     written = alerts.read(SILENCES, run.run_id)
     return written.groupBy(*_LOCATION, "last_heard").agg(F.max("resumed_at").alias("resumed_at"))

@@ -11,6 +11,7 @@ from skyledger.scratch import persisted
 from skyledger.sources.datasets import SiteSource
 from skyledger.sources.tables import BatchKey, BatchOutput
 from skyledger.sources.topics import Topic
+from skyledger.streaming.order import advance_clock
 from skyledger.streaming.runs import Sink, StreamRun
 
 
@@ -21,7 +22,8 @@ def archive_events(
 
     Events are typed but not cleaned, so later jobs can apply rules of their own. ``reading_id``
     counts them in arrival order from ``first_id``, across micro-batches and restarts. ``site_id``
-    is null where no site is registered at the event's location.
+    is null where no site is registered at the event's location. A micro-batch that is out of
+    arrival order fails the job.
     """
     events = decode_events(topic.read_stream(), EVENT.names, drop_malformed=True)
     events = events.select(*ARRIVAL, *map(column_name, EVENT.names))
@@ -29,6 +31,7 @@ def archive_events(
     def write(rows: DataFrame, batch: BatchKey) -> None:
         # Sorting samples its input first, which would otherwise parse every payload twice.
         with persisted(rows), persisted(with_sparse_rank(rows, "reading_id", *ARRIVAL)) as ranked:
+            advance_clock(rows, run, batch)
             numbered = close_gaps(ranked, "reading_id", _next_id(output, batch, first_id))
             owned = with_site(numbered.select("*", "coords.*"), read_sites(), keep_unowned=True)
             output.write(owned.select(*READING_ARCHIVE.names), batch)

@@ -1,5 +1,8 @@
 """The running collector: polls the provider on a schedule and publishes what it gets."""
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +14,16 @@ from skyledger.sources.topics import Topic
 from skyledger.streaming.runs import Sink, StreamRun
 
 
-def due_sites(sites: DataFrame, tick: int, tick_seconds: float) -> DataFrame:
-    """The sites whose polling period has begun anew since the last tick. At tick 0, all."""
-    return sites.where(F.lit(tick * tick_seconds) % polling_period() < tick_seconds)
+def due_sites(sites: DataFrame, last_tick: int | None, tick: int) -> DataFrame:
+    """The sites whose period has begun anew between two epoch seconds. At the first tick, all."""
+    if last_tick is None:
+        return sites
+    return sites.where(F.pmod(F.lit(tick), polling_period()) < tick - last_tick)
+
+
+def shortest_period(sites: DataFrame) -> int | None:
+    """The longest tick, in seconds, that can honour every site's polling period."""
+    return sites.agg(F.min(polling_period())).first()[0]
 
 
 def collect_readings(
@@ -23,17 +33,23 @@ def collect_readings(
     topic: Topic,
     run: StreamRun,
     endpoint: str = PLACEHOLDER_ENDPOINT,
+    clock: Callable[[], float] = time.time,
 ) -> None:
     """On every trigger, ask for the sites that are due, store the answers and publish the events.
 
-    The run's trigger is the schedule's tick, and a drained run makes one. The checkpoint carries
-    the schedule across restarts. A tick that is retried publishes its stored answers again but
-    does not ask again.
+    The run's trigger is the schedule's tick, and a drained run makes one. Periods are measured by
+    ``clock``, so a slow round or a restart does not stretch them, and missed polls are not made up
+    for. A period shorter than the tick is an error. A tick that is retried publishes its stored
+    answers again but does not ask again.
     """
     ticks = answers.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
 
     def poll(_tick: DataFrame, batch: BatchKey) -> None:
-        due = due_sites(read_sites(), batch.batch_id, run.trigger_seconds)
+        now = run.note("clock", batch.batch_id, int(clock()))
+        sites = read_sites()
+        if (period := shortest_period(sites)) and period < run.trigger_seconds:
+            raise ValueError(f"a site is polled every {period} s; the trigger must be as short")
+        due = due_sites(sites, run.noted("clock", batch.batch_id - 1), now)
         publish_responses(poll_sites(due, transport, answers, batch, endpoint), topic)
 
     run.execute({"ticks": Sink(ticks, "append", poll)})

@@ -1,9 +1,10 @@
 """Streams in which a reading counts once, however often it was polled or resent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.ranges import is_plausible
+from skyledger.jobs.upkeep import with_local_date
 from skyledger.operators.events import ADDRESS, ARRIVAL, located_events
 from skyledger.operators.windows import (
     BOUNDS,
@@ -12,28 +13,36 @@ from skyledger.operators.windows import (
     combined_measures,
     measures,
 )
-from skyledger.sources.snapshots import SnapshotTable
+from skyledger.schemas import DISTINCT_TOTALS
+from skyledger.scratch import persisted
+from skyledger.sources.keyed import KeyedTable
 from skyledger.sources.tables import BatchKey, BatchOutput
 from skyledger.sources.topics import Topic
+from skyledger.streaming.order import OUT_OF_ORDER
 from skyledger.streaming.runs import Sink, StreamRun
 
 
-def first_arrivals(readings: DataFrame, *values: str) -> DataFrame:
+def first_arrivals(readings: DataFrame, run: StreamRun, *values: str) -> DataFrame:
     """An update-mode stream with the first record of each location and time, emitted once.
 
     ``dropDuplicates`` would keep an arbitrary one of a micro-batch's copies, and shuffle them all
     to one task. An aggregate keeps the first by arrival and merges copies before the shuffle. It
     also remembers the first and last micro-batch that saw each key, and a key is new while those
-    are the same. A micro-batch's time is in the checkpoint, so a retry decides alike.
+    are the same. A micro-batch's time is in the checkpoint, so a retry decides alike. The job
+    fails if a later micro-batch brings a record that should have been the first.
     """
+    in_order = F.expr(f"""first.batch_time = passed.batch_time
+        OR passed.record_ts - first.record_ts < INTERVAL {run.disorder_seconds:d} SECONDS""")
+    failure = F.raise_error(OUT_OF_ORDER)
     return (
         readings.withColumn("batch_time", F.current_timestamp())
         .groupBy("time_utc", "lat", "lon")
         .agg(
-            F.min(F.struct(*ARRIVAL, *values)).alias("first"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+            F.min(F.struct(*ARRIVAL, "batch_time", *values)).alias("first"),
+            F.min(F.struct("batch_time", "record_ts")).alias("passed"),
+            F.max("batch_time").alias("last_seen"),
         )
-        .where("is_new")
+        .where(F.when(in_order, F.expr("passed.batch_time = last_seen")).otherwise(failure))
         .select("lat", "lon", "time_utc", *(f"first.{name}" for name in (*ADDRESS, *values)))
     )
 
@@ -41,31 +50,36 @@ def first_arrivals(readings: DataFrame, *values: str) -> DataFrame:
 def write_distinct_readings(topic: Topic, output: BatchOutput, run: StreamRun) -> DataFrame:
     """Append each location's reading once, and return those appended so far."""
     readings = located_events(topic.read_stream(), "weathercode")
-    distinct = first_arrivals(readings, "temperature", "windspeed", "weathercode")
+    distinct = first_arrivals(readings, run, "temperature", "windspeed", "weathercode")
     run.execute({"readings": Sink(distinct, "update", output.write)})
     return output.read(distinct.schema, run.run_id)
 
 
+def totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`summarise_distinct_readings` keeps, partitioned by local date."""
+    return KeyedTable.at(spark, path, DISTINCT_TOTALS, ["local_date", *BOUNDS], "local_date")
+
+
 def summarise_distinct_readings(
-    topic: Topic, table: SnapshotTable, run: StreamRun, rules: SummaryRules = DEFAULT_RULES
-) -> None:
+    topic: Topic, table: KeyedTable, run: StreamRun, rules: SummaryRules = DEFAULT_RULES
+) -> DataFrame:
     """Keep pooled summaries in which an often-polled site weighs no more than any other.
 
-    Spark cannot chain two aggregates in update mode, so each micro-batch's new plausible readings
-    are added to the totals in ``table``, exactly once.
+    Spark cannot chain two aggregates in update mode. So a micro-batch reads the totals of the
+    windows that its new plausible readings fall in, and writes just those anew, exactly once.
+    Returns the summaries as they stand.
     """
     readings = located_events(topic.read_stream()).where(is_plausible())
-    distinct = first_arrivals(readings, "temperature", "windspeed")
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        windowed = rules.with_window_end(rules.with_window_start(rows))
-        return windowed.groupBy(*BOUNDS).agg(*measures())
-
-    def add(stored: DataFrame, news: DataFrame) -> DataFrame:
-        return stored.unionByName(news).groupBy(*BOUNDS).agg(*combined_measures())
+    distinct = first_arrivals(readings, run, "temperature", "windspeed")
 
     def write(rows: DataFrame, batch: BatchKey) -> None:
-        table.merge(summarise(rows), add, batch)
+        windowed = with_local_date(rules.with_window_end(rules.with_window_start(rows)))
+        with persisted(windowed.groupBy(*table.keys).agg(*measures())) as news:
+            dates = [date for (date,) in news.select("local_date").distinct().collect()]
+            stored = table.read().where(F.col("local_date").isin(dates))
+            touched = stored.join(news, table.keys, "left_semi").unionByName(news)
+            table.upsert(touched.groupBy(*table.keys).agg(*combined_measures()), batch)
 
-    table.begin_run(summarise(distinct).schema, run.run_id)
+    table.begin_run(run.run_id)
     run.execute({"totals": Sink(distinct, "update", write)})
+    return table.read().drop("local_date")

@@ -7,7 +7,7 @@ from skyledger.operators.windows import DEFAULT_RULES, SummaryRules, processed_r
 from skyledger.scratch import persisted
 from skyledger.sources.tables import BatchKey, BatchOutput
 from skyledger.sources.topics import Topic
-from skyledger.streaming.runs import Sink, StreamRun
+from skyledger.streaming.runs import Sink, StreamRun, print_rows
 
 
 def write_payloads(topic: Topic, output: BatchOutput, run: StreamRun) -> DataFrame:
@@ -18,8 +18,8 @@ def write_payloads(topic: Topic, output: BatchOutput, run: StreamRun) -> DataFra
 
 
 def show_payloads(topic: Topic, run: StreamRun) -> None:
-    """Print the first payloads of each micro-batch with their addresses."""
-    run.execute({"console": Sink(raw_payloads(topic.read_stream()), "append")})
+    """Print every payload with its address."""
+    run.execute({"console": Sink(raw_payloads(topic.read_stream()), "append", print_rows)})
 
 
 def route_events(

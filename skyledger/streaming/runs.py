@@ -1,10 +1,13 @@
 """Starting, resuming and supervising streaming queries."""
 
+import json
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.sources.filesystem import SharedPath
@@ -17,11 +20,12 @@ _SUPERVISION_SECONDS = 1
 
 @dataclass(frozen=True)
 class Sink:
-    """One output of a job. Without ``write``, the rows go to the console."""
+    """One output of a job. ``monitor`` sees its query while it runs, and may raise to end it."""
 
     rows: DataFrame
     mode: str
-    write: Callable[[DataFrame, BatchKey], None] | None = None
+    write: Callable[[DataFrame, BatchKey], None]
+    monitor: Callable[[StreamingQuery], None] | None = None
 
 
 @dataclass(frozen=True)
@@ -29,13 +33,15 @@ class StreamRun:
     """One pass over a topic from its earliest offsets, across any number of restarts.
 
     With ``drain``, a job processes what has arrived and returns. Otherwise it runs a micro-batch
-    every ``trigger_seconds`` until one of its outputs stops.
+    every ``trigger_seconds`` until one of its outputs stops. A job that depends on arrival order
+    fails at a record that was sent over ``disorder_seconds`` before one of an earlier micro-batch.
     """
 
     run_id: int
     checkpoint: SharedPath
     drain: bool = False
     trigger_seconds: float = TRIGGER_SECONDS
+    disorder_seconds: int = 0
 
     def execute(self, sinks: Mapping[str, Sink]) -> None:
         """Run all sinks side by side, each with a checkpoint under its name.
@@ -46,18 +52,29 @@ class StreamRun:
         try:
             for name, sink in sinks.items():
                 queries.append(self._start(name, sink))
-            self._supervise(queries)
+            self._supervise(queries, list(sinks.values()))
         finally:
             for query in queries:
                 query.stop()
 
+    def note(self, name: str, batch_id: int, value: Any) -> Any:
+        """Keep a small value with a micro-batch. Returns what was kept, on a retry the first."""
+        if not (file := self._note_file(name, batch_id)).exists():
+            file.write_text(json.dumps(value))
+        return self.noted(name, batch_id)
+
+    def noted(self, name: str, batch_id: int) -> Any:
+        """What :meth:`note` has kept with a micro-batch, or None."""
+        file = self._note_file(name, batch_id)
+        return json.loads(file.read_text()) if file.exists() else None
+
+    def _note_file(self, name: str, batch_id: int) -> SharedPath:
+        return self.checkpoint / "notes" / name / f"{batch_id}.json"
+
     def _start(self, name: str, sink: Sink) -> StreamingQuery:
         checkpoint = self.checkpoint / name
         writer = sink.rows.writeStream.queryName(checkpoint.uri).outputMode(sink.mode)
-        if sink.write is None:
-            writer = writer.format("console").option("truncate", False)
-        else:
-            writer = writer.foreachBatch(self._batch_handler(sink.write, checkpoint.exists()))
+        writer = writer.foreachBatch(self._batch_handler(sink.write, checkpoint.exists()))
         return self._triggered(writer).option("checkpointLocation", checkpoint.uri).start()
 
     def _triggered(self, writer: DataStreamWriter) -> DataStreamWriter:
@@ -79,10 +96,21 @@ class StreamRun:
 
         return handle
 
-    def _supervise(self, queries: list[StreamingQuery]) -> None:
+    def _supervise(self, queries: list[StreamingQuery], sinks: list[Sink]) -> None:
         running = queries
         while running and (self.drain or len(running) == len(queries)):
             running = [q for q in running if not q.awaitTermination(_SUPERVISION_SECONDS)]
+            for query, sink in zip(queries, sinks, strict=True):
+                if sink.monitor:
+                    sink.monitor(query)
+
+
+def print_rows(rows: DataFrame, batch: BatchKey) -> None:
+    """The console as an output: every row as a line of JSON, fetched one partition at a time."""
+    print(f"Batch {batch.batch_id}")
+    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    for (line,) in lines.toLocalIterator():
+        print(line)
 
 
 def new_run_id(after: int = 0) -> int:
@@ -96,6 +124,7 @@ def open_run(
     reset: bool = False,
     drain: bool = False,
     trigger_seconds: float = TRIGGER_SECONDS,
+    disorder_seconds: int = 0,
 ) -> StreamRun:
     """Resume the newest run under ``checkpoint``, or begin one if there is none or on ``reset``.
 
@@ -108,4 +137,4 @@ def open_run(
         run_id = new_run_id(after=run_id)
     folder = run_folder(root, run_id)
     folder.make_folder()
-    return StreamRun(run_id, folder, drain, trigger_seconds)
+    return StreamRun(run_id, folder, drain, trigger_seconds, disorder_seconds)

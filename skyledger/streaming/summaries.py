@@ -28,7 +28,8 @@ from skyledger.scratch import persisted
 from skyledger.sources.snapshots import SnapshotTable
 from skyledger.sources.tables import AppendTable, BatchKey, BatchOutput
 from skyledger.sources.topics import Topic
-from skyledger.streaming.runs import Sink, StreamRun
+from skyledger.streaming.order import DroppedRowsAlarm
+from skyledger.streaming.runs import Sink, StreamRun, print_rows
 
 PREVIEW_ROWS = 20
 ALLOWED_LATENESS_MINUTES = 60
@@ -61,7 +62,7 @@ def summarise_topic(
         with_counts: also store how many ``readings`` stand behind each revision.
         preview: print each batch's id and first rows before it is written.
         console: also show the complete result after each batch.
-        view: also keep the complete result in this table, where it can be read back uncut.
+        view: also keep the complete result in this table, where it can be read back.
     """
     summaries = pooled_summaries(topic.read_stream(), rules)
     if not with_counts:
@@ -82,7 +83,7 @@ def summarise_topic(
 
     sinks = {"table": Sink(summaries, "update", show_and_append if preview else append)}
     if console:
-        sinks["console"] = Sink(summaries.orderBy(F.desc("window_start")), "complete")
+        sinks["console"] = Sink(summaries, "complete", _print_newest_first)
     if view is not None:
         view.create_if_absent(summaries.schema)
         sinks["view"] = Sink(summaries, "complete", view.replace_all)
@@ -148,7 +149,8 @@ def write_closed_windows(
 
     Only readings that were sent within the allowed lateness of their own time count. That keeps a
     future-dated one from closing every window early, and makes the result independent of where
-    micro-batches are cut. Returns the windows closed so far, pooled unless ``per_location``.
+    micro-batches are cut. If they come so far out of arrival order that a reading finds its window
+    closed, the job fails. Returns the windows closed so far, pooled unless ``per_location``.
     """
     readings = (located_events if per_location else accepted_events)(topic.read_stream())
     keys = ["lat", "lon"] if per_location else []
@@ -167,10 +169,15 @@ def write_closed_windows(
         .agg(*measures())
         .select(*keys, bound("start"), bound("end"), "readings", *MEASURES)
     )
-    run.execute({"closed": Sink(closed, "append", output.write)})
+    run.execute({"closed": Sink(closed, "append", output.write, DroppedRowsAlarm())})
     return output.read(closed.schema, run.run_id)
 
 
+def _print_newest_first(summaries: DataFrame, batch: BatchKey) -> None:
+    with persisted(summaries):
+        print_rows(summaries.orderBy(F.desc("window_start")), batch)
+
+
 def _log_revisions(
     rows: DataFrame, keys: Sequence[str], table: AppendTable, run: StreamRun
 ) -> RevisionLog:

@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.labels import LABELS
 from skyledger.functions.ranges import is_plausible
-from skyledger.jobs.upkeep import site_window_table, with_local_date
+from skyledger.jobs.upkeep import with_local_date
 from skyledger.operators.events import ARRIVAL, LABEL_MEMBERS, located_events
 from skyledger.operators.readings import with_site
 from skyledger.operators.revisions import SITE_WINDOW, newest_rows
 from skyledger.operators.windows import DEFAULT_RULES, SummaryRules, summarise_windows
-from skyledger.schemas import LIVE_SITE_WINDOWS, SITE_WINDOW_CHANGES, WINDOW_SUMMARIES
+from skyledger.schemas import CONDITIONS, LIVE_SITE_WINDOWS, SITE_WINDOW_CHANGES, WINDOW_SUMMARIES
 from skyledger.sources.datasets import SiteSource
 from skyledger.sources.keyed import KeyedTable
-from skyledger.sources.snapshots import SnapshotTable
-from skyledger.sources.tables import BatchKey, BatchOutput
+from skyledger.sources.tables import BatchKey
 from skyledger.sources.topics import Topic
 from skyledger.streaming.runs import Sink, StreamRun
 
+_SHOWN = ("temperature", "windspeed", "winddirection")
+
 
 def live_site_windows(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`upsert_site_windows` keeps, partitioned by local date."""
-    changes = BatchOutput(spark, f"{path}/changes")
-    return KeyedTable(site_window_table(spark, path), changes, SITE_WINDOW_CHANGES, SITE_WINDOW)
+    return KeyedTable.at(spark, path, SITE_WINDOW_CHANGES, SITE_WINDOW, "local_date")
 
 
 def seed_site_windows(log: DataFrame, table: KeyedTable) -> None:
@@ -65,37 +65,41 @@ def site_windows(table: KeyedTable) -> DataFrame:
     return table.read().select(*columns, outcome.otherwise("inserted").alias("outcome"))
 
 
+def conditions_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`track_current_conditions` keeps."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return _newest_readings(stored.unionByName(changes))
+
+    return KeyedTable.at(spark, path, CONDITIONS, ["lat", "lon"], combine=combine)
+
+
 def track_current_conditions(
-    topic: Topic, table: SnapshotTable, run: StreamRun, rules: SummaryRules = DEFAULT_RULES
+    topic: Topic, table: KeyedTable, run: StreamRun, rules: SummaryRules = DEFAULT_RULES
 ) -> None:
     """Keep one row per location: its plausible reading with the greatest time.
 
     Among readings of that time the last to arrive wins, so corrections apply. A reading dated after
     it was sent is ignored, since it would hide every true one. The table stores each row's rank,
-    so neither a late reading nor a replay of the topic can set a location back.
+    so neither a late reading nor a replay of the topic can set a location back. A micro-batch
+    writes one row for each location that it has a reading of, and reads nothing.
     """
-    rank = ("time_utc", *ARRIVAL)
-    values = ("temperature", "windspeed", "winddirection", *LABEL_MEMBERS)
-    readings = (
-        located_events(topic.read_stream(), "winddirection", *LABEL_MEMBERS)
-        .where(is_plausible() & F.expr("time_utc <= record_ts"))
-        .select("lat", "lon", *rank, *values)
-    )
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return newest_rows(rows, ["lat", "lon"], rank)
-
-    def as_changes(rows: DataFrame) -> DataFrame:
-        return rules.with_labels(newest(rows)).withColumn("local_time", rules.local_time())
+    readings = located_events(topic.read_stream(), "winddirection", *LABEL_MEMBERS)
+    readings = readings.where(is_plausible() & F.expr("time_utc <= record_ts"))
+    readings = readings.select("lat", "lon", "time_utc", *ARRIVAL, *_SHOWN, *LABEL_MEMBERS)
 
     def write(rows: DataFrame, batch: BatchKey) -> None:
-        table.merge(as_changes(rows), lambda old, new: newest(old.unionByName(new)), batch)
+        labelled = rules.with_labels(_newest_readings(rows))
+        table.upsert(labelled.withColumn("local_time", rules.local_time()), batch)
 
-    table.create_if_absent(as_changes(readings).schema)
+    table.snapshot.create_if_absent(CONDITIONS)
     run.execute({"conditions": Sink(readings, "append", write)})
 
 
-def current_conditions(table: SnapshotTable) -> DataFrame:
+def current_conditions(table: KeyedTable) -> DataFrame:
     """What :func:`track_current_conditions` has stored, without its bookkeeping."""
-    values = ("temperature", "windspeed", "winddirection")
-    return table.read().select("lat", "lon", "local_time", *values, *LABELS)
+    return table.read().select("lat", "lon", "local_time", *_SHOWN, *LABELS)
+
+
+def _newest_readings(rows: DataFrame) -> DataFrame:
+    return newest_rows(rows, ["lat", "lon"], ["time_utc", *ARRIVAL])

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "skyledger tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={derby_log}",
             "spark.log.level": "ERROR",
@@ -44,20 +45,21 @@ def _release_scratch():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def apply(settings):
         for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
-            changed.append(name)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    apply(before)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

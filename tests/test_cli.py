@@ -41,7 +41,11 @@ def test_separate_stages_serve_what_the_chain_serves(launch, capsys):
     "line",
     [
         f"poll {POLLING}",
-        f"collect {POLLING} --checkpoint {{tmp}}/checkpoint --drain",
+        f"collect {POLLING} --checkpoint {{tmp}}/checkpoint --drain --trigger-seconds 1",
+        "sort-topic --topic {topic_records} --output {out}",
+        "quality-control --archive {reading_archive} --target {tmp}/clean --quarantine {out}",
+        "expire --archive {reading_archive} --target {tmp}/store --expired {out}"
+        " --cutoff 2025-10-30",
         "republish --archive {reading_archive} --topic {out}",
         f"summarise-locations {STREAM} --table {{out}} --zone UTC --window-minutes 60",
         f"summarise-sliding {STREAM} --table {{out}}",
@@ -83,6 +87,18 @@ def test_a_place_can_be_polled_without_a_table_of_sites(spark, launch, tmp_path)
     assert answer.url.endswith("?latitude=-16.5&longitude=179.95&current_weather=true")
 
 
+def test_upgraded_table_can_be_streamed_into(spark, launch, edge_dir, tmp_path):
+    spark.read.parquet(
+        dataset_path(edge_dir, "stream_aggregates")
+    ).write.parquet(str(tmp_path / "old"))
+    with pytest.raises(ValueError, match="upgrade it first"):
+        launch(f"summarise {STREAM} --table {{tmp}}/old")
+    launch("upgrade --table {tmp}/old")
+    launch(f"summarise {STREAM} --table {{tmp}}/old")
+    launch("current --table {tmp}/old --output {out}")
+    assert not spark.read.parquet(str(tmp_path / "out")).where("status = 'streamed'").isEmpty()
+
+
 def test_backfilled_table_can_be_served(launch, capsys):
     launch("backfill --archive {reading_archive} --target {out}")
     launch("latest --table {out} --count 3")

@@ -1,6 +1,7 @@
 """Serving, audits under custom rules, and batch jobs that are run twice."""
 
 import json
+import math
 from collections import Counter
 from datetime import datetime
 
@@ -12,12 +13,20 @@ from skyledger.analytics.summary_health import (
     reconcile_with_archive,
 )
 from skyledger.jobs import serving, upkeep
+from skyledger.jobs.archive import (
+    archive_store,
+    expire_readings,
+    expired_summaries,
+    load_store,
+    site_days,
+)
 from skyledger.operators.windows import SummaryRules
 from skyledger.plans.serving import serve_latest_windows, serve_window_history
 from skyledger.sources.datasets import load
 from skyledger.sources.snapshots import SnapshotTable
+from skyledger.sources.tables import ParquetTable
 from skyledger.streaming.summaries import pooled_summaries
-from tests.building import read_table, record
+from tests.building import numbered, read_table, record
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -62,9 +71,37 @@ def test_audits_know_the_categories_of_custom_rules(table_of):
 def test_backfill_replaces_only_the_dates_it_covers(spark, edge_dir, tmp_path):
     archive = load(spark, edge_dir, "reading_archive")
     for part in (archive, archive.where("time_text LIKE '2025-03%'")):
-        table = upkeep.window_table(spark, str(tmp_path))
-        upkeep.backfill_windows(part, table)
-    assert_matches_sql(table.read(), "backfill_window_aggregates", edge_dir)
+        upkeep.backfill_windows(part, ParquetTable(spark, str(tmp_path)))
+    stored = spark.read.parquet(str(tmp_path)).selectExpr("local_date", "* EXCEPT (local_date)")
+    assert_matches_sql(stored, "backfill_window_aggregates", edge_dir)
+
+
+def test_expiry_that_is_stopped_and_repeated_counts_each_reading_once(
+    spark, table_of, tmp_path, monkeypatch
+):
+    fetched = [0.0, 86_399.5, 86_400.0, 90_000.0, 200_000.0, None, math.nan, -math.inf]
+    rows = numbered(
+        [{"time_text": "2026-04-18T10:00", "fetched_epoch": epoch} for epoch in fetched]
+    )
+    archive = table_of("reading_archive", rows * 2)
+    store = archive_store(spark, str(tmp_path / "store"))
+    summaries = expired_summaries(spark, str(tmp_path / "summaries"))
+    load_store(archive, store)
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(store, "merge", None)
+        expire_readings(store, summaries, datetime(1970, 1, 2))
+    for _ in range(2):
+        assert expire_readings(store, summaries, datetime(1970, 1, 2, 0, 30)) == []
+    expired = archive.where("reading_id IN (0, 1, 2, 7)")
+    assert_same_rows(summaries.read(), site_days(expired))
+    on_disk = spark.read.parquet(str(tmp_path / "store" / "data"), recursiveFileLookup=True)
+    for kept in (store.read(), on_disk):
+        assert_same_rows(kept.select("reading_id"), [(3,), (4,), (5,), (6,)] * 2)
+
+    reopened = archive_store(spark, str(tmp_path / "store"))
+    (left,) = expire_readings(reopened, summaries, datetime(1970, 1, 3))
+    assert left.endswith("fetch_day=1") and reopened.read().count() == 6
 
 
 def test_compacting_twice_gives_the_same_table(spark, edge_dir, tmp_path):

@@ -214,7 +214,9 @@ def test_malformedness_does_not_depend_on_the_members_that_are_read(records_of,
     assert_same_rows(events.select("malformed"), [(True,)] * len(broken))
 
     bodies = [f'{{"current_weather": {VALID}}}{tail}' for tail in tails]
-    responses = table_of("api_responses", [{"http_status": 200, "response_body": b} for b in bodies])
+    responses = table_of(
+        "api_responses", [{"http_status": 200, "response_body": b} for b in bodies]
+    )
     assert stamped_events(responses).isEmpty()
 
 

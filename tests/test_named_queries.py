@@ -42,12 +42,24 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
         "stream_dedup_readings",
         "stream_closed_windows",
         "stream_silent_locations",
+        "stream_dedup_window_aggregates",
+        "stream_archive_events",
+        "stream_restart_resume",
+        "responses_to_served_history",
     ],
 )
 def test_stream_over_a_large_backlog_of_unordered_files(
-    spark, edge_dir, tmp_path, monkeypatch, name
+    spark, edge_dir, tmp_path, monkeypatch, configure, name
 ):
     monkeypatch.setattr(workspace, "BATCH_BYTES_PER_CORE", 1)
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    for table in SCHEMAS.keys() - {"topic_records"}:
+        write_table(tmp_path, table, read_table(edge_dir, table))
     records = read_table(edge_dir, "topic_records")
     folder = Path(dataset_path(str(tmp_path), "topic_records"))
     folder.mkdir()

@@ -5,6 +5,7 @@ import math
 import urllib.error
 import urllib.request
 from functools import partial
+from itertools import count, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,6 +70,7 @@ def test_each_site_is_asked_once_despite_failures(table_of, transport, answers,
 
 def test_coordinates_are_written_as_the_shortest_plain_decimals(table_of, transport, answers):
     written = {1e-05: "0.00001", 0.1 + 0.2: "0.30000000000000004", -7.0: "-7.0", 1e7: "10000000.0"}
+    written |= {-1.5e-9: "-0.0000000015", 1e22: "10000000000000000000000.0"}
     sites = table_of("poll_sites", [{"site_id": 1, "lat": lat, "lon": 0.0} for lat in written])
     urls = poll_sites(sites, transport, answers, BatchKey(1, 0), f"{ENDPOINT}?key=k").select("url")
     template = ENDPOINT + "?key=k&latitude={}&longitude=0.0&current_weather=true"
@@ -83,23 +85,38 @@ def test_error_status_is_an_answer_not_an_exception(monkeypatch):
     assert http_get(ENDPOINT, 10) == (429, "later �")
 
 
-def test_sites_fall_due_at_their_own_period(table_of):
+def test_sites_fall_due_by_the_clock(table_of):
     periods = enumerate([None, -1, 30, 90, 180])
     sites = table_of("poll_sites", [{"site_id": n, "poll_seconds": p} for n, p in periods])
-    due = [{row.site_id for row in due_sites(sites, tick, 60).collect()} for tick in range(4)]
-    assert due == [{0, 1, 2, 3, 4}, {0, 1, 2}, {0, 1, 2, 3}, {0, 1, 2, 3, 4}]
+    ticks = pairwise([None, 0, 30, 61, 90, 89, 200])
+    due = [{row.site_id for row in due_sites(sites, *pair).collect()} for pair in ticks]
+    assert due == [{0, 1, 2, 3, 4}, {2}, {0, 1, 2}, {2, 3}, set(), {0, 1, 2, 3, 4}]
 
 
 def test_collector_resumes_its_schedule(spark, tmp_path, table_of, transport, answers):
     rows = [{"site_id": n, "lat": 5.0, "lon": n, "poll_seconds": 60 * n} for n in (1, 2)]
-    read_sites = partial(table_of, "poll_sites", rows)
+    read_sites, clock = partial(table_of, "poll_sites", rows), partial(next, count(0, 60))
     topic = FolderTopic(spark, str(tmp_path / "topic"))
+
+    def launch(trigger_seconds):
+        run = open_run(spark, str(tmp_path / "state"), drain=True, trigger_seconds=trigger_seconds)
+        collect_readings(read_sites, transport, answers, topic, run, ENDPOINT, clock)
+
     for _ in range(3):
-        run = open_run(spark, str(tmp_path / "checkpoint"), drain=True, trigger_seconds=60)
-        collect_readings(read_sites, transport, answers, topic, run, ENDPOINT)
+        launch(60)
     events = decode_events(topic.read(), ["temperature", "location"])
     expected = [(1.0, 21.5)] * 3 + [(2.0, 21.5)] * 2
     assert_same_rows(events.select("coords.lon", "temperature"), expected)
+    with pytest.raises(StreamingQueryException, match="polled every 60 s"):
+        launch(61)
+
+
+def test_fetch_ids_rise_across_polls_and_runs(table_of, transport, answers):
+    sites = table_of("poll_sites", [{"site_id": n, "lat": 5.0, "lon": n} for n in range(3)])
+    polls = [(sites, 1, 0), (sites, 1, 1), (sites.limit(0), 2, 0), (sites, 3, 0)]
+    stored = (poll_sites(due, transport, answers, BatchKey(*key), ENDPOINT) for due, *key in polls)
+    ids = [row.fetch_id for rows in stored for row in sorted(rows.collect())]
+    assert len(ids) == 9 and ids == sorted(set(ids))
 
 
 def test_running_collector_picks_up_new_sites(spark, tmp_path, table_of, transport, answers):
@@ -114,6 +131,6 @@ def test_running_collector_picks_up_new_sites(spark, tmp_path, table_of, transpo
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     run = open_run(spark, str(tmp_path / "checkpoint"), trigger_seconds=1)
     with pytest.raises(StreamingQueryException, match="enough ticks"):
-        collect_readings(read_sites, transport, answers, topic, run, ENDPOINT)
+        collect_readings(read_sites, transport, answers, topic, run, clock=partial(next, count()))
     events = decode_events(topic.read(), ["location"])
     assert_same_rows(events.select("coords.lon"), [(1.0,), (1.0,), (2.0,)])

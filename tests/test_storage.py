@@ -54,13 +54,30 @@ def test_latest_rows_rank_nulls_first(spark, table):
     assert list(map(tuple, latest)) == [SUMMARIES[2][:4], SUMMARIES[1][:4]]
 
 
-def test_log_appends_to_a_table_that_predates_batch_ids(spark, table):
-    rows = spark.createDataFrame(SUMMARIES[:1], WINDOW_SUMMARIES)
-    upkeep.load_summaries(rows, table)
-    log = RevisionLog(table, WINDOW_SUMMARIES, ["window_start"])
-    log.create_if_absent()
-    log.append(rows, BatchKey(1, 0))
-    assert_same_rows(log.read().select(*WINDOW_SUMMARIES.names), SUMMARIES[:1] * 2)
+def test_nine_column_table_must_be_upgraded_and_then_never_guesses(spark, table):
+    def revision(temperature):
+        return (*SUMMARIES[0][:2], temperature, *SUMMARIES[0][3:])
+
+    old = [revision(1.0), revision(2.0), SUMMARIES[1], SUMMARIES[1]]
+    upkeep.load_summaries(spark.createDataFrame(old, WINDOW_SUMMARIES), table)
+    log = upkeep.summary_log(table)
+    for refused in (log.create_if_absent, log.current, log.current_with_status):
+        with pytest.raises(ValueError, match="upgrade it first"):
+            refused()
+
+    table.add_batch_key()
+    table.add_batch_key()
+    assert_same_rows(table.read(WINDOW_SUMMARIES), old)
+    settled = (*SUMMARIES[1][:2], "settled", 2, 1, *SUMMARIES[1][2:])
+    ambiguous = (*SUMMARIES[0][:2], "ambiguous", 2, 2, *[None] * 7)
+    assert_same_rows(log.current_with_status(), [ambiguous, settled])
+    with pytest.raises(Exception, match="revisions of unknown order"):
+        log.current().collect()
+
+    for batch_id, temperature in enumerate([30.0, 20.0]):
+        rows = spark.createDataFrame([revision(temperature)], WINDOW_SUMMARIES)
+        log.append(rows, BatchKey(1, batch_id))
+    assert_same_rows(log.current(), [revision(20.0), SUMMARIES[1]])
 
 
 def test_log_serves_the_newest_revision(spark, table):
@@ -73,13 +90,10 @@ def test_log_serves_the_newest_revision(spark, table):
 
 
 def test_replacing_partitions_keeps_the_others(spark, tmp_path, days):
-    table = SnapshotTable(spark, str(tmp_path), "day")
-    table.replace_all(days((MONDAY, 1), (TUESDAY, 2), (None, 3)))
-    reopened = SnapshotTable(spark, str(tmp_path), "day")
-    reopened.replace_partitions(days((TUESDAY, 4)))
-    assert_same_rows(reopened.read(), [(MONDAY, 1), (TUESDAY, 4), (None, 3)])
-    reopened.replace_all(days((MONDAY, 5)))
-    assert_same_rows(reopened.read(), [(MONDAY, 5)])
+    table = open_table(spark, str(tmp_path))
+    table.replace_partitions(days((MONDAY, 1), (TUESDAY, 2), (None, 3)), "day")
+    table.replace_partitions(days((TUESDAY, 4)), "day")
+    assert_same_rows(spark.read.parquet(table.path), [(1, MONDAY), (4, TUESDAY), (3, None)])
 
 
 def test_merge_rewrites_only_touched_partitions_and_each_batch_once(spark, tmp_path, days):
@@ -147,11 +161,13 @@ def test_writer_removes_only_its_own_outdated_folders(spark, tmp_path, days, mon
     assert_same_rows(table.read(), [(MONDAY, 4)])
 
 
-def test_folder_topic_continues_its_offsets(spark, tmp_path):
+def test_folder_topic_continues_its_offsets_without_reading_itself(spark, tmp_path, monkeypatch):
     topic = FolderTopic(spark, str(tmp_path / "raw"))
     messages = spark.range(0, 6, numPartitions=2).selectExpr("CAST('m' AS BINARY) AS value")
     topic.publish(messages)
-    topic.publish(messages)
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderTopic, "read")
+        topic.publish(messages)
     records = topic.read().select("topic", "record_key", "record_partition", "record_offset")
     assert_same_rows(records, [("raw", None, p, offset) for p in (0, 1) for offset in range(6)])
 
@@ -183,7 +199,7 @@ def test_kafka_columns_become_topic_records_in_utc(spark):
 
 def test_scratch_lives_in_the_shared_checkpoint_folder_until_released(spark):
     stored = Path(materialise(spark.range(3), "test").inputFiles()[0].removeprefix("file:"))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert stored.parent.parent == Path(shared.removeprefix("file:"))
     release_scratch()
     assert not stored.parent.exists() and stored.parent.parent.exists()

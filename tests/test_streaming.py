@@ -6,16 +6,19 @@ from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.operators.windows import SummaryRules
 from skyledger.plans.workspace import listed_sites
+from skyledger.schemas import WINDOW_SUMMARIES
 from skyledger.sources.datasets import load
 from skyledger.sources.snapshots import SnapshotTable
 from skyledger.sources.tables import BatchOutput, ParquetTable
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming import alerts, archiver, dedup, recovery, routing, summaries, upserts
+from skyledger.streaming.chain import run_chain
 from skyledger.streaming.progress import logged_progress
 from skyledger.streaming.runs import Sink, open_run
 from tests.building import at, local, read_table, record, write_rows
@@ -45,12 +48,18 @@ class Rig:
     def snapshots(self, layout=SnapshotTable):
         return layout(self.spark, str(self.folder / "snapshots"))
 
+    def keyed(self, layout):
+        return replace(self.snapshots(layout), fold_batches=2)
+
 
 class CrashingRun:
     """A run that dies after its first micro-batch is written but before Spark commits it."""
 
     def __init__(self, run):
-        self.run, self.run_id = run, run.run_id
+        self.run = run
+
+    def __getattr__(self, name):
+        return getattr(self.run, name)
 
     def execute(self, sinks):
         ((name, sink),) = sinks.items()
@@ -87,17 +96,16 @@ def archived(rig, run, data_dir):
 
 
 def distinct_summaries(rig, run, _):
-    dedup.summarise_distinct_readings(rig.topic, rig.snapshots(), run)
-    return rig.snapshots().read()
+    return dedup.summarise_distinct_readings(rig.topic, rig.keyed(dedup.totals_table), run)
 
 
 def conditions(rig, run, _):
-    upserts.track_current_conditions(rig.topic, rig.snapshots(), run)
-    return upserts.current_conditions(rig.snapshots())
+    upserts.track_current_conditions(rig.topic, rig.keyed(upserts.conditions_table), run)
+    return upserts.current_conditions(rig.keyed(upserts.conditions_table))
 
 
 def site_windows(rig, run, data_dir):
-    table = replace(rig.snapshots(upserts.live_site_windows), fold_batches=2)
+    table = rig.keyed(upserts.live_site_windows)
     if not table.snapshot.exists():
         upserts.seed_site_windows(load(rig.spark, data_dir, "site_window_log"), table)
     upserts.upsert_site_windows(rig.topic, listed_sites(rig.spark, data_dir), table, run)
@@ -105,11 +113,11 @@ def site_windows(rig, run, data_dir):
 
 
 def episodes(rig, run, _):
-    return alerts.track_wind_episodes(rig.topic, rig.snapshots(alerts.episode_table), run)
+    return alerts.track_wind_episodes(rig.topic, rig.keyed(alerts.episode_table), run)
 
 
 def silences(rig, run, _):
-    return alerts.watch_silences(rig.topic, rig.snapshots(), rig.output, run)
+    return alerts.watch_silences(rig.topic, rig.keyed(alerts.last_heard_table), rig.output, run)
 
 
 def logged(job):
@@ -152,6 +160,69 @@ def test_result_survives_cuts_restarts_and_a_retried_batch(rig, edge_dir, name):
     assert_matches_sql(job(rig, rig.run(), edge_dir), name, edge_dir)
 
 
+@pytest.mark.parametrize("job", [distinct_summaries, conditions, episodes, silences])
+def test_a_batch_writes_only_what_it_changes(rig, job):
+    def reading(n, minute):
+        return record(n, minute, windspeed=30, location={"lat": n % 500 / 10, "lon": 0.0})
+
+    def stored_rows():
+        files = (rig.folder / "snapshots").rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    rig.deliver(*([reading(n, 5 * n) for n in half] for half in (range(250), range(250, 500))))
+    job(rig, rig.run(), None)
+    before = stored_rows()
+    rig.deliver([reading(500, 2496)])
+    job(rig, rig.run(), None)
+    assert before >= 500 and stored_rows() == before + 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_archive_events",
+        "stream_closed_windows",
+        "stream_dedup_readings",
+        "stream_dedup_window_aggregates",
+        "stream_silent_locations",
+    ],
+)
+def test_a_lagging_partition_stops_the_jobs_that_need_arrival_order(rig, edge_dir, name):
+    lagging = {**record(0, 0), "record_partition": 1}
+    rig.deliver([record(0, 0, sent=1), record(1, 300)], [record(2, 301)], [lagging])
+    with pytest.raises(Exception, match="out of arrival order"):
+        JOBS[name](rig, rig.run(), edge_dir)
+
+
+@pytest.mark.parametrize("name", ["stream_dedup_readings", "stream_archive_events"])
+def test_slight_disorder_can_be_tolerated(rig, edge_dir, name):
+    rig.deliver([record(0, 0, sent=1)], [{**record(0, 0), "record_partition": 1}])
+    assert not JOBS[name](rig, rig.run(disorder_seconds=90), edge_dir).isEmpty()
+
+
+def test_console_shows_every_payload(rig, capsys):
+    rig.deliver([record(n, n) for n in range(100)])
+    routing.show_payloads(rig.topic, rig.run())
+    shown = map(json.loads, capsys.readouterr().out.splitlines()[1:])
+    assert [row["payload"].encode() for row in shown] == [
+        record(n, n)["record_value"] for n in range(100)
+    ]
+
+
+def test_chain_stores_the_same_labels_from_one_file_or_many(spark, edge_dir, tmp_path):
+    def stored(responses, folder):
+        table = ParquetTable(spark, str(folder / "table"))
+        run_chain(
+            responses, FolderTopic(spark, str(folder / "topic")), table, str(folder / "state")
+        )
+        return table.read(WINDOW_SUMMARIES)
+
+    responses = load(spark, edge_dir, "api_responses")
+    assert_same_rows(
+        stored(responses.repartition(7), tmp_path / "a"), stored(responses, tmp_path / "b")
+    )
+
+
 def test_log_holds_one_revision_per_batch_that_touched_a_window(rig):
     def reading(offset, minute, temperature, windspeed, is_day, code):
         values = {"temperature": temperature, "windspeed": windspeed, "is_day": is_day}
@@ -203,11 +274,14 @@ def test_rules_set_zone_window_and_labels(rig):
     assert (row.wind_level, row.weather_category) == ("high", "storm")
 
 
-def test_preview_shows_twenty_rows_and_still_writes_all(rig, capsys):
+def test_preview_shows_twenty_rows_while_console_and_table_get_all(rig, capsys):
     rig.deliver([record(n, 5 * n) for n in range(30)])
     log = summaries.summarise_topic(rig.topic, rig.table, rig.run(), preview=True, console=True)
     shown = capsys.readouterr().out
-    assert "Batch 0" in shown and shown.count("unknown") == 20
+    assert "Batch 0" in shown and shown.count("|unknown") == 20
+    console = [json.loads(line) for line in shown.splitlines() if line.startswith("{")]
+    newest_first = [local(5 * n).isoformat(timespec="milliseconds") for n in reversed(range(30))]
+    assert [row["window_start"] for row in console] == newest_first
     assert log.read().count() == 30
     assert sorted(rig.run().checkpoint.names()) == ["console", "table"]
 
