@@ -108,6 +108,7 @@ MEASURES: Mapping[str, Callable[[Column], Column]] = {
     "n_lines": lambda text: F.size(_lines(text)),
     "n_capitals": lambda text: _characters(text, r"\p{Lu}"),
 }
+BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def measures_of(text: Column) -> dict[str, Column]:
@@ -117,24 +118,28 @@ def measures_of(text: Column) -> dict[str, Column]:
 
 
 def order_rules(
-    documents: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000, seed: int = 0
+    documents: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    known: Sequence[str] = (),
+    sample_rows: int = 1000,
+    seed: int = 0,
 ) -> list[Rule]:
     """Time every rule on a sample of about ``sample_rows`` texts, and order them for the cascade.
 
-    The order decides what the cascade costs, and never which texts it keeps.
+    The measures named in ``known`` will be at hand anyway, and cost a rule nothing. The order
+    decides what the cascade costs, and never which texts it keeps.
     """
     share = min(1.0, sample_rows / max(documents.count(), 1))
+    sample, measures = _with_measures(documents.select("text").sample(share, seed), known)
     clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
     def trial(rule: Rule) -> Column:
         def timed(begun: Column) -> Column:
-            rejects = rule.rejects(measures_of(F.col("text")))
-            return F.struct(rejects.alias("rejects"), (clock - begun).alias("nanos"))
+            return F.struct(rule.rejects(measures).alias("rejects"), (clock - begun).alias("nanos"))
 
         return _let(clock, timed)
 
-    trials = documents.select("text").sample(share, seed)
-    trials = trials.select(F.array(*map(trial, rules)).alias("trials"))
+    trials = sample.select(F.array(*map(trial, rules)).alias("trials"))
     nanos = F.array(*(F.sum(F.col("trials")[index]["nanos"]) for index in range(len(rules))))
     outcomes = trials.groupBy(F.col("trials")["rejects"]).agg(F.count("*"), nanos).collect()
     costs = [sum(times[index] for _, _, times in outcomes) for index in range(len(rules))]
@@ -172,9 +177,21 @@ def keep_passing(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     return documents.where(passes(order_rules(documents, rules), measures_of(F.col("text"))))
 
 
-def judge_documents(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """For every row, its ``doc_id``, all :data:`MEASURES` and whether it is ``kept``."""
-    measures = [value.alias(name) for name, value in measures_of(F.col("text")).items()]
-    measured = with_costly_column(documents.select("doc_id", "text"), "text", F.struct(*measures))
-    kept = passes(order_rules(documents, rules), {name: F.col(name) for name in MEASURES})
-    return measured.select("doc_id", "text.*").withColumn("kept", kept)
+def judge_documents(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, reported: Sequence[str] = BASE_MEASURES
+) -> DataFrame:
+    """For every row, its ``doc_id``, the ``reported`` measures and whether it is ``kept``.
+
+    Other measures are computed only for the texts that reach a rule that reads them.
+    """
+    measured, measures = _with_measures(documents.select("doc_id", "text"), reported)
+    kept = passes(order_rules(documents, rules, reported), measures).alias("kept")
+    return measured.select("doc_id", *(measures[name].alias(name) for name in reported), kept)
+
+
+def _with_measures(texts: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Measures]:
+    """Compute some measures once for every row, and return all as columns of the result."""
+    measures = measures_of(F.col("text"))
+    known = F.struct(*(measures[name].alias(name) for name in names))
+    stored = {name: F.col("known")[name] for name in names}
+    return with_costly_column(texts, "known", known), measures | stored
