@@ -59,7 +59,7 @@ class RevisionLog:
         """
         self._require_batch_key()
         stamp, values = BatchKey._fields, self._values()
-        lowest = F.min(F.struct(*values)).alias("_lowest")
+        lowest = F.min(F.when(F.col("run_id").isNull(), F.struct(*values))).alias("_lowest")
         newest = newest_rows(self.read(), self.keys, stamp, lowest)
         is_certain = F.col("run_id").isNotNull() | (F.col("_lowest") == F.struct(*values))
         problem = F.concat(F.lit("revisions of unknown order at "), F.to_json(F.struct(*self.keys)))

@@ -25,7 +25,7 @@ from skyledger.sources.topics import Topic
 from skyledger.streaming.collector import collect_readings, shortest_period
 from skyledger.streaming.runs import new_run_id
 
-# Seconds on the collector's clock. The last tick comes late, as after a slow round.
+# Seconds on the collector's clock. The last tick comes late, as after a slow poll.
 REHEARSED_TICKS = (0, 30, 60, 300)
 
 _READING_COLUMNS = tuple(map(column_name, READING.names))

@@ -38,7 +38,7 @@ def collect_readings(
     """On every trigger, ask for the sites that are due, store the answers and publish the events.
 
     The run's trigger is the schedule's tick, and a drained run makes one. Periods are measured by
-    ``clock``, so a slow round or a restart does not stretch them, and missed polls are not made up
+    ``clock``, so a slow poll or a restart does not stretch them, and missed polls are not made up
     for. A period shorter than the tick is an error. A tick that is retried publishes its stored
     answers again but does not ask again.
     """
