@@ -7,7 +7,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.plan_shaping import join_uneven
@@ -72,7 +72,7 @@ def judge_urls(
     A URL is labelled by its rule, or else by ``unwanted``, which may be null for most rows. A
     template's ``purity`` is the unwanted share of its labels, drawn towards one half as if by
     ``smoothing`` more of them. Above ``min_purity`` it is blocked. The other parameters are those
-    of :func:`path_templates`.
+    of :func:`with_templates`.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
     Repeated rows are returned, and counted, each time.
@@ -88,8 +88,8 @@ def judge_urls(
         F.count("flagged").alias("labelled"),
         F.count_if("flagged").alias("unwanted"),
     )
-    shapes = materialise(shapes, "url-shapes")
-    shapes = shapes.join(path_templates(shapes, min_support, significance), ["host", "shape"])
+    shapes = with_templates(materialise(shapes, "url-shapes"), min_support, significance)
+    shapes = materialise(shapes, "url-templates")
 
     purity = (F.sum("unwanted") + smoothing / 2) / (F.sum("labelled") + smoothing)
     purities = shapes.groupBy("host", "template").agg(purity.alias("purity"))
@@ -102,8 +102,8 @@ def judge_urls(
     )
 
 
-def path_templates(shapes: DataFrame, min_support: int, significance: float) -> DataFrame:
-    """The ``template`` of each ``host`` and ``shape``, from its urls, labelled and unwanted counts.
+def with_templates(shapes: DataFrame, min_support: int, significance: float) -> DataFrame:
+    """Add the ``template`` of each ``host`` and ``shape``, given its counts of URLs and labels.
 
     The shapes of a host form a tree of segments. A branch is merged with others into a wildcard
     if it has fewer than ``min_support`` URLs, or if its labels and those of its siblings are alike.
@@ -111,16 +111,14 @@ def path_templates(shapes: DataFrame, min_support: int, significance: float) ->
     apart, and so does a common one for which there are no labels to compare.
     """
     counts = ("urls", "labelled", "unwanted")
-    steps = shapes.withColumn("segments", F.split("shape", "/"))
-    steps = steps.select(
-        F.xxhash64("host", "shape").alias("leaf"),
-        *counts,
-        F.inline(
-            F.expr("""transform(segments, (segment, depth) -> struct(
-                depth, segment, xxhash64(host, depth, slice(segments, 1, depth)) AS parent))""")
-        ),
-        "host",
-    )
+    leaves = shapes.withColumn("leaf", F.xxhash64("shape"))
+    segments = F.posexplode(F.split("shape", "/")).alias("depth", "segment")
+    steps = leaves.select("host", "leaf", *counts, segments)
+    # A node is known by the hashes of the segments that lead to it, however many those are.
+    so_far = Window.partitionBy("host", "leaf").orderBy("depth")
+    step_hash = F.xxhash64("depth", "segment")
+    steps = steps.withColumn("parent", F.bit_xor(step_hash).over(so_far).bitwiseXOR(step_hash))
+
     branch = ["host", "parent", "segment"]
     branches = steps.groupBy(*branch).agg(*(F.sum(name).alias(name) for name in counts))
     forks = branches.groupBy("host", "parent").agg(
@@ -141,5 +139,4 @@ def path_templates(shapes: DataFrame, min_support: int, significance: float) ->
     named = steps.join(names.select(*branch, name.alias("name")), branch)
     template = F.array_join(F.sort_array(F.collect_list(F.struct("depth", "name")))["name"], "/")
     templates = named.groupBy("host", "leaf").agg(template.alias("template"))
-    leaves = shapes.select("host", "shape", F.xxhash64("host", "shape").alias("leaf"))
     return leaves.join(templates, ["host", "leaf"]).drop("leaf")

@@ -146,7 +146,7 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark):
         *many("thin.test/tag/{}", True, count=1),
         *many("ads.org/x/{}", True),
         *((f"http://{address}", None) for address in probes),
-        *[(None, None), ("", True), ("http://deep.test" + "/a" * 3000, None)] * 2,
+        *[(None, None), ("", True), ("http://deep.test" + "/a" * 100_000, None)] * 2,
     ]
     pages = spark.createDataFrame([(None, *row, "extra", "extra") for row in rows], PAGES)
     judged = judge_urls(pages, URL_RULES, F.col("bad")).collect()
