@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import rank_in_run, run_offsets
@@ -30,6 +30,7 @@ _Points = tuple[np.ndarray, np.ndarray]
 _HITS = "query_id long, hits array<struct<loss:double,vec_id:long>>"
 _PENDING_HITS = 500_000
 _ROWS_AT_ONCE = 1024
+_MERGE_GROUPS = 1024
 
 
 def nearest_neighbours(
@@ -104,7 +105,9 @@ def _search_everywhere(vectors: DataFrame, few_queries: DataFrame, k: int) -> Da
                 for queries in asked:
                     yield queries, _points(batch.slice(start, _ROWS_AT_ONCE))
 
-    return _merge(vectors.mapInArrow(lambda batches: _best_hits(meetings(batches), k), _HITS), k)
+    hits = vectors.mapInArrow(lambda batches: _best_hits(meetings(batches), k), _HITS)
+    # Every task has hits for every query, so they are merged in two steps.
+    return _ranked(_merge(hits, k, F.pmod(F.xxhash64("hits"), _MERGE_GROUPS)), k)
 
 
 def _search_windows(placed: DataFrame, window: int, k: int) -> DataFrame:
@@ -115,7 +118,7 @@ def _search_windows(placed: DataFrame, window: int, k: int) -> DataFrame:
     visits = F.sequence(F.greatest(F.col("block") - reach, F.lit(0)), F.col("block") + reach)
     packs = packs.withColumn("block", F.explode(visits)).repartition("curve", "block")
     packs = packs.sortWithinPartitions("curve", "block", "is_query")
-    return _merge(packs.mapInArrow(partial(_search_blocks, k), _HITS), k)
+    return _ranked(packs.mapInArrow(partial(_search_blocks, k), _HITS), k)
 
 
 def _search_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,11 +180,14 @@ def _keep_best(scored: list[tuple[np.ndarray, ...]], k: int) -> pa.RecordBatch:
     return pa.record_batch({"query_id": query_ids[order[offsets[:-1]]], "hits": hits})
 
 
-def _merge(hits: DataFrame, k: int) -> DataFrame:
-    best = F.sort_array(F.flatten(F.collect_list("hits")))
-    merged = hits.groupBy("query_id").agg(best.alias("hits"))
-    distinct = F.expr(f"slice(filter(hits, (hit, at) -> NOT hit <=> get(hits, at - 1)), 1, {k})")
-    ranked = merged.select("query_id", F.posexplode(distinct).alias("at", "hit"))
+def _merge(hits: DataFrame, k: int, *within: Column) -> DataFrame:
+    in_order = F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits")
+    best = f"slice(filter(hits, (hit, at) -> NOT hit <=> get(hits, at - 1)), 1, {k}) AS hits"
+    return hits.groupBy("query_id", *within).agg(in_order).selectExpr("query_id", best)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    ranked = _merge(hits, k).select("query_id", F.posexplode("hits").alias("at", "hit"))
     return ranked.selectExpr("query_id", "at + 1 AS rank", "hit.vec_id", "0 - hit.loss AS score")
 
 
