@@ -19,7 +19,7 @@ NEIGHBOUR_KM = 30
 _RANKS = """position_id long, time_utc timestamp_ntz, neighbours long,
             middle_0 double, middle_1 double, middle_2 double"""
 # How many pairs of a position and a count are looked at in one step.
-_STEP_PAIRS = 2**17
+_STEP_PAIRS = 2**19
 
 # Executors get this module's helpers with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -110,10 +110,14 @@ def _ranks_in_tile(reach: float, pieces: Iterable[pa.RecordBatch]) -> Iterator[p
 
 def _in_reach(points: np.ndarray, counts: pa.RecordBatch, reach: float) -> np.ndarray:
     """Which counts concern each point. A count without coordinates concerns all."""
-    others = np.stack([counts[axis].to_numpy(False) for axis in AXES]) - points[0][:, None]
+    others = np.column_stack([counts[axis].to_numpy(False) for axis in AXES]) - points[0]
     points = points - points[0]
-    excess = np.square(others).sum(axis=0) - 2 * points @ others
-    return ~(excess > reach**2 - np.square(points).sum(axis=1, keepdims=True))
+    # One product gives all squared distances, less the squared reach.
+    lengths, other_lengths = (np.square(side).sum(axis=1) for side in (points, others))
+    left = np.column_stack([points, lengths - reach**2, np.ones(len(points))])
+    right = np.column_stack([-2 * others, np.ones(len(others)), other_lengths])
+    right[np.isnan(other_lengths)] = 0
+    return left @ right.T <= 0
 
 
 def _tally_type(positions: int) -> np.dtype:
@@ -139,24 +143,25 @@ def _tally(unfinished: np.ndarray, counts: pa.RecordBatch, in_reach: np.ndarray)
     tallies = np.append(unfinished, np.zeros(tally[-1], unfinished.dtype))
     tallies["time_utc"][tally] = times
 
-    def running_counts(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One running sum of the counts for each position in turn, and its value at each tally."""
-        weights = in_reach.compress(chosen, axis=1) * counts["count"].to_numpy()[chosen]
-        running = np.append(0, weights.cumsum())
-        edges = tally[chosen].searchsorted(np.arange(len(tallies) + 1))
-        return running, running[edges[:, None] + np.arange(len(weights)) * weights.shape[1]]
-
-    is_total = np.isnan(temperatures)
-    tallies["size"] += np.diff(running_counts(is_total)[1], axis=0)
-
-    running, at_edges = running_counts(~is_total)
-    passing, temperatures = np.diff(at_edges, axis=0), temperatures[~is_total]
-    for n in range(3):
-        to_go = np.clip(tallies["size"] // 2 + n, 1, tallies["size"]) - tallies["passed"]
-        is_here = (to_go > 0) & (to_go <= passing)
-        found = running.searchsorted((at_edges[:-1] + to_go)[is_here]) - 1
-        tallies["middle"][is_here, n] = temperatures[found % len(temperatures)]
-    tallies["passed"] += passing
+    is_total, weights = np.isnan(temperatures), counts["count"].to_numpy()
+    runs = np.flatnonzero(np.diff(2 * tally + ~is_total, prepend=-1))
+    reached = in_reach * weights.astype(np.min_scalar_type(weights.sum()))
+    sums = np.add.reduceat(reached, runs, axis=1, dtype=reached.dtype).T.astype(np.int64)
+    earlier = sums.cumsum(axis=0) - sums
+    totals, values = is_total[runs], ~is_total[runs]
+    tallies["size"][tally[runs[totals]]] += sums[totals]
+
+    owners = tally[runs[values]]
+    size, passed = (tallies[name][owners, :, None] for name in ("size", "passed"))
+    to_go = np.clip(size // 2 + np.arange(3), 1, size) - passed
+    run, slot, n = np.nonzero((to_go > 0) & (to_go <= sums[values, :, None]))
+    # Only the positions whose middle lies among these counts need their running sum.
+    slots, row = np.unique(slot, return_inverse=True)
+    running = np.append(0, reached[slots].cumsum(dtype=np.int64))
+    wanted = running[row * len(weights)] + earlier[values][run, slot] + to_go[run, slot, n]
+    found = (running.searchsorted(wanted) - 1) % len(weights)
+    tallies["middle"][owners[run], slot, n] = temperatures[found]
+    tallies["passed"][owners] += sums[values]
     return tallies
 
 
