@@ -3,39 +3,40 @@
 Everything here is built from SQL functions. A null text counts as empty.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import inspect
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import WORD, word_count
-from skyledger.operators.plan_shaping import with_costly_column
+from skyledger.llm.frames import WORD
 
-Measures = Mapping[str, Column]
+# The text, as "text", and those of its measures that have been computed.
+_Known = Mapping[str, Column]
 
 _WINDOW_WORDS = 5
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A named reason to reject a text, as a condition on its :data:`MEASURES`."""
+    """A reason to reject a text. The parameters of ``rejects`` name its :data:`MEASURES`."""
 
     name: str
-    rejects: Callable[[Measures], Column]
+    rejects: Callable[..., Column]
 
 
 BASE_RULES = (
-    Rule("too_short", lambda m: m["n_words"] < 10),
-    Rule("repeated_phrases", lambda m: 100 * m["n_repeat_words"] > 20 * m["n_words"]),
+    Rule("too_short", lambda n_words: n_words < 10),
+    Rule("repeated_phrases", lambda n_repeat_words, n_words: 100 * n_repeat_words > 20 * n_words),
 )
 RULES = (
     *BASE_RULES,
-    Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"]),
-    Rule("symbols", lambda m: 100 * m["n_symbols"] > 25 * m["n_words"]),
-    Rule("shouting", lambda m: 100 * m["n_capitals"] > 40 * m["word_chars"]),
-    Rule("long_words", lambda m: m["word_chars"] > 20 * m["n_words"]),
+    Rule("repeated_lines", lambda n_dup_lines, lines: 2 * n_dup_lines > F.size(lines)),
+    Rule("symbols", lambda n_symbols, n_words: 100 * n_symbols > 25 * n_words),
+    Rule("shouting", lambda n_capitals, word_chars: 100 * n_capitals > 40 * word_chars),
+    Rule("long_words", lambda word_chars, n_words: word_chars > 20 * n_words),
 )
 
 
@@ -44,14 +45,6 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
-def _characters(text: Column, character_class: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
-
-
-def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-
 def _repeats(values: Column) -> Column:
     return _let(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
@@ -88,110 +81,145 @@ def _covered_words(places: Column) -> Column:
     return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
 
-def _repeated_words(text: Column) -> Column:
+def _repeated_words(words: Column) -> Column:
     def count(windows: Column) -> Column:
         covered = _let(_recurring_places(windows), _covered_words)
         return F.when(_repeats(windows) == 0, 0).otherwise(covered)
 
-    return _let(_let(F.regexp_extract_all(text, F.lit(WORD), 0), _windows), count)
+    return _let(_windows(words), count).cast("long")
 
 
-MEASURES: Mapping[str, Callable[[Column], Column]] = {
-    "n_words": word_count,
-    # Code points in words.
-    "word_chars": lambda text: F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")),
-    "n_symbols": lambda text: _characters(text, "[#*$%&|<>]"),
+# Each is made from the text or from earlier measures, as its parameters say.
+MEASURES: Mapping[str, Callable[..., Column]] = {
+    "words": lambda text: F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), ""),
+    "lines": lambda text: F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+    "n_words": lambda words: F.size(words).cast("long"),
+    "word_chars": lambda words: F.length(F.concat_ws("", words)).cast("long"),
+    "n_symbols": lambda text: F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
+    "n_capitals": lambda text: F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long"),
     # Lines with a word that equal an earlier line.
-    "n_dup_lines": lambda text: _repeats(_lines(text)),
+    "n_dup_lines": lambda lines: _repeats(lines).cast("long"),
     # Words in five-word windows that occur twice or more, the first time included.
     "n_repeat_words": _repeated_words,
-    "n_lines": lambda text: F.size(_lines(text)),
-    "n_capitals": lambda text: _characters(text, r"\p{Lu}"),
 }
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def measures_of(text: Column) -> dict[str, Column]:
-    """All measures of a text. Each is computed only where, and if, a rule reads it."""
-    filled = F.coalesce(text, F.lit(""))
-    return {name: measure(filled).cast("long") for name, measure in MEASURES.items()}
+def keep_passing(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` no rule rejects. Nothing is shuffled."""
+    return documents.where(passes(order_rules(documents, rules), _text_alone()))
+
+
+def judge_documents(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, reported: Sequence[str] = BASE_MEASURES
+) -> DataFrame:
+    """For every row, its ``doc_id``, the ``reported`` measures and whether it is ``kept``."""
+    cascade = order_rules(documents, rules, free=reported)
+
+    def report(known: _Known) -> Column:
+        kept = passes(cascade, known).alias("kept")
+        return F.array(F.struct(*(known[name].alias(name) for name in reported), kept))
+
+    return documents.select("doc_id", F.inline(_measuring(reported, _text_alone(), report)))
+
+
+def passes(rules: Sequence[Rule], known: _Known) -> Column:
+    """Whether no rule rejects. A measure is computed once, if and when a rule comes to read it."""
+    if not rules:
+        return F.lit(True)
+
+    def apply_first(more: _Known) -> Column:
+        return F.when(_call(rules[0].rejects, more), False).otherwise(passes(rules[1:], more))
+
+    return _measuring(_inputs(rules[0].rejects), known, apply_first)
 
 
 def order_rules(
     documents: DataFrame,
     rules: Sequence[Rule] = RULES,
-    known: Sequence[str] = (),
+    free: Sequence[str] = (),
     sample_rows: int = 1000,
     seed: int = 0,
 ) -> list[Rule]:
-    """Time every rule on a sample of about ``sample_rows`` texts, and order them for the cascade.
+    """Try the rules on a sample of about ``sample_rows`` texts, and order them for the cascade.
 
-    The measures named in ``known`` will be at hand anyway, and cost a rule nothing. The order
-    decides what the cascade costs, and never which texts it keeps.
+    A rule costs the time that its measures took there, except the ``free`` ones, which will be at
+    hand anyway. The order decides what the cascade costs, and never which texts it keeps.
     """
     share = min(1.0, sample_rows / max(documents.count(), 1))
-    sample, measures = _with_measures(documents.select("text").sample(share, seed), known)
     clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
-    def trial(rule: Rule) -> Column:
-        def timed(begun: Column) -> Column:
-            return F.struct(rule.rejects(measures).alias("rejects"), (clock - begun).alias("nanos"))
-
-        return _let(clock, timed)
-
-    trials = sample.select(F.array(*map(trial, rules)).alias("trials"))
-    nanos = F.array(*(F.sum(F.col("trials")[index]["nanos"]) for index in range(len(rules))))
-    outcomes = trials.groupBy(F.col("trials")["rejects"]).agg(F.count("*"), nanos).collect()
-    costs = [sum(times[index] for _, _, times in outcomes) for index in range(len(rules))]
-    order = rank_by_rejection_per_cost({tuple(hits): n for hits, n, _ in outcomes}, costs)
+    def trial(names: list[str], times: list[Column], known: _Known) -> Column:
+        """Compute the measures one after the other, noting the time between them."""
+
+        def from_then(now: Column) -> Column:
+            if names:
+                return _measuring(names[:1], known, partial(trial, names[1:], [*times, now]))
+            verdicts = F.array(*(_call(rule.rejects, known) for rule in rules)).alias("verdicts")
+            laps = zip(MEASURES, times, [*times[1:], now], strict=True)
+            return F.struct(verdicts, *((end - start).alias(name) for name, start, end in laps))
+
+        return _let(clock, from_then)
+
+    sample = documents.select("text").sample(share, seed)
+    trials = sample.select(trial(list(MEASURES), [], _text_alone()).alias("trial"))
+    totals = (F.sum(f"trial.{name}").alias(name) for name in MEASURES)
+    outcomes = trials.groupBy("trial.verdicts").agg(F.count("*").alias("texts"), *totals).collect()
+    priced = MEASURES.keys() - _with_sources(free)
+    order = rank_by_rejection_per_cost(
+        {tuple(row.verdicts): row.texts for row in outcomes},
+        [_with_sources(_inputs(rule.rejects)) for rule in rules],
+        {name: sum(row[name] for row in outcomes) for name in priced},
+    )
     return [rules[index] for index in order]
 
 
 def rank_by_rejection_per_cost(
-    outcomes: Mapping[tuple[bool, ...], int], costs: Sequence[float]
+    outcomes: Mapping[tuple[bool, ...], int], needs: Sequence[set[str]], costs: Mapping[str, float]
 ) -> list[int]:
-    """Rank rules, given how many texts each combination of them rejects and what each costs.
+    """Rank rules, given how many texts each combination rejects and the measures that each needs.
 
-    The next rule is the one that rejects most, for its cost, of the texts that are still there.
+    The next rule is the one that rejects most of the texts that are still there, for the cost of
+    the measures that are still missing.
     """
-    order, waiting = [], sorted(range(len(costs)), key=costs.__getitem__)
+
+    def merit(rule: int) -> tuple[float, float]:
+        cost = 1 + sum(costs.get(name, 0) for name in needs[rule])
+        return sum(texts for hits, texts in outcomes.items() if hits[rule]) / cost, -cost
+
+    order, waiting = [], list(range(len(needs)))
     while waiting:
-        rejected = [sum(n for hits, n in outcomes.items() if hits[rule]) for rule in waiting]
-        yields = [n / max(costs[rule], 1) for n, rule in zip(rejected, waiting, strict=True)]
-        order.append(waiting.pop(yields.index(max(yields))))
-        outcomes = {hits: n for hits, n in outcomes.items() if not hits[order[-1]]}
+        best = max(waiting, key=merit)
+        waiting.remove(best)
+        order.append(best)
+        outcomes = {hits: texts for hits, texts in outcomes.items() if not hits[best]}
+        costs = {name: cost for name, cost in costs.items() if name not in needs[best]}
     return order
 
 
-def passes(rules: Sequence[Rule], measures: Measures) -> Column:
-    """Whether no rule rejects. A rule is evaluated only if all before it have let the text pass."""
-    return reduce(
-        lambda later, rule: F.when(rule.rejects(measures), False).otherwise(later),
-        reversed(rules),
-        F.lit(True),
-    )
+def _text_alone() -> _Known:
+    return {"text": F.coalesce("text", F.lit(""))}
 
 
-def keep_passing(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows of ``documents`` whose ``text`` no rule rejects. Nothing is shuffled."""
-    return documents.where(passes(order_rules(documents, rules), measures_of(F.col("text"))))
+def _inputs(function: Callable) -> list[str]:
+    return list(inspect.signature(function).parameters)
 
 
-def judge_documents(
-    documents: DataFrame, rules: Sequence[Rule] = RULES, reported: Sequence[str] = BASE_MEASURES
-) -> DataFrame:
-    """For every row, its ``doc_id``, the ``reported`` measures and whether it is ``kept``.
+def _call(function: Callable[..., Column], known: _Known) -> Column:
+    return function(*(known[name] for name in _inputs(function)))
 
-    Other measures are computed only for the texts that reach a rule that reads them.
-    """
-    measured, measures = _with_measures(documents.select("doc_id", "text"), reported)
-    kept = passes(order_rules(documents, rules, reported), measures).alias("kept")
-    return measured.select("doc_id", *(measures[name].alias(name) for name in reported), kept)
+
+def _with_sources(names: Iterable[str]) -> set[str]:
+    """The named measures and all that they are made from."""
+    measures = MEASURES.keys() & names
+    return measures.union(*(_with_sources(_inputs(MEASURES[name])) for name in measures))
 
 
-def _with_measures(texts: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Measures]:
-    """Compute some measures once for every row, and return all as columns of the result."""
-    measures = measures_of(F.col("text"))
-    known = F.struct(*(measures[name].alias(name) for name in names))
-    stored = {name: F.col("known")[name] for name in names}
-    return with_costly_column(texts, "known", known), measures | stored
+def _measuring(names: Iterable[str], known: _Known, body: Callable[[_Known], Column]) -> Column:
+    """``body`` of what is known, once the named measures are among that."""
+    if known.keys() >= {*names}:
+        return body(known)
+    missing = _with_sources(names) - known.keys()
+    name = next(name for name in MEASURES if name in missing)
+    value = _call(MEASURES[name], known)
+    return _let(value, lambda bound: _measuring(names, {**known, name: bound}, body))

@@ -31,6 +31,10 @@ JUNK = {
 }
 
 
+def passes(rules):
+    return quality_rules.passes(rules, {"text": F.col("text")})
+
+
 def base_measures(text):
     words = WORD.findall(text or "")
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
@@ -56,9 +60,8 @@ def test_measures_equal_a_plain_count(documents_of):
 def test_each_rule_rejects_its_junk_and_clean_rows_stay(documents_of):
     clean = prose(200, 0)
     junk = documents_of([ruin(clean) for ruin in JUNK.values()], rule=list(JUNK))
-    measures = quality_rules.measures_of(F.col("text"))
-    verdicts = [rule.rejects(measures).alias(rule.name) for rule in quality_rules.RULES]
-    assert all(row[row.rule] for row in junk.select("rule", *verdicts).collect())
+    verdicts = [passes([rule]).alias(rule.name) for rule in quality_rules.RULES]
+    assert not any(row[row.rule] for row in junk.select("rule", *verdicts).collect())
 
     good = documents_of([clean] * 3, doc_id=[7, 7, None], rule=[None] * 3)
     empty = documents_of([None, ""], rule=[None] * 2)
@@ -70,21 +73,24 @@ def test_each_rule_rejects_its_junk_and_clean_rows_stay(documents_of):
 
 def test_rules_are_ranked_by_what_they_still_reject_for_their_cost():
     outcomes = {(True, True, False, False): 50, (False, False, True, False): 10, (False,) * 4: 40}
-    assert quality_rules.rank_by_rejection_per_cost(outcomes, [20, 10, 100, 5]) == [1, 2, 3, 0]
+    costs = {"a": 20, "b": 10, "c": 100, "d": 5}
+    rank = quality_rules.rank_by_rejection_per_cost
+    assert rank(outcomes, [{"a"}, {"b"}, {"c"}, {"d"}], costs) == [1, 2, 3, 0]
+    assert rank(outcomes, [{"b", "c"}, {"b"}, {"c"}, {"d"}], costs) == [1, 2, 0, 3]
 
 
 def test_the_cheaper_of_two_equal_rules_goes_first(documents_of):
-    dear = Rule("dear", lambda m: m["n_repeat_words"] + m["n_dup_lines"] + m["n_words"] >= 0)
-    cheap = Rule("cheap", lambda m: m["n_symbols"] >= 0)
+    dear = Rule("dear", lambda n_repeat_words, n_dup_lines: n_repeat_words + n_dup_lines >= 0)
+    cheap = Rule("cheap", lambda n_symbols: n_symbols >= 0)
     documents = documents_of([prose(3000, n) for n in range(60)])
     assert quality_rules.order_rules(documents, [dear, cheap]) == [cheap, dear]
 
 
 def test_the_cascade_stops_at_the_first_rejection(documents_of):
     rules = [
-        Rule("empty", lambda m: m["n_words"] == 0), Rule("sparse", lambda m: 1 / m["n_words"] > 1)
+        Rule("empty", lambda n_words: n_words == 0), Rule("sparse", lambda n_words: 1 / n_words > 1)
     ]
-    kept = quality_rules.passes(rules, quality_rules.measures_of(F.col("text")))
+    kept = passes(rules)
     assert_same_rows(documents_of(["", "a b"]).select("doc_id", kept), [(0, False), (1, True)])
 
 
