@@ -51,6 +51,8 @@ def neighbour_medians(
         # Each count passes twice: first without its temperature, to find where the middle is.
         .withColumn("temperature", F.expr("explode(array(temperature, NULL))"))
         .sortWithinPartitions("tile", "time_utc", "temperature")
+        # Arrow's writer takes quadratic time over a long run of null arrays.
+        .withColumn("positions", F.coalesce("positions", F.array()))
         .mapInArrow(partial(_middle_ranks, tiling.reach), _RANKS)
     )
 
