@@ -68,7 +68,7 @@ def encode_documents(
     # Copies of a whole row share its duties, and so encode the same chunks.
     encoded = materialise(encoded.distinct(), "chunk-ids")
     loans = uses.join(encoded, "chunk").groupBy("holder")
-    loans = loans.agg(F.collect_list(F.struct("chunk", "ids")).alias("loans"))
+    loans = loans.agg(F.collect_set(F.struct("chunk", "ids")).alias("loans"))
 
     borrowers = texts.where(involved).join(loans, "holder", "left")
     return borrowers.unionByName(texts.where(~involved), allowMissingColumns=True).mapInArrow(
@@ -162,7 +162,7 @@ def _shared_chunk_uses(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     )
     shared = materialise(shared.where("lender != last").drop("last"), "shared-chunks")
     uses = uses.join(shared, "chunk").selectExpr("holder", "chunk", "holder = lender AS lends")
-    return materialise(uses.distinct(), "chunk-uses")
+    return materialise(uses, "chunk-uses")
 
 
 def _fingerprints(data: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
