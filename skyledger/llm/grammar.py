@@ -70,7 +70,9 @@ def compress(ids: np.ndarray) -> Grammar:
         example[ranks] = places
         new_rules = np.column_stack([sequence[example], sequence[example + 1]])
         sequence[places] = len(lengths) + ranks
-        sequence = np.delete(sequence, places + 1)
+        stays = np.ones(len(sequence), bool)
+        stays[places + 1] = False
+        sequence = sequence.compress(stays)
         rules = np.concatenate([rules, new_rules])
         lengths = np.append(lengths, lengths[new_rules].sum(axis=1, dtype=lengths.dtype))
         if len(frequent) > quota:
@@ -107,11 +109,12 @@ def _frequent(pairs: np.ndarray) -> np.ndarray:
     """The pairs for which a rule might pay, the most frequent first."""
     ordered = np.sort(pairs)
     later = ordered[_FEWEST_USES - 1 :]
-    repeated = later[later == ordered[: len(later)]]
+    repeated = later.compress(later == ordered[: len(later)])
     offsets = run_offsets(repeated)
     frequent = repeated[offsets[:-1]]
     # Ties are scrambled: in ascending order, a rising passage would yield only one pair per pass.
-    return frequent[np.lexsort([_scramble(frequent), -np.diff(offsets)])]
+    lots = (_scramble(frequent) >> (8 * pairs.itemsize - 32)).astype(np.int64)
+    return frequent[np.argsort(lots - (np.diff(offsets) << 32))]
 
 
 def _occurrences(pairs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,8 +130,8 @@ def _occurrences(pairs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
     table[slots] = owners
     ranks = table.take(_scramble(pairs) >> spare_bits)
     places = np.flatnonzero(ranks >= 0)
-    places = places[wanted.take(ranks[places]) == pairs[places]]
-    return places, ranks[places]
+    places = places.compress(wanted.take(ranks.take(places)) == pairs.take(places))
+    return places, ranks.take(places).astype(np.intp)
 
 
 def _scramble(pairs: np.ndarray) -> np.ndarray:

@@ -3,14 +3,15 @@
 import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,19 @@ TOKEN_ID = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A worker remembers the ids of this many short words, in about 60 MB.
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_BYTES = 48
+_MEMO_BYTES = 24 * 2**20
+_MEMO_SLOTS = 2**23
 _WORDS_PER_TEXT = 128
 
+# The split pattern leaves such a word in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſ]+$"
+# This byte is never part of UTF-8, so no merge spans it.
+_SEPARATOR = 0xFF
+
+# A byte-level vocabulary writes visible bytes as themselves, and the others from U+0100 up.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_STAND_INS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+
 # The code points that some version of Unicode, or some regex engine, counts as white space.
 _SPACES = (
     *range(0x09, 0x0E),
@@ -73,7 +82,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     if alters_text:
         raise ValueError("a byte-level tokenizer that leaves texts unchanged is required")
     by_words = splitter.get("use_regex", True) and not any(
-        re.search(r"[\s.,]", token["content"]) for token in settings["added_tokens"]
+        re.search(r"[\s.,]|^\w+$", token["content"]) for token in settings["added_tokens"]
     )
     return spark.sparkContext.broadcast({"definition": definition, "by_words": by_words})
 
@@ -99,6 +108,32 @@ def word_ends(data: np.ndarray) -> np.ndarray:
     return places[np.where(is_gap[places], ~_ENDS_SPACE[before], _ENDS_LETTER[before])] + 2
 
 
+class _Memo:
+    """The ids of earlier words, in a hash table of bounded size whose slots hold one word each."""
+
+    def __init__(self) -> None:
+        self._words = self._ids = pa.array([None], pa.binary())
+        self._slots = np.zeros(_MEMO_SLOTS, np.int32)
+
+    def recall(self, words: pa.Array, ask: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. Those that are not known are asked for, and remembered."""
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.to_numpy(False)), np.int64)
+        slots = hashes & (_MEMO_SLOTS - 1)
+        places = np.minimum(self._slots.take(slots), len(self._words) - 1)
+        is_new = pc.not_equal(self._words.take(places), words).fill_null(True)
+        new_words = words.filter(is_new)
+        new_ids = ask(new_words)
+        ids = pc.replace_with_mask(self._ids.take(places), is_new, new_ids)
+
+        # The latest words make room: frequent words tend to have been met early.
+        fullness = (self._words.nbytes + self._ids.nbytes) / _MEMO_BYTES
+        kept = len(self._words) if fullness < 1 else 1 + int(0.9 * len(self._words) / fullness)
+        self._slots[slots[is_new.to_numpy(False)]] = kept + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words[:kept], new_words])
+        self._ids = pa.concat_arrays([self._ids[:kept], new_ids])
+        return ids
+
+
 class Vocabulary:
     """Turns flat texts into flat ids and back."""
 
@@ -109,13 +144,12 @@ class Vocabulary:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = by_words
-        self._remembered: dict[bytes, bytes] = {}
+        self._merges_alone = Tokenizer(self._tokenizer.model)
+        self._memo = _Memo()
 
     @cached_property
     def _spellings(self) -> pa.BinaryArray:
-        # A byte-level vocabulary writes visible bytes as themselves and the rest from U+0100 up.
-        visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-        stand_ins = dict(enumerate(sorted({*range(256)} - {*visible}), start=256))
+        stand_ins = {code: byte for byte, code in enumerate(_STAND_INS.tolist())}
         added = self._tokenizer.get_added_tokens_decoder()
 
         def spell(token_id: int) -> bytes:
@@ -141,7 +175,8 @@ class Vocabulary:
             is_cut[word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = unflatten(data, cuts).dictionary_encode()
-        ids, id_offsets = flatten(self._recall(words.dictionary).take(words.indices), TOKEN_ID)
+        encoded = self._memo.recall(words.dictionary, self._ask)
+        ids, id_offsets = flatten(encoded.take(words.indices), TOKEN_ID)
         return ids, id_offsets[np.searchsorted(cuts, offsets)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
@@ -151,25 +186,34 @@ class Vocabulary:
         spelled = unflatten(data, byte_offsets[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
-    def _recall(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        known = self._remembered
-        encoded = pa.array(list(map(known.get, words.to_numpy(False))), pa.binary())
-        new_words = words.filter(encoded.is_null())
-        new_ids = self._ask(*flatten(new_words))
-        # The latest words make room: frequent words tend to have been met early.
-        while len(known) > _REMEMBERED_WORDS:
-            known.popitem()
-        short = np.diff(flatten(new_words)[1]) <= _REMEMBERED_BYTES
-        known.update(zip(new_words.to_numpy(False)[short], new_ids.to_numpy(False)[short]))
-        return pc.replace_with_mask(encoded, encoded.is_null(), new_ids)
-
-    def _ask(self, data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-        """The library's ids for each word. Words that it will cut apart go to it as one text."""
+    def _ask(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The library's ids for each word."""
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_numpy(False)
+        is_plain &= self._by_words
+        ids = pa.nulls(len(words), pa.binary())
+        for chosen, encode in ((is_plain, self._merge), (~is_plain, self._split_and_merge)):
+            ids = pc.replace_with_mask(ids, chosen, encode(*flatten(words.filter(chosen))))
+        return ids
+
+    def _merge(self, data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+        """Plain words skip the split pattern, which takes half of the library's time."""
+        text = _STAND_INS[np.insert(data, offsets[1:], _SEPARATOR)].tobytes().decode("utf-16-le")
+        cuts = (offsets + np.arange(len(offsets)))[::_WORDS_PER_TEXT]
+        ids = _ids_of(self._merges_alone, (text[a:b] for a, b in pairwise([*cuts, len(text)])))
+        separator = self._tokenizer.token_to_id(chr(_STAND_INS[_SEPARATOR]))
+        return self._by_word(ids[ids != separator], offsets)
+
+    def _split_and_merge(self, data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+        """Words that the split pattern will cut apart again go to the library as one text."""
         joinable, _ = find(word_ends(data), offsets)
-        joinable[::_WORDS_PER_TEXT] = False
-        encodings = (
-            self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
-            for text in unflatten(data, offsets[~joinable]).to_numpy(False)
-        )
-        ids = np.fromiter(chain.from_iterable(encodings), TOKEN_ID)
-        return unflatten(ids, np.searchsorted(self.byte_offsets(ids), offsets))
+        joinable[:: _WORDS_PER_TEXT if self._by_words else 1] = False
+        texts = unflatten(data, offsets[~joinable]).cast(pa.string())
+        return self._by_word(_ids_of(self._tokenizer, texts.to_numpy(False)), offsets)
+
+    def _by_word(self, ids: np.ndarray, byte_offsets: np.ndarray) -> pa.BinaryArray:
+        return unflatten(ids, np.searchsorted(self.byte_offsets(ids), byte_offsets))
+
+
+def _ids_of(tokenizer: Tokenizer, texts: Iterable[str]) -> np.ndarray:
+    runs = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+    return np.fromiter(chain.from_iterable(runs), TOKEN_ID)
