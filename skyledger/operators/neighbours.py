@@ -42,10 +42,10 @@ def neighbour_medians(
     placed = materialise(placed, "placed").withColumn("day", F.col("time_utc").cast("date"))
 
     # A tile's positions have no time, and so sort before all that is sent to it.
-    tile_days = placed.select("tile", "day").distinct()
+    tile_days = materialise(placed.select("tile", "day").distinct(), "tile-days")
     headers = tile_days.join(tiling.tiles.select("tile", "positions"), "tile")
     ranks = (
-        deliveries(placed, tiling)
+        deliveries(placed, tiling, tile_days)
         .unionByName(headers, allowMissingColumns=True)
         .repartition("tile", "day")
         # Each count passes twice: first without its temperature, to find where the middle is.
@@ -64,17 +64,18 @@ def neighbour_medians(
     )
 
 
-def deliveries(placed: DataFrame, tiling: Tiling) -> DataFrame:
-    """For each tile, the ``count`` of every temperature that may concern it.
+def deliveries(placed: DataFrame, tiling: Tiling, tile_days: DataFrame) -> DataFrame:
+    """For each listed ``tile`` and ``day``, the ``count`` of every temperature in its reach.
 
     Where two tiles are wholly in reach the coordinates are left out, so that a tight crowd shrinks
     to one row per distinct temperature.
     """
     reading = ("day", "time_utc", "temperature")
     sent = placed.withColumnRenamed("tile", "other")
-    to_all = sent.groupBy("other", *reading).count().join(tiling.contacts.where("whole"), "other")
-    rims = tiling.contacts.where("NOT whole").join(tiling.tiles.select("tile", "box"), "tile")
-    to_some = sent.groupBy("other", *reading, *AXES).count().join(rims, "other")
+    routes = tiling.contacts.join(tile_days, "tile")
+    to_all = sent.groupBy("other", *reading).count().join(routes.where("whole"), ["other", "day"])
+    rims = routes.where("NOT whole").join(tiling.tiles.select("tile", "box"), "tile")
+    to_some = sent.groupBy("other", *reading, *AXES).count().join(rims, ["other", "day"])
     both = to_some.where(touches_box(tiling.reach)).unionByName(to_all, allowMissingColumns=True)
     return both.select("tile", *reading, *AXES, "count")
 

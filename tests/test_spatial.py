@@ -73,10 +73,11 @@ def test_reports_are_exact_in_crowds(spark, configure, monkeypatch, tmp_path, na
     rng = random.Random(5)
     chain = [(40 + n * 0.13, 7.0) for n in range(60)]
     places = [*crowd(200, 3, 0, 0.25), *crowd(90, 3.3, 0.3, 0.001), *[(3.0, 179.9)] * 70, *chain]
+    # Some sites never report, and in the chain that leaves whole tiles without a reading.
     readings = [
         {"site_id": n, "time_text": time_text(at(60 * hour)), "temperature": rng.randrange(40) / 2}
         for n, hour in product(range(len(places)), range(3))
-        if rng.random() < 0.8
+        if rng.random() < 0.8 and n % 10 > 2
     ]
     tables = {"poll_sites": as_sites(places), "reading_archive": numbered(readings)}
     for table in SCHEMAS:
