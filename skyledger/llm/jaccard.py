@@ -21,7 +21,7 @@ from skyledger.llm.frames import key_filter, one_row_per_id
 from skyledger.llm.shingles import (
     block_of,
     describe_sets,
-    range_count,
+    part_count,
     shared_shingles,
     shingle_sets,
 )
@@ -111,13 +111,12 @@ class _Index:
         )
         members = materialise(members, "members")
 
-        ranges = range_count(sets)
+        blocks = part_count(sets)
         originals = members.where("doc_id = original_id")
-        originals = originals.withColumn("block", block_of("doc_id", ranges)).groupBy("block")
-        blocks = originals.cogroup(shared_shingles(texts, sets, width, ranges).groupBy("block"))
-        signed = blocks.applyInArrow(
-            lambda sizes, cells: sign_block(exact, sizes, cells), SIGNATURES
-        )
+        sizes = originals.withColumn("block", block_of("doc_id", blocks))
+        cells = shared_shingles(texts, sets, width, blocks)
+        by_block = sizes.groupBy("block").cogroup(cells.groupBy("block"))
+        signed = by_block.applyInArrow(lambda a, b: sign_block(exact, a, b), SIGNATURES)
         return cls(texts, members, materialise(signed, "signatures"), exact, width)
 
     def suffices(self, overlap: Column, sizes: Column) -> Column:
@@ -164,7 +163,8 @@ class _Index:
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Those pairs of ``doc_id`` and ``other_id`` that are linked, with their ``similarity``."""
         compared = pairs = materialise(pairs, "candidates")
-        for key, text in (("other_id", "other_text"), ("doc_id", "text")):
+        # A leader is a hot key. Joined second, its rows are heavy enough for Spark to split them.
+        for key, text in (("doc_id", "text"), ("other_id", "other_text")):
             wanted = self.texts.where(key_filter(pairs.select(key))("doc_id"))
             compared = compared.join(wanted.toDF(key, text), key)
         measured = compared.select(*pairs.columns, "text", "other_text").mapInArrow(

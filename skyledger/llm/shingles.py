@@ -76,8 +76,8 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(describe, _SETS)
 
 
-def range_count(sets: DataFrame) -> int:
-    """Into how many ranges the shingles of :func:`describe_sets` must be cut to fit in a task."""
+def part_count(sets: DataFrame) -> int:
+    """Into how many parts the shingles of :func:`describe_sets` must be cut to fit in a task."""
     return (sets.agg(F.sum("n_shingles")).first()[0] or 0) // _RANGE_SHINGLES + 1
 
 
@@ -86,12 +86,14 @@ def block_of(doc_id: str, blocks: int) -> Column:
     return F.pmod(doc_id, _PRIME) * _ROOT % _PRIME % blocks
 
 
-def shared_shingles(texts: DataFrame, sets: DataFrame, width: int, ranges: int) -> DataFrame:
+def shared_shingles(texts: DataFrame, sets: DataFrame, width: int, blocks: int) -> DataFrame:
     """Cells of ``doc_ids`` and ``ranked`` shingles, by ``block``: those that other documents have.
 
     A shingle's key is its range and 32 more bits of its hash. Shingles that share a key only seem
     more frequent and more widely shared than they are.
     """
+    # Ranges must fit in a task as blocks do, and be numerous enough to even out among the tasks.
+    ranges = max(blocks, 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     hot = (
         sets.select(F.inline("crowded"))
         .groupBy("hash")
@@ -107,7 +109,7 @@ def shared_shingles(texts: DataFrame, sets: DataFrame, width: int, ranges: int)
         "range long, keys binary, doc_ids binary, salt long",
     )
     return postings.groupBy("range", "salt").applyInArrow(
-        lambda cells: _count(ranges, hot_keys, hot["count"].to_numpy()[first], cells),
+        lambda cells: _count(blocks, hot_keys, hot["count"].to_numpy()[first], cells),
         "block long, ranked binary, doc_ids binary",
     )
 
