@@ -23,6 +23,8 @@ def slabs(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[p
     for batch in batches:
         for rows in slab_slices(batch[column]):
             yield batch[rows]
+    # A worker outlives its task, and should not sit on memory while other stages run.
+    pa.default_memory_pool().release_unused()
 
 
 def flatten(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
