@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import slabs
+from skyledger.llm.html_style import StyleSheet
 from skyledger.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, build_tree
 
 # Elements whose content a browser does not show, and blocks that it sets off by a margin.
@@ -25,7 +26,6 @@ _WIDEST_PADDING = 80
 _ALIGNED_COLUMNS = 64
 
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -48,10 +48,11 @@ def render(html: str) -> str:
 
     Paragraphs, headings, lists and tables are parted by an empty line and other blocks by a line
     break. Items get a dash or their number, and a table's columns are aligned and parted by bars.
+    What the page hides, by attributes, inline styles or its own style sheets, is left out.
     """
-    page = _Page()
+    root, page = build_tree(html.replace("\r\n", "\n")), _Page()
     # Each open element is a generator of its children's generators, so depth needs no recursion.
-    pending = [_lay_out(build_tree(html.replace("\r\n", "\n")), page, _Context())]
+    pending = [_lay_out(root, page, _Context(StyleSheet(root)))]
     while pending:
         if child := next(pending[-1], None):
             pending.append(child)
@@ -64,6 +65,7 @@ def render(html: str) -> str:
 class _Context:
     """What an element inherits."""
 
+    sheet: StyleSheet
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -121,18 +123,17 @@ def _appearance(element: Element, context: _Context) -> tuple[str, _Context]:
     display = "block" if tag in BLOCKS or tag in ("caption", "option") else "inline"
     if tag in _PREFORMATTED:
         context = replace(context, preformatted=True)
-    if "style" in attributes:
-        for name, value in _STYLE.findall(attributes["style"].lower()):
-            if value == "inherit":
-                continue
-            if name == "visibility":
-                context = replace(context, visible=value not in ("collapse", "hidden"))
-            elif name == "white-space":
-                context = replace(context, preformatted=value.startswith("pre"))
-            elif value.startswith(("contents", "inline")):
-                display = "inline"
-            else:
-                display = "none" if value == "none" else "block"
+    for name, value in context.sheet.style_of(element).items():
+        if value == "inherit":
+            continue
+        if name == "visibility":
+            context = replace(context, visible=value not in ("collapse", "hidden"))
+        elif name == "white-space":
+            context = replace(context, preformatted=value.startswith("pre"))
+        elif value.startswith(("contents", "inline")):
+            display = "inline"
+        else:
+            display = "none" if value == "none" else "block"
     return display, context
 
 
