@@ -80,12 +80,19 @@ def similar_pairs(
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.75, width: int = 5
 ) -> DataFrame:
-    """The rows of ``documents``, without those whose id is not the smallest of its group."""
+    """One whole row of each group: that with the smallest id. Rows without an id all stay.
+
+    Of several rows with that id, one with the greatest text stays, the same in every run.
+    """
     groups = similarity_groups(documents, threshold, width)
     later = materialise(groups.where("doc_id != component_id").select("doc_id"), "duplicates")
-    suspect = key_filter(later)(F.col("doc_id").cast("long"))
+    doc_id = F.col("doc_id").cast("long")
+    repeated = documents.groupBy(doc_id).count().where("count > 1").drop("count")
+    suspect = doc_id.isNotNull() & key_filter(later.union(repeated))(doc_id)
     cleared = documents.where(suspect).join(later, "doc_id", "left_anti")
-    return documents.where(~suspect).unionByName(cleared)
+    cleared = cleared.select("doc_id", F.struct("*").alias("row")).groupBy("doc_id")
+    cleared = cleared.agg(F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row"))
+    return documents.where(~suspect).unionByName(cleared.select("row.*"))
 
 
 @dataclass(frozen=True)

@@ -112,13 +112,15 @@ def test_a_crowd_of_near_copies_costs_one_comparison_each(documents_of, monkeypa
     assert sum(compared) < 2 * 1500
 
 
-def test_dropping_keeps_whole_rows_and_those_without_an_id(documents_of):
+def test_dropping_keeps_one_whole_row_of_a_group_and_those_without_an_id(documents_of):
     text = prose(100, 0)
     rows = [(3, text), (3, text), (4, edited(text, 1, 0)), (None, text), (5, None), (6, None)]
+    rows += [(None, text), (7, "one text"), (7, None), (7, "another text")]
     documents = documents_of([text for _, text in rows], doc_id=[doc_id for doc_id, _ in rows])
     kept = jaccard.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert_same_rows(kept, documents.where("NOT doc_id <=> 4"))
+    staying = [(3, text), (None, text), (None, text), (5, None), (6, None), (7, "one text")]
+    assert_same_rows(kept, [(*row, *documents.first()[2:]) for row in staying])
 
 
 @pytest.mark.parametrize("corpus", [[], [None, ""]])
