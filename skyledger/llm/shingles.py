@@ -24,6 +24,8 @@ LEVEL_SHIFT = 56
 _SETS = "doc_id long, n_shingles long, digest binary, crowded array<struct<hash:long,count:long>>"
 
 _RANGE_SHINGLES = 2**19
+# A range's number lies between the level and 32 bits of hash. Beyond this many, ranges widen.
+_MOST_RANGES = 2 ** (LEVEL_SHIFT - 32)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PRIME, _ROOT = 2**31 - 1, 48271
 
@@ -94,6 +96,7 @@ def shared_shingles(texts: DataFrame, sets: DataFrame, width: int, blocks: int)
     """
     # Ranges must fit in a task as blocks do, and be numerous enough to even out among the tasks.
     ranges = max(blocks, 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = min(ranges, _MOST_RANGES)
     hot = (
         sets.select(F.inline("crowded"))
         .groupBy("hash")
