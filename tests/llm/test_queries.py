@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 from itertools import accumulate
 
 import duckdb
@@ -15,7 +16,7 @@ from skyledger.scratch import materialise
 from skyledger.sources.datasets import dataset_path
 from tests.building import read_table
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import WORD
+from tests.llm.corpus import ODD_TEXTS, WORD, edited, prose
 from tests.llm.test_jaccard import brute_force_groups
 from tests.llm.test_nearest import recall_of
 from tests.llm.test_quality import base_measures
@@ -133,6 +134,27 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, texts, quali
     assert_same_rows(docs.select("doc_id", "token_ids"), expected)
 
 
+def test_every_stage_takes_odd_rows(spark, documents_of, tokenizer):
+    clean, long = prose(150, 0), prose(30_000, 1)
+    rows = [(1, clean), (1, clean), (2, edited(clean, 1, 0)), (3, long), (None, prose(150, 2))]
+    rows += [(4, None), (5, ""), *enumerate(ODD_TEXTS, 10)]
+    ids, bodies = zip(*rows, strict=True)
+    names = [None if at % 3 == 2 else "en" for at in range(len(rows))]
+    docs = materialise(documents_of(bodies, doc_id=ids, lang=names, source=names), "odd")
+
+    *filtered, encoded = (stage(spark, docs, "") for _, stage in corpus_pipeline.STAGES)
+    assert all(result.dtypes == docs.dtypes for result in filtered)
+    passing, identified, distinct, mixed = (
+        Counter(row.doc_id for row in result.collect()) for result in filtered
+    )
+    for kept in (passing, identified):
+        assert [kept[doc_id] for doc_id in (1, 2, None, 4, 5)] == [2, 1, 1, 0, 0]
+    assert [distinct[doc_id] for doc_id in (1, 2, 3, None, 4, 5)] == [1, 0, 1, 1, 1, 1]
+    assert mixed[3] in (1, 2) and mixed[4] == mixed[5] == 0
+    expected = [(doc_id, packed(ids_of(tokenizer, text))) for doc_id, text in rows]
+    assert_same_rows(encoded.select("doc_id", "token_ids"), expected)
+
+
 def test_pipeline_without_documents(spark, sample_dir, tmp_path):
     empty = pq.read_schema(dataset_path(sample_dir, "documents")).empty_table()
     pq.write_table(empty, dataset_path(str(tmp_path), "documents"))
