@@ -2,7 +2,8 @@
 
 Each stage works on all that the one before it kept, and all but the last return rows of the
 documents table. :func:`run` stores the rows between stages in the shared scratch folder, so a lost
-executor costs no more than its own tasks.
+executor costs no more than its own tasks. Further columns pass through whatever their names, texts
+of any length are taken whole, and no documents give no rows.
 
     python corpus_pipeline.py --data FOLDER --output FOLDER
 """
@@ -23,27 +24,37 @@ from skyledger.session import build_session
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass every quality rule."""
+    """Keep the documents that pass every quality rule. Null and empty texts are too short."""
     return keep_passing(docs)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text reads like one of the languages that the corpus names."""
+    """Keep the documents whose text reads like one of the languages that the corpus names.
+
+    A document's own ``lang`` may be null. Texts without a letter go, and so do all texts if no
+    document names a language.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    A repeated row stays once. Rows without an id, and texts without words, are copies of nothing.
+    """
     return drop_near_duplicates(docs, threshold=0.75, width=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or take them twice, so that each source meets its target."""
+    """Leave documents out or take them twice, so that each source meets its target.
+
+    Null is a source like any other, and a text without words is never taken.
+    """
     return mixed_documents(standard_mix(docs, word_count("text")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row of the mix."""
+    """The token ids of every row of the mix, repeated ones too. A null text has none."""
     return encode_documents(docs)
 
 
