@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.chunked_bpe import encode_documents
-from skyledger.llm.frames import word_count
+from skyledger.llm.frames import use_small_batches, word_count
 from skyledger.llm.jaccard import drop_near_duplicates
 from skyledger.llm.language import keep_identified, learn_languages
 from skyledger.llm.mixing import mixed_documents
@@ -34,6 +34,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document's own ``lang`` may be null. Texts without a letter go, and so do all texts if no
     document names a language.
     """
+    use_small_batches(spark)
     return keep_identified(docs, learn_languages(docs))
 
 
@@ -42,6 +43,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A repeated row stays once. Rows without an id, and texts without words, are copies of nothing.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, threshold=0.75, width=5)
 
 
@@ -55,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row of the mix, repeated ones too. A null text has none."""
+    use_small_batches(spark)
     return encode_documents(docs)
 
 

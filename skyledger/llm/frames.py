@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.scratch import materialise
@@ -15,6 +15,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 _FILTER_BITS = 2**27
 _BITS_PER_KEY = 32
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A little under two slabs, so that the row that fills a batch does not begin a third.
+_BATCH_BYTES = 4_000_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless it has a limit of its own.
+
+    Texts fill Spark's default of 64 MB, and a task holds several copies of a batch off the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""

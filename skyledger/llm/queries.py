@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.chunked_bpe import encode_documents
-from skyledger.llm.frames import word_count
+from skyledger.llm.frames import use_small_batches, word_count
 from skyledger.llm.html_text import extract_text
 from skyledger.llm.jaccard import similarity_groups
 from skyledger.llm.language import learn_languages
@@ -89,6 +89,7 @@ def standard_mix(documents: DataFrame, size: Column) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 75% Jaccard similarity on five-word shingles."""
+    use_small_batches(spark)
     return similarity_groups(read_table(spark, data_dir, "documents"), threshold=0.75, width=5)
 
 
