@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +19,18 @@ from skyledger.scratch import materialise
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Mapping[str | None, float]]
 
-_PLAN = """pattern array<string>, pattern_size long,
-    stretches array<struct<source:string,source_size:long,target:double,start:long,stop:long>>"""
+_STRETCH = pa.struct(
+    {
+        "source": pa.string(),
+        "source_size": pa.int64(),
+        "target": pa.float64(),
+        "start": pa.int64(),
+        "stop": pa.int64(),
+    }
+)
+_PLAN = pa.struct(
+    {"pattern": pa.list_(pa.string()), "pattern_size": pa.int64(), "stretches": pa.list_(_STRETCH)}
+)
 
 # A pattern is ordered in 2**12 separate buckets, so that a large one is spread over many tasks.
 _BUCKET_BITS = 12
@@ -62,7 +73,9 @@ def plan_mix(
         raise ValueError(f"the sources overlap in more than max_patterns={max_patterns} ways")
 
     sizes = {tuple(pattern): words for pattern, words in sizes}
-    plan = documents.sparkSession.createDataFrame(_plan(sizes, weights, budget, max_copies), _PLAN)
+    # As Arrow, since a list of rows would start a pool of Python workers on every executor.
+    plan = pa.array(_plan(sizes, weights, budget, max_copies), _PLAN)
+    plan = documents.sparkSession.createDataFrame(pa.Table.from_struct_array(plan))
     starts = buckets.withColumn("start", total_before("size", ["pattern"], ["bucket"])).drop("size")
     within = total_before("size", ["pattern", "bucket"], ["draw", "size"])
     placed = rows.join(starts.join(plan, "pattern"), ["pattern", "bucket"])
