@@ -11,20 +11,23 @@ import pyarrow.compute as pc
 SLAB_BYTES = 2 * 2**20
 
 
-def slab_slices(texts: pa.Array) -> list[slice]:
-    """Cut a column into runs of whole rows of about :data:`SLAB_BYTES` each."""
+def slab_slices(texts: pa.Array, size: int = SLAB_BYTES) -> list[slice]:
+    """Cut a column into runs of whole rows of about ``size`` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
-    starts = run_starts(ends // SLAB_BYTES).tolist()
+    starts = run_starts(ends // size).tolist()
     return [slice(*bounds) for bounds in pairwise([*starts, len(texts)])]
 
 
-def slabs(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def slabs(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLAB_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are cut by :func:`slab_slices`. None is empty."""
     for batch in batches:
-        for rows in slab_slices(batch[column]):
+        for rows in slab_slices(batch[column], size):
             yield batch[rows]
     # A worker outlives its task, and should not sit on memory while other stages run.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flatten(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:

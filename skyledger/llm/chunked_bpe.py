@@ -32,6 +32,9 @@ from skyledger.scratch import materialise
 
 _ENCODED = "doc_id long, n_tokens long, token_ids binary"
 
+# Encoding holds more for each byte of text than other steps do, and a vocabulary besides.
+_SLAB_BYTES = 2**19
+
 _HASHED_BYTES = 16
 _SHORTEST_CHUNK = 32
 _GEARS = np.random.default_rng(0).integers(2**16, size=256, dtype=np.uint16)
@@ -174,7 +177,7 @@ def _fingerprints(data: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
 def _encode_duties(
     tokenizer: Broadcast, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for slab in slabs(batches):
+    for slab in slabs(batches, size=_SLAB_BYTES):
         data, offsets = flatten(slab["text"])
         cuts = chunk_offsets(data, offsets, chunk_bytes)
         fingerprints = _fingerprints(data, cuts)
@@ -186,7 +189,7 @@ def _encode_duties(
 def _assemble(
     tokenizer: Broadcast, chunk_bytes: int, with_decoded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for slab in slabs(batches):
+    for slab in slabs(batches, size=_SLAB_BYTES):
         vocabulary = vocabulary_of(tokenizer)
         data, offsets = flatten(slab["text"])
         cuts = chunk_offsets(data, offsets, chunk_bytes)

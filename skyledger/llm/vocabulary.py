@@ -25,7 +25,7 @@ TOKEN_ID = np.dtype("<u4")
 _DEFAULT_FILE = "byte_bpe_50k.json"
 
 _MEMO_BYTES = 24 * 2**20
-_MEMO_SLOTS = 2**23
+_MEMO_SLOTS = 2**22
 _WORDS_PER_TEXT = 128
 
 # The split pattern leaves such a word in one piece.
