neighbour_temperature_check: hold less in the sort before the medians

Symptom: The tasks that pick the medians held the most memory of the query, and more with every reading added, so they are the first to spill.
Evidence: On 0.06 GB that stage doubled its 4.04 million rows before sorting them and held 101 MB in a task; its task count followed the session's settings, not the rows.
Fix: Sort each temperature once, without its day, in one task per half a million rows, and pick the middle once a tile has all temperatures of a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1489 -> 896 s, shuffle 3.19 -> 3.22 GB, spill 0.51 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 76 -> 8 s, peak JVM execution memory of a task 872 -> 377 MB; at 6 GB of input CPU 5707 -> 4027 s, shuffle 20.82 -> 20.99 GB, spill 0.17 -> 0.00 GB, read 2.41 -> 2.43 GB, longest task 71 -> 10 s, peak JVM execution memory of a task 906 -> 1250 MB; with hot keys, at 1 GB of input CPU 1000 -> 949 s, shuffle 2.74 -> 2.76 GB, spill 0.79 -> 0.00 GB, read 0.68 -> 0.65 GB, longest task 51 -> 11 s, peak JVM execution memory of a task 638 -> 377 MB.

@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,9 @@ NEIGHBOUR_KM = 30
 _RANKS = """position_id long, time_utc timestamp_ntz, neighbours long,
             middle_0 double, middle_1 double, middle_2 double"""
 # How many pairs of a position and a count are looked at in one step.
-_STEP_PAIRS = 2**19
+_STEP_PAIRS = 2**18
+# How many counts a task is given to sort. Each takes about 100 bytes there.
+_TASK_ROWS = 500_000
 
 # Executors get this module's helpers with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,22 +36,22 @@ def neighbour_medians(
     are returned, with ``neighbours`` and ``neighbour_median``.
 
     Each temperature is sent once to every tile in its reach, which works out there which of its
-    positions it is for. Spark sorts the temperatures, and the middle ones are picked as they stream
-    by, so no crowd is ever held in memory.
+    positions it is for. Spark sorts the temperatures, in as many tasks as their number calls for,
+    and the middle ones are picked once all that a tile gets for one time has streamed in.
     """
     tiling = tile_sites(sites, radius_km)
     placed = readings.select("site_id", "time_utc", "temperature").join(tiling.sites, "site_id")
     placed = materialise(placed, "placed").withColumn("day", F.col("time_utc").cast("date"))
 
+    sizes = materialise(placed.groupBy("tile", "day").count(), "tile-days")
+    tile_days = sizes.drop("count")
     # A tile's positions have no time, and so sort before all that is sent to it.
-    tile_days = materialise(placed.select("tile", "day").distinct(), "tile-days")
     headers = tile_days.join(tiling.tiles.select("tile", "positions"), "tile")
     ranks = (
         deliveries(placed, tiling, tile_days)
         .unionByName(headers, allowMissingColumns=True)
-        .repartition("tile", "day")
-        # Each count passes twice: first without its temperature, to find where the middle is.
-        .withColumn("temperature", F.expr("explode(array(temperature, NULL))"))
+        .repartition(_sorting_tasks(sizes, tiling), "tile", "day")
+        .drop("day")
         .sortWithinPartitions("tile", "time_utc", "temperature")
         # Arrow's writer takes quadratic time over a long run of null arrays.
         .withColumn("positions", F.coalesce("positions", F.array()))
@@ -80,6 +82,16 @@ def deliveries(placed: DataFrame, tiling: Tiling, tile_days: DataFrame) -> DataF
     return both.select("tile", *reading, *AXES, "count")
 
 
+def _sorting_tasks(sizes: DataFrame, tiling: Tiling) -> int:
+    """Enough tasks for the ``count`` of each ``tile`` in ``sizes`` to reach all of its contacts.
+
+    Spark would size them by the shuffle's compressed bytes, a fraction of what the sort holds.
+    """
+    sent = sizes.withColumnRenamed("tile", "other").join(tiling.contacts, "other")
+    rows = sent.agg(F.sum("count")).first()[0] or 0
+    return max(rows // _TASK_ROWS + 1, sizes.sparkSession.sparkContext.defaultParallelism)
+
+
 def _middle_ranks(reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per position and time, the three ranks that hold the median with any one value left out."""
 
@@ -92,79 +104,80 @@ def _middle_ranks(reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield from _ranks_in_tile(reach, of_tile)
 
 
-def _ranks_in_tile(reach: float, pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unfinished = None
+def _ranks_in_tile(reach: float, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(pieces)
+    positions = first["positions"][0].values
+    ids = positions.field("position_id").to_numpy()
+    points = np.column_stack([positions.field(axis) for axis in AXES])
+    for counts in _whole_times(chain([first], pieces)):
+        for some, in_reach in _in_reach(points, counts, reach):
+            yield _as_ranks(ids[some], _tally(counts, in_reach))
+
+
+def _whole_times(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The counts in each of a tile's pieces, continued to the end of the piece's last time."""
+    held, last_time = [], None
     for piece in pieces:
-        if unfinished is None:
-            positions = piece["positions"][0].values
-            ids = positions.field("position_id").to_numpy()
-            points = np.column_stack([positions.field(axis) for axis in AXES])
-            unfinished = np.zeros(1, _tally_type(len(ids)))
-        counts = piece.drop_columns("positions").filter(piece["time_utc"].is_valid())
-        step = _STEP_PAIRS // len(ids) + 1
-        for start in range(0, len(counts), step):
-            part = counts.slice(start, step)
-            tallies = _tally(unfinished, part, _in_reach(points, part, reach))
-            if len(tallies) > 1:
-                yield _as_ranks(ids, tallies[:-1])
-            unfinished = tallies[-1:]
-    yield _as_ranks(ids, unfinished)
-
-
-def _in_reach(points: np.ndarray, counts: pa.RecordBatch, reach: float) -> np.ndarray:
-    """Which counts concern each point. A count without coordinates concerns all."""
-    others = np.column_stack([counts[axis].to_numpy(False) for axis in AXES]) - points[0]
+        counts = piece.drop_columns("positions").slice(piece["time_utc"].null_count)
+        if not len(counts):
+            continue
+        times = counts["time_utc"].to_numpy()
+        cut = times.searchsorted(last_time, "right") if held else len(times)
+        held.append(counts[:cut])
+        if cut < len(times):
+            yield pa.Table.from_batches(held)
+            held = [counts[cut:]]
+        last_time = times[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _in_reach(
+    points: np.ndarray, counts: pa.Table, reach: float
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Which counts concern each point, some points at a time. One with no position concerns all."""
+    others = np.column_stack([counts[axis].to_numpy() for axis in AXES]) - points[0]
     points = points - points[0]
     # One product gives all squared distances, less the squared reach.
     lengths, other_lengths = (np.square(side).sum(axis=1) for side in (points, others))
     left = np.column_stack([points, lengths - reach**2, np.ones(len(points))])
     right = np.column_stack([-2 * others, np.ones(len(others)), other_lengths])
     right[np.isnan(other_lengths)] = 0
-    return left @ right.T <= 0
+    step = max(_STEP_PAIRS // len(counts), 1)
+    for start in range(0, len(points), step):
+        some = slice(start, start + step)
+        yield some, left[some] @ right.T <= 0
 
 
 def _tally_type(positions: int) -> np.dtype:
     """What is known of one time.
 
-    Per position: the number of temperatures around it, how many of them have passed, and the three
-    in the middle.
+    Per position: the number of temperatures around it, and the three in the middle.
     """
     return np.dtype(
         [
             ("time_utc", "datetime64[us]"),
             ("size", np.int64, (positions,)),
-            ("passed", np.int64, (positions,)),
             ("middle", np.float64, (positions, 3)),
         ]
     )
 
 
-def _tally(unfinished: np.ndarray, counts: pa.RecordBatch, in_reach: np.ndarray) -> np.ndarray:
-    """Continue the ``unfinished`` tally with sorted counts, and begin one for each further time."""
-    times, temperatures = counts["time_utc"].to_numpy(), counts["temperature"].to_numpy(False)
-    tally = (times != np.append(unfinished["time_utc"], times[:-1])).cumsum()
-    tallies = np.append(unfinished, np.zeros(tally[-1], unfinished.dtype))
-    tallies["time_utc"][tally] = times
-
-    is_total, weights = np.isnan(temperatures), counts["count"].to_numpy()
-    runs = np.flatnonzero(np.diff(2 * tally + ~is_total, prepend=-1))
-    reached = in_reach * weights.astype(np.min_scalar_type(weights.sum()))
-    sums = np.add.reduceat(reached, runs, axis=1, dtype=reached.dtype).T.astype(np.int64)
-    earlier = sums.cumsum(axis=0) - sums
-    totals, values = is_total[runs], ~is_total[runs]
-    tallies["size"][tally[runs[totals]]] += sums[totals]
-
-    owners = tally[runs[values]]
-    size, passed = (tallies[name][owners, :, None] for name in ("size", "passed"))
-    to_go = np.clip(size // 2 + np.arange(3), 1, size) - passed
-    run, slot, n = np.nonzero((to_go > 0) & (to_go <= sums[values, :, None]))
-    # Only the positions whose middle lies among these counts need their running sum.
-    slots, row = np.unique(slot, return_inverse=True)
-    running = np.append(0, reached[slots].cumsum(dtype=np.int64))
-    wanted = running[row * len(weights)] + earlier[values][run, slot] + to_go[run, slot, n]
-    found = (running.searchsorted(wanted) - 1) % len(weights)
-    tallies["middle"][owners[run], slot, n] = temperatures[found]
-    tallies["passed"][owners] += sums[values]
+def _tally(counts: pa.Table, in_reach: np.ndarray) -> np.ndarray:
+    """One tally for each time of the sorted counts."""
+    times, weights = counts["time_utc"].to_numpy(), counts["count"].to_numpy()
+    lasts = np.flatnonzero(np.append(times[1:] != times[:-1], True))
+    # One sum runs through all positions, so a single search finds the ranks of every one.
+    running = (in_reach * weights).cumsum()
+    ends = running.reshape(in_reach.shape)[:, lasts, None]
+    sizes = np.diff(ends.ravel(), prepend=0).reshape(ends.shape)
+    ranks = np.clip(sizes // 2 + np.arange(3), 1, sizes)
+    found = running.searchsorted(ends - sizes + ranks) % len(counts)
+
+    tallies = np.empty(len(lasts), _tally_type(len(in_reach)))
+    tallies["time_utc"] = times[lasts]
+    tallies["size"] = sizes[:, :, 0].T
+    tallies["middle"] = counts["temperature"].to_numpy()[found].swapaxes(0, 1)
     return tallies
 
 

@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from datetime import timedelta
 from itertools import product
 
 import pytest
 
-from skyledger.analytics.spatial import networks, wet_systems
+from skyledger.analytics.spatial import neighbour_check, networks, wet_systems
 from skyledger.operators import proximity
 from skyledger.operators.components import connected_components
 from skyledger.operators.readings import observations
@@ -16,6 +17,7 @@ from skyledger.plans.catalog import named_queries
 from skyledger.sources.datasets import SCHEMAS, load
 from tests.building import at, numbered, time_text, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.test_plans import plan_of
 
 
 def groups_of(nodes, neighbours):
@@ -85,6 +87,43 @@ def test_reports_are_exact_in_crowds(spark, configure, monkeypatch, tmp_path, na
     assert_matches_sql(named_queries()[name](spark, str(tmp_path)), name, str(tmp_path))
 
 
+def checked(table_of, places, readings):
+    observed = observations(table_of("reading_archive", readings))
+    return neighbour_check(observed, table_of("poll_sites", as_sites(places)))
+
+
+def hourly_readings(sites, hours):
+    pairs = product(range(sites), range(hours))
+    return numbered([{"site_id": n, "time_text": time_text(at(60 * hour))} for n, hour in pairs])
+
+
+def test_temperatures_are_not_multiplied_before_they_are_sorted(table_of):
+    assert "Generate" not in plan_of(checked(table_of, [(5, 5)] * 3, hourly_readings(3, 1)))
+
+
+def test_more_readings_are_sorted_by_more_tasks(spark, table_of, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.neighbours._TASK_ROWS", 3)
+    hours = 5 * spark.sparkContext.defaultParallelism
+    plan = plan_of(checked(table_of, [(5, 5)] * 3, hourly_readings(3, hours)))
+    assert int(re.search(r"hashpartitioning\(tile#\w+, day#\w+, (\d+)", plan)[1]) >= hours
+
+
+def test_odd_readings_and_sites_are_nobodys_neighbours(table_of):
+    places = [*[(5, 5)] * 3, (5, 5.1), (95, 5), (None, None)]
+    sound = [{"site_id": n, "temperature": t} for n, t in enumerate([10.0, 10.0, 17.0])]
+    # These flaws are made up for the test.
+    odd = [
+        *({"site_id": site_id} for site_id in (None, 0, 4, 5, 99)),
+        *({"site_id": 3, "temperature": t} for t in (None, math.nan)),
+        *({"site_id": 3, "time_text": text} for text in (None, "", time_text(at(60)))),
+    ]
+    readings = numbered([{"time_text": time_text(at(0)), **row} for row in sound + odd])
+    expected = [(n, at(0), 10.0, 2, 13.5, False) for n in (0, 1)]
+    expected.append((2, at(0), 17.0, 2, 10.0, True))
+    assert_same_rows(checked(table_of, places, readings * 2), expected)
+    assert_same_rows(checked(table_of, places, []), [])
+
+
 @pytest.mark.parametrize("chunk_edges", [300, 1_000_000])
 def test_components_of_chains_stars_and_loners(spark, chunk_edges):
     rng = random.Random(2)
