@@ -61,14 +61,18 @@ def frozen_runs(
     )
 
 
-def with_run_length(observations: DataFrame, runs: DataFrame) -> DataFrame:
+def with_run_length(
+    observations: DataFrame, runs: DataFrame, block: Column | None = None
+) -> DataFrame:
     """Add ``run_length``, the size of the one of :func:`frozen_runs` that an observation continues.
 
-    It is null for a run's first observation, and outside the runs.
+    It is null for a run's first observation, and outside the runs. Observations that come from
+    :func:`spikes` are not shuffled again if their ``block`` is given.
     """
+    block = _time_block("time_utc") if block is None else block
     blocks = F.explode(F.sequence(_time_block("started_utc"), _time_block("ended_utc")))
-    runs = runs.select(F.struct("*").alias("run"), blocks.alias("block"))
-    continues = (_time_block("time_utc") == F.col("block")) & F.expr(
+    runs = runs.select(F.struct("*").alias("run"), blocks.alias("run_block"))
+    continues = (block == F.col("run_block")) & F.expr(
         "site_id = run.site_id AND time_utc > run.started_utc AND time_utc <= run.ended_utc"
     )
     matched = observations.join(runs, continues, "left")
@@ -151,8 +155,17 @@ def trailing_statistics(observations: DataFrame, span_minutes: int = MINUTES_PER
     )
 
 
-def spikes(observations: DataFrame, degrees: float = 5, max_gap_minutes: int = 60) -> DataFrame:
-    """Single temperatures far above, or far below, both of their close neighbours in time."""
+def spikes(
+    observations: DataFrame,
+    degrees: float = 5,
+    max_gap_minutes: int = 60,
+    keep_others: bool = False,
+) -> DataFrame:
+    """Single temperatures far above, or far below, both of their close neighbours in time.
+
+    With ``keep_others``, every observation is returned instead, marked ``is_spike`` or not, and
+    with the ``block`` of time by which each site's rows are partitioned.
+    """
     copies, window = in_time_blocks(observations, before=max_gap_minutes, after=max_gap_minutes)
     minute = F.col("minute")
     around = copies.withColumns(
@@ -166,10 +179,11 @@ def spikes(observations: DataFrame, degrees: float = 5, max_gap_minutes: int = 6
     neighbours = ("previous_temperature", "next_temperature")
     rises = [F.col("temperature") - F.col(name) for name in neighbours]
     stands_out = exceeds(F.least(*rises), degrees) | exceeds(-F.greatest(*rises), degrees)
-    return around.where(
-        F.expr(f"own AND gap_before <= {max_gap_minutes} AND gap_after <= {max_gap_minutes}")
-        & stands_out
-    ).select("site_id", "time_utc", "temperature", *neighbours)
+    is_flanked = F.expr(f"gap_before <= {max_gap_minutes} AND gap_after <= {max_gap_minutes}")
+    marked = around.where("own").withColumn("is_spike", (is_flanked & stands_out).eqNullSafe(True))
+    if keep_others:
+        return marked.select(*observations.columns, "block", "is_spike")
+    return marked.where("is_spike").select("site_id", "time_utc", "temperature", *neighbours)
 
 
 def anomalies(observations: DataFrame, min_baseline: int = 5) -> DataFrame:

@@ -7,10 +7,12 @@ of any executor. A session without a checkpoint folder uses its warehouse, which
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from skyledger.sources.filesystem import OwnedFolders, SharedPath
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _folders = OwnedFolders()
 _local_default: str | None = None
 
@@ -44,6 +46,23 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialise_split(rows: DataFrame, test: Column, label: str) -> tuple[DataFrame, DataFrame]:
+    """Compute ``rows`` once into two scratch tables: those that pass ``test``, and all others."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    sided = rows.withColumn("split_side", test.eqNullSafe(True).cast("int"))
+    # While fewer files than this limit are open, a task writes them without sorting its rows.
+    limit = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, 3)
+    try:
+        sided.write.partitionBy("split_side").parquet(path)
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, limit)
+    stored = spark.read.schema(sided.schema).parquet(path)
+    passed, others = (stored.where(f"split_side = {side}").drop("split_side") for side in (1, 0))
+    return passed, others
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. Their lineage stays, so lost blocks are recomputed."""
