embedding_neighbours: send vectors straight to spans of blocks

Symptom: The search spent far more CPU on moving vectors and on shortlists than on its matrix products.
Evidence: For 0.02 GB of vectors it shuffled 348 MB: six copies went through the curves' sort, a scratch table and a packing shuffle, and the search stage took 12 of 31 task seconds, shortlisting and rescoring each query for every block.
Fix: Order only ids on the curves, then send the vectors once to spans of eight blocks, where a query is scored once against just the blocks of its window; neighbours and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 293 -> 223 s, shuffle 0.67 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.21 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 68 -> 119 MB; at 6 GB of input CPU 3955 -> 1269 s, shuffle 30.26 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.07 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 202 -> 151 MB; with hot keys, at 0.6 GB of input CPU 221 -> 237 s, shuffle 0.50 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.18 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 68 -> 119 MB.

@@ -9,7 +9,7 @@ directions are ordered, so the windows widen where lengths differ much or nothin
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -30,7 +30,10 @@ _Points = tuple[np.ndarray, np.ndarray]
 _HITS = "query_id long, hits array<struct<loss:double,vec_id:long>>"
 _PENDING_HITS = 500_000
 _ROWS_AT_ONCE = 1024
+_QUERIES_AT_ONCE = 64
 _MERGE_GROUPS = 1024
+# So many consecutive blocks of a curve are searched together, as one span.
+_SPAN_BLOCKS = 8
 
 
 def nearest_neighbours(
@@ -61,7 +64,8 @@ def nearest_neighbours(
     placed = _place(points, Curves.draw(curves, dimension, seed), block_rows)
     sample = points.where("is_query").orderBy(F.xxhash64(F.lit(seed), "vec_id"))
     truth = _search_everywhere(points.where("NOT is_query"), sample.limit(sample_queries), k)
-    return _search_windows(placed, _window_for(placed, truth, recall), k)
+    window = _window_for(placed, truth, recall)
+    return _search_windows(placed.join(points, ["vec_id", "is_query"]), window, k)
 
 
 def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
@@ -71,14 +75,17 @@ def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
 
 
 def _place(points: DataFrame, curves: Curves, block_rows: int) -> DataFrame:
-    """The points once for each ``curve``, with the ``block`` of its ordering in which they lie."""
+    """The ``block`` in which each point lies on each ``curve``. The vectors are left behind."""
 
     @F.arrow_udf("array<long>")
     def curve_keys(embeddings: pa.Array) -> pa.Array:
         keys = curves.keys(_matrix(embeddings)).T
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
-    keyed = points.select("*", F.posexplode(curve_keys("embedding")).alias("curve", "key"))
+    # Stored, because a sort reads its input twice: first to draw its ranges.
+    keyed = points.select("vec_id", "is_query", curve_keys("embedding").alias("keys"))
+    keyed = materialise(keyed, "keys")
+    keyed = keyed.select("vec_id", "is_query", F.posexplode("keys").alias("curve", "key"))
     ranked = with_sparse_rank(keyed, "rank", "curve", "key", "vec_id", "is_query")
     ranked = close_gaps(materialise(ranked.drop("key"), "curves"), "rank", first=0)
     block = F.expr(f"(rank - bigint(curve) * {points.count()}) DIV {block_rows}")
@@ -111,31 +118,58 @@ def _search_everywhere(vectors: DataFrame, few_queries: DataFrame, k: int) -> Da
 
 
 def _search_windows(placed: DataFrame, window: int, k: int) -> DataFrame:
-    """Send each block's queries, as one row, to all blocks of their window."""
-    members = F.collect_list(F.struct("vec_id", "embedding")).alias("members")
-    packs = placed.groupBy("curve", "block", "is_query").agg(members)
-    reach = F.when(F.col("is_query"), window).otherwise(0)
-    visits = F.sequence(F.greatest(F.col("block") - reach, F.lit(0)), F.col("block") + reach)
-    packs = packs.withColumn("block", F.explode(visits)).repartition("curve", "block")
-    packs = packs.sortWithinPartitions("curve", "block", "is_query")
-    return _ranked(packs.mapInArrow(partial(_search_blocks, k), _HITS), k)
-
-
-def _search_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def packs() -> Iterator[tuple]:
+    """Send each vector to its own span, and each query to all spans that its window touches."""
+    reach = f"if(is_query, {window}, 0)"
+    first, last = f"greatest(block - {reach}, 0)", f"(block + {reach})"
+    spans = f"explode(sequence({first} DIV {_SPAN_BLOCKS}, {last} DIV {_SPAN_BLOCKS})) AS span"
+    sent = placed.selectExpr("*", spans).repartition("curve", "span")
+    sent = sent.sortWithinPartitions("span", "curve", "is_query", "block")
+    return _ranked(sent.mapInArrow(partial(_search_blocks, window, k), _HITS), k)
+
+
+def _search_blocks(
+    window: int, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hold one span's vectors at a time, while the queries that follow them stream by."""
+
+    def pieces() -> Iterator[tuple]:
         for batch in batches:
-            labels = (batch[name].to_pylist() for name in ("curve", "block", "is_query"))
-            yield from zip(*labels, (members.values for members in batch["members"]), strict=True)
+            labels = np.column_stack([batch[name] for name in ("curve", "span", "is_query")])
+            starts = np.flatnonzero(np.diff(labels, axis=0, prepend=-1).any(axis=1))
+            for start, stop in pairwise([*starts, len(batch)]):
+                yield *labels[start], batch[start:stop]
 
     def meetings() -> Iterator[tuple[_Points, _Points]]:
-        for _, arrivals in groupby(packs(), itemgetter(0, 1)):
-            *_, only_queries, members = next(arrivals)
-            while not only_queries and (visitors := [pack[-1] for pack in islice(arrivals, 16)]):
-                yield _points(pa.concat_arrays(visitors)), _points(members)
+        for _, of_span in groupby(pieces(), itemgetter(0, 1)):
+            members = None
+            for is_query, arrivals in groupby(of_span, itemgetter(2)):
+                rows = map(itemgetter(3), arrivals)
+                if not is_query:
+                    (members,) = pa.Table.from_batches(rows).combine_chunks().to_batches()
+                elif members is not None:
+                    yield from _meetings_in_span(rows, members, window)
 
     return _best_hits(meetings(), k)
 
 
+def _meetings_in_span(
+    visitors: Iterable[pa.RecordBatch], members: pa.RecordBatch, window: int
+) -> Iterator[tuple[_Points, _Points]]:
+    """Queries with just the members in their window. Both come in the order of their blocks."""
+    blocks, (vec_ids, held) = members["block"].to_numpy(), _points(members)
+    for queries in visitors:
+        homes = queries["block"].to_numpy()
+        lows, highs = blocks.searchsorted([homes - window, homes + window + 1])
+        # Neither bound ever falls, so queries with the same sum of them see the same members.
+        for first, end in pairwise(run_offsets(lows + highs)):
+            near = slice(lows[first], highs[first])
+            if near.start == near.stop:
+                continue
+            for start in range(first, end, _QUERIES_AT_ONCE):
+                asked = queries[start : min(start + _QUERIES_AT_ONCE, end)]
+                yield _points(asked), (vec_ids[near], held[near])
+
+
 def _best_hits(meetings: Iterable[tuple[_Points, _Points]], k: int) -> Iterator[pa.RecordBatch]:
     """Score queries against vectors, and merge each query's hits before they are shuffled."""
     pending, count = [], 0
@@ -157,15 +191,17 @@ def _score(queries: _Points, vectors: _Points, k: int) -> tuple[np.ndarray, np.n
     """
     (query_ids, asked), (vec_ids, held) = queries, vectors
     rough = asked @ held.T
-    is_other = query_ids[:, None] != vec_ids
-    rough[~is_other] = -np.inf
-    cut = max(len(held) - k, 0)
-    rounding = 1e-12 * np.abs(asked).sum(axis=1) * np.abs(held).max()
+    # One more than wanted, since the query itself may be among them.
+    cut = max(len(held) - k - 1, 0)
+    rounding = 1e-12 * np.abs(asked).sum(axis=1) * max(held.max(), -held.min())
     floor = np.partition(rough, cut, axis=1)[:, cut] - rounding
-    rows, columns = np.nonzero((rough >= floor[:, None]) & is_other)
+    rows, columns = np.divmod(np.flatnonzero(rough >= floor[:, None]), len(held))
+    is_other = query_ids[rows] != vec_ids[columns]
+    rows, columns = rows[is_other], columns[is_other]
     scores = np.zeros(len(rows))
-    for of_queries, of_vectors in zip(asked.T, held.T, strict=True):
-        scores += of_queries[rows] * of_vectors[columns]
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        scores[some] += (asked[rows[some]] * held[columns[some]]).cumsum(axis=1)[:, -1]
     return query_ids[rows], vec_ids[columns], scores
 
 

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from skyledger.llm import nearest
-from skyledger.llm.hilbert import hilbert_index
+from skyledger.llm.hilbert import Curves, hilbert_index
 from tests.comparing import assert_same_rows
 
 SCHEMA = "vec_id long, embedding array<double>, rank string, block string"
+PLACED = "vec_id long, is_query boolean, curve int, block long, embedding array<double>"
 
 
 def table(spark, rows):
@@ -52,6 +53,45 @@ def test_clustered_vectors_need_only_a_narrow_window(spark, monkeypatch):
     assert windows[0] <= 6
 
 
+def test_curves_are_sorted_and_stored_without_the_vectors(spark):
+    points = nearest._usable(table(spark, [(n, [1.0, n / 2]) for n in range(4)]), is_query=False)
+    placed = nearest._place(points, Curves.draw(2, 2, seed=0), block_rows=3)
+    assert "embedding" not in spark.read.parquet(*placed.inputFiles()).columns
+    assert_same_rows(placed.groupBy("block").count(), [(0, 6), (1, 2)])
+
+
+def test_a_query_is_not_sent_to_every_block_of_its_window(spark, monkeypatch):
+    placed = spark.createDataFrame([(0, True, 0, 100, [1.0])], PLACED)
+    sent, search = [], type(placed).mapInArrow
+
+    def counted(rows, *arguments):
+        sent.append(rows.count())
+        return search(rows, *arguments)
+
+    monkeypatch.setattr(type(placed), "mapInArrow", counted)
+    assert nearest._search_windows(placed, 40, 1).isEmpty()
+    assert sent[0] <= 81 / nearest._SPAN_BLOCKS + 2
+
+
+@pytest.mark.parametrize("window", [0, 3, 11])
+def test_exactly_the_blocks_in_a_window_are_searched(spark, configure, window):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rng = np.random.default_rng(window)
+    # Small whole numbers make the scores exact, and many of them tie.
+    vectors, blocks = rng.integers(-2, 3, (90, 4)).astype(float), rng.integers(40, size=(2, 2, 90))
+    rows = [
+        (n, bool(is_query), curve, int(block), vectors[n].tolist())
+        for (is_query, curve, n), block in np.ndenumerate(blocks)
+    ]
+    expected = []
+    for query, scores in enumerate(vectors @ vectors.T):
+        is_near = (abs(blocks[0] - blocks[1, :, query, None]) <= window).any(axis=0)
+        best = sorted((-scores[n], n) for n in np.flatnonzero(is_near) if n != query)[:5]
+        expected += [(query, rank, n, -loss) for rank, (loss, n) in enumerate(best, start=1)]
+    placed = spark.createDataFrame(rows, PLACED)
+    assert_same_rows(nearest._search_windows(placed, window, 5), expected)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [9.0]), (2, [-1.0, 0.0])]
     crowd = [(n, [0.1, 0.7]) for n in range(10, 2000)]
